@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 
 CHUNK_ROWS = 256
 
@@ -51,7 +50,7 @@ def map_matrix(
 ) -> Column:
     """Apply ``routine(matrix, *scalars)`` to ``rows`` vectors at a time, giving an ``array<element>`` column."""
 
-    def apply(batches):
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             for start in range(0, len(columns[0]), rows):
@@ -60,4 +59,4 @@ def map_matrix(
                 yield from_matrix(np.asarray(result, ELEMENT_TYPES[element]))
 
     apply.__name__ = getattr(routine, "__name__", "map_matrix")
-    return F.arrow_udf(apply, f"array<{element}>", ArrowUDFType.SCALAR_ITER)(vectors, *scalars)
+    return F.arrow_udf(apply, f"array<{element}>")(vectors, *scalars)

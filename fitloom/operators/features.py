@@ -53,14 +53,18 @@ class MedianImputer(Learner):
 
 @dataclass(eq=False)
 class Indicators(Fitted):
-    """Replaces a column with a 0/1 column ``<column>_<value>`` per listed value. Other values give zeros."""
+    """Replaces a column with one 0/1 column per listed value. Null and other values give only zeros."""
 
     column: str
     values: list
 
     @property
     def outputs(self) -> list[str]:
-        return [f"{self.column}_{value}" for value in self.values]
+        """``<column>_<value>``, or ``<column>_<place>`` if the values would not make distinct, plain names."""
+        names = [f"{self.column}_{value}" for value in self.values]
+        if len({name.lower() for name in names if name.isidentifier()}) == len(names):
+            return names
+        return [f"{self.column}_{place}" for place in range(len(names))]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         flags = [F.col(self.column).eqNullSafe(value).cast("int") for value in self.values]

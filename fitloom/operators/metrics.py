@@ -92,18 +92,25 @@ def accuracy(df: DataFrame, label: str = "label", prediction: str = "prediction"
 
 
 def confusion_matrix(
-    df: DataFrame, classes: int, groups: DataFrame | None = None, label: str = "label", prediction: str = "prediction"
+    df: DataFrame,
+    classes: int,
+    groups: DataFrame | None = None,
+    label: str = "label",
+    prediction: str = "prediction",
+    weight: str | None = None,
 ) -> DataFrame:
     """Count rows as ``n`` per ``actual`` and ``predicted`` class, zero cells included.
 
     ``groups`` lists the matrices to build, by columns that ``df`` has too. Rows whose label or
-    prediction is not a class from 0 to ``classes - 1`` fall in no cell.
+    prediction is not a class from 0 to ``classes - 1`` fall in no cell. ``weight`` names a count
+    column if the rows are already aggregated.
     """
     groups = df.sparkSession.range(1, numPartitions=1).select() if groups is None else groups
     every_class = F.explode(F.sequence(F.lit(0), F.lit(classes - 1)))
     zeros = groups.withColumn("actual", every_class).withColumn("predicted", every_class).withColumn("n", F.lit(0))
+    count = F.col(weight) if weight else F.lit(1)
     seen = df.select(
-        *groups.columns, F.col(label).alias("actual"), F.col(prediction).alias("predicted"), F.lit(1).alias("n")
+        *groups.columns, F.col(label).alias("actual"), F.col(prediction).alias("predicted"), count.alias("n")
     ).where(F.col("actual").between(0, classes - 1) & F.col("predicted").between(0, classes - 1))
     return seen.unionByName(zeros).groupBy(*groups.columns, "actual", "predicted").agg(F.sum("n").alias("n"))
 

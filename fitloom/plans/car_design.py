@@ -107,3 +107,6 @@ def car_design_matrix(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     run_together(spark, {"tuning": keep("tuning", design.tuning_scaling), "final": keep("final", design.final_scaling)})
     return concat_rows(matrix.select(F.lit(name).alias("scaling"), "*") for name, matrix in matrices.items())
+
+
+JOBS = (car_split, origin_one_hot, car_median_impute, car_design_matrix)

@@ -110,3 +110,16 @@ def car_profile_report(
         table.agg(F.lit(name).alias("report"), F.count("*").alias("n_rows"), F.lit(len(table.columns)).alias("n_columns"))
         for name, table in written.items()
     )
+
+
+JOBS = (
+    car_describe,
+    approx_quartiles,
+    mpg_histogram,
+    mpg_density,
+    mpg_correlations,
+    feature_correlations,
+    origin_correlations,
+    feature_trend_lines,
+    car_profile_report,
+)

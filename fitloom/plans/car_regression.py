@@ -155,3 +155,22 @@ def saved_model_reuse(
     steps = car_model_chain(regressor or PolynomialRegression(INPUTS, TARGET, degree=2))
     save_model(spark, steps.fit(load_split_cars(spark, data_dir)), path)
     return score_feed_with_saved_model(spark, data_dir, path)
+
+
+JOBS = (
+    linear_fit,
+    linear_baseline_report,
+    linear_residuals,
+    residual_distribution,
+    polynomial_terms,
+    polynomial_fit,
+    wide_polynomial_fit,
+    polynomial_degree_sweep,
+    car_nearest_neighbors,
+    knn_regression,
+    knn_regression_sweep,
+    batch_descent_curve,
+    minibatch_descent_curve,
+    stochastic_descent_curve,
+    saved_model_reuse,
+)

@@ -50,3 +50,6 @@ def prediction_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = apply_linear_models(cars, read_table(spark, data_dir, "linear_models"))
     points = scored.select("model_id", "row_id", F.col(TARGET).alias("actual"), "predicted")
     return metrics.prediction_diagnostics(points.where("predicted IS NOT NULL"), by=["model_id"])
+
+
+JOBS = (linear_score, regression_metrics, prediction_diagnostics)

@@ -89,3 +89,6 @@ def _compare_on_test(design: CarDesign, degree: int, k: int, folder: str) -> Dat
     winner = comparison.where("selected").first()["model"]
     write_report(prediction_diagnostics(predictions.where(model == winner), by=["model"]), f"{folder}/test_predictions")
     return comparison
+
+
+JOBS = (fuel_economy_study,)

@@ -149,3 +149,14 @@ def car_feed_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
     table = open_car_table(spark, f"{folder}/current_cars", load_cars(spark, data_dir))
     merge_feed(table, read_table(spark, data_dir, "car_feed"))
     return table.read().drop("sent_at")
+
+
+JOBS = (
+    car_table_load,
+    car_csv_roundtrip,
+    car_cell_audit,
+    car_missing_rows,
+    origin_subsets,
+    car_feed_parse,
+    car_feed_upsert,
+)

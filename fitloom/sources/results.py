@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitloom.runtime import run_together
+from fitloom.sizing import small_frame
 from fitloom.sources.csv import read_csv, write_csv
 from fitloom.sources.files import Folder
 
@@ -58,6 +59,13 @@ class Versions:
                 break
         return current[::-1]
 
+    def includes(self, tag: str) -> bool:
+        """Whether a complete write with this tag has followed the last full one."""
+        for name in reversed(self.names()):
+            if name.endswith((f"-{tag}", f"-{FULL}")) and self.is_complete(name):
+                return name.endswith(f"-{tag}")
+        return False
+
     def note(self, name: str) -> dict:
         """What was stored in a subfolder's marker."""
         return json.loads(self.folder.read_bytes(f"{name}/{self.marker}"))
@@ -96,6 +104,10 @@ class ResultTable:
     def read(self) -> DataFrame:
         return self._read(self._versions.current())
 
+    def read_or_empty(self, schema: str | StructType) -> DataFrame:
+        """Read a table that has no rows before its first write."""
+        return self.read() if self.exists() else small_frame(self._spark, [], schema)
+
     def replace(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``df`` the whole table, and return it as read back from storage."""
         self._write(df, FULL, partition_by)
@@ -104,8 +116,7 @@ class ResultTable:
     def append(self, df: DataFrame, batch_id: int) -> None:
         """Add a micro-batch's rows. A batch that is replayed after a restart adds nothing."""
         tag = f"batch-{batch_id}"
-        attempts = [name for name in self._versions.names() if name.endswith(f"-{tag}")]
-        if not any(map(self._versions.is_complete, attempts)):
+        if not self._versions.includes(tag):
             self._write(df, tag)
 
     def _write(self, df: DataFrame, tag: str, partition_by: Sequence[str] = ()) -> None:
