@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import pickle
 import struct
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -15,6 +16,18 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
+@contextmanager
+def session_settings(spark, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with every table of a data folder as a view."""
     with duckdb.connect() as connection:
