@@ -2,15 +2,17 @@
 
 Both minimise half the squared weights plus C times a loss summed over the rows. They are fitted by
 Newton's method: a pass sums the loss, gradient and curvature, and a small linear system gives the
-next step. That takes a dozen or two passes where first-order solvers take hundreds, and all
-settings of a sweep share each pass. MLlib has no squared hinge and no multi-class support vectors.
+next step. That takes about seven passes where first-order solvers take hundreds. A sweep starts
+each C from the optimum of the one below it, and all kinds and classes share each pass.
+MLlib has neither a squared hinge nor multi-class support vectors.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import argmax
 from fitloom.functions.matrices import map_matrix, to_matrix
+from fitloom.functions.monomials import evaluate_monomials
 from fitloom.operators.reduction import aggregate_rows
 from fitloom.operators.stages import Fitted, Learner
 from fitloom.sizing import collect_at_most
@@ -30,8 +33,8 @@ MAX_ITERATIONS = {LOGISTIC: 2000, SVM: 5000}
 MAX_WEIGHTS = 8_192
 # A fit ends when its next step promises to lower the objective by less than this share.
 TOLERANCE = 1e-10
-# Each pass also tries these shares of the step, in case the whole of it overshoots.
-STEP_SHARES = 0.5 ** (np.arange(24) / 2)
+# While whole steps overshoot, a pass tries all of these shares of the step and the best is taken.
+STEP_SHARES = 0.6 ** np.arange(10)
 
 
 @dataclass(eq=False)
@@ -90,17 +93,17 @@ def fit_linear_classifiers(
         raise ValueError(f"Fitting a classifier needs training rows, all with labels from 0 to {classes - 1}.")
     seen, width = sorted(widths), max(widths.values()) + 1
 
-    problems = [
-        [_Softmax(c, seen, width)] if kind == LOGISTIC else [_SquaredHinge(c, [own], width) for own in seen]
-        for kind, c in settings
-    ]
-    _minimize(rows, [problem for group in problems for problem in group])
-    return [
-        LinearClassifierModel(
-            kind, vector, classes, seen, np.vstack([p.weights for p in group]), sum(p.objective for p in group)
-        )
-        for (kind, _), group in zip(settings, problems, strict=True)
-    ]
+    penalties = {kind: sorted({c for own, c in settings if own == kind}) for kind, _ in settings}
+    problems = {
+        kind: [_Softmax(path, seen, width)] if kind == LOGISTIC else [_SquaredHinge(path, [own], width) for own in seen]
+        for kind, path in penalties.items()
+    }
+    _minimize(rows, [problem for group in problems.values() for problem in group])
+    models = []
+    for kind, c in settings:
+        weights, objectives = zip(*(problem.optima[c] for problem in problems[kind]), strict=True)
+        models.append(LinearClassifierModel(kind, vector, classes, seen, np.vstack(weights), sum(objectives)))
+    return models
 
 
 def predictions(models: Sequence[LinearClassifierModel]) -> Column:
@@ -114,115 +117,123 @@ def predictions(models: Sequence[LinearClassifierModel]) -> Column:
     return map_matrix(predict, "int", F.col(models[0].vector), rows=4096)
 
 
+class _Measured(NamedTuple):
+    """The summed loss at some weights, with its first and second derivatives. None of them depends on C."""
+
+    weights: np.ndarray
+    loss: float
+    gradient: np.ndarray
+    curvature: np.ndarray
+
+
 class _Problem(ABC):
-    """One convex fit: its accepted ``weights``, and the ``step`` that the next pass tries."""
+    """One convex fit, followed along rising values of C. ``trials`` are the weights that the next pass measures."""
 
-    passes_left: int
+    max_iterations: int
     intercept_penalty: float
 
-    def __init__(self, c: float, labels: Sequence[int], width: int):
+    def __init__(self, penalties: Sequence[float], labels: Sequence[int], width: int):
         if len(labels) * width > MAX_WEIGHTS:
             raise ValueError(f"Cannot fit more than {MAX_WEIGHTS:,} weights at once; reduce the vectors first.")
-        self.c = c
+        self.pending = list(penalties)
+        self.optima: dict[float, tuple[np.ndarray, float]] = {}
         self.labels = np.array(labels)[:, None]
-        self.weights = self.step = np.zeros((len(labels), width))
-        self.penalty = np.append(np.ones(width - 1), self.intercept_penalty)
-        self.objective, self.promised, self.done = np.inf, 0.0, False
-
-    @abstractmethod
-    def loss(self, scores: np.ndarray, is_own: np.ndarray) -> np.ndarray:
-        """The summed loss of scores shaped (..., classes, rows)."""
+        self.trials = [np.zeros((len(labels), width))]
+        self._penalty = np.append(np.ones(width - 1), self.intercept_penalty)
+        self._best: _Measured | None = None
+        self._iterations = 0
 
+    @staticmethod
     @abstractmethod
-    def derivatives(self, scores: np.ndarray, is_own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per row: the loss's slope by each class's score, and its curvature by each pair of scores."""
-
-    def advance(self, losses: np.ndarray, gradient: np.ndarray, curvature: np.ndarray) -> None:
-        """Take the step if it helped enough and plan the next; otherwise shorten it to its best share."""
-        trials = self.weights + STEP_SHARES[:, None, None] * self.step
-        objectives = self.c * losses + (self.penalty * trials**2).sum(axis=(1, 2)) / 2
-        if objectives[0] <= self.objective - 1e-4 * self.promised:
-            self.weights, self.objective = trials[0], float(objectives[0])
-            slope = (self.c * gradient + self.penalty * self.weights).ravel()
-            step = np.linalg.solve(self._hessian(curvature), -slope)
-            self.step, self.promised = step.reshape(self.weights.shape), -slope @ step
+    def row_terms(scores: np.ndarray, is_own: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """From (classes, rows) scores: the loss, each row's slope by each score, and its curvature by each pair."""
+
+    def advance(self, measured: Sequence[_Measured]) -> None:
+        """Move to the best trial and plan the next step, or try shorter steps if no trial is an improvement."""
+        best = min(measured, key=self._objective)
+        self._iterations += 1
+        if self._best is None or self._objective(best) < self._objective(self._best):
+            self._best, whole_steps = best, best is measured[0]
+            step = self._newton_step()
         else:
-            share = STEP_SHARES[1 + objectives[1:].argmin()]
-            self.step, self.promised = share * self.step, share * self.promised
-        self.passes_left -= 1
-        self.done = not self.promised > TOLERANCE * self.objective or not self.passes_left
-
-    def _hessian(self, curvature: np.ndarray) -> np.ndarray:
-        classes, width = self.weights.shape
-        blocks = (self.c * curvature)[:, _pair_places(width)][_pair_places(classes)]
+            step, whole_steps = (measured[-1].weights - self._best.weights) * STEP_SHARES[1], False
+        while not self._is_worthwhile(step):
+            objective = self._objective(self._best)
+            self.optima[self.pending.pop(0)] = (self._best.weights, objective)
+            if not self.pending:
+                return
+            step, self._iterations = self._newton_step(), 0
+        self.trials = [self._best.weights + share * step for share in STEP_SHARES[: 1 if whole_steps else None]]
+
+    def _objective(self, point: _Measured) -> float:
+        return float(self.pending[0] * point.loss + (self._penalty * point.weights**2).sum() / 2)
+
+    def _slope(self) -> np.ndarray:
+        return self.pending[0] * self._best.gradient + self._penalty * self._best.weights
+
+    def _is_worthwhile(self, step: np.ndarray) -> bool:
+        promised = -(self._slope() * step).sum()
+        return promised > TOLERANCE * self._objective(self._best) and self._iterations < self.max_iterations
+
+    def _newton_step(self) -> np.ndarray:
+        classes, width = self._best.weights.shape
+        blocks = (self.pending[0] * self._best.curvature)[:, _pair_places(width)][_pair_places(classes)]
         hessian = blocks.transpose(0, 2, 1, 3).reshape(classes * width, classes * width)
         # Raising all unpenalised intercepts together changes nothing; a trace of damping settles that.
-        hessian[np.diag_indices_from(hessian)] += np.tile(self.penalty, classes) + 1e-12 * (1 + hessian.diagonal())
-        return hessian
+        hessian[np.diag_indices_from(hessian)] += np.tile(self._penalty, classes) + 1e-12 * (1 + hessian.diagonal())
+        return np.linalg.solve(hessian, -self._slope().ravel()).reshape(classes, width)
 
 
 class _Softmax(_Problem):
-    passes_left = MAX_ITERATIONS[LOGISTIC]
+    max_iterations = MAX_ITERATIONS[LOGISTIC]
     intercept_penalty = 0.0
 
-    def loss(self, scores: np.ndarray, is_own: np.ndarray) -> np.ndarray:
-        return -(_log_softmax(scores) * is_own).sum(axis=(-2, -1))
-
-    def derivatives(self, scores: np.ndarray, is_own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        chances = np.exp(_log_softmax(scores))
+    @staticmethod
+    def row_terms(scores: np.ndarray, is_own: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        logs = _log_softmax(scores)
+        chances = np.exp(logs)
         first, second = np.triu_indices(len(chances))
-        return chances - is_own, chances[first] * ((first == second)[:, None] - chances[second])
+        return -logs[is_own].sum(), chances - is_own, chances[first] * ((first == second)[:, None] - chances[second])
 
 
 class _SquaredHinge(_Problem):
-    passes_left = MAX_ITERATIONS[SVM]
+    max_iterations = MAX_ITERATIONS[SVM]
     intercept_penalty = 1.0
 
-    def loss(self, scores: np.ndarray, is_own: np.ndarray) -> np.ndarray:
-        return (np.maximum(0.0, 1 - np.where(is_own, 1.0, -1.0) * scores) ** 2).sum(axis=(-2, -1))
-
-    def derivatives(self, scores: np.ndarray, is_own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    @staticmethod
+    def row_terms(scores: np.ndarray, is_own: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         sides = np.where(is_own, 1.0, -1.0)
         shortfalls = np.maximum(0.0, 1 - sides * scores)
-        return -2 * sides * shortfalls, 2.0 * (shortfalls > 0)
+        return (shortfalls**2).sum(), -2 * sides * shortfalls, 2.0 * (shortfalls > 0)
 
 
 def _minimize(rows: DataFrame, problems: Sequence[_Problem]) -> None:
-    while problems := [problem for problem in problems if not problem.done]:
-        for problem, sums in zip(problems, _measure(rows, problems), strict=True):
-            problem.advance(*sums)
+    while problems := [problem for problem in problems if problem.pending]:
+        measured = iter(_measure(rows, [(p.row_terms, p.labels, weights) for p in problems for weights in p.trials]))
+        for problem in problems:
+            problem.advance([next(measured) for _ in problem.trials])
 
 
-def _measure(rows: DataFrame, problems: Sequence[_Problem]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """One pass: each problem's losses along its step, and its gradient and curvature at the step's end."""
-    width = problems[0].weights.shape[1]
+def _measure(rows: DataFrame, trials: Sequence[tuple[Callable, np.ndarray, np.ndarray]]) -> list[_Measured]:
+    """One pass over the rows for any number of (loss terms, labels, weights) trials."""
+    width = trials[0][2].shape[1]
     pairs = width * (width + 1) // 2
-    gradient_ends = np.cumsum([len(problem.labels) for problem in problems])
-    curvature_ends = np.cumsum([len(problem.labels) * (len(problem.labels) + 1) // 2 for problem in problems])
-    ends = np.cumsum([len(problems) * len(STEP_SHARES), gradient_ends[-1] * width, curvature_ends[-1] * pairs])
+    gradient_ends = np.cumsum([len(labels) for _, labels, _ in trials])
+    curvature_ends = np.cumsum([len(labels) * (len(labels) + 1) // 2 for _, labels, _ in trials])
+    ends = np.cumsum([len(trials), gradient_ends[-1] * width, curvature_ends[-1] * pairs])
 
     def measure_chunk(chunk: pa.RecordBatch) -> np.ndarray:
-        inputs, labels = _with_ones(to_matrix(chunk.column(0))), chunk.column(1).to_numpy()
-        losses, slopes, curvatures = [], [], []
-        for problem in problems:
-            is_own, scores, moves = problem.labels == labels, problem.weights @ inputs, problem.step @ inputs
-            losses.append(problem.loss(scores + STEP_SHARES[:, None, None] * moves, is_own))
-            slope, curvature = problem.derivatives(scores + moves, is_own)
-            slopes.append(slope)
-            curvatures.append(curvature)
-        # Products of two inputs are the same for every problem, so all curvatures are one multiplication.
-        products = np.concatenate([inputs[first] * inputs[first:] for first in range(width)])
+        inputs, actual = _with_ones(to_matrix(chunk.column(0))), chunk.column(1).to_numpy()
+        terms = [row_terms(weights @ inputs, labels == actual) for row_terms, labels, weights in trials]
+        losses, slopes, curvatures = zip(*terms, strict=True)
+        # Products of two inputs are the same for every trial, so all curvatures are one multiplication.
+        products = evaluate_monomials(inputs.T, 2)[-pairs:]
         return np.concatenate([losses, np.vstack(slopes) @ inputs.T, np.vstack(curvatures) @ products.T], axis=None)
 
-    losses, gradients, curvatures = np.split(aggregate_rows(rows, measure_chunk, int(ends[-1]), rows=512), ends[:-1])
-    return list(
-        zip(
-            losses.reshape(len(problems), -1),
-            np.split(gradients.reshape(-1, width), gradient_ends[:-1]),
-            np.split(curvatures.reshape(-1, pairs), curvature_ends[:-1]),
-            strict=True,
-        )
-    )
+    losses, gradients, curvatures = np.split(aggregate_rows(rows, measure_chunk, int(ends[-1]), rows=256), ends[:-1])
+    gradients = np.split(gradients.reshape(-1, width), gradient_ends[:-1])
+    curvatures = np.split(curvatures.reshape(-1, pairs), curvature_ends[:-1])
+    return list(map(_Measured, [weights for *_, weights in trials], losses, gradients, curvatures))
 
 
 def _pair_places(size: int) -> np.ndarray:

@@ -6,7 +6,7 @@ produce never exists. MLlib's PCA does not centre what it projects and leaves th
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +24,7 @@ from fitloom.sizing import small_frame
 MIN_VARIANCE_SHARE = 1e-9
 MAX_EXACT_WIDTH = 8_192
 _STRIP = 256
+_BLOCK = 16
 
 
 @dataclass(eq=False)
@@ -68,8 +69,8 @@ class PrincipalAxes(Learner):
         scale = deviation + DEVIATION_FLOOR
         covariance /= scale
         covariance /= scale[:, None]
-        variances, axes = np.linalg.eigh(covariance)
-        leading = _leading(variances[::-1], axes.T[::-1] * (deviation > 0), covariance.trace(), self.count)
+        variances, axes = _leading_eigenvectors(covariance, self.count)
+        leading = _leading(variances, axes * (deviation > 0), covariance.trace(), self.count)
         return Projection(self.column, self.output, mean, scale, *leading)
 
 
@@ -104,8 +105,13 @@ class ApproximateAxes(Learner):
             return product.reshape(directions.shape) / (scale * scaling.rows)
 
         total = float(((scaling.deviation / scale) ** 2).sum())
-        start = np.random.default_rng(self.seed).standard_normal((self.count + self.count // 4, len(mean))) * varies
-        variances, axes = _krylov_axes(times_covariance, start, self.count, self.tolerance)
+        totals = 0.0
+        for basis, images in _krylov_spaces(times_covariance, len(mean), self.count + self.count // 4, self.seed):
+            variances, rotation = _best_within(basis, images, self.count)
+            before, totals = totals, variances.cumsum()
+            if (totals - before <= self.tolerance * totals).all():
+                break
+        axes = rotation @ basis
         return Projection(self.column, self.output, mean, scale, *_leading(variances, axes * varies, total, self.count))
 
 
@@ -136,33 +142,55 @@ def _mean_and_covariance(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return anchor + shift, products[:-1, :-1] - np.outer(shift, shift)
 
 
-def _krylov_axes(
-    times_covariance: Callable[[np.ndarray], np.ndarray], start: np.ndarray, count: int, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Grow a subspace by repeated multiplication and return the best axes within it, by falling variance."""
-    basis = images = np.empty((0, start.shape[1]))
-    variances, rotation, totals = np.empty(0), np.empty((0, 0)), np.zeros(count)
-    block = _new_directions(start, basis)
-    while len(block):
-        image = times_covariance(block)
-        basis, images = np.vstack([basis, block]), np.vstack([images, image])
-        variances, rotation = np.linalg.eigh(images @ basis.T)
-        before, totals = totals, np.pad(variances[::-1], (0, count))[:count].cumsum()
-        if (totals - before <= tolerance * totals).all():
+def _leading_eigenvectors(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The largest eigenvalues of a symmetric matrix and their vectors as rows, to full precision.
+
+    A small growing subspace finds a few of thousands about eight times sooner than a full
+    decomposition. That remains for slow cases, and for values repeated more often than a block can see.
+    """
+    for basis, images in _krylov_spaces(lambda directions: directions @ matrix, len(matrix), _BLOCK, seed=0):
+        if 3 * len(basis) > len(matrix):
             break
-        block = _new_directions(image, basis)
-    return variances[::-1], rotation.T[::-1] @ basis
-
-
-def _new_directions(candidates: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """Orthonormal rows for what ``candidates`` add to ``basis``. The second pass removes what rounding left."""
-    for _ in range(2):
-        noise = 1e-6 * np.linalg.norm(candidates, axis=1).max(initial=0.0)
-        rest = candidates - (candidates @ basis.T) @ basis
-        squares, rotation = np.linalg.eigh(rest @ rest.T)
-        real = squares > noise**2
-        candidates = (rotation[:, real] / np.sqrt(squares[real])).T @ rest
-    return candidates
+        if len(basis) >= 4 * count and len(basis) % (8 * _BLOCK) == 0:
+            values, rotation = _best_within(basis, images, count)
+            vectors = rotation @ basis
+            if np.linalg.norm(rotation @ images - values[:, None] * vectors, axis=1).max() <= 1e-13 * values[0]:
+                real = values[values > 1e-12 * values[0]]
+                if np.isclose(real[_BLOCK - 1 :], real[: 1 - _BLOCK], rtol=1e-6, atol=0).any():
+                    break
+                return values, vectors
+    values, vectors = np.linalg.eigh(matrix)
+    return values[::-1], vectors.T[::-1]
+
+
+def _krylov_spaces(
+    multiply: Callable[[np.ndarray], np.ndarray], width: int, block: int, seed: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Grow orthonormal rows from a random block by multiplying it again and again; yield them with their images."""
+    random = np.random.default_rng(seed)
+    basis, images, directions = np.empty((0, width)), np.empty((0, width)), np.zeros((block, width))
+    while len(basis) < width:
+        directions = directions[: width - len(basis)]
+        fresh, sizes = _orthonormalize(directions, basis)
+        exhausted = sizes <= 1e-14 * np.linalg.norm(directions)
+        fresh[exhausted] = random.standard_normal((exhausted.sum(), width))
+        # Doing it again also removes what rounding left of the earlier rows.
+        fresh, _ = _orthonormalize(fresh, basis)
+        directions = multiply(fresh)
+        basis, images = np.vstack([basis, fresh]), np.vstack([images, directions])
+        yield basis, images
+
+
+def _orthonormalize(directions: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unit rows for what each direction adds to the basis and to the directions before it, and how much that is."""
+    units, triangle = np.linalg.qr((directions - (directions @ basis.T) @ basis).T)
+    return units.T, np.abs(triangle.diagonal())
+
+
+def _best_within(basis: np.ndarray, images: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The largest variances within a subspace, and the combinations of its rows that have them."""
+    variances, rotation = np.linalg.eigh(images @ basis.T)
+    return variances[::-1][:count], rotation.T[::-1][:count]
 
 
 def _leading(variances: np.ndarray, axes: np.ndarray, total: float, count: int) -> tuple[np.ndarray, np.ndarray]:

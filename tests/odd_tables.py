@@ -13,7 +13,7 @@ from tests.helpers import old_pickle, table_like, write_pieces
 
 NAN, INF = float("nan"), float("inf")
 NOON = datetime(2024, 3, 20, 12)
-# An hour that clocks in New York skip.
+# An hour that North American clocks skip.
 SKIPPED_HOUR = datetime(2024, 3, 10, 2)
 
 CELLS = [" 130 ", "+130", "0130", "1.3e2", "130.", ".13E+3", "", "?", " ?", "NaN", "inf", "1e999", "12,5", "95f", "0x5A"]
