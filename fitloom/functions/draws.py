@@ -20,5 +20,6 @@ def draw(row_id: Column, seed: int, *salt: str | int | Column) -> Column:
 
 
 def draw_below(bound: int, row_id: Column, seed: int, *salt: str | int | Column) -> Column:
-    """An int drawn uniformly from 0 to ``bound - 1``."""
-    return (draw(row_id, seed, *salt) % bound).cast("int")
+    """An int drawn uniformly from 0 to ``bound - 1``, by a much cheaper hash than ``draw`` uses."""
+    hashed = F.xxhash64(row_id.cast("long"), *(F.lit(part) for part in (seed, *salt)))
+    return F.pmod(hashed, F.lit(bound)).cast("int")

@@ -19,8 +19,10 @@ ELEMENT_TYPES = {"smallint": np.int16, "int": np.int32, "float": np.float32, "do
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, dtype: type | None = None) -> np.ndarray:
-    """View a column of equally long, null-free arrays as one matrix row per table row."""
+    """View a column of equally long, null-free arrays or byte strings as one matrix row per table row."""
     arrays = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    if pa.types.is_binary(arrays.type) or pa.types.is_large_binary(arrays.type):
+        arrays = _as_byte_lists(arrays)
     values = arrays.flatten()
     if arrays.null_count or values.null_count:
         raise ValueError("Vectors must not be null or hold nulls.")
@@ -31,6 +33,20 @@ def to_matrix(column: pa.Array | pa.ChunkedArray, dtype: type | None = None) ->
     return np.asarray(values.to_numpy(), dtype).reshape(len(arrays), width)
 
 
+def _as_byte_lists(strings: pa.Array) -> pa.Array:
+    validity, offsets, content = strings.buffers()
+    values = pa.Array.from_buffers(pa.uint8(), len(content), [None, content])
+    kind = pa.list_ if pa.types.is_binary(strings.type) else pa.large_list
+    return pa.Array.from_buffers(kind(pa.uint8()), len(strings), [validity, offsets], -1, strings.offset, [values])
+
+
+def as_byte_strings(matrix: np.ndarray) -> pa.Array:
+    """Turn each row of a matrix of values from 0 to 255 into one byte string."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(matrix, np.uint8).reshape(-1))]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+
+
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """Turn each entry along the first axis into one flat array value."""
     width = int(np.prod(matrix.shape[1:]))
@@ -38,8 +54,18 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.ascontiguousarray(matrix).reshape(-1))
 
 
+def reuse_freed_memory() -> None:
+    """Make a worker keep the memory of its temporary matrices, which saves a third of a training step.
+
+    The C library hands every large freed block back to the system, only to fault its pages in again
+    for the next one, until it has seen a still larger block freed. It stops adapting at 32 MiB.
+    """
+    np.empty(31 << 20, np.uint8)
+
+
 def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """Cut batches down to ``rows`` rows, which bounds a routine's working memory."""
+    reuse_freed_memory()
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
@@ -51,6 +77,7 @@ def map_matrix(
     """Apply ``routine(matrix, *scalars)`` to ``rows`` vectors at a time, giving an ``array<element>`` column."""
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        reuse_freed_memory()
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             for start in range(0, len(columns[0]), rows):

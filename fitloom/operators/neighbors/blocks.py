@@ -10,8 +10,10 @@ import pyarrow as pa
 from fitloom.functions.matrices import to_matrix
 from fitloom.operators.neighbors.regions import Regions
 
-ROWS_PER_REGION = 256
-DISTANCES_AT_ONCE = 1 << 17
+ROWS_PER_REGION = 512
+DISTANCES_AT_ONCE = 1 << 16
+MAX_SHORTLIST = 1 << 22
+_PAIRS_AT_ONCE = 2_048
 # Covers the rounding error of a squared distance, relative to the squared lengths it is computed from.
 RELATIVE_SLACK = 1e-11
 
@@ -47,65 +49,80 @@ class Block:
         self.starts = np.searchsorted(homes[order], np.arange(len(self.regions.child) + 1))
         self.ids = np.asarray(candidates["id"])[order]
         self.labels = pa.chunked_array(candidates["label"]).take(order).combine_chunks()
-        # With the squared length as a last column, one product with (-2 * query, 1) ranks all candidates.
-        self.extended = np.column_stack([vectors, np.einsum("rd,rd->r", vectors, vectors)])[order]
+        # (c, |c|², 1) times (-2q, 1, |q|²) is the squared distance between c and q.
+        self.extended = np.column_stack([vectors, np.einsum("rd,rd->r", vectors, vectors), np.ones(len(order))])[order]
 
     def nearest(self, queries: np.ndarray, reach: np.ndarray | None = None) -> pa.ListArray:
         """List each query's nearest candidates in order, leaving out those beyond its squared ``reach``."""
-        reach = np.full(len(queries), np.inf) if reach is None else reach.copy()
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        search = _Search(self, queries, np.full(len(queries), np.inf) if reach is None else reach)
         if len(self.ids) and len(queries):
             homes = self.regions.home(queries)
-            by_home = np.argsort(homes, kind="stable")
-            bounds = np.flatnonzero(np.diff(homes[by_home])) + 1
-            groups = np.split(by_home, bounds)
-            for rows in groups:
-                self._tighten(queries, rows, self._members([homes[rows[0]]]), reach)
-            askers, regions = self.regions.within_reach(queries[by_home], reach[by_home])
-            for rows, reached in zip(groups, np.split(regions, np.searchsorted(askers, bounds)), strict=True):
-                found += self._best_pairs(queries, rows, self._members(np.unique(reached)), reach)
-        return self._as_lists(len(queries), *map(np.concatenate, zip(*found, strict=True)))
-
-    def _members(self, regions) -> np.ndarray:
-        return np.concatenate([np.arange(self.starts[region], self.starts[region + 1]) for region in regions])
-
-    def _estimates(self, queries: np.ndarray, rows: np.ndarray, members: np.ndarray, reach: np.ndarray):
-        """For a few queries at a time, lower their reach to the k-th member and yield the members within it."""
-        candidates, k = self.extended[members].T, self.ranking.k
-        step = max(16, DISTANCES_AT_ONCE // len(members))
-        for start in range(0, len(rows), step):
-            some = rows[start : start + step]
-            lengths = np.einsum("rd,rd->r", queries[some], queries[some])
-            slack = RELATIVE_SLACK * lengths
-            shifted = np.column_stack([-2 * queries[some], np.ones(len(some))]) @ candidates
-            if len(members) >= k:
-                kth = np.partition(shifted, k - 1, axis=1)[:, k - 1] + lengths
-                reach[some] = np.minimum(reach[some], self.ranking.widen(kth + slack))
-            yield some, shifted, reach[some] + slack - lengths
-
-    def _tighten(self, queries: np.ndarray, rows: np.ndarray, members: np.ndarray, reach: np.ndarray) -> None:
-        for _ in self._estimates(queries, rows, members, reach):
-            pass
-
-    def _best_pairs(self, queries: np.ndarray, rows: np.ndarray, members: np.ndarray, reach: np.ndarray):
-        """Shortlist by the fast estimate, then measure the shortlist by differences, which are exact for copies."""
-        for some, shifted, limits in self._estimates(queries, rows, members, reach):
-            line, column = np.divmod(np.flatnonzero(shifted <= limits[:, None]), len(members))
-            asker, member = some[line], members[column]
-            differences = queries[asker] - self.extended[member, :-1]
-            squared = np.einsum("pd,pd->p", differences, differences)
-            order = np.lexsort((self.ids[member], squared.round(self.ranking.places), line))
-            kept = order[np.arange(len(order)) - np.searchsorted(line, line) < self.ranking.k]
-            yield asker[kept], member[kept], squared[kept]
-
-    def _as_lists(self, queries: int, askers: np.ndarray, members: np.ndarray, squared: np.ndarray) -> pa.ListArray:
-        order = np.argsort(askers, kind="stable")
-        members, squared = members[order], squared[order]
+            search.visit(np.arange(len(queries)), homes)
+            askers, regions = self.regions.within_reach(queries, search.reach)
+            away = regions != homes[askers]
+            search.visit(askers[away], regions[away])
+        askers, members, squared = search.settle()
         entries = pa.StructArray.from_arrays(
             [squared.round(self.ranking.places), self.ids[members], np.sqrt(squared), self.labels.take(members)],
             ["squared", "id", "distance", "label"],
         )
-        return pa.ListArray.from_arrays(np.searchsorted(askers[order], np.arange(queries + 1)).astype(np.int32), entries)
+        return pa.ListArray.from_arrays(np.searchsorted(askers, np.arange(len(queries) + 1)).astype(np.int32), entries)
+
+
+class _Search:
+    """Queries on their way through a block's regions.
+
+    A matrix product estimates squared distances quickly. Each query's ``reach`` shrinks to its k-th
+    best estimate, and only candidates within it are shortlisted for an exact measurement.
+    """
+
+    def __init__(self, block: Block, queries: np.ndarray, reach: np.ndarray):
+        self.block, self.queries, self.k = block, queries, block.ranking.k
+        lengths = np.einsum("rd,rd->r", queries, queries)
+        self.extended = np.column_stack([-2 * queries, np.ones(len(queries)), lengths])
+        self.slack = RELATIVE_SLACK * lengths
+        self.reach = reach + self.slack
+        self.best = np.full((len(queries), self.k), np.inf)
+        self.shortlist = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        self.added = 0
+
+    def visit(self, askers: np.ndarray, regions: np.ndarray) -> None:
+        """Compare each asking query with the candidates of the region beside it, one region at a time."""
+        order = np.argsort(regions, kind="stable")
+        visited, firsts = np.unique(regions[order], return_index=True)
+        for region, rows in zip(visited, np.split(askers[order], firsts)[1:], strict=True):
+            first, end = self.block.starts[region : region + 2]
+            step = max(1, DISTANCES_AT_ONCE // (end - first))
+            for start in range(0, len(rows), step):
+                self._compare(rows[start : start + step], first, end)
+
+    def _compare(self, rows: np.ndarray, first: int, end: int) -> None:
+        estimates = self.extended[rows] @ self.block.extended[first:end].T
+        improving = estimates.min(axis=1) <= self.reach[rows]
+        rows, estimates = rows[improving], estimates[improving]
+        pooled = np.concatenate([self.best[rows], estimates], axis=1)
+        pooled.partition(self.k - 1, axis=1)
+        self.best[rows] = pooled[:, : self.k]
+        kth = self.block.ranking.widen(pooled[:, self.k - 1]) + self.slack[rows]
+        reach = self.reach[rows] = np.minimum(self.reach[rows], kth)
+        lines, members = np.divmod(np.flatnonzero(estimates <= reach[:, None]), end - first)
+        self.shortlist.append((rows[lines], first + members, estimates[lines, members]))
+        self.added += len(lines)
+        if self.added > MAX_SHORTLIST:
+            self.shortlist, self.added = [self.settle()], 0
+
+    def settle(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Measure the shortlist by differences, which are exactly zero for copies, and keep each query's first k."""
+        askers, members, estimates = map(np.concatenate, zip(*self.shortlist, strict=True))
+        within = np.flatnonzero(estimates <= self.reach[askers])
+        askers, members, squared = askers[within], members[within], np.empty(len(within))
+        for start in range(0, len(within), _PAIRS_AT_ONCE):
+            part = slice(start, start + _PAIRS_AT_ONCE)
+            differences = self.queries[askers[part]] - self.block.extended[members[part], :-2]
+            squared[part] = np.einsum("pd,pd->p", differences, differences)
+        order = np.lexsort((self.block.ids[members], squared.round(self.block.ranking.places), askers))
+        kept = order[np.arange(len(order)) - np.searchsorted(askers[order], askers[order]) < self.k]
+        return askers[kept], members[kept], squared[kept]
 
 
 def finite_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.neighbors.blocks import Block, Ranking, finite_vectors
-from fitloom.operators.reduction import MAX_SOURCES
 
 QUERIES_AT_ONCE = 8_192
 LISTS_PER_MERGE = 256
+MAX_TASKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -84,10 +84,11 @@ def search_cells(probes: DataFrame, members: Candidates, ranking: Ranking, limit
     spark = probes.sparkSession
     visits = probes.withColumn("cell", F.explode("cells")).drop("cells")
     layout = _layout(visits, members, limits)
-    blocks, shares = (layout[name].to_numpy() for name in ("blocks", "shares"))
+    blocks, shares, rows = (layout[name].to_numpy() for name in ("blocks", "shares", "rows"))
     groups = blocks * shares
     grid = F.broadcast(spark.createDataFrame(layout.append_column("first", [np.cumsum(groups) - groups])))
-    tasks = max(1, min(int(groups.sum()), MAX_SOURCES))
+    wanted_tasks = max(spark.sparkContext.defaultParallelism, int(rows.sum()) // limits.block_rows(members.width))
+    tasks = max(1, min(wanted_tasks, int(groups.sum()), MAX_TASKS))
 
     def deal(side: DataFrame, own: str, other: str) -> DataFrame:
         """Hash a side's rows over its own pieces of the cell and copy them to each piece of the other side."""
@@ -109,18 +110,16 @@ def search_cells(probes: DataFrame, members: Candidates, ranking: Ranking, limit
 
 
 def _layout(visits: DataFrame, members: Candidates, limits: Limits) -> pa.Table:
-    """The blocks and shares of each cell that has both members and visits: one row per cell at most."""
+    """The blocks, shares and shuffled rows of each cell that has members and visits: a row per cell at most."""
     block_rows = limits.block_rows(members.width)
     tallies = members.rows.selectExpr("cell", "true AS member").unionByName(visits.selectExpr("cell", "false AS member"))
     return (
         tallies.groupBy("cell")
         .agg(F.count_if("member").alias("members"), F.count_if(~F.col("member")).alias("visits"))
         .where("members > 0 AND visits > 0")
-        .selectExpr(
-            "cell",
-            f"ceil(members / {block_rows}) AS blocks",
-            f"ceil(visits / least(greatest(members, {limits.cell_rows}), {block_rows})) AS shares",
-        )
+        .withColumn("blocks", F.expr(f"ceil(members / {block_rows})"))
+        .withColumn("shares", F.expr(f"ceil(visits / least(greatest(members, {limits.cell_rows}), {block_rows}))"))
+        .selectExpr("cell", "blocks", "shares", "members * shares + visits * blocks AS rows")
         .toArrow()
         .sort_by("cell")
     )

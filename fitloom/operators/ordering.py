@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Hashable, Iterable, Mapping, Sequence
+import math
+from collections.abc import Collection, Hashable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +30,8 @@ class Span(NamedTuple):
 def order_statistics(
     values: DataFrame,
     spans: Mapping[Hashable, Span],
-    ranks: Mapping[Hashable, Iterable[int]],
+    ranks: Mapping[Hashable, Collection[int]],
+    uniform: bool = False,
     buckets: int = BUCKETS_PER_SPAN,
 ) -> dict[tuple[Hashable, int], float]:
     """Find the value at given zero-based ranks of each group, exactly.
@@ -39,15 +40,19 @@ def order_statistics(
     encloses each group's values. Every pass counts values in equal-width buckets and narrows each
     search to the bucket that holds its rank. Only bucket counts are shuffled, so a large group or a
     frequent value costs nothing extra, and a trillion evenly spread values take three passes.
+
+    If whole values are ``uniform`` over their span, the first pass spends its buckets only where the
+    ranks are likely to lie. A wrong guess costs a pass but does not change the result.
     """
     searches = {(group, rank): (spans[group], rank) for group in ranks for rank in ranks[group]}
     if len(searches) > MAX_RANKS:
         raise ValueError(f"Cannot search for more than {MAX_RANKS:,} ranks at once.")
     found = {}
+    windows = {group: _likely_window(spans[group], ranks[group]) for group in ranks} if uniform else {}
     while searches:
         open_spans = list({(group, span): None for (group, _), (span, _) in searches.items() if span.low < span.high})
-        histograms = _histograms(values, open_spans, buckets) if open_spans else {}
-        narrowed = {}
+        histograms = _histograms(values, open_spans, windows, buckets) if open_spans else {}
+        narrowed, windows = {}, {}
         for (group, rank), (span, place) in searches.items():
             if span.low == span.high:
                 found[group, rank] = span.low
@@ -65,23 +70,34 @@ def order_statistics(
     return found
 
 
-def _histograms(values: DataFrame, spans: Sequence[tuple[Hashable, Span]], buckets: int) -> dict:
-    """Return the count, smallest and largest value of each span's non-empty buckets, in order."""
+def _likely_window(span: Span, ranks: Collection[int]) -> tuple[int, int]:
+    """Six standard deviations either side of where uniform values of these ranks are expected."""
+    margin = 3 * math.isqrt(span.count) + 3
+    first, last = max(min(ranks) - margin, 0), min(max(ranks) + margin, span.count)
+    return tuple(span.low + (span.high - span.low) * rank // span.count for rank in (first, last))
+
+
+def _histograms(values: DataFrame, spans: Sequence[tuple[Hashable, Span]], windows: Mapping, buckets: int) -> dict:
+    """Return the count, smallest and largest value of each span's non-empty buckets, in order.
+
+    The buckets divide the group's window if it has one; values outside it join the outermost buckets.
+    """
     kinds = dict(values.dtypes)
+    is_whole = kinds["value"] != "double"
     buckets = max(4, min(buckets, BUCKETS_PER_PASS // len(spans)))
-    if kinds["value"] == "double":
-        # Values are scaled down by 2**shift where the width of their span would overflow.
-        shifts = [0 if span.high - span.low < 1e300 else 64 for _, span in spans]
-        scale = "IF(shift = 0, 1D, pow(2, -shift))"
-        bucket = f"width_bucket(value * {scale}, low * {scale}, high * {scale}, {buckets})"
+    rows = []
+    for slot, (group, span) in enumerate(spans):
+        start, end = windows.get(group, (span.low, span.high))
+        # Whole numbers lose their low bits. Doubles are scaled down only if their range would overflow.
+        shift = ((end - start) // buckets).bit_length() if is_whole else 64 * (end - start > 1e300)
+        rows.append((slot, group, span.low, span.high, start, end, shift))
+    bounds = ", ".join(f"{name} {kinds['value']}" for name in ("low", "high", "start", "end"))
+    searched = small_frame(values.sparkSession, rows, f"slot int, group {kinds['group']}, {bounds}, shift int")
+    if is_whole:
+        bucket = "shiftright(least(greatest(value, start), end), shift)"
     else:
-        shifts = [((span.high - span.low) // buckets).bit_length() for _, span in spans]
-        bucket = "shiftright(value, shift)"
-    searched = small_frame(
-        values.sparkSession,
-        [(slot, group, span.low, span.high, shifts[slot]) for slot, (group, span) in enumerate(spans)],
-        f"slot int, group {kinds['group']}, low {kinds['value']}, high {kinds['value']}, shift int",
-    )
+        scale = "IF(shift = 0, 1D, pow(2, -shift))"
+        bucket = f"width_bucket(value * {scale}, start * {scale}, end * {scale}, {buckets})"
     counted = (
         values.join(F.broadcast(searched), "group")
         .where("value BETWEEN low AND high")

@@ -85,8 +85,8 @@ def aggregate_rows(
     ``df`` should be a scan or a checkpoint. An empty table gives zeros.
     """
     sources = task_count(df)
-    affordable = min(df.sparkSession.sparkContext.defaultParallelism, COLLECT_BYTES // max(8 * size, 1))
-    if sources < affordable:
+    affordable = min(df.sparkSession.sparkContext.defaultParallelism, max(1, COLLECT_BYTES // (8 * size)))
+    if 2 * sources <= affordable:
         df, sources = df.repartition(affordable), affordable
     elif sources > MAX_SOURCES:
         df, sources = df.coalesce(MAX_SOURCES), MAX_SOURCES

@@ -31,20 +31,14 @@ def in_split(df: DataFrame, *names: str) -> DataFrame:
 
 def holdout_split(df: DataFrame, fraction: float = 0.2, seed: int = 1, id_col: str = "row_id") -> DataFrame:
     """Add ``split``: 'test' for the ``ceil(fraction * n)`` rows with the lowest draws, else 'train'."""
-    ids = materialize(df.select(id_col))
-    is_test, _ = _lowest_share(ids, ids.count(), fraction, seed, TEST)
-    return df.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))
+    return _hold_out(df, {TEST: fraction}, seed, id_col)
 
 
 def train_val_test_split(
     df: DataFrame, test: float = 0.2, val: float = 0.2, seed: int = 1, id_col: str = "row_id"
 ) -> DataFrame:
     """Add ``split``: hold out a share for 'test', then a share of the remaining rows for 'val'."""
-    ids = materialize(df.select(id_col))
-    count = ids.count()
-    is_test, n_test = _lowest_share(ids, count, test, seed, TEST)
-    is_val, _ = _lowest_share(ids.where(~is_test), count - n_test, val, seed, VAL)
-    return df.withColumn("split", F.when(is_test, TEST).when(is_val, VAL).otherwise(TRAIN))
+    return _hold_out(df, {TEST: test, VAL: val}, seed, id_col)
 
 
 def stratified_split(
@@ -130,7 +124,7 @@ def find_cutoffs(
     quotas = {group: quota for group, quota in quotas.items() if quota}
     spans = {group: Span(sizes[group], 0, LARGEST_DRAW) for group in quotas}
     around = {group: range(quota - 1, min(quota + 1, sizes[group])) for group, quota in quotas.items()}
-    draws = order_statistics(keys, spans, around)
+    draws = order_statistics(keys, spans, around, uniform=True)
     cutoffs = {}
     for group, quota in quotas.items():
         last_draw, last_id = draws[group, quota - 1], ID_RANGE[1]
@@ -148,15 +142,19 @@ def _last_id_among_ties(keys: DataFrame, last_draw: int, quota: int) -> int:
     return order_statistics(ids, {0: Span(tied, *ID_RANGE)}, {0: [rank]})[0, rank]
 
 
-def _lowest_share(ids: DataFrame, count: int, fraction: float, seed: int, salt: str) -> tuple[Column, int]:
-    """Return the test for being among the share of ``ids`` with the lowest draws, and their number."""
-    quota = _share(count, fraction)
-    if not quota:
-        return F.lit(False), 0
-    row_id = F.col(ids.columns[0])
-    drawn = draw(row_id, seed, salt)
-    keys = ids.select(F.lit(0).alias("group"), drawn.alias("value"), row_id.alias("id"))
-    return _sort_key(drawn, row_id) <= _sort_key(*find_cutoffs(keys, {0: count}, {0: quota})[0]), quota
+def _hold_out(df: DataFrame, shares: Mapping[str, float], seed: int, id_col: str) -> DataFrame:
+    """Give each split in turn its share of the rows that remain: those with the lowest draws for its name."""
+    row_id = F.col(id_col)
+    draws = {split: draw(row_id, seed, split) for split in shares}
+    remaining = materialize(df.select(row_id.alias("id"), *(drawn.alias(split) for split, drawn in draws.items())))
+    count, choices = remaining.count(), []
+    for split, share in shares.items():
+        if quota := _share(count, share):
+            keys = remaining.select(F.lit(0).alias("group"), F.col(split).alias("value"), "id")
+            cutoff = _sort_key(*find_cutoffs(keys, {0: count}, {0: quota})[0])
+            choices.append(F.when(_sort_key(draws[split], row_id) <= cutoff, split))
+            remaining, count = remaining.where(_sort_key(F.col(split), F.col("id")) > cutoff), count - quota
+    return df.withColumn("split", F.coalesce(*choices, F.lit(TRAIN)))
 
 
 def _sort_key(drawn: Column | int, row_id: Column | int) -> Column:

@@ -26,7 +26,7 @@ def anchor_row(vectors: DataFrame) -> np.ndarray:
     first = vectors.first()
     if first is None:
         raise ValueError("Cannot learn a scaling without training rows.")
-    return np.array(first[0], np.float64)
+    return np.array(list(first[0]), np.float64)
 
 
 def mean_and_deviation(count: float, sums: np.ndarray, squares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

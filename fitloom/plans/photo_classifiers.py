@@ -23,7 +23,6 @@ from fitloom.plans.image_ingest import decode_for_study, load_class_names
 from fitloom.plans.photo_vectors import fit_axes, load_reduced_photos, load_split_photos, project
 from fitloom.plans.photos import CLASSES, class_name_read, split_by_class
 from fitloom.runtime import materialize, output_folder, run_together
-from fitloom.sizing import spread
 from fitloom.sources.results import write_reports
 
 DEFAULT_PENALTY = 0.01
@@ -37,7 +36,7 @@ def _classify_validation(spark: SparkSession, data_dir: str, family: str, settin
 
 def _reduce(images: DataFrame, *fit_on: str) -> tuple[Projection, DataFrame]:
     axes = fit_axes(images, *fit_on)
-    return axes, materialize(spread(project(images, axes)))
+    return axes, materialize(project(images, axes))
 
 
 def _named_confusion(confusion: DataFrame, names: DataFrame) -> DataFrame:

@@ -11,9 +11,8 @@ from fitloom.operators.pca import ApproximateAxes, PrincipalAxes, Projection
 from fitloom.operators.splits import TEST, TRAIN, VAL, in_split
 from fitloom.operators.stages import save_model
 from fitloom.operators.vectors import VectorStandardizer
-from fitloom.plans.photos import SEED, split_by_class, usable_photos
+from fitloom.plans.photos import SEED, split_by_class, staged_photos
 from fitloom.runtime import materialize, output_folder
-from fitloom.sizing import spread
 from fitloom.sources.tables import read_table
 
 AXES = 100
@@ -22,7 +21,7 @@ EMBEDDING_WIDTH = 64
 
 
 def load_split_photos(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_by_class(usable_photos(spark, data_dir))
+    return split_by_class(staged_photos(spark, data_dir))
 
 
 def fit_axes(images: DataFrame, *splits: str) -> Projection:
@@ -36,7 +35,7 @@ def project(images: DataFrame, axes: Projection) -> DataFrame:
 def load_reduced_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The photos' coordinates on the training set's axes, stored for the passes that models make."""
     photos = load_split_photos(spark, data_dir)
-    return materialize(spread(project(photos, fit_axes(photos, TRAIN))))
+    return materialize(project(photos, fit_axes(photos, TRAIN)))
 
 
 def pixel_standardize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,7 +43,7 @@ def pixel_standardize(spark: SparkSession, data_dir: str, out_dir: str | None =
     photos = load_split_photos(spark, data_dir)
     scaling = VectorStandardizer("pixels").fit(in_split(photos, TRAIN))
     save_model(spark, scaling, f"{output_folder(spark, out_dir, 'pixel_standardize')}/scaling")
-    return scaling.transform(spread(photos)).select("row_id", "split", "features")
+    return scaling.transform(photos).select("row_id", "split", "features")
 
 
 def pca_projection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,7 +61,7 @@ def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find 100 axes that keep almost as much variance as the exact ones, without a covariance matrix."""
-    train = materialize(spread(in_split(load_split_photos(spark, data_dir), TRAIN).select("pixels")))
+    train = in_split(load_split_photos(spark, data_dir), TRAIN)
     return ApproximateAxes("pixels", AXES, seed=SEED).fit(train).explained_variance(spark, with_axes=True)
 
 

@@ -14,6 +14,7 @@ from fitloom.operators.images import (
     image_status,
     is_whole,
     normalize_channels,
+    pack_pixels,
     random_crop,
     random_flip,
 )
@@ -28,7 +29,7 @@ from fitloom.operators.splits import (
     shuffled_batches,
     stratified_split,
 )
-from fitloom.runtime import materialize, output_folder, run_together
+from fitloom.runtime import materialize, materialize_columns, output_folder, run_together
 from fitloom.sizing import broadcast_if_small, spread
 from fitloom.sources.batch_files import read_label_names, subset_of
 from fitloom.sources.results import ResultTable, write_report
@@ -62,6 +63,11 @@ def usable_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     return whole_photos(spark, data_dir).where(has_class())
 
 
+def staged_photos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable photos, checked and packed once into a working table for jobs that read them repeatedly."""
+    return materialize_columns(pack_pixels(spread(usable_photos(spark, data_dir))))
+
+
 def split_by_class(images: DataFrame) -> DataFrame:
     """The split of the classical models: a tenth of each class's non-test images validate."""
     return stratified_split(images, "label", fraction=0.1, seed=SEED, is_test=is_test())
@@ -142,7 +148,7 @@ def photo_random_crop(spark: SparkSession, data_dir: str, epoch: int = 1) -> Dat
 
 def photo_augment(spark: SparkSession, data_dir: str, epoch: int = 1) -> DataFrame:
     """Prepare one epoch's inputs: training photos are flipped, cropped and normalised, the others only normalised."""
-    photos = spread(split_by_position(usable_photos(spark, data_dir)))
+    photos = split_by_position(staged_photos(spark, data_dir))
     augmented = augment(photos, SEED, epoch, only=F.col("split") == TRAIN)
     return augmented.select("row_id", "split", "label", "flipped", "offset_y", "offset_x", "inputs")
 
@@ -155,15 +161,14 @@ def augmented_batch_export(spark: SparkSession, data_dir: str, out_dir: str | No
     folder = output_folder(spark, out_dir, "augmented_batch_export")
     tables = {epoch: ResultTable(spark, f"{folder}/epoch_{epoch}") for epoch in EPOCHS}
     if unfinished := [epoch for epoch, table in tables.items() if not table.exists()]:
-        photos = materialize(usable_photos(spark, data_dir).where(~is_test()))
-        train = in_split(split_by_position(photos), TRAIN)
+        train = in_split(split_by_position(staged_photos(spark, data_dir)), TRAIN)
         places = shuffled_batches(train.select("row_id"), unfinished, BATCH_SIZE, SEED)
         run_together(spark, {epoch: partial(_export_epoch, train, places, epoch, tables[epoch]) for epoch in unfinished})
     return _manifest(concat_rows(table.read() for table in tables.values()))
 
 
 def _export_epoch(train: DataFrame, places: DataFrame, epoch: int, table: ResultTable) -> None:
-    """Order the raw pixels and augment afterwards: they are half the size of the inputs. No batch spans two files."""
+    """Shuffle the pixels, a quarter of the size of the inputs, and augment afterwards. No batch spans two files."""
     placed = train.join(broadcast_if_small(places.where(F.col("epoch") == epoch)), "row_id")
     augmented = augment(placed.repartition("batch_id").sortWithinPartitions("position"), SEED, epoch)
     table.replace(augmented.select("epoch", "batch_id", "position", "row_id", "label", "inputs"))

@@ -9,7 +9,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import TypeVar
@@ -27,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Compressed images take far longer to decode than to open, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -79,6 +81,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_columns(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, from which later passes read only what they need."""
+    path = output_folder(df.sparkSession, None, "stage")
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors that do not have it installed."""
     root = Path(__file__).parent

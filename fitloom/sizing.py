@@ -42,11 +42,10 @@ def task_count(df: DataFrame) -> int:
     return df.rdd.getNumPartitions()
 
 
-def spread(df: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Deal a scan of few splits out to all cores, or to ``tasks`` of them, before heavy per-row work.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a scan of few splits out to all cores before heavy per-row work.
 
-    A large input already has enough splits and is returned as it is, without a shuffle.
+    An input that keeps half of the cores busy, as every large one does, is returned without a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    wanted = cores if tasks is None else min(tasks, cores)
-    return df.repartition(wanted) if task_count(df) < wanted else df
+    return df.repartition(cores) if 2 * task_count(df) < cores else df

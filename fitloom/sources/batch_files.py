@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.matrices import from_matrix
+from fitloom.functions.matrices import as_byte_strings, from_matrix
 from fitloom.operators.ordering import with_positions
 from fitloom.runtime import materialize, ship_package
 from fitloom.sizing import broadcast_if_small
@@ -107,8 +107,13 @@ def audit_files(files: DataFrame, form: BatchFormat = BatchFormat()) -> DataFram
     return counted.select("file_id", "folder", "file_name", "deliveries", "status", "n_bytes", "n_images")
 
 
-def decode_files(files: DataFrame, form: BatchFormat = BatchFormat(), keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per image of the sound files: ``file_id``, ``subset``, ``position``, ``label`` and ``pixels``."""
+def decode_files(
+    files: DataFrame, form: BatchFormat = BatchFormat(), packed: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per image of the sound files: ``file_id``, ``subset``, ``position``, ``label`` and ``pixels``.
+
+    The pixels are an array of small integers, or a byte string if ``packed``.
+    """
     carried = ["file_id", *keep, "subset"]
 
     def images_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -117,7 +122,8 @@ def decode_files(files: DataFrame, form: BatchFormat = BatchFormat(), keep: tupl
             for start in range(0, len(labels), IMAGES_PER_BATCH):
                 part = slice(start, min(start + IMAGES_PER_BATCH, len(labels)))
                 positions = np.arange(part.start, part.stop, dtype=np.int32)
-                own = [positions, pa.array(labels[part], pa.int32()), from_matrix(images[part].astype(np.int16))]
+                pixels = as_byte_strings(images[part]) if packed else from_matrix(images[part].astype(np.int16))
+                own = [positions, pa.array(labels[part], pa.int32()), pixels]
                 repeated = about.take(np.full(len(positions), row)).columns
                 yield pa.record_batch([*repeated, *own], names=[*carried, "position", "label", "pixels"])
 
@@ -126,7 +132,8 @@ def decode_files(files: DataFrame, form: BatchFormat = BatchFormat(), keep: tupl
             yield from images_of(batch)
 
     described = files.withColumn("subset", subset_of(F.col("file_name"))).select(*carried, "file_name", "file_bytes")
-    schema = f"{described.select(*carried).schema.toDDL()}, position int, label int, pixels array<smallint>"
+    pixel_type = "binary" if packed else "array<smallint>"
+    schema = f"{described.select(*carried).schema.toDDL()}, position int, label int, pixels {pixel_type}"
     return described.mapInArrow(decode, schema).select("file_id", *keep, "position", "subset", "label", "pixels")
 
 
@@ -135,7 +142,7 @@ class Ingest(NamedTuple):
     rejected: DataFrame
 
 
-def read_image_batches(files: DataFrame, form: BatchFormat = BatchFormat()) -> Ingest:
+def read_image_batches(files: DataFrame, form: BatchFormat = BatchFormat(), packed: bool = False) -> Ingest:
     """Decode every sound file once, and list the other files with their reasons.
 
     ``row_id`` numbers the images without gaps: training before test, then by file, then by position.
@@ -149,7 +156,7 @@ def read_image_batches(files: DataFrame, form: BatchFormat = BatchFormat()) -> I
     )
     firsts = with_positions(slots, slots.columns, output="first_id").where("slot = 0").select("file_id", "first_id")
     distinct = files.select("file_id", "file_name", "file_bytes").dropDuplicates(["file_id"])
-    decoded = decode_files(distinct.join(firsts.hint("shuffle_hash"), "file_id"), form, keep=("first_id",))
+    decoded = decode_files(distinct.join(firsts.hint("shuffle_hash"), "file_id"), form, packed, keep=("first_id",))
     images = decoded.selectExpr("first_id + position AS row_id", "* EXCEPT (first_id)")
     return Ingest(images, audit.where("status != 'ok'").drop("n_images"))
 

@@ -13,6 +13,7 @@ from fitloom.operators.pca import ApproximateAxes, PrincipalAxes
 from fitloom.operators.stages import load_model
 from fitloom.operators.vectors import VectorStandardizer
 from fitloom.plans import photo_classifiers, photo_vectors
+from fitloom.plans.photos import split_by_class, usable_photos
 from fitloom.sources.results import read_report
 from tests import brute_force
 from tests.helpers import assert_same_rows, columns, rows, vector_frame
@@ -21,7 +22,7 @@ SETTINGS = [(kind, c) for kind in ("logistic", "svm") for c in PENALTIES]
 
 
 def photos_of(spark, data_dir):
-    table = columns(photo_vectors.load_split_photos(spark, data_dir))
+    table = columns(split_by_class(usable_photos(spark, data_dir)))
     splits = {split: table["split"] == split for split in ("train", "val", "test")}
     coords, ratios = brute_force.principal_coordinates(table["pixels"], splits["train"])
     return SimpleNamespace(ids=table["row_id"], pixels=table["pixels"], y=table["label"], x=coords, ratios=ratios, **splits)
