@@ -41,7 +41,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?", help="the folder that holds the input tables")
     parser.add_argument("--out", help="where a job that stores results puts them")
-    parser.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a job argument")
+    parser.add_argument(
+        "--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a job argument"
+    )
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     options = parser.parse_args(arguments)
 
@@ -57,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     settings = dict(options.set) | ({"out_dir": options.out} if options.out else {})
     accepted = list(inspect.signature(job).parameters)[2:]
     if unknown := [name for name in settings if name not in accepted]:
-        parser.error(f"{options.job} does not take {', '.join(unknown)}; it takes {', '.join(accepted) or 'nothing else'}")
+        parser.error(f"{options.job} does not take {unknown[0]}; it takes {', '.join(accepted) or 'nothing else'}")
     job(build_session(options.job), options.data_dir, **settings).show(options.show, truncate=60)
 
 

@@ -9,6 +9,7 @@ from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.operators.cleaning import concat_rows
 from fitloom.operators.linear_classifiers import LOGISTIC, SVM, LinearClassifier, fit_linear_classifiers, predictions
 from fitloom.operators.metrics import accuracy, confusion_matrix
 from fitloom.operators.neighbors import NeighborClassifier, majority_vote
@@ -84,11 +85,11 @@ def compare_classifiers(
     classes: int = 10,
 ) -> Comparison:
     """Tune all families and compare each one's best. The sweeps' own guesses serve, so nothing is fitted twice."""
-    sweeps = run_together(
-        df.sparkSession,
-        {"linear": lambda: linear_guesses(df, vector, penalties, classes), KNN: lambda: neighbor_guesses(df, vector, ks)},
-    )
-    guesses = materialize(sweeps["linear"].unionByName(sweeps[KNN]))
+    sweeps = {
+        "linear": lambda: linear_guesses(df, vector, penalties, classes),
+        "neighbors": lambda: neighbor_guesses(df, vector, ks),
+    }
+    guesses = materialize(concat_rows(run_together(df.sparkSession, sweeps).values()))
     curves = materialize(tuning_curves(guesses))
     best = curves.where("best").select("model", "setting", "val_accuracy")
     winners = mark_best(best, "val_accuracy", [listed_order("model", FAMILIES)], output="selected")

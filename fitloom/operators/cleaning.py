@@ -30,7 +30,9 @@ def concat_rows(frames: Iterable[DataFrame], fill_absent: bool = False) -> DataF
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=fill_absent), frames)
 
 
-def select_features(df: DataFrame, features: Sequence[str], target: str, keys: Sequence[str] = ("row_id",)) -> DataFrame:
+def select_features(
+    df: DataFrame, features: Sequence[str], target: str, keys: Sequence[str] = ("row_id",)
+) -> DataFrame:
     """Keep the keys, the target and the features, in that order."""
     if target in features:
         raise ValueError(f"The target {target!r} cannot also be a feature.")

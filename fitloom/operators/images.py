@@ -71,7 +71,9 @@ class ImageFormat:
         windows = np.lib.stride_tricks.sliding_window_view(padded, (self.height, self.width), axis=(2, 3))
         return windows[np.arange(len(images)), :, offset_y, offset_x]
 
-    def augment(self, images: np.ndarray, flipped: np.ndarray, offset_y: np.ndarray, offset_x: np.ndarray) -> np.ndarray:
+    def augment(
+        self, images: np.ndarray, flipped: np.ndarray, offset_y: np.ndarray, offset_x: np.ndarray
+    ) -> np.ndarray:
         """Flip, crop, then normalise, so the black padding ends up as ``-mean / deviation``."""
         return self.normalize(self.crop(self.flip(images, flipped), offset_y, offset_x))
 
@@ -150,8 +152,10 @@ def random_crop(
     df: DataFrame, seed: int, epoch: int, form: ImageFormat = PHOTO, column: str = "pixels", id_col: str = "row_id"
 ) -> DataFrame:
     """Pad images with black and cut them back to size at a random ``offset_y`` and ``offset_x``."""
-    drawn = df.withColumns({name: move for name, move in draw_moves(F.col(id_col), seed, epoch, form).items() if name != "flipped"})
-    return drawn.withColumn(column, map_matrix(form.crop, "smallint", F.col(column), F.col("offset_y"), F.col("offset_x")))
+    offsets = draw_moves(F.col(id_col), seed, epoch, form)
+    del offsets["flipped"]
+    cropped = map_matrix(form.crop, "smallint", F.col(column), *map(F.col, offsets))
+    return df.withColumns(offsets).withColumn(column, cropped)
 
 
 def augment(
@@ -171,7 +175,8 @@ def augment(
     if only is not None:
         unmoved = dict(zip(MOVES, (False, form.padding, form.padding), strict=True))
         moves = {name: F.when(only, move).otherwise(unmoved[name]) for name, move in moves.items()}
-    return df.withColumns(moves).withColumn("inputs", map_matrix(form.augment, "float", F.col(column), *map(F.col, MOVES)))
+    inputs = map_matrix(form.augment, "float", F.col(column), *map(F.col, MOVES))
+    return df.withColumns(moves).withColumn("inputs", inputs)
 
 
 def channels_first(tensor: Column, channels: int = PHOTO.channels) -> Column:

@@ -9,6 +9,7 @@ MLlib has neither a squared hinge nor multi-class support vectors.
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -34,7 +35,9 @@ MAX_WEIGHTS = 8_192
 # A fit ends when its next step promises to lower the objective by less than this share.
 TOLERANCE = 1e-10
 # While whole steps overshoot, a pass tries all of these shares of the step and the best is taken.
-STEP_SHARES = 0.6 ** np.arange(10)
+STEP_SHARES = 0.5 ** np.arange(14)
+# With fewer rows than this, a task's sums would be larger than the rows they stand for.
+MIN_TASK_ROWS = 1_024
 
 
 @dataclass(eq=False)
@@ -88,10 +91,11 @@ def fit_linear_classifiers(
     if any(kind not in MAX_ITERATIONS or not c > 0 for kind, c in settings):
         raise ValueError(f"Each setting needs a kind from {', '.join(MAX_ITERATIONS)} and a positive C.")
     rows = df.select(vector, label)
-    widths = dict(collect_at_most(rows.groupBy(label).agg(F.max(F.size(vector))), classes, "labels"))
-    if not widths or not set(widths) <= set(range(classes)):
+    found = collect_at_most(rows.groupBy(label).agg(F.count("*"), F.max(F.size(vector))), classes, "labels")
+    if not found or any(row[0] not in range(classes) for row in found):
         raise ValueError(f"Fitting a classifier needs training rows, all with labels from 0 to {classes - 1}.")
-    seen, width = sorted(widths), max(widths.values()) + 1
+    seen, counts, widths = map(list, zip(*sorted(found), strict=True))
+    rows, width = rows.coalesce(math.ceil(sum(counts) / MIN_TASK_ROWS)), max(widths) + 1
 
     penalties = {kind: sorted({c for own, c in settings if own == kind}) for kind, _ in settings}
     problems = {
@@ -230,7 +234,8 @@ def _measure(rows: DataFrame, trials: Sequence[tuple[Callable, np.ndarray, np.nd
         products = evaluate_monomials(inputs.T, 2)[-pairs:]
         return np.concatenate([losses, np.vstack(slopes) @ inputs.T, np.vstack(curvatures) @ products.T], axis=None)
 
-    losses, gradients, curvatures = np.split(aggregate_rows(rows, measure_chunk, int(ends[-1]), rows=256), ends[:-1])
+    sums = aggregate_rows(rows, measure_chunk, int(ends[-1]), rows=256, use_idle_cores=False)
+    losses, gradients, curvatures = np.split(sums, ends[:-1])
     gradients = np.split(gradients.reshape(-1, width), gradient_ends[:-1])
     curvatures = np.split(curvatures.reshape(-1, pairs), curvature_ends[:-1])
     return list(map(_Measured, [weights for *_, weights in trials], losses, gradients, curvatures))

@@ -78,9 +78,11 @@ def with_approximate_neighbors(
                 order = _relative_distances(vectors, shared.value).argsort(axis=1, kind="stable").astype(np.int32)
                 wanted = sizes[order].cumsum(axis=1) - sizes[order] < k
                 wanted[:, :probes] = True
-                yield pa.ListArray.from_arrays(np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32), order[wanted])
+                offsets = np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32)
+                yield pa.ListArray.from_arrays(offsets, order[wanted])
 
-    probing = spread(asking.rows.drop("label")).withColumns({"cells": nearest_cells("vector"), "reach": F.lit(math.inf)})
+    routes = {"cells": nearest_cells("vector"), "reach": F.lit(math.inf)}
+    probing = spread(asking.rows.drop("label")).withColumns(routes)
     found = search_cells(materialize(probing), members, ranking, limits).withColumnRenamed("id", id_col)
     return queries.join(found, id_col).select(*queries.columns, "neighbors")
 
@@ -105,7 +107,9 @@ def _place_centres(pool: Candidates, limits: Limits, seed: int) -> np.ndarray:
     return centres
 
 
-def _probes_needed(queries: Candidates, members: Candidates, centres: np.ndarray, ranking: Ranking, recall: float) -> int:
+def _probes_needed(
+    queries: Candidates, members: Candidates, centres: np.ndarray, ranking: Ranking, recall: float
+) -> int:
     """Answer a few queries exactly in one scan, and see how far down their cell order the answers lie."""
     trials = finite_vectors(hashed_sample(queries.rows, queries.count, TRIAL_QUERIES)["vector"])
 
@@ -117,8 +121,9 @@ def _probes_needed(queries: Candidates, members: Candidates, centres: np.ndarray
 
     by_cell = replace(members, rows=members.rows.selectExpr("id", "vector", "cell AS label"))
     lists = by_cell.rows.mapInArrow(answer_trials, f"id long, source long, neighbors {by_cell.list_type}")
-    batches = task_count(members.rows) + members.count // 1000
-    answers = merge_lists(lists, batches, ranking.k).selectExpr("id", "neighbors.label AS cells").toArrow().sort_by("id")
+    expected_batches = task_count(members.rows) + members.count // _POINTS_AT_ONCE
+    merged = merge_lists(lists, expected_batches, ranking.k)
+    answers = merged.selectExpr("id", "neighbors.label AS cells").toArrow().sort_by("id")
     places = _relative_distances(trials, centres).argsort(axis=1, kind="stable").argsort(axis=1)
     depths = np.take_along_axis(places, to_matrix(answers["cells"], np.int64), axis=1)
     return int(np.quantile(depths, recall, method="higher")) + 1

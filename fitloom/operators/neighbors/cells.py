@@ -104,17 +104,19 @@ def search_cells(probes: DataFrame, members: Candidates, ranking: Ranking, limit
         lists = [block.nearest(finite_vectors(chunk["vector"]), chunk["reach"].to_numpy()) for chunk in chunks]
         return pa.table({"id": queries["id"], "source": queries["group"], "neighbors": pa.chunked_array(lists)})
 
-    pairs = deal(visits, "share", "block").groupBy("group").cogroup(deal(members.rows, "block", "share").groupBy("group"))
-    lists = pairs.applyInArrow(search_group, f"id long, source int, neighbors {members.list_type}")
+    asking, offered = deal(visits, "share", "block"), deal(members.rows, "block", "share")
+    together = asking.groupBy("group").cogroup(offered.groupBy("group"))
+    lists = together.applyInArrow(search_group, f"id long, source int, neighbors {members.list_type}")
     return merge_lists(lists.where("size(neighbors) > 0"), int(blocks.sum()), ranking.k)
 
 
 def _layout(visits: DataFrame, members: Candidates, limits: Limits) -> pa.Table:
     """The blocks, shares and shuffled rows of each cell that has members and visits: a row per cell at most."""
     block_rows = limits.block_rows(members.width)
-    tallies = members.rows.selectExpr("cell", "true AS member").unionByName(visits.selectExpr("cell", "false AS member"))
     return (
-        tallies.groupBy("cell")
+        members.rows.selectExpr("cell", "true AS member")
+        .unionByName(visits.selectExpr("cell", "false AS member"))
+        .groupBy("cell")
         .agg(F.count_if("member").alias("members"), F.count_if(~F.col("member")).alias("visits"))
         .where("members > 0 AND visits > 0")
         .withColumn("blocks", F.expr(f"ceil(members / {block_rows})"))

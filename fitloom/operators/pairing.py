@@ -29,7 +29,8 @@ def for_each_entry(
         return df.select("*", F.inline(catalogue.coalesce(1).agg(sheet).scalar()))
 
     sheets = math.ceil(entries.count() / sheet_size)
-    packed = entries.groupBy(F.pmod(F.hash(*entries.columns), F.lit(sheets)).alias("_sheet")).agg(sheet.alias("_entries"))
+    sheet_number = F.pmod(F.hash(*entries.columns), F.lit(sheets))
+    packed = entries.groupBy(sheet_number.alias("_sheet")).agg(sheet.alias("_entries"))
     copies = packed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = df.withColumn("_salt", F.pmod(F.hash(id_col), F.lit(SALTS)))
     asking = salted.withColumn("_sheet", F.explode(F.sequence(F.lit(0), F.lit(sheets - 1))))

@@ -28,7 +28,8 @@ _ARROW_SCHEMA = pa.schema({"result": pa.int32(), "piece": pa.int32(), "source":
 
 PIECE_BYTES = 1 << 20
 FAN_IN = 32
-COLLECT_BYTES = 96 << 20
+COLLECT_BYTES = 80 << 20
+PORTION_BYTES = 16 << 20
 # Above this many input splits a task takes several, so that partials stay a small share of the input.
 MAX_SOURCES = 16_384
 
@@ -68,37 +69,48 @@ def merge_partials(
         partials = branches.applyInArrow(merge_group, PARTIAL_SCHEMA)
         sources = math.ceil(sources / FAN_IN)
 
-    table = partials.toArrow()
-    places = zip(*(table[name].to_pylist() for name in ("result", "piece", "source")), range(table.num_rows))
+    if bytes_per_source <= collect_bytes:
+        remaining = partials.collect()
+    else:
+        # Collecting holds several copies of its result at once, so a large one is fetched in portions.
+        portions = partials.repartition(math.ceil(bytes_per_source / PORTION_BYTES), "result", "piece")
+        remaining = portions.toLocalIterator(prefetchPartitions=True)
     pieces: dict[int, list[np.ndarray]] = {}
-    for (result, _), members in groupby(sorted(places), key=lambda place: place[:2]):
-        arrays = [np.frombuffer(table["payload"][row].as_buffer(), dtype) for *_, row in members]
-        pieces.setdefault(result, []).append(merge(arrays).reshape(-1))
+    for (result, _), members in groupby(sorted(remaining, key=lambda row: row[:3]), key=lambda row: row[:2]):
+        pieces.setdefault(result, []).append(merge([np.frombuffer(row.payload, dtype) for row in members]).reshape(-1))
     return {result: np.concatenate(parts) for result, parts in pieces.items()}
 
 
 def aggregate_rows(
-    df: DataFrame, summarize: Callable[[pa.RecordBatch], np.ndarray], size: int, merge: Merge = add, rows: int = 2048
+    df: DataFrame,
+    summarize: Callable[[pa.RecordBatch], np.ndarray],
+    size: int,
+    merge: Merge = add,
+    rows: int = 2048,
+    use_idle_cores: bool = True,
 ) -> np.ndarray:
     """Condense ``df`` into ``size`` doubles: ``summarize`` each chunk of ``rows`` rows, then ``merge``.
 
-    ``df`` should be a scan or a checkpoint. An empty table gives zeros.
+    ``df`` should be a scan or a checkpoint. An empty table gives zeros. A table of few splits is
+    dealt out to idle cores, as far as their partials can be collected without a merging stage.
     """
     sources = task_count(df)
     affordable = min(df.sparkSession.sparkContext.defaultParallelism, max(1, COLLECT_BYTES // (8 * size)))
-    if 2 * sources <= affordable:
+    if use_idle_cores and 2 * sources <= affordable:
         df, sources = df.repartition(affordable), affordable
     elif sources > MAX_SOURCES:
         df, sources = df.coalesce(MAX_SOURCES), MAX_SOURCES
-    divisible = merge is add
 
     def summarize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for chunk in in_chunks(batches, rows):
             summary = np.asarray(summarize(chunk), np.float64).reshape(size)
-            total = summary if total is None else merge([total, summary]).reshape(size)
+            if total is None:
+                total = summary
+            else:
+                total = np.add(total, summary, out=total) if merge is add else merge([total, summary]).reshape(size)
         if total is not None:
-            yield from as_partial(total, TaskContext.get().partitionId(), divisible=divisible)
+            yield from as_partial(total, TaskContext.get().partitionId(), divisible=merge is add)
 
     merged = merge_partials(df.mapInArrow(summarize_task, PARTIAL_SCHEMA), sources, 8 * size, merge)
     return merged[0] if merged else np.zeros(size)

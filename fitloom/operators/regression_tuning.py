@@ -57,9 +57,9 @@ def neighbor_count_sweep(
 
 
 def stack_predictions(by_model: Mapping[str, DataFrame], target: str, id_col: str = "row_id") -> DataFrame:
-    """Put several models' predictions into one table of ``model``, id, ``actual`` and ``predicted``."""
+    """Put several models' predictions into one table of ``model``, id, ``split``, ``actual`` and ``predicted``."""
     return concat_rows(
-        scored.select(F.lit(name).alias("model"), id_col, F.col(target).alias("actual"), "predicted")
+        scored.select(F.lit(name).alias("model"), id_col, "split", F.col(target).alias("actual"), "predicted")
         for name, scored in by_model.items()
     )
 

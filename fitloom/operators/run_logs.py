@@ -17,14 +17,14 @@ STEP_KEY = ("run_id", "epoch", "step")
 LOSS_PLACES = 4
 
 
-def judge_guesses(guesses: DataFrame, labels: DataFrame) -> DataFrame:
+def label_guesses(guesses: DataFrame, labels: DataFrame) -> DataFrame:
     """Give each distinct guess its photo's ``label``. Guesses about other photos are dropped."""
     return guesses.select(*GUESS_KEY, "guess").distinct().join(labels, "row_id")
 
 
-def epoch_accuracy(judged: DataFrame) -> DataFrame:
+def epoch_accuracy(labelled: DataFrame) -> DataFrame:
     """``correct``, ``total`` and ``accuracy`` per run and epoch."""
-    return accuracy(judged, prediction="guess", by=["run_id", "epoch"])
+    return accuracy(labelled, prediction="guess", by=["run_id", "epoch"])
 
 
 def best_and_last(epochs: DataFrame) -> DataFrame:

@@ -96,12 +96,27 @@ def shuffled_batches(
     drawn = ids.withColumn("epoch", F.explode(F.lit(list(epochs)))).withColumn(
         "_draw", draw(F.col(id_col), seed, "order", F.col("epoch"))
     )
-    return _cut_batches(with_positions(drawn, ["_draw", id_col], within=["epoch"]).drop("_draw"), size)
+    return cut_batches(with_positions(drawn, ["_draw", id_col], within=["epoch"]).drop("_draw"), size)
+
+
+def with_epoch_positions(df: DataFrame, epochs: Sequence[int], seed: int = 42, id_col: str = "row_id") -> DataFrame:
+    """Add ``positions``, a map from each epoch to the row's position in ``shuffled_batches``.
+
+    Only the ids are ordered, and the wide rows are joined to them once for all epochs.
+    """
+    by_epoch = F.map_from_entries(F.collect_list(F.struct("epoch", "position"))).alias("positions")
+    places = shuffled_batches(df.select(id_col), epochs, seed=seed, id_col=id_col).groupBy(id_col).agg(by_epoch)
+    return df.join(places, id_col, "left")
 
 
 def ordered_batches(ids: DataFrame, size: int = 64, id_col: str = "row_id") -> DataFrame:
     """Give every row a ``position`` and a ``batch_id`` by ascending id."""
-    return _cut_batches(with_positions(ids, [id_col]), size)
+    return cut_batches(with_positions(ids, [id_col]), size)
+
+
+def cut_batches(positioned: DataFrame, size: int) -> DataFrame:
+    """Add the ``batch_id`` that each ``position`` falls in."""
+    return positioned.withColumn("batch_id", F.expr(f"position DIV {size:d}"))
 
 
 def apportion(places: int, sizes: Mapping[Hashable, int]) -> dict[Hashable, int]:
@@ -170,7 +185,3 @@ def _exact(fraction: float) -> Fraction:
     if not 0 <= fraction <= 1:
         raise ValueError(f"A share must lie between 0 and 1, not {fraction}.")
     return Fraction(str(fraction))
-
-
-def _cut_batches(positioned: DataFrame, size: int) -> DataFrame:
-    return positioned.withColumn("batch_id", F.expr(f"position DIV {size:d}"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fitloom.operators.cleaning import concat_rows, select_features
 from fitloom.operators.features import Indicators, MedianFill, MedianImputer, Scaling, Standardizer, one_hot_rows
+from fitloom.operators.metrics import split_sizes
 from fitloom.operators.splits import TRAIN, VAL, in_split, train_val_test_split
 from fitloom.operators.stages import save_model
 from fitloom.plans.cars import MEASURES, TARGET, load_features, load_targets
@@ -80,6 +81,11 @@ def car_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_labelled(load_targets(spark, data_dir)).select("row_id", "split")
 
 
+def car_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the training, validation and test cars."""
+    return split_sizes(car_split(spark, data_dir))
+
+
 def origin_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the origin as indicators of every code found in the data but the lowest."""
     return one_hot_rows(load_features(spark, data_dir), "origin")
@@ -109,4 +115,4 @@ def car_design_matrix(spark: SparkSession, data_dir: str, out_dir: str | None =
     return concat_rows(matrix.select(F.lit(name).alias("scaling"), "*") for name, matrix in matrices.items())
 
 
-JOBS = (car_split, origin_one_hot, car_median_impute, car_design_matrix)
+JOBS = (car_split, car_split_sizes, origin_one_hot, car_median_impute, car_design_matrix)

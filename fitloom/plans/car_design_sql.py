@@ -17,6 +17,8 @@ SELECT row_id, CASE WHEN is_test THEN 'test'
 FROM outer_cut
 """
 
+SPLIT_SIZES = f"SELECT split, count(*) AS n FROM ({CAR_SPLITS}) GROUP BY split"
+
 ORIGIN_INDICATORS = """
 SELECT row_id, 'origin_' || code AS feature, (origin IS NOT DISTINCT FROM code)::INTEGER AS indicator
 FROM car_features, (SELECT DISTINCT origin AS code FROM car_features)

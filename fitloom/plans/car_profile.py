@@ -107,7 +107,7 @@ def car_profile_report(
     cars = materialize(load_cars(spark, data_dir))
     written = write_profile(cars, output_folder(spark, out_dir, "car_profile_report"), file_format)
     return concat_rows(
-        table.agg(F.lit(name).alias("report"), F.count("*").alias("n_rows"), F.lit(len(table.columns)).alias("n_columns"))
+        table.selectExpr(f"'{name}' AS report", "count(*) AS n_rows", f"{len(table.columns)} AS n_columns")
         for name, table in written.items()
     )
 

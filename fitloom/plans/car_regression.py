@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml import Estimator, Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from fitloom.functions import monomials
 from fitloom.operators.descent import batch_descent, minibatch_descent
 from fitloom.operators.features import MedianImputer, Standardizer, as_vector
 from fitloom.operators.least_squares import LeastSquares
-from fitloom.operators.metrics import residuals
+from fitloom.operators.metrics import prediction_diagnostics, residuals
 from fitloom.operators.neighbors import NeighborRegressor, neighbor_rows, with_neighbors
 from fitloom.operators.polynomial import PolynomialRegression, count_terms
 from fitloom.operators.profile import distribution
@@ -20,12 +22,13 @@ from fitloom.operators.regression_tuning import (
     fit_evaluate,
     neighbor_count_sweep,
     refit_and_predict,
+    stack_predictions,
 )
 from fitloom.operators.splits import TRAIN, VAL, in_split
 from fitloom.operators.stages import FitOn, chain, load_model, save_model
 from fitloom.plans.car_design import INPUTS, CarDesign, load_split_cars, origin_indicators
 from fitloom.plans.cars import MEASURES, TARGET, accepted, load_feed
-from fitloom.runtime import output_folder
+from fitloom.runtime import materialize, output_folder, run_together
 from fitloom.sizing import spread
 
 DEGREES = range(1, 8)
@@ -53,6 +56,18 @@ def descent_curve(tuning: DataFrame, variant: str) -> DataFrame:
     return minibatch_descent(tuning, INPUTS, TARGET, rate, batch_size, DESCENT_EPOCHS, seed=42)
 
 
+def tuning_plots(tuning: DataFrame, degree: int, k: int) -> DataFrame:
+    """The points of a predicted-against-actual plot for each model and each of the two tuning splits."""
+    models = {
+        "linear": LeastSquares(INPUTS, TARGET),
+        "polynomial": PolynomialRegression(INPUTS, TARGET, degree),
+        "knn": NeighborRegressor(INPUTS, TARGET, k),
+    }
+    fits = {name: partial(fit_and_predict, model, tuning) for name, model in models.items()}
+    points = materialize(stack_predictions(run_together(tuning.sparkSession, fits), TARGET))
+    return prediction_diagnostics(points, by=["model", "split"])
+
+
 def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the least-squares baseline on the training cars and list its coefficients."""
     train = in_split(CarDesign.load(spark, data_dir).tuning, TRAIN)
@@ -116,6 +131,11 @@ def knn_regression_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbor_count_sweep(CarDesign.load(spark, data_dir).tuning, INPUTS, TARGET, NEIGHBOR_COUNTS)
 
 
+def tuned_model_diagnostics(spark: SparkSession, data_dir: str, degree: int = 2, k: int = 5) -> DataFrame:
+    """Set the three regressors' predictions of training and validation cars beside the truth, with plot scores."""
+    return tuning_plots(CarDesign.load(spark, data_dir).tuning, degree, k)
+
+
 def batch_descent_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the losses after each epoch of gradient descent on all training cars at once."""
     return descent_curve(CarDesign.load(spark, data_dir).tuning, "batch")
@@ -169,6 +189,7 @@ JOBS = (
     car_nearest_neighbors,
     knn_regression,
     knn_regression_sweep,
+    tuned_model_diagnostics,
     batch_descent_curve,
     minibatch_descent_curve,
     stochastic_descent_curve,

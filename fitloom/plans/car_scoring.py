@@ -1,4 +1,4 @@
-"""Apply the stored linear models to the cars and judge them."""
+"""Apply the stored linear models to the cars and score them."""
 
 from __future__ import annotations
 

@@ -28,6 +28,7 @@ from fitloom.plans.car_regression import (
     RESIDUAL_BINS,
     baseline_residuals,
     descent_curve,
+    tuning_plots,
 )
 from fitloom.plans.cars import TARGET, load_cars
 from fitloom.runtime import materialize, output_folder, run_together
@@ -39,7 +40,7 @@ def fuel_economy_study(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The report folder gets ``profile/*``, ``split_sizes``, ``baseline_metrics``, ``baseline_residuals``,
     ``residual_distribution``, ``degree_curve``, ``neighbor_curve``, one ``*_descent_curve`` per
-    variant, ``model_comparison`` and the winner's ``test_predictions``.
+    variant, ``tuning_predictions``, ``model_comparison`` and the winner's ``test_predictions``.
     """
     folder = output_folder(spark, out_dir, "fuel_economy_study")
     cars = materialize(load_cars(spark, data_dir))
@@ -50,7 +51,11 @@ def fuel_economy_study(spark: SparkSession, data_dir: str, out_dir: str | None =
 def _model(cars: DataFrame, folder: str) -> DataFrame:
     design = CarDesign(materialize(split_labelled(cars.drop("car_name"))))
     degree, k = _tune(design, folder)
-    return _compare_on_test(design, degree, k, folder)
+    branches = {
+        "plots": lambda: write_report(tuning_plots(design.tuning, degree, k), f"{folder}/tuning_predictions"),
+        "test": partial(_compare_on_test, design, degree, k, folder),
+    }
+    return run_together(cars.sparkSession, branches)["test"]
 
 
 def _tune(design: CarDesign, folder: str) -> tuple[int, int]:

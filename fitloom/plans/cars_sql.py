@@ -55,7 +55,7 @@ FROM ({TYPED_CARS}) JOIN ({REGIONS}) USING (origin) WHERE horsepower IS NOT NULL
 _NINE_FIELDS = ",".join(['("(?:[^"]|"")*"|[^,"]*)'] * 9)
 
 PARSED_FEED = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT DISTINCT *, CASE WHEN row_id IS NULL THEN 'no_id'
                             WHEN regexp_full_match(csv_line, '{_NINE_FIELDS}') THEN 'ok'
                             ELSE 'malformed' END AS status
@@ -63,7 +63,7 @@ WITH judged AS (
 ), cut AS (
     SELECT *, regexp_extract(CASE WHEN status = 'ok' THEN csv_line END, '^{_NINE_FIELDS}$',
                              ['a', 'b', 'c', 'd', 'e', 'f', 'g', 'h', 'i']) AS raw
-    FROM judged
+    FROM checked
 ), unquoted AS (
     SELECT *, [CASE WHEN starts_with(field, '"') THEN replace(field[2:-2], '""', '"') ELSE field END
                FOR field IN [raw.a, raw.b, raw.c, raw.d, raw.e, raw.f, raw.g, raw.h, raw.i]] AS cells

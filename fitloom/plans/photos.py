@@ -17,20 +17,23 @@ from fitloom.operators.images import (
     pack_pixels,
     random_crop,
     random_flip,
+    to_unit_range,
 )
 from fitloom.operators.metrics import class_balance
 from fitloom.operators.ordering import with_positions
 from fitloom.operators.splits import (
     TEST,
     TRAIN,
+    cut_batches,
     in_split,
     ordered_batches,
     range_split,
     shuffled_batches,
     stratified_split,
+    with_epoch_positions,
 )
 from fitloom.runtime import materialize, materialize_columns, output_folder, run_together
-from fitloom.sizing import broadcast_if_small, spread
+from fitloom.sizing import spread
 from fitloom.sources.batch_files import read_label_names, subset_of
 from fitloom.sources.results import ResultTable, write_report
 from fitloom.sources.tables import read_table
@@ -121,13 +124,19 @@ def photo_range_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def epoch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal the training photos into freshly shuffled batches for each epoch, and the test photos in order as epoch 0."""
+    """Deal training photos into freshly shuffled batches for each epoch, and test photos in order as epoch 0."""
     ids = _ids_by_position(spark, data_dir).drop("subset")
     train = shuffled_batches(in_split(ids, TRAIN), EPOCHS, BATCH_SIZE, SEED)
     test = ordered_batches(in_split(ids, TEST), BATCH_SIZE).withColumn("epoch", F.lit(0))
     return concat_rows([train, test]).select("epoch", "row_id", "split", "position", "batch_id")
 
 
+def photo_unit_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scale every whole photo to floats from 0 to 1, for models that do their own normalisation."""
+    photos = spread(whole_photos(spark, data_dir).drop("subset"))
+    return photos.select("row_id", "label", to_unit_range(F.col("pixels")).alias("inputs"))
+
+
 def photo_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every whole photo into network inputs with fixed per-channel constants."""
     photos = spread(whole_photos(spark, data_dir).drop("subset"))
@@ -162,16 +171,16 @@ def augmented_batch_export(spark: SparkSession, data_dir: str, out_dir: str | No
     tables = {epoch: ResultTable(spark, f"{folder}/epoch_{epoch}") for epoch in EPOCHS}
     if unfinished := [epoch for epoch, table in tables.items() if not table.exists()]:
         train = in_split(split_by_position(staged_photos(spark, data_dir)), TRAIN)
-        places = shuffled_batches(train.select("row_id"), unfinished, BATCH_SIZE, SEED)
-        run_together(spark, {epoch: partial(_export_epoch, train, places, epoch, tables[epoch]) for epoch in unfinished})
+        placed = materialize(with_epoch_positions(train, unfinished, SEED))
+        run_together(spark, {epoch: partial(_export_epoch, placed, epoch, tables[epoch]) for epoch in unfinished})
     return _manifest(concat_rows(table.read() for table in tables.values()))
 
 
-def _export_epoch(train: DataFrame, places: DataFrame, epoch: int, table: ResultTable) -> None:
+def _export_epoch(train: DataFrame, epoch: int, table: ResultTable) -> None:
     """Shuffle the pixels, a quarter of the size of the inputs, and augment afterwards. No batch spans two files."""
-    placed = train.join(broadcast_if_small(places.where(F.col("epoch") == epoch)), "row_id")
-    augmented = augment(placed.repartition("batch_id").sortWithinPartitions("position"), SEED, epoch)
-    table.replace(augmented.select("epoch", "batch_id", "position", "row_id", "label", "inputs"))
+    placed = train.withColumns({"epoch": F.lit(epoch), "position": F.col("positions")[epoch]})
+    ordered = cut_batches(placed, BATCH_SIZE).repartition("batch_id").sortWithinPartitions("position")
+    table.replace(augment(ordered, SEED, epoch).select("epoch", "batch_id", "position", "row_id", "label", "inputs"))
 
 
 def _manifest(exported: DataFrame) -> DataFrame:
@@ -180,7 +189,12 @@ def _manifest(exported: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("position", "row_id", "label"))).alias("members"),
     )
     return batches.selectExpr(
-        "epoch", "batch_id", "size(members) AS n_images", "n_values", "members.row_id AS row_ids", "members.label AS labels"
+        "epoch",
+        "batch_id",
+        "size(members) AS n_images",
+        "n_values",
+        "members.row_id AS row_ids",
+        "members.label AS labels",
     )
 
 
@@ -192,6 +206,7 @@ JOBS = (
     split_class_balance,
     photo_range_split,
     epoch_batches,
+    photo_unit_range,
     photo_normalize,
     photo_random_flip,
     photo_random_crop,

@@ -73,6 +73,10 @@ SELECT epoch, batch_id, count(*)::INTEGER AS n_images, 3072 * count(*) AS n_valu
 FROM ({EPOCH_BATCHES}) JOIN photos USING (row_id) WHERE split = 'train' GROUP BY epoch, batch_id
 """
 
+UNIT_RANGE_PHOTOS = f"""
+SELECT row_id, label, [(p::DOUBLE / 255)::FLOAT FOR p IN pixels] AS inputs FROM ({WHOLE_PHOTOS})
+"""
+
 NORMALIZED_PHOTOS = f"""
 SELECT row_id, label, list_transform(pixels, lambda p, i: (
     (p::DOUBLE / 255 - [0.4914, 0.4822, 0.4465][(i - 1) // 1024 + 1]) / [0.2023, 0.1994, 0.2010][(i - 1) // 1024 + 1]

@@ -10,7 +10,7 @@ from fitloom.operators.cleaning import attach_names
 from fitloom.operators.metrics import confusion_matrix
 from fitloom.operators.networks.search import FINE_CHANGES, RATE_PLACES
 from fitloom.operators.ordering import with_positions
-from fitloom.operators.run_logs import cosine_rate, epoch_accuracy, epoch_losses, judge_guesses
+from fitloom.operators.run_logs import cosine_rate, epoch_accuracy, epoch_losses, label_guesses
 from fitloom.plans.photos import CLASSES, class_name_read, has_class
 from fitloom.runtime import materialize
 from fitloom.sources.tables import read_table
@@ -27,31 +27,31 @@ def _runs_of(spark: SparkSession, data_dir: str, *stages: str) -> DataFrame:
     return read_table(spark, data_dir, "search_runs").where(F.col("stage").isin(*stages))
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judge_guesses(read_table(spark, data_dir, "val_guesses"), photo_labels(spark, data_dir))
+def _labelled_guesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return label_guesses(read_table(spark, data_dir, "val_guesses"), photo_labels(spark, data_dir))
 
 
 def _scored_probes(spark: SparkSession, data_dir: str, *stages: str) -> DataFrame:
     """The stages' runs with their number of scored epochs and their best percentage, both 0 without any."""
-    scores = run_epoch_accuracy(spark, data_dir).groupBy("run_id").agg(
-        F.count("*").alias("n_epochs"), F.max(percentage(F.col("correct"), F.col("total"))).alias("best_val_acc")
-    )
+    best = F.max(percentage(F.col("correct"), F.col("total"))).alias("best_val_acc")
+    scores = run_epoch_accuracy(spark, data_dir).groupBy("run_id").agg(F.count("*").alias("n_epochs"), best)
     probes = _runs_of(spark, data_dir, *stages).select(*RUN_SETTINGS)
     return probes.join(scores, "run_id", "left").fillna({"n_epochs": 0, "best_val_acc": 0.0})
 
 
 def run_epoch_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every run's validation accuracy per epoch from its logged guesses."""
-    return epoch_accuracy(_judged(spark, data_dir))
+    return epoch_accuracy(_labelled_guesses(spark, data_dir))
 
 
 def run_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the named confusion matrix of each final run's last validated epoch."""
-    counts = _judged(spark, data_dir).groupBy("run_id", "epoch", "label", "guess").count()
+    counts = _labelled_guesses(spark, data_dir).groupBy("run_id", "epoch", "label", "guess").count()
     finals = counts.join(_runs_of(spark, data_dir, "final"), "run_id", "left_semi")
     recency = F.expr("rank() OVER (PARTITION BY run_id ORDER BY epoch DESC)")
     last = materialize(finals.withColumn("recency", recency).where("recency = 1"))
-    cells = confusion_matrix(last, CLASSES, last.select("run_id", "epoch").distinct(), prediction="guess", weight="count")
+    matrices = last.select("run_id", "epoch").distinct()
+    cells = confusion_matrix(last, CLASSES, matrices, prediction="guess", weight="count")
     named = attach_names(cells, class_name_read(spark, data_dir), actual_name="actual", predicted_name="predicted")
     return named.select("run_id", "actual", "predicted", "epoch", "actual_name", "predicted_name", "n")
 
@@ -76,8 +76,8 @@ def search_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ranks come from range partitions rather than a window, so one huge study is not left to one task.
     """
-    probes = materialize(_scored_probes(spark, data_dir, "coarse", "fine").withColumn("behind", 100 - F.col("best_val_acc")))
-    placed = with_positions(probes, ["behind", "config_no", "run_id"], within=["study_id", "stage"])
+    probes = _scored_probes(spark, data_dir, "coarse", "fine").withColumn("behind", 100 - F.col("best_val_acc"))
+    placed = with_positions(materialize(probes), ["behind", "config_no", "run_id"], within=["study_id", "stage"])
     return placed.selectExpr(*RUN_SETTINGS, "n_epochs", "best_val_acc", "CAST(position + 1 AS int) AS rank")
 
 
@@ -85,11 +85,9 @@ def fine_grid_from_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each study's coarse winner from the logs and derive the five configurations of its fine search."""
     standing = F.struct(-F.col("best_val_acc"), "config_no", "run_id", "arch", "opt", "lr", "wd", "dropout")
     winners = _scored_probes(spark, data_dir, "coarse").groupBy("study_id").agg(F.min(standing).alias("winner"))
-    changes = [
-        F.struct(F.lit(number).alias("config_no"), F.lit(factor).alias("factor"), F.lit(share).cast("double").alias("share"))
-        for number, (factor, share) in enumerate(FINE_CHANGES, start=1)
-    ]
-    return winners.select("*", F.inline(F.array(*changes))).selectExpr(
+    rows = [F.struct(*map(F.lit, (number, *change))) for number, change in enumerate(FINE_CHANGES, start=1)]
+    changes = F.array(*rows).cast("array<struct<config_no int, factor double, share double>>")
+    return winners.select("*", F.inline(changes)).selectExpr(
         *("study_id", "config_no", "winner.run_id AS winner_run_id", "winner.arch", "winner.opt"),
         f"round(winner.lr * factor, {RATE_PLACES}) AS lr",
         "winner.wd",
@@ -101,7 +99,8 @@ def logged_ablation_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report, per study, the best accuracy with and without batch normalisation and their difference."""
     epochs = run_epoch_accuracy(spark, data_dir)
     best = epochs.groupBy("run_id").agg(F.max(100 * F.col("correct") / F.col("total")).alias("best"))
-    sides = _runs_of(spark, data_dir, "ablation").join(best, "run_id", "left").groupBy("study_id").agg(
+    runs = _runs_of(spark, data_dir, "ablation").join(best, "run_id", "left")
+    sides = runs.groupBy("study_id").agg(
         F.max(F.when(F.col("use_bn"), F.col("best"))).alias("with_bn"),
         F.max(F.when(~F.col("use_bn"), F.col("best"))).alias("without_bn"),
     )

@@ -1,13 +1,13 @@
 """What the reports on logged searches return, in DuckDB's SQL."""
 
-_JUDGED_GUESSES = """
+_LABELLED_GUESSES = """
 SELECT DISTINCT run_id, epoch, row_id, guess, label FROM val_guesses JOIN photos USING (row_id)
 WHERE label BETWEEN 0 AND 9
 """
 
 EPOCH_ACCURACY = f"""
 SELECT run_id, epoch, count(*) FILTER (guess = label) AS correct, count(*) AS total, correct / total AS accuracy
-FROM ({_JUDGED_GUESSES}) GROUP BY run_id, epoch
+FROM ({_LABELLED_GUESSES}) GROUP BY run_id, epoch
 """
 
 _PERCENTAGE = "(10000 * correct // total + if(2 * (10000 * correct % total) >= total, 1, 0)) / 100"
@@ -18,7 +18,7 @@ WITH last_epochs AS (
     WHERE stage = 'final' GROUP BY run_id
 ), cells AS (SELECT * FROM last_epochs, range(10) labels(label), range(10) guesses(guess))
 SELECT run_id, label::INTEGER AS actual, guess::INTEGER AS predicted, epoch, count(row_id) AS n
-FROM cells LEFT JOIN ({_JUDGED_GUESSES}) USING (run_id, epoch, label, guess) GROUP BY ALL
+FROM cells LEFT JOIN ({_LABELLED_GUESSES}) USING (run_id, epoch, label, guess) GROUP BY ALL
 """
 
 EPOCH_LOG = f"""
@@ -29,7 +29,8 @@ WITH losses AS (
 )
 SELECT run_id, epoch, n_batches, diverged, CASE WHEN NOT diverged THEN round(mean_loss, 4) END AS train_loss,
        {_PERCENTAGE} AS val_acc,
-       CASE WHEN stage <> 'final' THEN lr WHEN epochs >= 1 THEN lr * (1 + cos(pi() * (epoch - 1) / epochs)) / 2 END AS lr
+       CASE WHEN stage <> 'final' THEN lr
+            WHEN epochs >= 1 THEN lr * (1 + cos(pi() * (epoch - 1) / epochs)) / 2 END AS lr
 FROM losses JOIN search_runs USING (run_id) LEFT JOIN ({EPOCH_ACCURACY}) USING (run_id, epoch)
 """
 

@@ -23,7 +23,8 @@ MEASURES = ("n_orders", "n_urgent", "n_open", "span_days", "max_price", "balance
 def customer_spend(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per customer with a priced order: their ``spend`` and the features that may explain it."""
     price, day = F.col("o_totalprice"), F.col("o_orderdate").cast("date")
-    habits = orders.where(is_finite(price)).groupBy(F.col("o_custkey").alias("row_id")).agg(
+    priced = orders.where(is_finite(price))
+    habits = priced.groupBy(F.col("o_custkey").alias("row_id")).agg(
         (F.sum(F.round(price, 2)) / SPEND_UNIT).alias("spend"),
         F.count("*").alias("n_orders"),
         F.count_if(F.col("o_orderpriority") == "1-URGENT").alias("n_urgent"),
@@ -31,7 +32,8 @@ def customer_spend(customers: DataFrame, orders: DataFrame) -> DataFrame:
         F.datediff(F.max(day), F.min(day)).alias("span_days"),
         F.max(price).alias("max_price"),
     )
-    return habits.join(customers.selectExpr("c_custkey AS row_id", "c_acctbal AS balance", "c_mktsegment AS segment"), "row_id")
+    accounts = customers.selectExpr("c_custkey AS row_id", "c_acctbal AS balance", "c_mktsegment AS segment")
+    return habits.join(accounts, "row_id")
 
 
 def compare_spend_models(customers: DataFrame, orders: DataFrame, k: int = 5) -> DataFrame:

@@ -9,15 +9,16 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.sources.files import Folder
+from fitloom.sources.files import ScratchFolder
 
 Result = TypeVar("Result")
 
@@ -27,6 +28,7 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Compressed images take far longer to decode than to open, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column expression triples the time to build a plan.
@@ -81,11 +83,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def materialize_columns(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Like ``materialize``, but as a Parquet table, from which later passes read only what they need."""
-    path = output_folder(df.sparkSession, None, "stage")
-    df.write.partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def materialize_columns(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, from which later passes read only the columns they need."""
+    return _write_and_read(df, ScratchFolder(df.sparkSession, shared_folder(df.sparkSession)))
+
+
+@contextmanager
+def partitioned_copy(df: DataFrame, column: str) -> Iterator[DataFrame]:
+    """Keep a copy in the shared folder during the block. A filter on ``column`` reads only its own part of it."""
+    scratch = ScratchFolder(df.sparkSession, shared_folder(df.sparkSession))
+    try:
+        yield _write_and_read(df.hint("rebalance", column), scratch, column)
+    finally:
+        scratch.remove()
+
+
+def _write_and_read(df: DataFrame, scratch: ScratchFolder, *partition_by: str) -> DataFrame:
+    df.write.partitionBy(*partition_by).parquet(f"{scratch.path}/table")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{scratch.path}/table")
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -99,7 +114,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w") as bundle:
             for module in sorted(root.rglob("*.py")):
                 bundle.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-        folder = Folder(spark, output_folder(spark, None, "package"))
+        folder = ScratchFolder(spark, shared_folder(spark))
         context.addPyFile(folder.write_bytes(f"{root.name}-{uuid.uuid4().hex[:12]}.zip", archive.getvalue()))
         _applications_with_package.add(context.applicationId)
 

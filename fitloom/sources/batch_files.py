@@ -156,7 +156,7 @@ def read_image_batches(files: DataFrame, form: BatchFormat = BatchFormat(), pack
     )
     firsts = with_positions(slots, slots.columns, output="first_id").where("slot = 0").select("file_id", "first_id")
     distinct = files.select("file_id", "file_name", "file_bytes").dropDuplicates(["file_id"])
-    decoded = decode_files(distinct.join(firsts.hint("shuffle_hash"), "file_id"), form, packed, keep=("first_id",))
+    decoded = decode_files(distinct.join(firsts, "file_id", "left"), form, packed, keep=("first_id",))
     images = decoded.selectExpr("first_id + position AS row_id", "* EXCEPT (first_id)")
     return Ingest(images, audit.where("status != 'ok'").drop("n_images"))
 

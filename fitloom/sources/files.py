@@ -44,3 +44,19 @@ class Folder:
         if not self._system.rename(draft, target):
             raise OSError(f"Could not write {target.toString()}.")
         return self._system.makeQualified(target).toString()
+
+
+class ScratchFolder(Folder):
+    """A new folder of the application's own, removed on request or else when the application ends.
+
+    This is the only kind of folder that the library removes from shared storage.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+        self._system.mkdirs(self._root)
+        self._system.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._system.delete(self._root, True)

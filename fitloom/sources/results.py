@@ -161,10 +161,15 @@ class KeyedTable(ResultTable):
         self._newest_by = list(newest_by)
         self._max_pending = max_pending
 
-    def upsert(self, changes: DataFrame) -> None:
-        self._write(changes, "changes")
-        if len(self._versions.current()) > self._max_pending:
+    def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """Add or replace rows. With a ``batch_id``, a batch that is replayed after a restart is skipped."""
+        tag = "changes" if batch_id is None else f"batch-{batch_id}"
+        if batch_id is not None and self._versions.includes(tag):
+            return
+        # Compacting before the write rather than after it keeps the last batch recognisable.
+        if len(self._versions.current()) >= self._max_pending:
             self.compact()
+        self._write(changes, tag)
 
     def compact(self) -> DataFrame:
         """Fold pending upserts into the table, after which reading it is a plain scan."""

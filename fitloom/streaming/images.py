@@ -16,8 +16,6 @@ from fitloom.sources.results import ResultTable
 from fitloom.sources.tables import stream_table
 from fitloom.streaming.micro_batches import catch_up, first_deliveries
 
-COUNTS = ("n_photos", "n_scored", "n_labelled", "n_correct")
-
 
 def stream_batch_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_trigger: int | None = None
@@ -37,9 +35,13 @@ def stream_batch_ingest(
 
 
 def _tally(photos: DataFrame) -> DataFrame:
-    scored = F.col("whole")
-    conditions = (F.lit(True), scored, scored & has_class(), scored & (F.col("prediction") == F.col("label")))
-    return photos.groupBy("batch_name").agg(*(F.count_if(c).alias(name) for name, c in zip(COUNTS, conditions, strict=True)))
+    whole = F.col("whole")
+    return photos.groupBy("batch_name").agg(
+        F.count("*").alias("n_photos"),
+        F.count_if(whole).alias("n_scored"),
+        F.count_if(whole & has_class()).alias("n_labelled"),
+        F.count_if(whole & (F.col("prediction") == F.col("label"))).alias("n_correct"),
+    )
 
 
 def stream_photo_scoring(
@@ -64,7 +66,8 @@ def stream_photo_scoring(
         tallies.append(_tally(batch), batch_id)
 
     catch_up(scored, store, folder)
-    totals = tallies.read_or_empty(_tally(scored).schema).groupBy("batch_name").agg(*(F.sum(name).alias(name) for name in COUNTS))
+    per_batch = tallies.read_or_empty(_tally(scored).schema)
+    totals = per_batch.groupBy("batch_name").agg(*(F.sum(name).alias(name) for name in per_batch.columns[1:]))
     return totals.withColumn("accuracy", F.try_divide("n_correct", "n_labelled"))
 
 

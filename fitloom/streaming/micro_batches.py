@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 
 # The keys seen so far grow without bound, so they are kept on the executors' disks rather than their heaps.
 STATE_SETTINGS = {
@@ -24,23 +27,38 @@ def catch_up(stream: DataFrame, store: Callable[[DataFrame, int], None], folder:
 
     After a stop the last batch is handed over again under the same id, so ``store`` must be repeatable.
     """
-    conf = stream.sparkSession.conf
-    writer = stream.writeStream.outputMode(mode).foreachBatch(store).option("checkpointLocation", f"{folder}/checkpoint")
-    unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
+    spark = stream.sparkSession
+
+    def store_adaptively(batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream switches adaptive execution off, and with it the splitting of skewed joins.
+        with _settings(batch.sparkSession, {ADAPTIVE_SETTING: spark.conf.get(ADAPTIVE_SETTING)}):
+            store(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(store_adaptively).trigger(availableNow=True)
     # A query copies the session's settings as it starts, so the session can have its own back at once.
-    try:
-        for key in unset:
-            conf.set(key, STATE_SETTINGS[key])
-        query = writer.trigger(availableNow=True).start()
-    finally:
-        for key in unset:
-            conf.unset(key)
+    with _settings(spark, {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}):
+        query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let each key through once over the life of the stream.
 

@@ -9,10 +9,13 @@ from fitloom.functions.numbers import finite_or_null, is_finite
 from fitloom.operators.run_logs import GUESS_KEY, STEP_KEY, best_and_last, epoch_accuracy
 from fitloom.plans.search_logs import photo_labels
 from fitloom.runtime import materialize, output_folder
+from fitloom.sizing import broadcast_if_small
 from fitloom.sources.results import KeyedTable
 from fitloom.sources.tables import stream_table
 from fitloom.streaming.micro_batches import catch_up, first_deliveries
 
+RUN_SCHEMA = "run_id bigint, n_epochs bigint, best_epoch int, best_accuracy double, last_accuracy double"
+
 
 def stream_best_accuracy(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_trigger: int | None = None
@@ -26,16 +29,25 @@ def stream_best_accuracy(
     epochs = KeyedTable(spark, f"{folder}/epochs", ["run_id", "epoch"], newest_by=["total"])
     runs = KeyedTable(spark, f"{folder}/runs", ["run_id"], newest_by=["batch_id"])
     guesses = stream_table(spark, data_dir, "val_guesses", files_per_trigger).select(*GUESS_KEY, "guess")
-    counts = epoch_accuracy(first_deliveries(guesses, GUESS_KEY).join(photo_labels(spark, data_dir), "row_id"))
+    labels = photo_labels(spark, data_dir)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch)
-        epochs.upsert(changed)
-        affected = epochs.read().join(changed.select("run_id"), "run_id", "left_semi")
-        runs.upsert(best_and_last(affected).withColumn("batch_id", F.lit(batch_id).cast("long")))
+        new = materialize(batch)
+        # Runs validate on few photos, so narrowing the labels to those usually spares shuffling them all.
+        needed = labels.join(broadcast_if_small(new.select("row_id").distinct()), "row_id", "left_semi")
+        added = materialize(epoch_accuracy(new.join(needed, "row_id")))
+        earlier = epochs.read_or_empty(added.schema).join(added, ["run_id", "epoch"], "left_semi")
+        epochs.upsert(_add_up(added.unionByName(earlier)), batch_id)
+        affected = epochs.read().join(added, "run_id", "left_semi")
+        runs.upsert(best_and_last(affected).withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+
+    catch_up(first_deliveries(guesses, GUESS_KEY), store, folder)
+    return runs.read_or_empty(RUN_SCHEMA).drop("batch_id")
+
 
-    catch_up(counts, store, folder, mode="update")
-    return runs.read_or_empty(best_and_last(counts).schema).drop("batch_id")
+def _add_up(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy("run_id", "epoch").agg(F.sum("correct").alias("correct"), F.sum("total").alias("total"))
+    return totals.withColumn("accuracy", F.col("correct") / F.col("total"))
 
 
 def stream_loss_windows(

@@ -62,7 +62,9 @@ def softmax(values: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=1, keepdims=True)
 
 
-def classifier_objective(kind: str, weights: np.ndarray, x: np.ndarray, y: np.ndarray, c: float) -> tuple[float, np.ndarray]:
+def classifier_objective(
+    kind: str, weights: np.ndarray, x: np.ndarray, y: np.ndarray, c: float
+) -> tuple[float, np.ndarray]:
     """The value and gradient of what a linear classifier minimises. Each row of weights ends in its intercept."""
     inputs, own = np.column_stack([x, np.ones(len(x))]), y[:, None] == np.unique(y)
     if kind == "logistic":
@@ -93,10 +95,14 @@ def dense_scores(inputs: np.ndarray, tensors: dict[str, np.ndarray], prefix: str
 def convolutional_scores(inputs: np.ndarray, tensors: dict[str, np.ndarray]) -> np.ndarray:
     maps = inputs.astype(float)
     for n in range(1, 7):
-        patches = np.lib.stride_tricks.sliding_window_view(np.pad(maps, [(0, 0), (0, 0), (1, 1), (1, 1)]), (3, 3), (2, 3))
+        patches = np.lib.stride_tricks.sliding_window_view(
+            np.pad(maps, [(0, 0), (0, 0), (1, 1), (1, 1)]), (3, 3), (2, 3)
+        )
         maps = np.einsum("ncyxij,ocij->noyx", patches, tensors[f"cnn.conv{n}.weight"], optimize=True)
         maps += tensors[f"cnn.conv{n}.bias"][:, None, None]
-        weight, bias, mean, var = (tensors[f"cnn.bn{n}.{part}"][:, None, None] for part in ("weight", "bias", "mean", "var"))
+        weight, bias, mean, var = (
+            tensors[f"cnn.bn{n}.{part}"][:, None, None] for part in ("weight", "bias", "mean", "var")
+        )
         maps = np.maximum(0, (maps - mean) / np.sqrt(var + 1e-5) * weight + bias)
         if n % 2 == 0:
             maps = maps.reshape(*maps.shape[:2], maps.shape[2] // 2, 2, -1, 2).max(axis=(3, 5))

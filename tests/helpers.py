@@ -120,5 +120,6 @@ def _opcodes(value: object) -> bytes:
     empty = b"cnumpy.core.multiarray\n_reconstruct\n(cnumpy\nndarray\n" + _opcodes((0,)) + _opcodes(b"b") + b"tR"
     kind = b"cnumpy\ndtype\n" + _opcodes((value.dtype.str[1:].encode(), 0, 1)) + pickle.REDUCE
     kind += _opcodes((3, value.dtype.str[:1].encode(), None, None, None, -1, -1, 0)) + pickle.BUILD
-    state = _opcodes(1) + _opcodes(value.shape) + kind + _opcodes(bool(np.isfortran(value))) + _opcodes(value.tobytes("A"))
+    state = _opcodes(1) + _opcodes(value.shape) + kind
+    state += _opcodes(bool(np.isfortran(value))) + _opcodes(value.tobytes("A"))
     return empty + pickle.MARK + state + pickle.TUPLE + pickle.BUILD

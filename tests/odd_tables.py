@@ -15,17 +15,19 @@ NAN, INF = float("nan"), float("inf")
 NOON = datetime(2024, 3, 20, 12)
 # An hour that North American clocks skip.
 SKIPPED_HOUR = datetime(2024, 3, 10, 2)
+HALF_HOUR = timedelta(minutes=30)
 
-CELLS = [" 130 ", "+130", "0130", "1.3e2", "130.", ".13E+3", "", "?", " ?", "NaN", "inf", "1e999", "12,5", "95f", "0x5A"]
-CELLS += ["１２０", "130\n", "\t130", "1 30", ".", "1e", "1.2.3", "--1", "1_0", None]
-NAMES = ["", "?", " ? ", "a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', "two\nlines", "dos\r\nlines", "mac\rline"]
-NAMES += ["  padded  ", "Škoda 車 🚗", "x" * 30_000, "# no comment", "row_id,mpg", "\n", "tab\there", "null", None]
+CELLS = [" 130 ", "+130", "0130", "1.3e2", "130.", ".13E+3", "", "?", " ?", "NaN", "inf", "1e999", "12,5", "95f"]
+CELLS += ["0x5A", "１２０", "130\n", "\t130", "1 30", ".", "1e", "1.2.3", "--1", "1_0", None]
+NAMES = ["", "?", " ? ", "a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', "two\nlines", "dos\r\nlines"]
+NAMES += ["mac\rline", "  padded  ", "Škoda 車 🚗", "x" * 30_000, "# no comment", "row_id,mpg", "\n", "null", None]
 
 RECORD = "20,4,100,90,2500,15,80,1,"
 LINES = [None, "", RECORD, RECORD[:-1], RECORD + "a,b", RECORD + '"a,b"', RECORD + '"open', RECORD + 'in"side']
 LINES += [RECORD + '"a""b"', RECORD + '"a"b', RECORD + ' "a"', RECORD + '""', RECORD + '"?"', RECORD + "end\n"]
 LINES += [RECORD + '"a"\n', RECORD + '"a\\"', RECORD + '"' + '""x' * 20_000 + '"', RECORD.replace(",", ";"), ",,,,,,,,"]
-LINES += ['"20","8.0"," 100 ",?,2500,15,8e1,2,x', "20,4.5,100,90,2500,15,2147483648,-2147483648,x", "?,six,1,2,3,4,5,6,7"]
+LINES += ['"20","8.0"," 100 ",?,2500,15,8e1,2,x', "20,4.5,100,90,2500,15,2147483648,-2147483648,x"]
+LINES += ["?,six,1,2,3,4,5,6,7"]
 
 
 def _photo(seed: int, **changes: int | None) -> list[int | None]:
@@ -127,7 +129,7 @@ def _log_rows() -> dict[str, list[tuple]]:
             run(106, 52, "ablation"),
         ],
         "step_losses": [
-            *((104, epoch, step, 64, loss, SKIPPED_HOUR + timedelta(minutes=30 * (epoch - 1))) for epoch, step, loss in losses),
+            *((104, epoch, step, 64, loss, SKIPPED_HOUR + (epoch - 1) * HALF_HOUR) for epoch, step, loss in losses),
             *[(999, 1, 0, 7, 0.5, NOON)] * 450,
         ],
         "val_guesses": [

@@ -25,7 +25,9 @@ def photos_of(spark, data_dir):
     table = columns(split_by_class(usable_photos(spark, data_dir)))
     splits = {split: table["split"] == split for split in ("train", "val", "test")}
     coords, ratios = brute_force.principal_coordinates(table["pixels"], splits["train"])
-    return SimpleNamespace(ids=table["row_id"], pixels=table["pixels"], y=table["label"], x=coords, ratios=ratios, **splits)
+    return SimpleNamespace(
+        ids=table["row_id"], pixels=table["pixels"], y=table["label"], x=coords, ratios=ratios, **splits
+    )
 
 
 @pytest.fixture(scope="module")
@@ -95,7 +97,9 @@ def test_constant_positions_carry_no_weight(spark, axes):
     vectors = np.column_stack([np.random.default_rng(0).normal(1e6, 1, (40, 3)), np.full(40, 0.1)])
     model = axes.fit(vector_frame(spark, vectors))
     expected, _ = brute_force.principal_coordinates(vectors[:, :3], np.full(40, True))
-    assert_allclose(columns(model.transform(vector_frame(spark, vectors + [0, 0, 0, 255])))["coords"], expected, atol=1e-7)
+    assert_allclose(
+        columns(model.transform(vector_frame(spark, vectors + [0, 0, 0, 255])))["coords"], expected, atol=1e-7
+    )
     same = vector_frame(spark, np.ones((5, 4)))
     assert rows(axes.fit(same).transform(same).select("row_id", "coords")) == [(row_id, []) for row_id in range(5)]
     with pytest.raises(ValueError, match="without training rows"):
@@ -120,7 +124,9 @@ def test_logistic_and_support_vector_jobs(spark, small_dir, photos, optima):
 
 def test_classes_absent_from_training_are_never_predicted(spark):
     table = vector_frame(spark, np.array([[-2.0], [-1.0], [1.0], [2.0]]), label=np.array([1, 1, 3, 3], np.int32))
-    logistic, svm = (LinearClassifier(kind, "vector", classes=4).fit(table).transform(table) for kind in ("logistic", "svm"))
+    logistic, svm = (
+        LinearClassifier(kind, "vector", classes=4).fit(table).transform(table) for kind in ("logistic", "svm")
+    )
     assert all(row.prediction == row.label and row.probabilities[::2] == [0, 0] for row in logistic.collect())
     assert all(row.prediction == row.label and row.scores[::2] == [None, None] for row in svm.collect())
     one_class = LinearClassifier("logistic", "vector", classes=4).fit(table.where("label = 3"))
@@ -130,11 +136,15 @@ def test_classes_absent_from_training_are_never_predicted(spark):
 
 
 def test_regularization_sweep(spark, small_dir, photos, optima):
-    correct = {key: (linear_scores(model, photos.x).argmax(axis=1) == photos.y)[photos.val].sum() for key, model in optima.items()}
+    correct = {
+        key: (linear_scores(model, photos.x).argmax(axis=1) == photos.y)[photos.val].sum()
+        for key, model in optima.items()
+    }
     best = {max((key for key in SETTINGS if key[0] == kind), key=correct.get) for kind in ("logistic", "svm")}
     total = photos.val.sum()
     assert rows(photo_classifiers.regularization_sweep(spark, small_dir), "model", "c") == [
-        (*key, approx(optima[key].objective), correct[key], total, correct[key] / total, key in best) for key in SETTINGS
+        (*key, approx(optima[key].objective), correct[key], total, correct[key] / total, key in best)
+        for key in SETTINGS
     ]
 
 
@@ -159,8 +169,12 @@ def test_confusion_matrices_belong_to_the_tuned_models(spark, small_dir, photos,
     for family in FAMILIES:
         own = cells["model"] == family
         (setting,), (accuracies[family],) = set(cells["setting"][own]), set(cells["val_accuracy"][own])
-        scores = neighbor_votes(photos, int(setting)) if family == "knn" else linear_scores(optima[family, setting], photos.x[photos.val])
-        assert_array_equal(cells["n"][own], np.bincount(10 * photos.y[photos.val] + scores.argmax(axis=1), minlength=100))
+        if family == "knn":
+            scores = neighbor_votes(photos, int(setting))
+        else:
+            scores = linear_scores(optima[family, setting], photos.x[photos.val])
+        pairs = 10 * photos.y[photos.val] + scores.argmax(axis=1)
+        assert_array_equal(cells["n"][own], np.bincount(pairs, minlength=100))
         assert accuracies[family] == (scores.argmax(axis=1) == photos.y[photos.val]).mean()
     assert_array_equal(cells["selected"], cells["model"] == max(FAMILIES, key=accuracies.get))
     assert cells["actual_name"][60] == cells["predicted_name"][6] == "étoile"
@@ -177,7 +191,9 @@ def test_the_refit_pools_training_and_validation_photos(spark, small_dir, photos
 
 
 def test_the_study_tests_only_its_winner_and_writes_its_reports(spark, small_dir, tmp_path):
-    result = {row.model: row for row in photo_classifiers.image_classifier_study(spark, small_dir, str(tmp_path)).collect()}
+    result = {
+        row.model: row for row in photo_classifiers.image_classifier_study(spark, small_dir, str(tmp_path)).collect()
+    }
     winner = result[max(FAMILIES, key=lambda family: result[family].val_accuracy)]
     assert [row for row in result.values() if row.selected or row.test_accuracy is not None] == [winner]
     assert winner.test_accuracy > 0.4

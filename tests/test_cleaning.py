@@ -84,7 +84,9 @@ def test_size_checks_never_cut_a_table_short(spark):
 def test_records_are_parsed_strictly(spark):
     # The damaged lines are made up for the test.
     lines = ['8.0,"a,""b"""', "4.5, x ", "?,?", '1,"open', '1,a"b', "1,a,b", "1", None]
-    parsed = parse_records(small_frame(spark, enumerate(lines), "id int, line string"), F.col("line"), "n int, name string")
+    parsed = parse_records(
+        small_frame(spark, enumerate(lines), "id int, line string"), F.col("line"), "n int, name string"
+    )
     assert [row[2:] for row in rows(parsed)] == [
         (True, 8, 'a,"b"'),
         (True, None, " x "),

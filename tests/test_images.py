@@ -3,7 +3,14 @@ import pytest
 from numpy.testing import assert_array_equal
 from pyspark.sql import functions as F
 
-from fitloom.operators.images import channel_moments, channels_first, draw_moves, flatten_image, random_flip, to_unit_range
+from fitloom.operators.images import (
+    channel_moments,
+    channels_first,
+    draw_moves,
+    flatten_image,
+    random_flip,
+    to_unit_range,
+)
 from fitloom.plans import photos as jobs
 from fitloom.sizing import small_frame
 from fitloom.sources.results import SCHEMA_FILE, ResultTable, read_report
@@ -60,7 +67,9 @@ def test_pixels_scale_to_the_unit_range(spark):
 
 
 def test_channels_of_no_photos_have_no_moments(spark):
-    assert rows(channel_moments(small_frame(spark, [], "pixels array<smallint>"))) == [(c, 0, None, None) for c in range(3)]
+    assert rows(channel_moments(small_frame(spark, [], "pixels array<smallint>"))) == [
+        (c, 0, None, None) for c in range(3)
+    ]
 
 
 def test_class_balance_adds_up_to_the_usable_photos(spark, odd_dir):
@@ -79,4 +88,6 @@ def test_a_restarted_export_redoes_only_the_unfinished_epoch(spark, tiny_dir, tm
     assert_same_rows(jobs.augmented_batch_export(spark, tiny_dir, str(tmp_path)), unbroken)
     assert [old == new for old, new in zip(before, locations(), strict=True)] == [True, True, False, True, True]
     expected = jobs.photo_augment(spark, tiny_dir, epoch=3).where("split = 'train'")
-    assert_same_rows(*(df.select("row_id", "inputs") for df in (read_report(spark, f"{tmp_path}/epoch_3"), expected)), 0)
+    assert_same_rows(
+        *(df.select("row_id", "inputs") for df in (read_report(spark, f"{tmp_path}/epoch_3"), expected)), 0
+    )

@@ -40,6 +40,7 @@ EQUIVALENT_SQL = {
     car_profile.feature_trend_lines: car_profile_sql.TREND_LINES,
     car_profile.car_profile_report: car_profile_sql.REPORT_SIZES,
     car_design.car_split: car_design_sql.CAR_SPLITS,
+    car_design.car_split_sizes: car_design_sql.SPLIT_SIZES,
     car_design.origin_one_hot: car_design_sql.ORIGIN_INDICATORS,
     car_design.car_median_impute: car_design_sql.MEDIAN_FILLED_CARS,
     car_design.car_design_matrix: car_design_sql.DESIGN_MATRIX,
@@ -55,6 +56,7 @@ EQUIVALENT_SQL = {
     photos.photo_range_split: photos_sql.SPLITS_BY_POSITION,
     photos.epoch_batches: photos_sql.EPOCH_BATCHES,
     photos.augmented_batch_export: photos_sql.EXPORT_MANIFEST,
+    photos.photo_unit_range: photos_sql.UNIT_RANGE_PHOTOS,
     photos.photo_normalize: photos_sql.NORMALIZED_PHOTOS,
     photo_vectors.embedding_nearest_neighbors: photo_vectors_sql.NEAREST_EMBEDDINGS,
     search_logs.run_epoch_accuracy: search_logs_sql.EPOCH_ACCURACY,

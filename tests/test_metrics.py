@@ -6,13 +6,17 @@ from tests.helpers import rows
 
 def test_regression_scores_use_complete_pairs_and_their_own_mean(spark):
     pairs = [("a", 1, 1), ("a", 2, 2), ("a", 3, 3), ("a", 4, 6), ("a", 99, None), ("flat", 0.1, 1.1), ("none", 1, None)]
-    scored = regression_metrics(small_frame(spark, pairs, "model string, actual double, predicted double"), by=["model"])
+    scored = regression_metrics(
+        small_frame(spark, pairs, "model string, actual double, predicted double"), by=["model"]
+    )
     assert rows(scored) == [("a", 4, 1, 1, 0.5, 0.2), ("flat", 1, 1, 1, 1, None), ("none", 0, None, None, None, None)]
 
 
 def test_settings_that_tie_after_rounding_go_to_the_lowest(spark):
     errors = {1: 2.0, 2: 1.00004, 3: 1.0}
-    pairs = [(k, split, 0.0, error if split == "val" else 0.25) for k, error in errors.items() for split in ("train", "val")]
+    pairs = [
+        (k, split, 0.0, error if split == "val" else 0.25) for k, error in errors.items() for split in ("train", "val")
+    ]
     curve = validation_curve(small_frame(spark, pairs, "k int, split string, actual double, predicted double"), ["k"])
     assert rows(curve.select("k", "gap", "best")) == [(1, 1.75, False), (2, 0.75, True), (3, 0.75, False)]
 

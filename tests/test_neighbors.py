@@ -30,7 +30,11 @@ def awkward_points(seed, count=600, width=4):
     """A third are copies of one point, a third lie on a grid full of ties, and one is far away."""
     random = np.random.default_rng(seed)
     third = count // 3
-    points = [np.full((third, width), 0.1), random.integers(-2, 3, (third, width)) / 10, random.normal(size=(third, width))]
+    points = [
+        np.full((third, width), 0.1),
+        random.integers(-2, 3, (third, width)) / 10,
+        random.normal(size=(third, width)),
+    ]
     return random.permutation(np.vstack([*points, np.full((1, width), 1e7)]))
 
 
@@ -44,7 +48,9 @@ def found(df, k):
 def test_the_join_is_exact_despite_copies_and_ties(spark, monkeypatch, limits, k):
     monkeypatch.setattr(cells, "LISTS_PER_MERGE", 4)
     queries, candidates = awkward_points(1), awkward_points(2)
-    ids, distances = found(with_neighbors(vector_frame(spark, queries), vector_frame(spark, candidates), "vector", k, limits=limits), k)
+    ids, distances = found(
+        with_neighbors(vector_frame(spark, queries), vector_frame(spark, candidates), "vector", k, limits=limits), k
+    )
     expected_ids, expected_distances = brute_force.neighbors(queries, candidates, k)
     assert_array_equal(ids, expected_ids)
     assert_allclose(distances, expected_distances, rtol=1e-12)
@@ -64,7 +70,9 @@ def test_without_candidates_the_prediction_is_null(spark):
     assert rows(NeighborRegressor(["x"], "y").fit(table.limit(0)).transform(table)) == [(1, 2, 3, None)]
 
 
-@pytest.mark.parametrize(("vector", "problem"), [([1.0], "same length"), ([1.0, None], "null"), ([1.0, float("nan")], "finite")])
+@pytest.mark.parametrize(
+    ("vector", "problem"), [([1.0], "same length"), ([1.0, None], "null"), ([1.0, float("nan")], "finite")]
+)
 def test_unsound_vectors_are_refused(spark, vector, problem):
     table = small_frame(spark, [(0, [0.0, 0.0]), (1, vector)], "row_id long, vector array<double>")
     with pytest.raises(ValueError, match=problem):

@@ -36,7 +36,9 @@ def images(spark):
     tint = np.column_stack([labels % 2, labels // 2, 0 * labels]).repeat(64, axis=1)
     pixels = (random.integers(0, 150, (400, FORM.size)) + 100 * tint).astype(np.int16)
     splits = ["train"] * N_TRAIN + ["val"] * 40 + ["test"] * 30
-    return spark.createDataFrame(pa.table({"row_id": np.arange(400), "split": splits, "label": labels, "pixels": list(pixels)}))
+    return spark.createDataFrame(
+        pa.table({"row_id": np.arange(400), "split": splits, "label": labels, "pixels": list(pixels)})
+    )
 
 
 def test_parameter_counts():
@@ -57,7 +59,9 @@ def test_starting_weights_are_scaled_by_their_fan_in():
 )
 def test_gradients_match_finite_differences(network):
     random = np.random.default_rng(1)
-    tensors = {name: network.start(name, random) + random.normal(0, 0.1, shape) for name, shape in network.shapes().items()}
+    tensors = {
+        name: network.start(name, random) + random.normal(0, 0.1, shape) for name, shape in network.shapes().items()
+    }
     inputs, labels = random.normal(size=(5, 3, 8, 8)), random.integers(0, 4, 5)
     inputs[0] = 0.5
     gradients = {name: np.empty_like(tensor) for name, tensor in tensors.items() if is_trained(name)}
@@ -101,7 +105,9 @@ def test_updates_follow_the_textbook(optimizer):
 
 def test_the_rate_decays_along_a_cosine_and_then_rests():
     recipe = Recipe(DENSE, lr=0.001, epochs=10, cosine=True, settling_epochs=1)
-    assert [recipe.rate(epoch) for epoch in (1, 2, 3, 10, 11)] == approx([1e-3, 9.755e-4, 9.045e-4, 2.447e-5, 0], rel=1e-3)
+    assert [recipe.rate(epoch) for epoch in (1, 2, 3, 10, 11)] == approx(
+        [1e-3, 9.755e-4, 9.045e-4, 2.447e-5, 0], rel=1e-3
+    )
 
 
 def test_unknown_names_are_rejected():
@@ -123,11 +129,17 @@ def test_training_is_local_steps_and_weighted_averages(images, tmp_path):
             for batch in wave[shard::3]:
                 gradient = np.empty(DENSE.parameters, np.float32)
                 inputs, random = FORM.normalize(table["pixels"][batch]), np.random.default_rng()
-                losses.append(DENSE.loss(inputs, table["label"][batch], recipe.tensors(own), random, recipe.tensors(gradient)))
+                losses.append(
+                    DENSE.loss(inputs, table["label"][batch], recipe.tensors(own), random, recipe.tensors(gradient))
+                )
                 recipe.update(own, gradient, 0.01, 1)
-        vector = np.average(copies, axis=0, weights=[sum(map(len, wave[shard::3])) for shard in range(3)]).astype(np.float32)
+        vector = np.average(copies, axis=0, weights=[sum(map(len, wave[shard::3])) for shard in range(3)]).astype(
+            np.float32
+        )
     assert_allclose(training.states[0].vector, vector, atol=1e-4)
-    assert rows(training.log().select("n_images", "train_loss", "total")) == [(N_TRAIN, approx(np.mean(losses), rel=1e-4), 40)]
+    assert rows(training.log().select("n_images", "train_loss", "total")) == [
+        (N_TRAIN, approx(np.mean(losses), rel=1e-4), 40)
+    ]
     progress = read_report(images.sparkSession, f"{tmp_path}/progress")
     assert [step for (step,) in rows(progress.where("val_accuracy IS NOT NULL").select("step"))] == [3, 6]
 
@@ -135,7 +147,9 @@ def test_training_is_local_steps_and_weighted_averages(images, tmp_path):
 def test_runs_learn_and_do_not_depend_on_layout_company_or_held_out_images(images, tmp_path):
     recipe = Recipe(replace(CONVOLUTIONAL, hidden=64), lr=0.01, epochs=4)
     alone = train(Feed.prepare(images, 4, DEALING), [recipe], f"{tmp_path}/alone")
-    relabelled = images.withColumn("label", F.when(F.col("split") == "train", F.col("label")).otherwise(0)).repartition(5)
+    relabelled = images.withColumn("label", F.when(F.col("split") == "train", F.col("label")).otherwise(0)).repartition(
+        5
+    )
     settled = replace(recipe, settling_epochs=1)
     together = train(Feed.prepare(relabelled, 5, DEALING), [settled, recipe], f"{tmp_path}/together")
     assert_array_equal(together.states[1].vector, alone.states[0].vector)
@@ -156,7 +170,10 @@ def test_a_stopped_training_resumes_from_its_last_complete_save(images, tmp_path
     assert_array_equal(resumed.states[0].vector, unbroken.states[0].vector)
     assert rows(resumed.log().select("epoch", "resumed")) == [(1, False), (2, True), (3, True)]
     assert rows(resumed.log().drop("resumed"), "epoch") == rows(unbroken.log().drop("resumed"), "epoch")
-    progress = [rows(read_report(resumed.spark, f"{tmp_path}/{name}/progress"), "epoch", "step") for name in ("stopped", "unbroken")]
+    progress = [
+        rows(read_report(resumed.spark, f"{tmp_path}/{name}/progress"), "epoch", "step")
+        for name in ("stopped", "unbroken")
+    ]
     assert progress[0] == progress[1]
     with pytest.raises(ValueError, match="other settings or images"):
         train(feed, [replace(recipes[0], lr=0.002)], folder)

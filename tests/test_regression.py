@@ -28,7 +28,9 @@ def design_of(data_dir, scaling="tuning"):
     table = run_sql(f"SELECT * FROM ({DESIGN_MATRIX}) WHERE scaling = '{scaling}' ORDER BY row_id", data_dir)
     split = table["split"].to_numpy()
     x = np.column_stack([table[name] for name in INPUTS])
-    return SimpleNamespace(x=x, y=table["mpg"].to_numpy(), train=split == "train", val=split == "val", test=split == "test")
+    return SimpleNamespace(
+        x=x, y=table["mpg"].to_numpy(), train=split == "train", val=split == "val", test=split == "test"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -107,7 +109,7 @@ def test_degree_sweep(spark, request, folder):
 @pytest.mark.parametrize("width", [1, 2, 5])
 def test_the_wide_method_agrees_with_the_exact_one(spark, monkeypatch, width):
     random = np.random.default_rng(width)
-    x = np.column_stack([random.normal(80, 5, (400, width)), random.integers(0, 2, 400), np.full(400, 7.0)])[:, -width - 2 :]
+    x = np.column_stack([random.normal(80, 5, (400, width)), random.integers(0, 2, 400), np.full(400, 7.0)])
     x, y = (x if width > 1 else x[:, :1]), random.normal(size=400) + np.sin(x[:, 0] / 4)
     table, features = frame(spark, x, y)
     monkeypatch.setattr(polynomial, "QR_TERMS", 0)
@@ -125,6 +127,21 @@ def test_with_more_terms_than_cars_every_distinct_car_is_met(spark, odd_dir, car
     assert_allclose(fit["predicted"][cars.train], twin_means, atol=1e-5)
 
 
+def test_each_tuning_plot_has_its_own_scores_and_bounds(spark, odd_dir, cars):
+    nearest, _ = brute_force.neighbors(cars.x, cars.x[cars.train], 5)
+    expected = {
+        "knn": cars.y[cars.train][nearest].mean(axis=1),
+        "linear": cars.predicted,
+        "polynomial": brute_force.polynomial_predictions(cars.x, cars.y, cars.train, 2),
+    }
+    points = columns(jobs.tuned_model_diagnostics(spark, odd_dir), "model", "row_id")
+    assert_allclose(points["predicted"], np.concatenate(list(expected.values())))
+    for model, predicted in expected.items():
+        panel, values = (points["model"] == model) & (points["split"] == "val"), [cars.y[cars.val], predicted[cars.val]]
+        assert_allclose(points["rmse"][panel], round(brute_force.scores(*values)["rmse"], 4))
+        assert_allclose(points["axis_lo"][panel], np.min(values) - 1)
+
+
 def test_one_full_batch_step(spark):
     table = small_frame(spark, [("train", -1, 0), ("train", 1, 2), ("test", 9, 9)], "split string, x int, y int")
     assert rows(batch_descent(table, ["x"], "y", rate=0.25, epochs=1)) == [(1, 0.5, None)]
@@ -168,7 +185,10 @@ def test_noisy_descent_settles_near_the_minimum(spark, request, folder):
     design = design_of(data_dir)
     squared = (design.y - brute_force.polynomial_predictions(design.x, design.y, design.train, 1)) ** 2
     least, held_out = squared[design.train].mean(), squared[design.val].mean()
-    for job, train_margin, val_margin in [(jobs.minibatch_descent_curve, 0.05, 0.1), (jobs.stochastic_descent_curve, 0.1, 0.15)]:
+    for job, train_margin, val_margin in [
+        (jobs.minibatch_descent_curve, 0.05, 0.1),
+        (jobs.stochastic_descent_curve, 0.1, 0.15),
+    ]:
         curve = columns(job(spark, data_dir))
         assert curve["epoch"].tolist() == list(range(1, 501))
         assert curve["train_mse"].min() >= least
@@ -191,7 +211,9 @@ def test_the_saved_chain_scores_the_feed_without_the_training_tables(spark, odd_
 
 def test_the_study_refits_its_winners_and_writes_its_reports(spark, small_dir, tmp_path):
     result = {row.model: row.asDict() for row in fuel_economy_study(spark, small_dir, str(tmp_path)).collect()}
-    (degree,), (k,) = (read_report(spark, f"{tmp_path}/{name}_curve").where("best").first()[:1] for name in ("degree", "neighbor"))
+    (degree,), (k,) = (
+        read_report(spark, f"{tmp_path}/{name}_curve").where("best").first()[:1] for name in ("degree", "neighbor")
+    )
     final, raw = design_of(small_dir, "final"), columns(CarDesign.load(spark, small_dir).unscaled)
     nearest, _ = brute_force.neighbors(final.x, final.x[~final.test], k)
     unscaled = np.column_stack([raw[name] for name in INPUTS])

@@ -48,6 +48,11 @@ def test_order_statistics_are_exact_over_several_passes(spark, name):
     assert order_statistics(table, {"g": span}, {"g": ranks}, buckets=8) == {("g", r): values[r] for r in ranks}
 
 
+def test_values_wrongly_taken_for_uniform_are_still_found(spark):
+    squares = spark.range(5000).selectExpr("0 AS group", "id * id AS value")
+    assert order_statistics(squares, {0: Span(5000, 0, 2**60)}, {0: [2500]}, uniform=True) == {(0, 2500): 2500**2}
+
+
 def test_positions_run_on_across_range_partitions(spark):
     keys = [("hot" if key % 3 else f"g{key % 7}", key * 1_000_003 % 9973) for key in range(3000)]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -61,7 +66,8 @@ def test_positions_run_on_across_range_partitions(spark):
 
 
 @pytest.mark.parametrize(
-    ("count", "sizes"), [(398, {"train": 254, "val": 64, "test": 80}), (2, {"val": 1, "test": 1}), (1, {"test": 1}), (0, {})]
+    ("count", "sizes"),
+    [(398, {"train": 254, "val": 64, "test": 80}), (2, {"val": 1, "test": 1}), (1, {"test": 1}), (0, {})],
 )
 def test_split_sizes_are_exact(spark, count, sizes):
     assert dict(split_sizes(train_val_test_split(ids(spark, count))).collect()) == sizes
@@ -75,7 +81,9 @@ def test_a_split_ignores_the_layout_but_not_the_seed(spark):
 
 
 def test_equal_draws_go_to_the_lower_id(spark):
-    keys = small_frame(spark, [(0, 5, 9), (0, 7, 4), (0, 7, -2), (0, 7, 3), (0, 8, 1)], "group int, value long, id long")
+    keys = small_frame(
+        spark, [(0, 5, 9), (0, 7, 4), (0, 7, -2), (0, 7, 3), (0, 8, 1)], "group int, value long, id long"
+    )
     assert find_cutoffs(keys, {0: 5}, {0: 3}) == {0: (7, 3)}
 
 

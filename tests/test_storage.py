@@ -27,8 +27,10 @@ def test_an_absent_column_is_named(spark, tiny_dir, tmp_path):
 @pytest.mark.parametrize("files", [1, 30])
 def test_any_text_survives_csv(spark, tmp_path, files):
     # The awkward names are made up for the test.
-    names = [*NAMES, "\r", "\r\n", "ends\r", " ", "﻿mark", "nul\0byte", " ", '"?"', "\\", "\\n"]
-    table = small_frame(spark, [(name, place, name) for place, name in enumerate(names) if name != "?"], "a string, id int, b string")
+    names = [*NAMES, "\r", "\r\n", "ends\r", " ", "\ufeffmark", "nul\0byte", "\u2028", '"?"', "\\", "\\n"]
+    table = small_frame(
+        spark, [(name, place, name) for place, name in enumerate(names) if name != "?"], "a string, id int, b string"
+    )
     write_csv(table.repartition(files), f"{tmp_path}/csv")
     assert_same_rows(load_table(spark, f"{tmp_path}/csv", table.schema, "csv"), table)
 

@@ -52,7 +52,9 @@ def bumpy_run(spark, odd_dir, tmp_path, monkeypatch):
 def test_every_image_and_every_rejected_file_is_stored_once(spark, odd_dir, tmp_path, bumpy_run):
     images, out = bumpy_run(stream_batch_ingest, "batch_files")
     assert_same_rows(images, image_batch_ingest(spark, odd_dir, f"{tmp_path}/batch").select(images.columns))
-    assert_same_rows(read_report(spark, f"{out}/quarantine"), read_report(spark, f"{tmp_path}/batch/quarantine").drop("deliveries"))
+    assert_same_rows(
+        read_report(spark, f"{out}/quarantine"), read_report(spark, f"{tmp_path}/batch/quarantine").drop("deliveries")
+    )
 
 
 def test_running_accuracy_counts_every_photo_once(spark, odd_dir, bumpy_run):
@@ -71,7 +73,9 @@ def test_running_accuracy_counts_every_photo_once(spark, odd_dir, bumpy_run):
 def test_each_car_keeps_the_prediction_of_its_newest_message(spark, odd_dir, bumpy_run):
     predictions, out = bumpy_run(stream_feed_scoring, "car_feed")
     assert_same_rows(predictions, run_sql(CURRENT_PREDICTIONS, odd_dir))
-    assert_same_rows(KeyedTable(spark, f"{out}/quarantine", ["message_id"], ["sent_at"]).read(), rejected(load_feed(spark, odd_dir)))
+    assert_same_rows(
+        KeyedTable(spark, f"{out}/quarantine", ["message_id"], ["sent_at"]).read(), rejected(load_feed(spark, odd_dir))
+    )
 
 
 def test_an_epoch_that_looked_better_while_incomplete_leaves_no_trace(odd_dir, bumpy_run):
