@@ -8,7 +8,7 @@ They are always merged in the order of their source, so reruns add in the same o
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.matrices import in_chunks
+from fitloom.runtime import materialize
 from fitloom.sizing import task_count
 
 Merge = Callable[[Sequence[np.ndarray]], np.ndarray]
@@ -28,10 +29,12 @@ _ARROW_SCHEMA = pa.schema({"result": pa.int32(), "piece": pa.int32(), "source":
 
 PIECE_BYTES = 1 << 20
 FAN_IN = 32
+MERGE_TASK_BYTES = 64 << 20
 COLLECT_BYTES = 80 << 20
-PORTION_BYTES = 16 << 20
+PORTION_BYTES = 96 << 20
 # Above this many input splits a task takes several, so that partials stay a small share of the input.
 MAX_SOURCES = 16_384
+_ALL_SOURCES = 2**63
 
 
 def add(arrays: Sequence[np.ndarray]) -> np.ndarray:
@@ -46,7 +49,7 @@ def as_partial(values: np.ndarray, source: int, result: int = 0, divisible: bool
     flat = np.ascontiguousarray(values).reshape(-1)
     pieces = math.ceil(flat.nbytes / PIECE_BYTES) if divisible else 1
     for number, piece in enumerate(np.array_split(flat, max(pieces, 1))):
-        yield pa.record_batch([[result], [number], [source], [piece.tobytes()]], _ARROW_SCHEMA)
+        yield _encode(result, number, source, piece)
 
 
 def merge_partials(
@@ -59,28 +62,49 @@ def merge_partials(
 ) -> dict[int, np.ndarray]:
     """Merge the partials of sources ``0 .. sources - 1`` into one flat array per result."""
 
-    def merge_group(key: tuple, group: pa.Table) -> pa.Table:
-        payloads = group.sort_by("source")["payload"]
-        merged = merge([np.frombuffer(payload.as_buffer(), dtype) for payload in payloads])
-        return pa.table([*([part.as_py()] for part in key), [merged.tobytes()]], schema=_ARROW_SCHEMA)
+    def merge_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for branch, merged in _merge_neighbors(batches, FAN_IN, merge, dtype):
+            yield _encode(*branch, merged)
 
+    cores = partials.sparkSession.sparkContext.defaultParallelism
     while sources > FAN_IN**2 or (sources > 1 and sources * bytes_per_source > collect_bytes):
-        branches = partials.groupBy("result", "piece", F.expr(f"source DIV {FAN_IN}").alias("branch"))
-        partials = branches.applyInArrow(merge_group, PARTIAL_SCHEMA)
-        sources = math.ceil(sources / FAN_IN)
-
-    if bytes_per_source <= collect_bytes:
-        remaining = partials.collect()
-    else:
-        # Collecting holds several copies of its result at once, so a large one is fetched in portions.
-        portions = partials.repartition(math.ceil(bytes_per_source / PORTION_BYTES), "result", "piece")
-        remaining = portions.toLocalIterator(prefetchPartitions=True)
+        tasks = max(min(cores, FAN_IN), math.ceil(sources * bytes_per_source / MERGE_TASK_BYTES))
+        branches = partials.repartition(tasks, "result", "piece", F.expr(f"source DIV {FAN_IN}"))
+        partials, sources = branches.mapInArrow(merge_branches, PARTIAL_SCHEMA), math.ceil(sources / FAN_IN)
+
+    remaining = _fetch(partials, math.ceil(bytes_per_source / PORTION_BYTES))
     pieces: dict[int, list[np.ndarray]] = {}
-    for (result, _), members in groupby(sorted(remaining, key=lambda row: row[:3]), key=lambda row: row[:2]):
-        pieces.setdefault(result, []).append(merge([np.frombuffer(row.payload, dtype) for row in members]).reshape(-1))
+    for (result, *_), merged in _merge_neighbors(remaining.to_batches(), _ALL_SOURCES, merge, dtype):
+        pieces.setdefault(result, []).append(merged.reshape(-1))
     return {result: np.concatenate(parts) for result, parts in pieces.items()}
 
 
+def _merge_neighbors(
+    batches: Iterable[pa.RecordBatch], count: int, merge: Merge, dtype: type
+) -> Iterator[tuple[tuple[int, int, int], np.ndarray]]:
+    """Merge each piece over every ``count`` consecutive sources, giving ((result, piece, branch), values) in order."""
+    rows = [
+        row
+        for batch in batches
+        for row in zip(*(column.to_pylist() for column in batch.columns[:3]), batch["payload"], strict=True)
+    ]
+    rows.sort(key=lambda row: row[:3])
+    for branch, members in groupby(rows, key=lambda row: (row[0], row[1], row[2] // count)):
+        yield branch, merge([np.frombuffer(payload.as_buffer(), dtype) for *_, payload in members])
+
+
+def _encode(result: int, piece: int, source: int, values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([[result], [piece], [source], [values.tobytes()]], _ARROW_SCHEMA)
+
+
+def _fetch(partials: DataFrame, portions: int) -> pa.Table:
+    """Collecting holds several copies of its result in the JVM at once, so a large one comes in portions."""
+    if portions <= 1:
+        return partials.toArrow()
+    stored = materialize(partials)
+    return pa.concat_tables(stored.where(F.col("piece") % portions == part).toArrow() for part in range(portions))
+
+
 def aggregate_rows(
     df: DataFrame,
     summarize: Callable[[pa.RecordBatch], np.ndarray],

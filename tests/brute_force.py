@@ -50,8 +50,13 @@ def standardize(pixels: np.ndarray, fitted: np.ndarray) -> np.ndarray:
 
 def principal_coordinates(pixels: np.ndarray, fitted: np.ndarray, count: int = 100) -> tuple[np.ndarray, np.ndarray]:
     features = standardize(pixels, fitted)
-    _, singular, axes = np.linalg.svd(features[fitted], full_matrices=False)
-    ratios = (singular**2 / (singular**2).sum())[:count]
+    if fitted.sum() < features.shape[1]:
+        _, singular, axes = np.linalg.svd(features[fitted], full_matrices=False)
+        variances = singular**2
+    else:
+        variances, vectors = np.linalg.eigh(features[fitted].T @ features[fitted])
+        variances, axes = variances[::-1], vectors.T[::-1]
+    ratios = (variances / variances.sum())[:count]
     axes = axes[:count][ratios >= 1e-9]
     axes *= np.sign(axes[np.arange(len(axes)), np.abs(axes).argmax(axis=1)])[:, None]
     return features @ axes.T, ratios[ratios >= 1e-9]

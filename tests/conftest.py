@@ -12,7 +12,12 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.python.unix.domain.socket.enabled": "true",
+    }
     session = build_session("fitloom-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -1,5 +1,6 @@
 """Scaling, principal axes and the three classical classifiers against plain NumPy."""
 
+from functools import cache
 from types import SimpleNamespace
 
 import numpy as np
@@ -21,6 +22,7 @@ from tests.helpers import assert_same_rows, columns, rows, vector_frame
 SETTINGS = [(kind, c) for kind in ("logistic", "svm") for c in PENALTIES]
 
 
+@cache
 def photos_of(spark, data_dir):
     table = columns(split_by_class(usable_photos(spark, data_dir)))
     splits = {split: table["split"] == split for split in ("train", "val", "test")}
@@ -31,8 +33,8 @@ def photos_of(spark, data_dir):
 
 
 @pytest.fixture(scope="module")
-def photos(spark, small_dir):
-    return photos_of(spark, small_dir)
+def photos(spark, large_dir):
+    return photos_of(spark, large_dir)
 
 
 @pytest.fixture(scope="module")
@@ -46,20 +48,32 @@ def linear_scores(model, x):
     return x @ model.weights[:, :-1].T + model.weights[:, -1]
 
 
-def neighbor_votes(photos, k):
-    nearest, _ = brute_force.neighbors(photos.x[photos.val], photos.x[photos.train], k, places=6)
-    return brute_force.votes(photos.y[photos.train][nearest])
+@pytest.fixture(scope="module")
+def voters(photos):
+    """The labels of each validation photo's nearest training photos, nearest first."""
+    nearest, _ = brute_force.neighbors(photos.x[photos.val], photos.x[photos.train], max(NEIGHBOR_COUNTS), places=6)
+    return photos.y[photos.train][nearest]
 
 
-@pytest.mark.parametrize(("kind", "c"), SETTINGS)
-def test_fits_reach_the_minimum(photos, optima, kind, c):
-    x, y = photos.x[photos.train], photos.y[photos.train]
-    objective, gradient = brute_force.classifier_objective(kind, optima[kind, c].weights, x, y, c)
-    assert optima[kind, c].objective == approx(objective, rel=1e-9)
+def assert_is_minimum(model, x, y, c):
+    objective, gradient = brute_force.classifier_objective(model.kind, model.weights, x, y, c)
+    assert model.objective == approx(objective, rel=1e-9)
     # The penalty curves the objective by at least 1, so half the squared gradient bounds what is left to gain.
     assert (gradient**2).sum() / 2 < 1e-5 * objective
 
 
+@pytest.mark.parametrize(("kind", "c"), SETTINGS)
+def test_fits_reach_the_minimum(photos, optima, kind, c):
+    assert_is_minimum(optima[kind, c], photos.x[photos.train], photos.y[photos.train], c)
+
+
+def test_fits_reach_the_minimum_where_classes_are_separable(spark, photos):
+    x, y = photos.x[:40, :14], photos.y[:40] % 5
+    models = fit_linear_classifiers(vector_frame(spark, x, label=y).checkpoint(), "vector", SETTINGS)
+    for model, (_, c) in zip(models, SETTINGS, strict=True):
+        assert_is_minimum(model, x, y, c)
+
+
 def test_standardised_pixels(spark, odd_dir, tmp_path):
     photos = photos_of(spark, odd_dir)
     result = columns(photo_vectors.pixel_standardize(spark, odd_dir, str(tmp_path)))
@@ -67,7 +81,7 @@ def test_standardised_pixels(spark, odd_dir, tmp_path):
     assert_allclose(load_model(spark, f"{tmp_path}/scaling").mean, photos.pixels[photos.train].mean(axis=0))
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "small_dir"], ids=["fewer than 100 axes", "100 axes"])
+@pytest.mark.parametrize("folder", ["odd_dir", "large_dir"], ids=["fewer than 100 axes", "100 axes"])
 def test_projection_and_its_saved_axes(spark, request, tmp_path, folder):
     data_dir = request.getfixturevalue(folder)
     projected = photo_vectors.pca_projection(spark, data_dir, str(tmp_path))
@@ -76,12 +90,12 @@ def test_projection_and_its_saved_axes(spark, request, tmp_path, folder):
     assert_same_rows(again.select(projected.columns), projected)
 
 
-def test_explained_variance(spark, small_dir, photos):
-    report = columns(photo_vectors.pca_explained_variance(spark, small_dir))
+def test_explained_variance(spark, large_dir, photos):
+    report = columns(photo_vectors.pca_explained_variance(spark, large_dir))
     assert_allclose([report["ratio"], report["cumulative"]], [photos.ratios, photos.ratios.cumsum()], rtol=1e-9)
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "small_dir"], ids=["fewer than 100 axes", "100 axes"])
+@pytest.mark.parametrize("folder", ["odd_dir", "large_dir"], ids=["fewer than 100 axes", "100 axes"])
 def test_approximate_axes_keep_nearly_all_variance(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     photos, report = photos_of(spark, data_dir), columns(photo_vectors.approx_pca(spark, data_dir))
@@ -112,12 +126,12 @@ def test_a_constant_position_gives_zero_or_a_huge_number(spark):
     assert_allclose(scaled, [[0, -1], [1e8, 0]], rtol=1e-7)
 
 
-def test_logistic_and_support_vector_jobs(spark, small_dir, photos, optima):
-    logistic = columns(photo_classifiers.logistic_fit(spark, small_dir))
+def test_logistic_and_support_vector_jobs(spark, large_dir, photos, optima):
+    logistic = columns(photo_classifiers.logistic_fit(spark, large_dir))
     expected = brute_force.softmax(linear_scores(optima["logistic", 0.01], photos.x[photos.val]))
     assert_allclose(logistic["probabilities"], expected, atol=1e-4)
     assert_array_equal(logistic["prediction"], expected.argmax(axis=1))
-    svm = columns(photo_classifiers.linear_svm_fit(spark, small_dir))
+    svm = columns(photo_classifiers.linear_svm_fit(spark, large_dir))
     assert_allclose(svm["scores"], linear_scores(optima["svm", 0.01], photos.x[photos.val]), atol=1e-4)
     assert_array_equal(svm["prediction"], svm["scores"].argmax(axis=1))
 
@@ -135,42 +149,42 @@ def test_classes_absent_from_training_are_never_predicted(spark):
         LinearClassifier("svm", "vector", classes=3).fit(table)
 
 
-def test_regularization_sweep(spark, small_dir, photos, optima):
+def test_regularization_sweep(spark, large_dir, photos, optima):
     correct = {
         key: (linear_scores(model, photos.x).argmax(axis=1) == photos.y)[photos.val].sum()
         for key, model in optima.items()
     }
     best = {max((key for key in SETTINGS if key[0] == kind), key=correct.get) for kind in ("logistic", "svm")}
     total = photos.val.sum()
-    assert rows(photo_classifiers.regularization_sweep(spark, small_dir), "model", "c") == [
+    assert rows(photo_classifiers.regularization_sweep(spark, large_dir), "model", "c") == [
         (*key, approx(optima[key].objective), correct[key], total, correct[key] / total, key in best)
         for key in SETTINGS
     ]
 
 
-def test_voting_jobs(spark, small_dir, photos):
-    voted, votes = columns(photo_classifiers.knn_classify(spark, small_dir)), neighbor_votes(photos, 5)
+def test_voting_jobs(spark, large_dir, photos, voters):
+    voted, votes = columns(photo_classifiers.knn_classify(spark, large_dir)), brute_force.votes(voters[:, :5])
     assert_array_equal([voted["prediction"], voted["votes"]], [votes.argmax(axis=1), votes.max(axis=1)])
-    curve = columns(photo_classifiers.knn_classifier_sweep(spark, small_dir))
-    correct = [(neighbor_votes(photos, k).argmax(axis=1) == photos.y[photos.val]).sum() for k in NEIGHBOR_COUNTS]
+    curve = columns(photo_classifiers.knn_classifier_sweep(spark, large_dir))
+    correct = [(brute_force.votes(voters[:, :k]).argmax(axis=1) == photos.y[photos.val]).sum() for k in NEIGHBOR_COUNTS]
     assert (curve["correct"].tolist(), np.flatnonzero(curve["best"]).tolist()) == (correct, [np.argmax(correct)])
 
 
-def test_approximate_photo_neighbors(spark, small_dir, photos):
-    found = columns(photo_vectors.approx_photo_neighbors(spark, small_dir), "query_id", "rank")
+def test_approximate_photo_neighbors(spark, large_dir, photos):
+    found = columns(photo_vectors.approx_photo_neighbors(spark, large_dir), "query_id", "rank")
     _, exact = brute_force.neighbors(photos.x[~photos.train], photos.x[photos.train], 20)
     assert_array_equal(found["query_id"], photos.ids[~photos.train].repeat(20))
     assert (found["distance"].reshape(-1, 20) <= exact[:, -1:] + 1e-6).mean() >= 0.9
 
 
-def test_confusion_matrices_belong_to_the_tuned_models(spark, small_dir, photos, optima):
-    cells = columns(photo_classifiers.classifier_confusion(spark, small_dir), "model", "actual", "predicted")
+def test_confusion_matrices_belong_to_the_tuned_models(spark, large_dir, photos, optima, voters):
+    cells = columns(photo_classifiers.classifier_confusion(spark, large_dir), "model", "actual", "predicted")
     accuracies = {}
     for family in FAMILIES:
         own = cells["model"] == family
         (setting,), (accuracies[family],) = set(cells["setting"][own]), set(cells["val_accuracy"][own])
         if family == "knn":
-            scores = neighbor_votes(photos, int(setting))
+            scores = brute_force.votes(voters[:, : int(setting)])
         else:
             scores = linear_scores(optima[family, setting], photos.x[photos.val])
         pairs = 10 * photos.y[photos.val] + scores.argmax(axis=1)
@@ -180,19 +194,19 @@ def test_confusion_matrices_belong_to_the_tuned_models(spark, small_dir, photos,
     assert cells["actual_name"][60] == cells["predicted_name"][6] == "étoile"
 
 
-def test_the_refit_pools_training_and_validation_photos(spark, small_dir, photos):
+def test_the_refit_pools_training_and_validation_photos(spark, large_dir, photos):
     coords, ratios = brute_force.principal_coordinates(photos.pixels, ~photos.test)
     pooled = vector_frame(spark, coords[~photos.test], label=photos.y[~photos.test])
     model = LinearClassifier("logistic", "vector", 0.01).fit(pooled)
     hits = (linear_scores(model, coords).argmax(axis=1) == photos.y)[photos.test]
-    assert rows(photo_classifiers.classifier_refit_test(spark, small_dir)) == [
+    assert rows(photo_classifiers.classifier_refit_test(spark, large_dir)) == [
         ((~photos.test).sum(), 100, approx(ratios.sum()), len(hits), hits.sum(), hits.mean())
     ]
 
 
-def test_the_study_tests_only_its_winner_and_writes_its_reports(spark, small_dir, tmp_path):
+def test_the_study_tests_only_its_winner_and_writes_its_reports(spark, large_dir, tmp_path):
     result = {
-        row.model: row for row in photo_classifiers.image_classifier_study(spark, small_dir, str(tmp_path)).collect()
+        row.model: row for row in photo_classifiers.image_classifier_study(spark, large_dir, str(tmp_path)).collect()
     }
     winner = result[max(FAMILIES, key=lambda family: result[family].val_accuracy)]
     assert [row for row in result.values() if row.selected or row.test_accuracy is not None] == [winner]

@@ -38,7 +38,9 @@ def test_partials_are_merged_in_the_order_of_their_sources(spark, collect_bytes)
     assert {result: values.tolist() for result, values in merged.items()} == {r: list(range(r, 100, 2)) for r in (0, 1)}
 
 
-def test_a_sum_of_many_pieces_is_put_back_together(spark):
+def test_a_sum_of_many_pieces_and_portions_is_put_back_together(spark, monkeypatch):
+    monkeypatch.setattr("fitloom.operators.reduction.PORTION_BYTES", 1_500_000)
+
     def spread_out(chunk):
         return chunk["id"].to_numpy().sum() * np.arange(500_000.0)
 
