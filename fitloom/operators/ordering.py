@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Collection, Hashable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -10,8 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitloom.functions.constants import constant_map
 from fitloom.runtime import materialize
-from fitloom.sizing import broadcast_if_small, small_frame
+from fitloom.sizing import broadcast_if_small
 
 # A counting pass returns about this many buckets at most, however large the table is.
 BUCKETS_PER_PASS = 1 << 18
@@ -85,21 +87,21 @@ def _histograms(values: DataFrame, spans: Sequence[tuple[Hashable, Span]], windo
     kinds = dict(values.dtypes)
     is_whole = kinds["value"] != "double"
     buckets = max(4, min(buckets, BUCKETS_PER_PASS // len(spans)))
-    rows = []
+    by_group = defaultdict(list)
     for slot, (group, span) in enumerate(spans):
         start, end = windows.get(group, (span.low, span.high))
         # Whole numbers lose their low bits. Doubles are scaled down only if their range would overflow.
         shift = ((end - start) // buckets).bit_length() if is_whole else 64 * (end - start > 1e300)
-        rows.append((slot, group, span.low, span.high, start, end, shift))
+        by_group[group].append({"slot": slot, **span._asdict(), "start": start, "end": end, "shift": shift})
     bounds = ", ".join(f"{name} {kinds['value']}" for name in ("low", "high", "start", "end"))
-    searched = small_frame(values.sparkSession, rows, f"slot int, group {kinds['group']}, {bounds}, shift int")
+    searched = constant_map(by_group, kinds["group"], f"array<struct<slot int, {bounds}, shift int>>")
     if is_whole:
         bucket = "shiftright(least(greatest(value, start), end), shift)"
     else:
         scale = "IF(shift = 0, 1D, pow(2, -shift))"
         bucket = f"width_bucket(value * {scale}, start * {scale}, end * {scale}, {buckets})"
     counted = (
-        values.join(F.broadcast(searched), "group")
+        values.select("value", F.inline(F.try_element_at(searched, "group")))
         .where("value BETWEEN low AND high")
         .groupBy("slot", F.expr(bucket).alias("bucket"))
         .agg(F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high"))
@@ -112,13 +114,18 @@ def _histograms(values: DataFrame, spans: Sequence[tuple[Hashable, Span]], windo
 
 
 def with_positions(
-    df: DataFrame, order_by: Sequence[str], within: Sequence[str] = (), output: str = "position"
+    df: DataFrame,
+    order_by: Sequence[str],
+    within: Sequence[str] = (),
+    output: str = "position",
+    weight: str | None = None,
 ) -> DataFrame:
     """Number rows from 0 without gaps by a unique ordering, separately for each non-null ``within`` group.
 
     Rows are range-partitioned, so even a single group is spread over all tasks. Each range numbers
     its own rows and is then shifted by the row count of the ranges before it. Range partitioning
-    reads ``df`` twice; pass a narrow, stored frame.
+    reads ``df`` twice; pass a narrow, stored frame. With a ``weight`` column, a row takes up that
+    many numbers and is given the first of them.
     """
     keys = [*within, *order_by]
     ranged = materialize(
@@ -126,7 +133,11 @@ def with_positions(
         .sortWithinPartitions(*keys)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    sizes = ranged.groupBy(*within, "_range").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
+    taken = F.col(weight) if weight else F.lit(1)
+    if weight:
+        own_range = Window.partitionBy(*within, "_range").orderBy("_serial")
+        ranged = ranged.withColumn("_serial", F.sum(taken).over(own_range) - taken)
+    sizes = ranged.groupBy(*within, "_range").agg(F.sum(taken).alias("_rows"), F.min("_serial").alias("_first"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_range"))
     shifts = sizes.select(*within, "_range", (rows_so_far - F.col("_rows") - F.col("_first")).alias("_shift"))
     return ranged.join(broadcast_if_small(shifts), [*within, "_range"]).select(

@@ -20,6 +20,8 @@ from fitloom.operators.stages import Fitted, Learner
 from fitloom.operators.vectors import DEVIATION_FLOOR, VectorStandardizer, anchor_row
 from fitloom.sizing import small_frame
 
+VARIANCE_SCHEMA = "component int, ratio double, cumulative double"
+
 # An axis with a smaller share of the total variance is rounding noise.
 MIN_VARIANCE_SHARE = 1e-9
 MAX_EXACT_WIDTH = 8_192
@@ -49,7 +51,7 @@ class Projection(Fitted):
     def explained_variance(self, spark: SparkSession, with_axes: bool = False) -> DataFrame:
         """Each ``component``'s ``ratio`` of the total variance, and their ``cumulative`` sum."""
         columns = [range(1, len(self.ratios) + 1), self.ratios, self.ratios.cumsum()]
-        schema = "component int, ratio double, cumulative double"
+        schema = VARIANCE_SCHEMA
         if with_axes:
             columns, schema = [*columns, self.axes], f"{schema}, axis array<double>"
         return small_frame(spark, zip(*columns, strict=True), schema)

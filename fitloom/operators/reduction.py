@@ -29,7 +29,9 @@ _ARROW_SCHEMA = pa.schema({"result": pa.int32(), "piece": pa.int32(), "source":
 
 PIECE_BYTES = 1 << 20
 FAN_IN = 32
+# The average input of a merging task.
 MERGE_TASK_BYTES = 64 << 20
+# Partials are merged on the executors until only one source, or no more than this, is left.
 COLLECT_BYTES = 80 << 20
 PORTION_BYTES = 96 << 20
 # Above this many input splits a task takes several, so that partials stay a small share of the input.
@@ -63,7 +65,7 @@ def merge_partials(
     """Merge the partials of sources ``0 .. sources - 1`` into one flat array per result."""
 
     def merge_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for branch, merged in _merge_neighbors(batches, FAN_IN, merge, dtype):
+        for branch, merged in _merge_consecutive(batches, FAN_IN, merge, dtype):
             yield _encode(*branch, merged)
 
     cores = partials.sparkSession.sparkContext.defaultParallelism
@@ -74,12 +76,12 @@ def merge_partials(
 
     remaining = _fetch(partials, math.ceil(bytes_per_source / PORTION_BYTES))
     pieces: dict[int, list[np.ndarray]] = {}
-    for (result, *_), merged in _merge_neighbors(remaining.to_batches(), _ALL_SOURCES, merge, dtype):
+    for (result, *_), merged in _merge_consecutive(remaining.to_batches(), _ALL_SOURCES, merge, dtype):
         pieces.setdefault(result, []).append(merged.reshape(-1))
     return {result: np.concatenate(parts) for result, parts in pieces.items()}
 
 
-def _merge_neighbors(
+def _merge_consecutive(
     batches: Iterable[pa.RecordBatch], count: int, merge: Merge, dtype: type
 ) -> Iterator[tuple[tuple[int, int, int], np.ndarray]]:
     """Merge each piece over every ``count`` consecutive sources, giving ((result, piece, branch), values) in order."""

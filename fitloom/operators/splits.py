@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.constants import constant_map
 from fitloom.functions.draws import LARGEST_DRAW, draw
 from fitloom.operators.ordering import Span, order_statistics, with_positions
 from fitloom.runtime import materialize
@@ -61,10 +62,9 @@ def stratified_split(
     if None in sizes:
         raise ValueError(f"Cannot stratify by {label!r}: it holds nulls.")
     cutoffs = find_cutoffs(keys, sizes, apportion(_share(sum(sizes.values()), fraction), sizes))
-    is_val = F.lit(False)
-    if cutoffs:
-        entries = [column for group, cutoff in cutoffs.items() for column in (F.lit(group), _sort_key(*cutoff))]
-        is_val = _sort_key(drawn, row_id) <= F.try_element_at(F.create_map(*entries), F.col(label))
+    entries = {group: {"draw": last_draw, "id": last_id} for group, (last_draw, last_id) in cutoffs.items()}
+    by_label = constant_map(entries, dict(keys.dtypes)["group"], "struct<draw long, id long>")
+    is_val = _sort_key(drawn, row_id) <= F.try_element_at(by_label, label)
     return df.withColumn("split", F.when(is_test, TEST).when(is_val, VAL).otherwise(TRAIN))
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import is_finite_vector
 from fitloom.operators.neighbors import neighbor_rows, with_approximate_neighbors, with_neighbors
-from fitloom.operators.pca import ApproximateAxes, PrincipalAxes, Projection
+from fitloom.operators.pca import VARIANCE_SCHEMA, ApproximateAxes, PrincipalAxes, Projection
 from fitloom.operators.splits import TEST, TRAIN, VAL, in_split
 from fitloom.operators.stages import save_model
 from fitloom.operators.vectors import VectorStandardizer
 from fitloom.plans.photos import SEED, split_by_class, staged_photos
 from fitloom.runtime import materialize, output_folder
+from fitloom.sizing import small_frame
 from fitloom.sources.tables import read_table
 
 AXES = 100
@@ -56,7 +57,10 @@ def pca_projection(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the share of the training photos' variance that each principal axis keeps, and the running total."""
-    return fit_axes(load_split_photos(spark, data_dir), TRAIN).explained_variance(spark)
+    photos = load_split_photos(spark, data_dir)
+    if in_split(photos, TRAIN).isEmpty():
+        return small_frame(spark, [], VARIANCE_SCHEMA)
+    return fit_axes(photos, TRAIN).explained_variance(spark)
 
 
 def approx_pca(spark: SparkSession, data_dir: str) -> DataFrame:

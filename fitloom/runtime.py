@@ -29,6 +29,8 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A study runs hundreds of short stages, many of them again and again; their compiled code is kept.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Compressed images take far longer to decode than to open, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column expression triples the time to build a plan.

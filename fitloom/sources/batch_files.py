@@ -149,12 +149,9 @@ def read_image_batches(files: DataFrame, form: BatchFormat = BatchFormat(), pack
     The numbers are worked out from the audit, so the bytes are shuffled once, to drop repeated files.
     """
     audit = materialize(audit_files(files, form))
-    slots = audit.where("n_images > 0").select(
-        F.col("file_name").startswith(TEST_PREFIX).alias("is_test"),
-        "file_id",
-        F.explode(F.sequence(F.lit(0), F.col("n_images") - 1)).alias("slot"),
-    )
-    firsts = with_positions(slots, slots.columns, output="first_id").where("slot = 0").select("file_id", "first_id")
+    sound = audit.where("n_images > 0").withColumn("is_test", F.col("file_name").startswith(TEST_PREFIX))
+    numbered = with_positions(sound, ["is_test", "file_id"], output="first_id", weight="n_images")
+    firsts = numbered.select("file_id", "first_id")
     distinct = files.select("file_id", "file_name", "file_bytes").dropDuplicates(["file_id"])
     decoded = decode_files(distinct.join(firsts, "file_id", "left"), form, packed, keep=("first_id",))
     images = decoded.selectExpr("first_id + position AS row_id", "* EXCEPT (first_id)")

@@ -103,7 +103,7 @@ def test_a_tied_vote_goes_to_the_lowest_class(spark):
     assert (vote.label, vote.votes) == (2, 2)
 
 
-@pytest.mark.parametrize("limits", [Limits(), Limits(block_values=600)], ids=["whole cells", "salted cells"])
+@pytest.mark.parametrize("limits", [Limits(), Limits(block_values=1300)], ids=["whole cells", "salted cells"])
 def test_approximate_search_reaches_its_recall_with_true_distances(spark, limits):
     queries, candidates = awkward_points(3, 600, 24), awkward_points(4, 3000, 24)
 

@@ -65,6 +65,13 @@ def test_positions_run_on_across_range_partitions(spark):
     assert seen.total() == len(keys)
 
 
+def test_a_weighted_row_takes_up_that_many_positions(spark):
+    files = spark.range(200).selectExpr("id", "id % 7 AS images")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = columns(with_positions(files, ["id"], weight="images"))
+    assert (numbered["position"] == numbered["images"].cumsum() - numbered["images"]).all()
+
+
 @pytest.mark.parametrize(
     ("count", "sizes"),
     [(398, {"train": 254, "val": 64, "test": 80}), (2, {"val": 1, "test": 1}), (1, {"test": 1}), (0, {})],
