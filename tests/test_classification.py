@@ -44,6 +44,16 @@ def optima(spark, photos):
     return dict(zip(SETTINGS, fit_linear_classifiers(train, "vector", SETTINGS), strict=True))
 
 
+@pytest.fixture(scope="module", autouse=True)
+def reduce_photos_once():
+    """Every classifier job starts with the same reduction, which has tests of its own, so they share one."""
+    shared = cache(photo_vectors.load_reduced_photos)
+    with pytest.MonkeyPatch.context() as patch:
+        for module in (photo_vectors, photo_classifiers):
+            patch.setattr(module, "load_reduced_photos", shared)
+        yield
+
+
 def linear_scores(model, x):
     return x @ model.weights[:, :-1].T + model.weights[:, -1]
 
