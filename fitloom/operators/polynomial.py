@@ -15,7 +15,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from fitloom.operators.features import Standardizer, as_vector
 from fitloom.operators.least_squares import NOISE_LEVEL, solve_factor, triangular_factor
 from fitloom.operators.reduction import aggregate_rows
 from fitloom.operators.stages import Fitted, Learner
+from fitloom.runtime import run_together
 
 QR_TERMS = 512
 MAX_TERMS = 13_000
@@ -73,8 +74,9 @@ def fit_degrees(df: DataFrame, features: Sequence[str], target: str, degrees: Se
         raise ValueError(f"Degrees must be at least 1 and give at most {MAX_TERMS:,} terms.")
     narrow = [degree for degree in degrees if count_terms(len(features), degree) <= QR_TERMS]
     wide = [degree for degree in degrees if degree not in narrow]
-    models = _fit_narrow(df, features, target, narrow) if narrow else []
-    models += _fit_wide(df, features, target, wide) if wide else []
+    methods = {"narrow": (_fit_narrow, narrow), "wide": (_fit_wide, wide)}
+    fits = {name: partial(fit, df, features, target, own) for name, (fit, own) in methods.items() if own}
+    models = [model for fitted in run_together(df.sparkSession, fits).values() for model in fitted]
     return sorted(models, key=lambda model: degrees.index(model.degree))
 
 

@@ -113,8 +113,8 @@ def histogram(df: DataFrame, column: str, bins: int, summary: Summary | None = N
 def density(df: DataFrame, column: str, bins: int, points: int = 200, summary: Summary | None = None) -> DataFrame:
     """Gaussian kernel density at even steps between the extremes, with Scott's bandwidth.
 
-    ``height`` is the curve on the scale of a histogram with ``bins`` bins. Equal values are counted
-    first, and each reaches only the points where its kernel is not zero, which get fewer as n grows.
+    ``height`` is the curve on the scale of a histogram with ``bins`` bins. Each value reaches only
+    the points where its kernel is not zero, which get fewer as n grows, and only their sums are shuffled.
     """
     summary = summary or summarize(df, [column])[column]
     if not summary.n or summary.low == summary.high:
@@ -130,13 +130,8 @@ def density(df: DataFrame, column: str, bins: int, points: int = 200, summary: S
         F.greatest(F.floor(nearest - reach), F.lit(0)), F.least(F.ceil(nearest + reach), F.lit(points - 1))
     )
     distance = (x - value) / bandwidth
-    kernels = (
-        _values(df, [column])
-        .groupBy("value")
-        .count()
-        .withColumn("slot", F.explode(reached))
-        .select("slot", (F.col("count") * F.exp(-0.5 * distance * distance)).alias("amount"))
-    )
+    near = _values(df, [column]).withColumn("slot", F.explode(reached))
+    kernels = near.select("slot", F.exp(-0.5 * distance * distance).alias("amount"))
     mass = F.col("amount") / (bandwidth * math.sqrt(2 * math.pi))
     return _sum_by_slot(kernels, points).select(
         slot.alias("point"),

@@ -46,7 +46,8 @@ def run_epoch_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the named confusion matrix of each final run's last validated epoch."""
-    counts = _labelled_guesses(spark, data_dir).groupBy("run_id", "epoch", "label", "guess").count()
+    known_guess = F.when(F.col("guess").between(0, CLASSES - 1), F.col("guess")).alias("guess")
+    counts = _labelled_guesses(spark, data_dir).groupBy("run_id", "epoch", "label", known_guess).count()
     finals = counts.join(_runs_of(spark, data_dir, "final"), "run_id", "left_semi")
     recency = F.expr("rank() OVER (PARTITION BY run_id ORDER BY epoch DESC)")
     last = materialize(finals.withColumn("recency", recency).where("recency = 1"))
