@@ -25,6 +25,14 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._path(self._root, name))
 
+    def uri(self) -> str:
+        """The folder's full address, with its file system, for readers other than Spark's."""
+        return self._system.makeQualified(self._root).toUri().toASCIIString()
+
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a subfolder."""
+        return self._system.getContentSummary(self._path(self._root, name)).getLength()
+
     def read_bytes(self, name: str) -> bytes:
         stream = self._system.open(self._path(self._root, name))
         try:
