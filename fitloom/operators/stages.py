@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.operators.splits import in_split
 from fitloom.sources.files import Folder
-from fitloom.sources.results import Versions
+from fitloom.sources.versions import Versions
 
 METADATA_FILE = "metadata/part-00000"
 ARRAYS_FILE = "arrays.npz"
-SAVED_MARKER = "_saved.json"
 
 
 @dataclass(eq=False)
@@ -92,12 +91,12 @@ def chain(*stages: Estimator | Transformer) -> Pipeline:
 
 def save_model(spark: SparkSession, model: MLWritable, path: str) -> None:
     """Store a model or a fitted chain in place of any earlier one, which stays loadable until this is done."""
-    Versions(spark, path, SAVED_MARKER).add(model.write().session(spark).save, {})
+    Versions(spark, path).add(model.write().session(spark).save, {})
 
 
 def load_model(spark: SparkSession, path: str) -> Transformer:
     """Load what ``save_model`` last stored at ``path``. No training table is needed."""
-    saves = Versions(spark, path, SAVED_MARKER).current()
-    if not saves:
+    saves = Versions(spark, path)
+    if (latest := saves.latest()) is None:
         raise FileNotFoundError(f"No complete model at {path}.")
-    return DefaultParamsReader.loadParamsInstance(f"{path}/{saves[-1]}", spark)
+    return DefaultParamsReader.loadParamsInstance(saves.location(latest), spark)

@@ -130,7 +130,7 @@ def open_car_table(spark: SparkSession, path: str, starting_cars: DataFrame) ->
 
     Each row remembers the message it came from, so that an older message can never overwrite it.
     """
-    table = KeyedTable(spark, path, keys=["row_id"], newest_by=MESSAGE_ORDER)
+    table = KeyedTable(spark, path, keys=["row_id"], newest_by=MESSAGE_ORDER, hidden=["sent_at"])
     if not table.exists():
         no_message = {"message_id": F.lit(None).cast("long"), "sent_at": F.lit(None).cast("timestamp_ntz")}
         table.replace(starting_cars.withColumns(no_message))
@@ -148,7 +148,7 @@ def car_feed_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
     folder = output_folder(spark, out_dir, "car_feed_upsert")
     table = open_car_table(spark, f"{folder}/current_cars", load_cars(spark, data_dir))
     merge_feed(table, read_table(spark, data_dir, "car_feed"))
-    return table.read().drop("sent_at")
+    return table.read()
 
 
 JOBS = (

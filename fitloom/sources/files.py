@@ -54,17 +54,25 @@ class Folder:
         return self._system.makeQualified(target).toString()
 
 
-class ScratchFolder(Folder):
-    """A new folder of the application's own, removed on request or else when the application ends.
+class NewFolder(Folder):
+    """A subfolder under a name that is drawn afresh, so that all it will hold is the application's own.
 
     This is the only kind of folder that the library removes from shared storage.
     """
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex[:16]}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         super().__init__(spark, self.path)
-        self._system.mkdirs(self._root)
-        self._system.deleteOnExit(self._root)
 
     def remove(self) -> None:
         self._system.delete(self._root, True)
+
+
+class ScratchFolder(NewFolder):
+    """A new folder that is removed on request or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "scratch")
+        self._system.mkdirs(self._root)
+        self._system.deleteOnExit(self._root)

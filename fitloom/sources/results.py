@@ -1,20 +1,12 @@
 """Result tables that a stopped job cannot damage.
 
-Spark's overwrite mode deletes the old table before it writes the new one. Here every write goes to
-a new numbered subfolder, and counts only once its ``_schema.json`` is in place::
-
-    report/000001-full/       superseded
-    report/000002-full/       the table as last replaced
-    report/000003-batch-0/    rows added since
-    report/000004-batch-1/    no _schema.json: the writer was stopped, so readers skip it
-
-Nothing is ever deleted; ``superseded`` lists what a retention rule may remove. A table has one
-writer at a time.
+A table is a chain of committed writes (see ``versions``): each names the write ``below`` it, and a
+replacement names none. The notes also hold the schema and, for a keyed table, how its rows are resolved, so a
+reader needs nothing but the path.
 """
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -26,57 +18,9 @@ from pyspark.sql.types import StructType
 from fitloom.runtime import run_together
 from fitloom.sizing import small_frame
 from fitloom.sources.csv import read_csv, write_csv
-from fitloom.sources.files import Folder
+from fitloom.sources.versions import Versions
 
 FORMATS = ("parquet", "csv")
-SCHEMA_FILE = "_schema.json"
-FULL = "full"
-WRITE_NAME = re.compile(r"(?P<number>\d+)-(?P<tag>.+)")
-
-
-class Versions:
-    """The numbered subfolders of a folder, of which only those holding ``marker`` are complete."""
-
-    def __init__(self, spark: SparkSession, path: str, marker: str):
-        self.path = str(path)
-        self.folder = Folder(spark, self.path)
-        self.marker = marker
-
-    def names(self) -> list[str]:
-        """All subfolders, complete or not, oldest first."""
-        matches = filter(None, map(WRITE_NAME.fullmatch, self.folder.names()))
-        return [match.string for match in sorted(matches, key=lambda match: int(match["number"]))]
-
-    def is_complete(self, name: str) -> bool:
-        return self.folder.has(f"{name}/{self.marker}")
-
-    def current(self) -> list[str]:
-        """The last complete full write and the complete additions after it, oldest first."""
-        current: list[str] = []
-        for name in filter(self.is_complete, reversed(self.names())):
-            current.append(name)
-            if name.endswith(f"-{FULL}"):
-                break
-        return current[::-1]
-
-    def includes(self, tag: str) -> bool:
-        """Whether a complete write with this tag has followed the last full one."""
-        for name in reversed(self.names()):
-            if name.endswith((f"-{tag}", f"-{FULL}")) and self.is_complete(name):
-                return name.endswith(f"-{tag}")
-        return False
-
-    def note(self, name: str) -> dict:
-        """What was stored in a subfolder's marker."""
-        return json.loads(self.folder.read_bytes(f"{name}/{self.marker}"))
-
-    def add(self, write: Callable[[str], None], note: Mapping, tag: str = FULL) -> None:
-        """Call ``write`` with the path of a new subfolder, then mark that subfolder complete."""
-        names = self.names()
-        number = int(WRITE_NAME.fullmatch(names[-1])["number"]) + 1 if names else 1
-        name = f"{number:06d}-{tag}"
-        write(f"{self.path}/{name}")
-        self.folder.write_bytes(f"{name}/{self.marker}", json.dumps(note).encode())
 
 
 class ResultTable:
@@ -87,54 +31,93 @@ class ResultTable:
             raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(FORMATS)}.")
         self._spark = spark
         self._format = file_format
-        self._versions = Versions(spark, path, SCHEMA_FILE)
+        self._versions = Versions(spark, path)
+        self._rules = {"keys": [], "newest_by": [], "hidden": []}
 
     def exists(self) -> bool:
-        return bool(self._versions.current())
-
-    def locations(self) -> list[str]:
-        """The plain Spark folders that make up the table now, for other tools to read."""
-        return [f"{self._versions.path}/{name}" for name in self._versions.current()]
-
-    def superseded(self) -> list[str]:
-        """The folders that a later write has replaced."""
-        names, current = self._versions.names(), self._versions.current()
-        return [f"{self._versions.path}/{name}" for name in names[: names.index(current[0])]] if current else []
+        return self._versions.latest() is not None
 
     def read(self) -> DataFrame:
-        return self._read(self._versions.current())
+        writes = self._writes()
+        return self._resolve(writes).drop(*writes[-1]["hidden"])
 
     def read_or_empty(self, schema: str | StructType) -> DataFrame:
         """Read a table that has no rows before its first write."""
         return self.read() if self.exists() else small_frame(self._spark, [], schema)
 
+    def locations(self) -> list[str]:
+        """Plain Spark folders that hold exactly the table's rows, for other tools to read.
+
+        A keyed table whose stored rows need resolving is first exported to ``export``, once per version.
+        """
+        writes = self._writes()
+        is_plain = not writes[-1]["keys"] or (len(writes) == 1 and writes[0]["resolved"] and not writes[0]["hidden"])
+        if is_plain:
+            return [self._versions.location(write) for write in writes]
+        exports, version = Versions(self._spark, f"{self._versions.path}/export"), writes[-1]["name"]
+        if (exports.latest() or {}).get("version") != version:
+            exports.add(self._resolve(writes).drop(*writes[-1]["hidden"]).write.parquet, {"version": version})
+        return [exports.location(exports.latest())]
+
+    def superseded(self) -> list[str]:
+        """The folders that later writes have replaced or stopped writers have left, for a retention rule."""
+        writes = self._writes()
+        numbered = filter(None, (re.fullmatch(r"(\d+)-[0-9a-f]+", name) for name in self._versions.folder.names()))
+        past = {match.string for match in numbered if int(match[1]) <= writes[-1]["number"]}
+        return [f"{self._versions.path}/{name}" for name in sorted(past - {write["name"] for write in writes})]
+
+    def remove_superseded(self) -> None:
+        """Remove those superseded folders that this object wrote itself."""
+        self._versions.remove_own(keep=[write["name"] for write in self._writes()])
+
     def replace(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``df`` the whole table, and return it as read back from storage."""
-        self._write(df, FULL, partition_by)
+        self._write(df, {"below": None, "batches": {}, "merges": None, "resolved": True}, partition_by)
         return self.read()
 
-    def append(self, df: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch's rows. A batch that is replayed after a restart adds nothing."""
-        tag = f"batch-{batch_id}"
-        if not self._versions.includes(tag):
-            self._write(df, tag)
+    def append(self, df: DataFrame, batch_id: int | None, source: str = "stream") -> None:
+        """Add a batch's rows. Each ``source`` numbers its batches upwards; one that is replayed adds nothing."""
+        latest = self._versions.latest() or {"number": None, "batches": {}}
+        if batch_id is None or batch_id > latest["batches"].get(source, -1):
+            batches = latest["batches"] | ({} if batch_id is None else {source: batch_id})
+            self._write(df, {"below": latest["number"], "batches": batches, "merges": 0, "resolved": False})
 
-    def _write(self, df: DataFrame, tag: str, partition_by: Sequence[str] = ()) -> None:
+    def _write(self, df: DataFrame, note: Mapping, partition_by: Sequence[str] = ()) -> None:
         if self._format == "csv":
             write = partial(write_csv, df, partition_by=partition_by)
         else:
             write = df.write.partitionBy(*partition_by).parquet
-        self._versions.add(write, df.schema.jsonValue(), tag)
+        self._versions.add(write, {**note, **self._rules, "schema": df.schema.jsonValue()})
 
-    def _read(self, names: Sequence[str]) -> DataFrame:
-        if not names:
+    def _writes(self) -> list[dict]:
+        """The notes of the writes that make up the table now, oldest first."""
+        writes = [self._versions.latest()]
+        if writes[0] is None:
             raise FileNotFoundError(f"No complete table at {self._versions.path}.")
-        schema = StructType.fromJson(self._versions.note(names[-1]))
-        paths = [f"{self._versions.path}/{name}" for name in names]
+        while writes[-1]["below"]:
+            writes.append(self._versions.note(writes[-1]["below"]))
+        return writes[::-1]
+
+    def _scan(self, writes: Sequence[dict]) -> DataFrame:
+        schema = StructType.fromJson(writes[-1]["schema"])
+        paths = [self._versions.location(write) for write in writes]
         if self._format == "csv":
             return read_csv(self._spark, paths, schema).select(*schema.names)
         return self._spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
+    def _resolve(self, writes: Sequence[dict]) -> DataFrame:
+        keys, newest_by = writes[-1]["keys"], writes[-1]["newest_by"]
+        if not keys or (len(writes) == 1 and writes[0]["resolved"]):
+            return self._scan(writes)
+        if not writes[0]["resolved"]:
+            return newest_per_key(self._scan(writes), keys, newest_by)
+        # Only keys with later changes are regrouped; the rest of the table streams past them.
+        settled, pending = self._scan(writes[:1]), self._scan(writes[1:])
+        changed = pending.select(*keys)
+        contested = settled.join(changed, keys, "left_semi").unionByName(pending)
+        untouched = settled.join(changed, keys, "left_anti")
+        return untouched.unionByName(newest_per_key(contested, keys, newest_by)).select(*settled.columns)
+
 
 def newest_per_key(df: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
     """Keep each key's row with the highest ``newest_by``; nulls count as oldest.
@@ -149,45 +132,48 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], newest_by: Sequence[str])
 class KeyedTable(ResultTable):
     """A table with one row per key, where the row with the highest ``newest_by`` wins.
 
-    An upsert writes only its own rows, so its cost does not grow with the table. Upserts may be
-    repeated or applied in any order. After ``max_pending`` of them the table is rewritten once.
+    An upsert writes only its own rows. Upserts may be repeated or applied in any order. Every ``merge_width``
+    writes of one generation are merged into one of the next, so the number of live writes, and of the times
+    that a row is rewritten, grows only with the logarithm of the history. Readers do not see ``hidden`` columns.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], newest_by: Sequence[str], max_pending: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        newest_by: Sequence[str],
+        hidden: Sequence[str] = (),
+        merge_width: int = 8,
     ):
+        if merge_width < 2:
+            raise ValueError("A merge needs at least two writes.")
         super().__init__(spark, path)
-        self._keys = list(keys)
-        self._newest_by = list(newest_by)
-        self._max_pending = max_pending
+        self._rules = {"keys": list(keys), "newest_by": list(newest_by), "hidden": list(hidden)}
+        self._merge_width = merge_width
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Add or replace rows. With a ``batch_id``, a batch that is replayed after a restart is skipped."""
-        tag = "changes" if batch_id is None else f"batch-{batch_id}"
-        if batch_id is not None and self._versions.includes(tag):
-            return
-        # Compacting before the write rather than after it keeps the last batch recognisable.
-        if len(self._versions.current()) >= self._max_pending:
-            self.compact()
-        self._write(changes, tag)
+        self.append(changes, batch_id)
+        if self._due():
+            # Readers have had since the last merge to finish with what that one replaced.
+            self.remove_superseded()
+        while due := self._due():
+            self._merge(due, due[0]["merges"] + 1)
 
     def compact(self) -> DataFrame:
-        """Fold pending upserts into the table, after which reading it is a plain scan."""
-        return self.replace(self.read())
+        """Fold all writes into one, after which reading the table is a plain scan."""
+        self._merge(self._writes(), None)
+        return self.read()
 
-    def read(self) -> DataFrame:
-        names = self._versions.current()
-        if not names or not names[0].endswith(f"-{FULL}"):
-            return newest_per_key(self._read(names), self._keys, self._newest_by)
-        settled = self._read(names[:1])
-        if len(names) == 1:
-            return settled
-        # Only keys with pending changes are regrouped; the rest of the table streams past them.
-        pending = self._read(names[1:])
-        changed = pending.select(*self._keys)
-        contested = settled.join(changed, self._keys, "left_semi").unionByName(pending)
-        untouched = settled.join(changed, self._keys, "left_anti")
-        return untouched.unionByName(newest_per_key(contested, self._keys, self._newest_by)).select(*settled.columns)
+    def _due(self) -> list[dict]:
+        newest = self._writes()[-self._merge_width :]
+        alike = [write for write in newest if write["merges"] is not None and write["merges"] <= newest[-1]["merges"]]
+        return alike if len(alike) == self._merge_width else []
+
+    def _merge(self, writes: Sequence[dict], merges: int | None) -> None:
+        note = {"below": writes[0]["below"], "batches": writes[-1]["batches"], "merges": merges, "resolved": True}
+        self._write(self._resolve(writes), note)
 
 
 def write_report(df: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
@@ -196,7 +182,7 @@ def write_report(df: DataFrame, path: str, file_format: str = "parquet") -> Data
 
 
 def read_report(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Read the report that was last written to ``path``."""
+    """Read the current rows of the report or keyed table at ``path``."""
     return ResultTable(spark, path, file_format).read()
 
 

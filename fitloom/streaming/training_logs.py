@@ -27,7 +27,7 @@ def stream_best_accuracy(
     """
     folder = output_folder(spark, out_dir, "stream_best_accuracy")
     epochs = KeyedTable(spark, f"{folder}/epochs", ["run_id", "epoch"], newest_by=["total"])
-    runs = KeyedTable(spark, f"{folder}/runs", ["run_id"], newest_by=["batch_id"])
+    runs = KeyedTable(spark, f"{folder}/runs", ["run_id"], newest_by=["batch_id"], hidden=["batch_id"])
     guesses = stream_table(spark, data_dir, "val_guesses", files_per_trigger).select(*GUESS_KEY, "guess")
     labels = photo_labels(spark, data_dir)
 
@@ -42,7 +42,7 @@ def stream_best_accuracy(
         runs.upsert(best_and_last(affected).withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     catch_up(first_deliveries(guesses, GUESS_KEY), store, folder)
-    return runs.read_or_empty(RUN_SCHEMA).drop("batch_id")
+    return runs.read_or_empty(RUN_SCHEMA)
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

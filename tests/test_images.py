@@ -13,7 +13,8 @@ from fitloom.operators.images import (
 )
 from fitloom.plans import photos as jobs
 from fitloom.sizing import small_frame
-from fitloom.sources.results import SCHEMA_FILE, ResultTable, read_report
+from fitloom.sources.results import ResultTable, read_report
+from fitloom.sources.versions import COMMITS
 from tests import brute_force
 from tests.helpers import assert_same_rows, columns, rows
 
@@ -84,7 +85,7 @@ def test_a_restarted_export_redoes_only_the_unfinished_epoch(spark, tiny_dir, tm
         return [ResultTable(spark, f"{tmp_path}/epoch_{epoch}").locations() for epoch in jobs.EPOCHS]
 
     unbroken, before = jobs.augmented_batch_export(spark, tiny_dir, str(tmp_path)).toArrow(), locations()
-    next(tmp_path.glob(f"epoch_3/*/{SCHEMA_FILE}")).unlink()
+    next(tmp_path.glob(f"epoch_3/{COMMITS}/0*.json")).unlink()
     assert_same_rows(jobs.augmented_batch_export(spark, tiny_dir, str(tmp_path)), unbroken)
     assert [old == new for old, new in zip(before, locations(), strict=True)] == [True, True, False, True, True]
     expected = jobs.photo_augment(spark, tiny_dir, epoch=3).where("split = 'train'")

@@ -4,11 +4,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.plans.cars import car_table_load, load_cars, merge_feed, open_car_table
+from fitloom.plans.cars import car_feed_upsert, car_table_load, load_cars, merge_feed, open_car_table
 from fitloom.plans.cars_sql import MERGED_CARS
 from fitloom.sizing import small_frame
 from fitloom.sources.csv import read_csv, write_csv
-from fitloom.sources.results import KeyedTable, ResultTable
+from fitloom.sources.files import Folder
+from fitloom.sources.results import KeyedTable, ResultTable, read_report
 from fitloom.sources.tables import load_table, read_table
 from tests.helpers import assert_same_rows, data_folder, rows, run_sql
 from tests.odd_tables import NAMES
@@ -62,14 +63,45 @@ def test_a_replayed_batch_is_added_once(spark, tmp_path):
     assert rows(table.read()) == [(1,), (11,)]
 
 
-def test_upserts_give_the_same_rows_before_and_after_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], ["version"], max_pending=2)
+def test_every_reader_sees_only_the_newest_rows_across_merges(spark, tmp_path):
+    table, reader = KeyedTable(spark, str(tmp_path), ["key"], ["version"], merge_width=2), ResultTable(spark, tmp_path)
     newest = {}
-    for key, version in [(1, 5), (2, None), (1, 3), (2, 0), (3, 1), (1, 6)]:
+    for key, version in [(1, 5), (2, None), (1, 3), (2, 0), (3, 1), (1, 6), (3, 2)]:
         table.upsert(small_frame(spark, [(key, version)], "key int, version int"))
         newest[key] = max(newest.get(key), version, key=lambda value: -1 if value is None else value)
-        assert dict(table.read().collect()) == newest
-        assert len(table.locations()) <= 2
+        assert rows(reader.read()) == rows(spark.read.parquet(*reader.locations())) == sorted(newest.items())
+    assert rows(table.compact()) == rows(spark.read.parquet(*reader.locations())) == sorted(newest.items())
+
+
+def test_an_upsert_neither_lists_the_history_nor_rewrites_the_table(spark, tmp_path, monkeypatch):
+    def open_table():
+        return KeyedTable(spark, str(tmp_path), ["id"], ["version"], merge_width=3)
+
+    open_table().replace(spark.range(100).withColumn("version", F.lit(0)))
+    (start,), table = open_table().locations(), open_table()
+    with monkeypatch.context() as patch:
+        patch.delattr(Folder, "names")
+        for batch_id in [*range(1, 13), 12, 9]:
+            table.upsert(spark.range(batch_id, batch_id + 1).withColumn("version", F.lit(batch_id)), batch_id)
+    assert rows(table.read()) == [(key, key if key <= 12 else 0) for key in range(100)]
+    assert start not in table.superseded()
+    assert len(list(tmp_path.glob("0*"))) == 6
+
+
+def test_only_what_a_table_object_wrote_itself_is_removed(spark, tmp_path):
+    ResultTable(spark, str(tmp_path)).replace(spark.range(1))
+    table = ResultTable(spark, str(tmp_path))
+    earlier = table.locations()
+    for size in (2, 3):
+        table.replace(spark.range(size))
+    table.remove_superseded()
+    assert (table.superseded(), table.read().count()) == (earlier, 3)
+
+
+def test_the_merged_car_table_reads_back_as_returned(spark, odd_dir, tmp_path):
+    merged, stored = car_feed_upsert(spark, odd_dir, str(tmp_path)), f"{tmp_path}/current_cars"
+    assert_same_rows(read_report(spark, stored), merged)
+    assert_same_rows(spark.read.parquet(*ResultTable(spark, stored).locations()), merged)
 
 
 def test_the_feed_may_be_merged_newest_first_twice_or_after_a_stop(spark, odd_dir, tmp_path):
@@ -81,4 +113,4 @@ def test_the_feed_may_be_merged_newest_first_twice_or_after_a_stop(spark, odd_di
     assert_same_rows(table.read().select(cars.columns), cars)
     for piece in (feed.where(is_new), feed.where(~is_new), feed.where(~is_new)):
         merge_feed(open_car_table(spark, str(tmp_path), cars), piece)
-    assert_same_rows(table.read().drop("sent_at"), run_sql(MERGED_CARS, odd_dir))
+    assert_same_rows(table.read(), run_sql(MERGED_CARS, odd_dir))

@@ -11,7 +11,7 @@ from fitloom.plans.image_ingest import image_batch_ingest
 from fitloom.plans.network_scoring import mlp_score
 from fitloom.plans.photos import load_photos
 from fitloom.sources.files import Folder
-from fitloom.sources.results import KeyedTable, read_report
+from fitloom.sources.results import ResultTable, read_report
 from fitloom.streaming.car_feed import stream_feed_scoring
 from fitloom.streaming.car_feed_sql import CURRENT_PREDICTIONS
 from fitloom.streaming.images import stream_batch_ingest, stream_photo_scoring
@@ -49,6 +49,12 @@ def bumpy_run(spark, odd_dir, tmp_path, monkeypatch):
     return run
 
 
+def assert_stored_as(expected, path):
+    spark = expected.sparkSession
+    assert_same_rows(read_report(spark, path), expected)
+    assert_same_rows(spark.read.parquet(*ResultTable(spark, path).locations()), expected)
+
+
 def test_every_image_and_every_rejected_file_is_stored_once(spark, odd_dir, tmp_path, bumpy_run):
     images, out = bumpy_run(stream_batch_ingest, "batch_files")
     assert_same_rows(images, image_batch_ingest(spark, odd_dir, f"{tmp_path}/batch").select(images.columns))
@@ -73,17 +79,18 @@ def test_running_accuracy_counts_every_photo_once(spark, odd_dir, bumpy_run):
 def test_each_car_keeps_the_prediction_of_its_newest_message(spark, odd_dir, bumpy_run):
     predictions, out = bumpy_run(stream_feed_scoring, "car_feed")
     assert_same_rows(predictions, run_sql(CURRENT_PREDICTIONS, odd_dir))
-    assert_same_rows(
-        KeyedTable(spark, f"{out}/quarantine", ["message_id"], ["sent_at"]).read(), rejected(load_feed(spark, odd_dir))
-    )
+    assert_stored_as(predictions, f"{out}/predictions")
+    assert_stored_as(rejected(load_feed(spark, odd_dir)), f"{out}/quarantine")
 
 
 def test_an_epoch_that_looked_better_while_incomplete_leaves_no_trace(odd_dir, bumpy_run):
-    runs, _ = bumpy_run(stream_best_accuracy, "val_guesses")
+    runs, out = bumpy_run(stream_best_accuracy, "val_guesses")
     assert_same_rows(runs, run_sql(BEST_AND_LAST_ACCURACY, odd_dir))
+    assert_stored_as(runs, f"{out}/runs")
 
 
 def test_hourly_windows_ignore_the_session_time_zone(spark, odd_dir, bumpy_run):
     with session_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
-        windows, _ = bumpy_run(stream_loss_windows, "step_losses", writes_before_crash=0)
+        windows, out = bumpy_run(stream_loss_windows, "step_losses", writes_before_crash=0)
         assert_same_rows(windows, run_sql(HOURLY_LOSSES, odd_dir))
+        assert_stored_as(windows, f"{out}/windows")
