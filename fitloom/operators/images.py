@@ -39,6 +39,11 @@ class ImageFormat:
     deviations: tuple[float, ...] = CHANNEL_DEVIATIONS
     padding: int = 4
 
+    @classmethod
+    def described(cls, fields: dict) -> ImageFormat:
+        """Rebuild a format from its fields as JSON gives them back."""
+        return cls(**fields | {name: tuple(fields[name]) for name in ("means", "deviations")})
+
     @property
     def channels(self) -> int:
         return len(self.means)

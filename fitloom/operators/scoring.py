@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Callable
 from typing import TypeVar
 
 import numpy as np
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import argmax
@@ -16,20 +14,10 @@ from fitloom.functions.matrices import map_matrix
 from fitloom.operators.images import PHOTO, ImageFormat
 from fitloom.operators.networks.architectures import Network
 from fitloom.operators.networks.layers import Tensors
+from fitloom.sizing import broadcast_model
 
 Parameters = TypeVar("Parameters")
 
-MAX_MODEL_BYTES = 1 << 30
-
-
-def broadcast_model(spark: SparkSession, parameters: object) -> Broadcast:
-    """Send model parameters to the executors, after checking their size without copying any array."""
-    arrays: list[pickle.PickleBuffer] = []
-    size = len(pickle.dumps(parameters, 5, buffer_callback=arrays.append)) + sum(len(array.raw()) for array in arrays)
-    if size > MAX_MODEL_BYTES:
-        raise ValueError(f"A model of {size:,} bytes is too large for every task to hold.")
-    return spark.sparkContext.broadcast(parameters)
-
 
 def score_with(
     df: DataFrame,

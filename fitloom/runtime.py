@@ -35,6 +35,8 @@ SESSION_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A loopback TCP connection can stall while an executor and its Python worker both write large batches.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 _lock = threading.RLock()
@@ -91,11 +93,11 @@ def materialize_columns(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def partitioned_copy(df: DataFrame, column: str) -> Iterator[DataFrame]:
-    """Keep a copy in the shared folder during the block. A filter on ``column`` reads only its own part of it."""
+def partitioned_copy(df: DataFrame, *columns: str) -> Iterator[DataFrame]:
+    """Keep a copy in the shared folder during the block. A filter on ``columns`` reads only its own part of it."""
     scratch = ScratchFolder(df.sparkSession, shared_folder(df.sparkSession))
     try:
-        yield _write_and_read(df.hint("rebalance", column), scratch, column)
+        yield _write_and_read(df, scratch, *columns)
     finally:
         scratch.remove()
 

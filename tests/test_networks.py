@@ -15,14 +15,15 @@ from fitloom.operators.networks import layers
 from fitloom.operators.networks.architectures import ConvNet, TwoLayerNet, is_trained
 from fitloom.operators.networks.feed import Dealing, Feed
 from fitloom.operators.networks.recipes import Recipe
-from fitloom.operators.networks.search import Configuration
-from fitloom.operators.networks.training import SAVE_MARKER, train
+from fitloom.operators.networks.search import Configuration, fine_grid
+from fitloom.operators.networks.training import train, train_further
 from fitloom.operators.splits import in_split, shuffled_batches
 from fitloom.sources.results import read_report
+from fitloom.sources.versions import COMMITS
 from tests.helpers import columns, rows
 
 FORM = ImageFormat(8, 8, padding=1)
-DEALING = Dealing(seed=3, batch_size=16, augment=True, shards=3, max_steps=4, form=FORM)
+DEALING = Dealing(seed=3, batch_size=16, augment=True, workers=3, sync_steps=4, form=FORM)
 CONVOLUTIONAL = ConvNet(base=4, hidden=16, classes=4, form=FORM)
 DENSE = TwoLayerNet(hidden=12, classes=4, form=FORM)
 N_TRAIN = 330
@@ -116,6 +117,10 @@ def test_unknown_names_are_rejected():
             Configuration(**settings)
 
 
+def test_the_fine_search_trains_at_unrounded_rates():
+    assert [choice.lr for choice in fine_grid(Configuration(lr=3e-7))] == approx([4.5e-7, 3e-7, 2.1e-7, 3e-7, 3e-7])
+
+
 def test_training_is_local_steps_and_weighted_averages(images, tmp_path):
     recipe, dealing = Recipe(DENSE, "sgd", lr=0.01), replace(DEALING, augment=False)
     training = train(Feed.prepare(images, 1, dealing), [recipe], str(tmp_path))
@@ -136,12 +141,13 @@ def test_training_is_local_steps_and_weighted_averages(images, tmp_path):
         vector = np.average(copies, axis=0, weights=[sum(map(len, wave[shard::3])) for shard in range(3)]).astype(
             np.float32
         )
-    assert_allclose(training.states[0].vector, vector, atol=1e-4)
+    assert_allclose(training.runs[0].state().vector, vector, atol=1e-4)
     assert rows(training.log().select("n_images", "train_loss", "total")) == [
         (N_TRAIN, approx(np.mean(losses), rel=1e-4), 40)
     ]
     progress = read_report(images.sparkSession, f"{tmp_path}/progress")
-    assert [step for (step,) in rows(progress.where("val_accuracy IS NOT NULL").select("step"))] == [3, 6]
+    assert [step for (step,) in rows(progress.where("val_accuracy IS NOT NULL").select("step"))] == [11, 20]
+    assert sorted(columns(progress, "step")["batch_loss"]) == approx(sorted(losses), rel=1e-3)
 
 
 def test_runs_learn_and_do_not_depend_on_layout_company_or_held_out_images(images, tmp_path):
@@ -151,8 +157,8 @@ def test_runs_learn_and_do_not_depend_on_layout_company_or_held_out_images(image
         5
     )
     settled = replace(recipe, settling_epochs=1)
-    together = train(Feed.prepare(relabelled, 5, DEALING), [settled, recipe], f"{tmp_path}/together")
-    assert_array_equal(together.states[1].vector, alone.states[0].vector)
+    together = train(Feed.prepare(relabelled, 5, DEALING), [settled, recipe], f"{tmp_path}/together", runs_at_once=1)
+    assert_array_equal(together.runs[1].state().vector, alone.runs[0].state().vector)
     for name, tensor in alone.tensors().items():
         assert np.array_equal(together.tensors(0)[name], tensor) == is_trained(name)
     scores = dict(accuracy(alone.classify(images), by=["split"]).select("split", "correct").collect())
@@ -165,9 +171,9 @@ def test_a_stopped_training_resumes_from_its_last_complete_save(images, tmp_path
     feed = Feed.prepare(images, 3, DEALING)
     unbroken = train(feed, recipes, f"{tmp_path}/unbroken")
     train(feed, recipes, folder, stop_after=2)
-    max(tmp_path.glob(f"stopped/saves/*/{SAVE_MARKER}")).unlink()
+    max(tmp_path.glob(f"stopped/saves/*/{COMMITS}/0*.json")).unlink()
     resumed = train(Feed.prepare(images.repartition(3), 3, DEALING), recipes, folder)
-    assert_array_equal(resumed.states[0].vector, unbroken.states[0].vector)
+    assert_array_equal(resumed.runs[0].state().vector, unbroken.runs[0].state().vector)
     assert rows(resumed.log().select("epoch", "resumed")) == [(1, False), (2, True), (3, True)]
     assert rows(resumed.log().drop("resumed"), "epoch") == rows(unbroken.log().drop("resumed"), "epoch")
     progress = [
@@ -179,3 +185,19 @@ def test_a_stopped_training_resumes_from_its_last_complete_save(images, tmp_path
         train(feed, [replace(recipes[0], lr=0.002)], folder)
     with pytest.raises(ValueError, match="other settings or images"):
         train(Feed.prepare(images.withColumn("label", 3 - F.col("label")), 3, DEALING), recipes, folder)
+
+
+def test_a_finished_training_that_is_extended_equals_an_unbroken_one(images, tmp_path):
+    recipe, feed = Recipe(CONVOLUTIONAL, epochs=5), Feed.prepare(images, 7, replace(DEALING, sync_steps=7))
+    unbroken = train(feed, [replace(recipe, epochs=7)], f"{tmp_path}/unbroken")
+    train(feed, [recipe], f"{tmp_path}/first", stop_after=4)
+    with pytest.raises(FileNotFoundError, match="No finished training"):
+        train_further(images, f"{tmp_path}/first", 2, f"{tmp_path}/further")
+    train(feed, [recipe], f"{tmp_path}/first")
+    further = train_further(images, f"{tmp_path}/first", 2, f"{tmp_path}/further")
+    assert_array_equal(further.runs[0].state().vector, unbroken.runs[0].state().vector)
+    assert rows(further.log().drop("resumed"), "epoch") == rows(unbroken.log().drop("resumed"), "epoch")
+    assert len(list(tmp_path.glob("unbroken/saves/*/0*"))) == 2
+    for other in (replace(recipe, epochs=7, cosine=True), replace(recipe, epochs=4)):
+        with pytest.raises(ValueError, match="other settings or images"):
+            train(feed, [other], f"{tmp_path}/first")
