@@ -146,13 +146,15 @@ def read_image_batches(files: DataFrame, form: BatchFormat = BatchFormat(), pack
     """Decode every sound file once, and list the other files with their reasons.
 
     ``row_id`` numbers the images without gaps: training before test, then by file, then by position.
-    The numbers are worked out from the audit, so the bytes are shuffled once, to drop repeated files.
+    The numbers are worked out from the audit, so only sound files are shuffled, once, to drop repeats.
     """
     audit = materialize(audit_files(files, form))
     sound = audit.where("n_images > 0").withColumn("is_test", F.col("file_name").startswith(TEST_PREFIX))
     numbered = with_positions(sound, ["is_test", "file_id"], output="first_id", weight="n_images")
     firsts = numbered.select("file_id", "first_id")
-    distinct = files.select("file_id", "file_name", "file_bytes").dropDuplicates(["file_id"])
+    unwanted = broadcast_if_small(audit.where("n_images = 0").select("file_id"))
+    wanted = files.select("file_id", "file_name", "file_bytes").join(unwanted, "file_id", "left_anti")
+    distinct = wanted.dropDuplicates(["file_id"])
     decoded = decode_files(distinct.join(firsts, "file_id", "left"), form, packed, keep=("first_id",))
     images = decoded.selectExpr("first_id + position AS row_id", "* EXCEPT (first_id)")
     return Ingest(images, audit.where("status != 'ok'").drop("n_images"))
