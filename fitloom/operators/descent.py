@@ -23,13 +23,12 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.draws import draw_below
 from fitloom.functions.matrices import to_matrix
+from fitloom.operators.ordering import with_positions
 from fitloom.operators.reduction import MAX_SOURCES, PARTIAL_SCHEMA, as_partial, merge_partials
 from fitloom.operators.splits import TRAIN, VAL, in_split
 from fitloom.sizing import small_frame
 
-MIN_SHARD_ROWS = 128
-MAX_SHARD_ROWS = 16_384
-PREFERRED_SHARDS = 16
+SHARD_ROWS = 2_048
 
 
 def batch_descent(
@@ -52,16 +51,18 @@ def minibatch_descent(
     epochs: int = 500,
     seed: int = 42,
     id_col: str = "row_id",
+    shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """Update once per batch of 'train' rows; give ``train_mse`` and ``val_mse`` after each ``epoch``.
 
-    Rows are dealt at random into shards of bounded size. Every epoch takes the shards in a fresh
-    order and each shard's rows in a fresh order; a shard's short last batch is kept.
+    Rows are dealt at random into shards of about ``shard_rows`` rows. Every epoch takes the shards in a fresh
+    order and each shard's rows in a fresh order. Only one batch of an epoch can be short.
     """
     width = len(features) + 2
     rows = _state_rows(df, features, target, id_col)
     counts, products = _mean_products(rows, width)
-    shards = count_shards(counts[TRAIN], batch_size)
+    train = in_split(rows, TRAIN).select(id_col, "row")
+    dealt, shards = deal_shards(train, counts[TRAIN], batch_size, shard_rows, seed, id_col)
 
     def map_shard(key: tuple, shard: pa.Table) -> pa.Table:
         values = to_matrix(shard.sort_by(id_col)["row"])
@@ -69,17 +70,23 @@ def minibatch_descent(
         maps = _row_maps(values, orders, rate) if batch_size == 1 else _batch_maps(values, orders, rate, batch_size)
         return pa.Table.from_batches(as_partial(maps, key[0].as_py(), divisible=False))
 
-    dealt = in_split(rows, TRAIN).select(id_col, "row", draw_below(shards, F.col(id_col), seed, "shard").alias("shard"))
     partials = dealt.repartitionById(min(shards, MAX_SOURCES), "shard").groupBy("shard")
     compose = partial(_compose_shuffled, shape=(epochs, width, width), seed=seed)
     maps = merge_partials(partials.applyInArrow(map_shard, PARTIAL_SCHEMA), shards, 8 * epochs * width**2, compose)[0]
     return _loss_curve(df, maps.reshape(epochs, width, width), products)
 
 
-def count_shards(rows: int, batch_size: int) -> int:
-    """The number of shards depends on the data alone, so that any cluster gives the same curve."""
-    worthwhile = min(PREFERRED_SHARDS, math.ceil(rows / max(MIN_SHARD_ROWS, 4 * batch_size)))
-    return max(worthwhile, math.ceil(rows / MAX_SHARD_ROWS))
+def deal_shards(
+    rows: DataFrame, count: int, batch_size: int, shard_rows: int, seed: int, id_col: str = "row_id"
+) -> tuple[DataFrame, int]:
+    """Add a random ``shard`` to ``count`` rows, such that all but the last shard hold whole batches."""
+    size = math.ceil(shard_rows / batch_size) * batch_size
+    shards = math.ceil(count / size)
+    if batch_size == 1:
+        # Any number of rows makes whole batches of one, so the rows need no numbering.
+        return rows.withColumn("shard", draw_below(shards, F.col(id_col), seed, "shard")), shards
+    numbered = with_positions(rows.withColumn("_draw", F.xxhash64(id_col, F.lit(seed))), ["_draw", id_col])
+    return numbered.select(*rows.columns, F.expr(f"CAST(position DIV {size} AS int) AS shard")), shards
 
 
 def epoch_orders(count: int, epochs: int, *seeds: int) -> np.ndarray:

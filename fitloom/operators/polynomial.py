@@ -2,18 +2,22 @@
 
 The expanded table is never stored or shuffled; tasks expand a chunk of rows and condense it at once.
 
-* Up to ``QR_TERMS`` terms, a QR factor gives the exact minimum-norm fit.
-* Beyond that, tasks sum the *distinct* entries of the Gram matrix, which are just the products up to
-  twice the degree. Eight features at degree 7 have 41 million entries but only 319,770 distinct
-  ones, which cuts both the arithmetic per row and the size of a task's result about 65-fold.
+The caller chooses between two solvers:
 
-Either summary also contains that of every lower degree, so a whole sweep takes two such passes.
+* 'qr' gives the exact minimum-norm fit from a triangular factor, whose size is the square of the terms.
+* 'moments' suits thousands of terms. Tasks sum the *distinct* entries of the Gram matrix, which are just the
+  products up to twice the degree. Eight features at degree 7 have 41 million entries but only 319,770 distinct
+  ones, which cuts both the arithmetic per row and the size of a task's result about 65-fold. It standardises
+  the features first and adds a trace of ridge. Where the rows determine the fit, or the features are already
+  standardised, that changes nothing; otherwise it picks another of the equally good fits than 'qr' does.
+
+Either summary also contains that of every lower degree, so a sweep takes one pass per solver.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -29,7 +33,7 @@ from fitloom.operators.reduction import aggregate_rows
 from fitloom.operators.stages import Fitted, Learner
 from fitloom.runtime import run_together
 
-QR_TERMS = 512
+QR, MOMENTS = "qr", "moments"
 MAX_TERMS = 13_000
 
 # Added to the diagonal of the terms' correlation matrix. It is just above rounding noise, so it
@@ -63,19 +67,25 @@ class PolynomialRegression(Learner):
     features: Sequence[str]
     target: str
     degree: int
+    solver: str = QR
 
     def _fit(self, dataset: DataFrame) -> PolynomialModel:
-        return fit_degrees(dataset, self.features, self.target, [self.degree])[0]
+        return fit_degrees(dataset, self.features, self.target, {self.degree: self.solver})[0]
 
 
-def fit_degrees(df: DataFrame, features: Sequence[str], target: str, degrees: Sequence[int]) -> list[PolynomialModel]:
-    """Fit one model per degree, sharing the passes over ``df``."""
+def fit_degrees(
+    df: DataFrame, features: Sequence[str], target: str, solvers: Mapping[int, str]
+) -> list[PolynomialModel]:
+    """Fit one model for each degree in ``solvers`` with the solver named for it, sharing the passes over ``df``."""
+    methods, degrees = {QR: _fit_by_factor, MOMENTS: _fit_by_moments}, list(solvers)
+    if not set(solvers.values()) <= set(methods):
+        raise ValueError(f"Unknown solver; choose from {', '.join(methods)}.")
     if min(degrees) < 1 or count_terms(len(features), max(degrees)) > MAX_TERMS:
         raise ValueError(f"Degrees must be at least 1 and give at most {MAX_TERMS:,} terms.")
-    narrow = [degree for degree in degrees if count_terms(len(features), degree) <= QR_TERMS]
-    wide = [degree for degree in degrees if degree not in narrow]
-    methods = {"narrow": (_fit_narrow, narrow), "wide": (_fit_wide, wide)}
-    fits = {name: partial(fit, df, features, target, own) for name, (fit, own) in methods.items() if own}
+    fits = {
+        name: partial(methods[name], df, features, target, [degree for degree in degrees if solvers[degree] == name])
+        for name in set(solvers.values())
+    }
     models = [model for fitted in run_together(df.sparkSession, fits).values() for model in fitted]
     return sorted(models, key=lambda model: degrees.index(model.degree))
 
@@ -99,7 +109,9 @@ def predictions(models: Sequence[PolynomialModel]) -> Column:
     return map_matrix(predict, "double", as_vector(models[0].features), rows=512)
 
 
-def _fit_narrow(df: DataFrame, features: Sequence[str], target: str, degrees: Sequence[int]) -> list[PolynomialModel]:
+def _fit_by_factor(
+    df: DataFrame, features: Sequence[str], target: str, degrees: Sequence[int]
+) -> list[PolynomialModel]:
     width, top = len(features), max(degrees)
     factor = triangular_factor(
         df, features, target, lambda values: evaluate_monomials(values, top)[1:].T, count_terms(width, top)
@@ -149,7 +161,9 @@ def _multiplication_table(features: int, degree: int) -> np.ndarray:
     return np.array([[places[tuple(sorted(a + b))] for b in factors] for a in factors])
 
 
-def _fit_wide(df: DataFrame, features: Sequence[str], target: str, degrees: Sequence[int]) -> list[PolynomialModel]:
+def _fit_by_moments(
+    df: DataFrame, features: Sequence[str], target: str, degrees: Sequence[int]
+) -> list[PolynomialModel]:
     # High powers of standardised features are far less collinear, and span the same polynomials.
     scaling = Standardizer([*features, target]).fit(df)
     *centre, target_mean = scaling.means.values()

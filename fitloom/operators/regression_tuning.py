@@ -12,7 +12,7 @@ from fitloom.operators.cleaning import concat_rows
 from fitloom.operators.metrics import fit_report, regression_metrics, validation_curve
 from fitloom.operators.neighbors import NeighborRegressor, neighbor_mean
 from fitloom.operators.polynomial import count_terms, fit_degrees, predictions
-from fitloom.operators.selection import leaderboard, listed_order
+from fitloom.operators.selection import leaderboard, listed_order, select_best
 from fitloom.operators.splits import TEST, TRAIN, VAL, in_split
 from fitloom.sizing import spread
 
@@ -32,8 +32,8 @@ def fit_evaluate(estimator: Estimator, df: DataFrame, target: str) -> DataFrame:
     return fit_report(fit_and_predict(estimator, df).withColumn("actual", F.col(target)))
 
 
-def degree_sweep(df: DataFrame, features: Sequence[str], target: str, degrees: Sequence[int]) -> DataFrame:
-    """The validation curve of polynomial regression over ``degrees``."""
+def degree_sweep(df: DataFrame, features: Sequence[str], target: str, degrees: Mapping[int, str]) -> DataFrame:
+    """The validation curve of polynomial regression over ``degrees``, which names each one's solver."""
     models = fit_degrees(in_split(df, TRAIN), features, target, degrees)
     scored = spread(in_split(df, TRAIN, VAL)).withColumn("_predictions", predictions(models))
     unfolded = scored.select(
@@ -56,6 +56,11 @@ def neighbor_count_sweep(
     return validation_curve(per_k.withColumn("predicted", neighbor_mean(F.col("labels"), F.col("k"))), ["k"])
 
 
+def best_setting(curve: DataFrame, setting: str) -> int:
+    """The setting with the lowest ``val_rmse`` on a validation curve; the smallest wins a tie."""
+    return select_best(curve, "val_rmse", [setting], maximize=False).first()[setting]
+
+
 def stack_predictions(by_model: Mapping[str, DataFrame], target: str, id_col: str = "row_id") -> DataFrame:
     """Put several models' predictions into one table of ``model``, id, ``split``, ``actual`` and ``predicted``."""
     return concat_rows(

@@ -14,9 +14,10 @@ from fitloom.operators.features import MedianImputer, Standardizer, as_vector
 from fitloom.operators.least_squares import LeastSquares
 from fitloom.operators.metrics import prediction_diagnostics, residuals
 from fitloom.operators.neighbors import NeighborRegressor, neighbor_rows, with_neighbors
-from fitloom.operators.polynomial import PolynomialRegression, count_terms
+from fitloom.operators.polynomial import MOMENTS, QR, PolynomialRegression, count_terms
 from fitloom.operators.profile import distribution
 from fitloom.operators.regression_tuning import (
+    best_setting,
     degree_sweep,
     fit_and_predict,
     fit_evaluate,
@@ -31,7 +32,8 @@ from fitloom.plans.cars import MEASURES, TARGET, accepted, load_feed
 from fitloom.runtime import materialize, output_folder, run_together
 from fitloom.sizing import spread
 
-DEGREES = range(1, 8)
+# The degrees that are tried, each with its solver. On the standardised tuning inputs both solvers give the same fit.
+DEGREES = {1: QR, 2: QR, 3: QR, 4: QR, 5: MOMENTS, 6: MOMENTS, 7: MOMENTS}
 NEIGHBOR_COUNTS = range(1, 31)
 RESIDUAL_BINS = 20
 DESCENT_EPOCHS = 500
@@ -60,7 +62,7 @@ def tuning_plots(tuning: DataFrame, degree: int, k: int) -> DataFrame:
     """The points of a predicted-against-actual plot for each model and each of the two tuning splits."""
     models = {
         "linear": LeastSquares(INPUTS, TARGET),
-        "polynomial": PolynomialRegression(INPUTS, TARGET, degree),
+        "polynomial": PolynomialRegression(INPUTS, TARGET, degree, DEGREES.get(degree, MOMENTS)),
         "knn": NeighborRegressor(INPUTS, TARGET, k),
     }
     fits = {name: partial(fit_and_predict, model, tuning) for name, model in models.items()}
@@ -98,14 +100,15 @@ def polynomial_terms(spark: SparkSession, data_dir: str, degree: int = 3) -> Dat
     )
 
 
-def polynomial_fit(spark: SparkSession, data_dir: str, degree: int = 2) -> DataFrame:
+def polynomial_fit(spark: SparkSession, data_dir: str, degree: int = 2, solver: str = QR) -> DataFrame:
     """Fit a polynomial on the training cars and predict them and the validation cars."""
-    return tuning_predictions(PolynomialRegression(INPUTS, TARGET, degree), CarDesign.load(spark, data_dir).tuning)
+    model = PolynomialRegression(INPUTS, TARGET, degree, solver)
+    return tuning_predictions(model, CarDesign.load(spark, data_dir).tuning)
 
 
 def wide_polynomial_fit(spark: SparkSession, data_dir: str, degree: int = 7) -> DataFrame:
     """Fit and apply a polynomial with thousands of dependent terms, without ever storing them."""
-    fitted = residuals(polynomial_fit(spark, data_dir, degree))
+    fitted = residuals(polynomial_fit(spark, data_dir, degree, MOMENTS))
     return fitted.withColumn("n_terms", F.lit(count_terms(len(INPUTS), degree)))
 
 
@@ -131,9 +134,19 @@ def knn_regression_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbor_count_sweep(CarDesign.load(spark, data_dir).tuning, INPUTS, TARGET, NEIGHBOR_COUNTS)
 
 
-def tuned_model_diagnostics(spark: SparkSession, data_dir: str, degree: int = 2, k: int = 5) -> DataFrame:
-    """Set the three regressors' predictions of training and validation cars beside the truth, with plot scores."""
-    return tuning_plots(CarDesign.load(spark, data_dir).tuning, degree, k)
+def tuned_model_diagnostics(
+    spark: SparkSession, data_dir: str, degree: int | None = None, k: int | None = None
+) -> DataFrame:
+    """Set the three regressors' predictions of training and validation cars beside the truth, with plot scores.
+
+    A degree or a number of neighbours that is not given is the winner of its sweep.
+    """
+    tuning = CarDesign.load(spark, data_dir).tuning
+    settings = {
+        "degree": lambda: degree or best_setting(degree_sweep(tuning, INPUTS, TARGET, DEGREES), "degree"),
+        "k": lambda: k or best_setting(neighbor_count_sweep(tuning, INPUTS, TARGET, NEIGHBOR_COUNTS), "k"),
+    }
+    return tuning_plots(tuning, **run_together(spark, settings))
 
 
 def batch_descent_curve(spark: SparkSession, data_dir: str) -> DataFrame:

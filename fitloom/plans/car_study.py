@@ -13,6 +13,7 @@ from fitloom.operators.neighbors import NeighborRegressor
 from fitloom.operators.polynomial import PolynomialRegression
 from fitloom.operators.profile import distribution
 from fitloom.operators.regression_tuning import (
+    best_setting,
     compare_regressors,
     degree_sweep,
     neighbor_count_sweep,
@@ -72,7 +73,7 @@ def _tune(design: CarDesign, folder: str) -> tuple[int, int]:
         **{f"{variant}_descent_curve": partial(descent_curve, tuning, variant) for variant in DESCENT_VARIANTS},
     }
     written = write_reports(tuning.sparkSession, folder, reports)
-    return written["degree_curve"].where("best").first()["degree"], written["neighbor_curve"].where("best").first()["k"]
+    return best_setting(written["degree_curve"], "degree"), best_setting(written["neighbor_curve"], "k")
 
 
 def _compare_on_test(design: CarDesign, degree: int, k: int, folder: str) -> DataFrame:

@@ -6,12 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
-from pyspark.sql import functions as F
 from pytest import approx
 
-from fitloom.functions.draws import draw_below
 from fitloom.operators import polynomial
-from fitloom.operators.descent import batch_descent, count_shards, epoch_orders, minibatch_descent
+from fitloom.operators.descent import batch_descent, deal_shards, epoch_orders, minibatch_descent
 from fitloom.operators.least_squares import LeastSquares
 from fitloom.plans import car_regression as jobs
 from fitloom.plans.car_design import INPUTS, CarDesign
@@ -107,17 +105,27 @@ def test_degree_sweep(spark, request, folder):
 
 
 @pytest.mark.parametrize("width", [1, 2, 5])
-def test_the_wide_method_agrees_with_the_exact_one(spark, monkeypatch, width):
+def test_the_moment_solver_agrees_with_the_exact_one(spark, width):
     random = np.random.default_rng(width)
     x = np.column_stack([random.normal(80, 5, (400, width)), random.integers(0, 2, 400), np.full(400, 7.0)])
     x, y = (x if width > 1 else x[:, :1]), random.normal(size=400) + np.sin(x[:, 0] / 4)
     table, features = frame(spark, x, y)
-    monkeypatch.setattr(polynomial, "QR_TERMS", 0)
-    fitted = polynomial.PolynomialRegression(features, "y", 3).fit(table).transform(table)
+    fitted = polynomial.PolynomialRegression(features, "y", 3, "moments").fit(table).transform(table)
     expected = brute_force.polynomial_predictions(x, y, np.full(400, True), 3)
     assert_allclose(columns(fitted)["predicted"], expected, atol=1e-6)
 
 
+@pytest.mark.parametrize(("solver", "shift"), [("qr", 3), ("qr", 0), ("moments", 0)])
+def test_held_out_rows_get_the_minimum_norm_fit_when_terms_outnumber_rows(spark, solver, shift):
+    random, train = np.random.default_rng(0), np.arange(150) < 100
+    x, y = random.normal(size=(150, 7)), random.normal(size=150)
+    x = (x - x[train].mean(axis=0)) / x[train].std(axis=0) + shift
+    table, features = frame(spark, x, y)
+    model = polynomial.PolynomialRegression(features, "y", 5, solver).fit(table.where("row_id < 100"))
+    expected = brute_force.polynomial_predictions(x, y, train, 5)
+    assert_allclose(columns(model.transform(table))["predicted"], expected, atol=1e-6)
+
+
 def test_with_more_terms_than_cars_every_distinct_car_is_met(spark, odd_dir, cars):
     fit = columns(jobs.wide_polynomial_fit(spark, odd_dir))
     _, twins = np.unique(cars.x[cars.train], axis=0, return_inverse=True)
@@ -134,7 +142,7 @@ def test_each_tuning_plot_has_its_own_scores_and_bounds(spark, odd_dir, cars):
         "linear": cars.predicted,
         "polynomial": brute_force.polynomial_predictions(cars.x, cars.y, cars.train, 2),
     }
-    points = columns(jobs.tuned_model_diagnostics(spark, odd_dir), "model", "row_id")
+    points = columns(jobs.tuned_model_diagnostics(spark, odd_dir, degree=2, k=5), "model", "row_id")
     assert_allclose(points["predicted"], np.concatenate(list(expected.values())))
     for model, predicted in expected.items():
         panel, values = (points["model"] == model) & (points["split"] == "val"), [cars.y[cars.val], predicted[cars.val]]
@@ -142,6 +150,13 @@ def test_each_tuning_plot_has_its_own_scores_and_bounds(spark, odd_dir, cars):
         assert_allclose(points["axis_lo"][panel], np.min(values) - 1)
 
 
+def test_the_tuning_plots_show_the_winners_of_the_sweeps(spark, small_dir):
+    points = jobs.tuned_model_diagnostics(spark, small_dir)
+    scores = dict(points.where("split = 'val'").select("model", "rmse").collect())
+    for model, sweep in [("polynomial", jobs.polynomial_degree_sweep), ("knn", jobs.knn_regression_sweep)]:
+        assert scores[model] == columns(sweep(spark, small_dir))["val_rmse"].min()
+
+
 def test_one_full_batch_step(spark):
     table = small_frame(spark, [("train", -1, 0), ("train", 1, 2), ("test", 9, 9)], "split string, x int, y int")
     assert rows(batch_descent(table, ["x"], "y", rate=0.25, epochs=1)) == [(1, 0.5, None)]
@@ -163,8 +178,9 @@ def test_sharded_descent_is_sequential_descent(spark, batch_size):
     x = random.normal(size=(700, 3))
     y = x @ [1, -2, 0.5] + 4 + random.normal(size=700)
     table, features = frame(spark, x, y)
-    epochs, rate, seed, shards = 4, 0.002, 7, count_shards(700, batch_size)
-    dealt = columns(table.withColumn("shard", draw_below(shards, F.col("row_id"), seed, "shard")))["shard"]
+    epochs, rate, seed, updates = 4, 0.002, 7, 0
+    dealt, shards = deal_shards(table, 700, batch_size, 120, seed)
+    dealt = columns(dealt)["shard"]
 
     inputs, weights, expected = np.column_stack([np.ones(700), x]), np.zeros(4), []
     for epoch, turns in enumerate(epoch_orders(shards, epochs, seed)):
@@ -173,9 +189,11 @@ def test_sharded_descent_is_sequential_descent(spark, batch_size):
             members = members[epoch_orders(len(members), epochs, seed, shard)[epoch]]
             for batch in np.split(members, range(batch_size, len(members), batch_size)):
                 weights -= rate * 2 / len(batch) * inputs[batch].T @ (inputs[batch] @ weights - y[batch])
+                updates += 1
         expected.append(np.mean((inputs @ weights - y) ** 2))
-    curve = minibatch_descent(table.repartition(5), features, "y", rate, batch_size, epochs, seed)
+    curve = minibatch_descent(table.repartition(5), features, "y", rate, batch_size, epochs, seed, shard_rows=120)
     assert shards > 1
+    assert updates == epochs * np.ceil(700 / batch_size)
     assert_allclose(columns(curve)["train_mse"], expected, rtol=1e-10)
 
 
