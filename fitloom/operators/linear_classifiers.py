@@ -34,7 +34,7 @@ MAX_ITERATIONS = {LOGISTIC: 2000, SVM: 5000}
 MAX_WEIGHTS = 8_192
 # A fit ends when its next step promises to lower the objective by less than this share.
 TOLERANCE = 1e-10
-# While whole steps overshoot, a pass tries all of these shares of the step and the best is taken.
+# While whole steps overshoot, a cheap pass sums only the loss at these shares of the step, and the best is taken.
 STEP_SHARES = 0.5 ** np.arange(14)
 # With fewer rows than this, a task's sums would be larger than the rows they stand for.
 MIN_TASK_ROWS = 1_024
@@ -122,16 +122,19 @@ def predictions(models: Sequence[LinearClassifierModel]) -> Column:
 
 
 class _Measured(NamedTuple):
-    """The summed loss at some weights, with its first and second derivatives. None of them depends on C."""
+    """The summed loss at some weights, with its first and second derivatives if asked for. None depends on C."""
 
     weights: np.ndarray
     loss: float
-    gradient: np.ndarray
-    curvature: np.ndarray
+    gradient: np.ndarray | None = None
+    curvature: np.ndarray | None = None
 
 
 class _Problem(ABC):
-    """One convex fit, followed along rising values of C. ``trials`` are the weights that the next pass measures."""
+    """One convex fit, followed along rising values of C. ``trials`` are the weights that the next pass measures.
+
+    Derivatives are measured only where there is a single trial.
+    """
 
     max_iterations: int
     intercept_penalty: float
@@ -146,28 +149,38 @@ class _Problem(ABC):
         self._penalty = np.append(np.ones(width - 1), self.intercept_penalty)
         self._best: _Measured | None = None
         self._iterations = 0
+        self._whole_steps = True
+
+    @staticmethod
+    @abstractmethod
+    def loss(scores: np.ndarray, is_own: np.ndarray) -> float:
+        """The summed loss of (classes, rows) scores."""
 
     @staticmethod
     @abstractmethod
-    def row_terms(scores: np.ndarray, is_own: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """From (classes, rows) scores: the loss, each row's slope by each score, and its curvature by each pair."""
+    def derivatives(scores: np.ndarray, is_own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's slope by each score, and its curvature by each pair of scores."""
 
     def advance(self, measured: Sequence[_Measured]) -> None:
         """Move to the best trial and plan the next step, or try shorter steps if no trial is an improvement."""
         best = min(measured, key=self._objective)
+        improves = self._best is None or self._objective(best) < self._objective(self._best)
+        if improves and best.gradient is None:
+            self.trials, self._whole_steps = [best.weights], best is measured[0]
+            return
         self._iterations += 1
-        if self._best is None or self._objective(best) < self._objective(self._best):
-            self._best, whole_steps = best, best is measured[0]
+        if improves:
+            self._best = best
             step = self._newton_step()
         else:
-            step, whole_steps = (measured[-1].weights - self._best.weights) * STEP_SHARES[1], False
+            step, self._whole_steps = (measured[-1].weights - self._best.weights) * STEP_SHARES[1], False
         while not self._is_worthwhile(step):
             objective = self._objective(self._best)
             self.optima[self.pending.pop(0)] = (self._best.weights, objective)
             if not self.pending:
                 return
             step, self._iterations = self._newton_step(), 0
-        self.trials = [self._best.weights + share * step for share in STEP_SHARES[: 1 if whole_steps else None]]
+        self.trials = [self._best.weights + share * step for share in STEP_SHARES[: 1 if self._whole_steps else None]]
 
     def _objective(self, point: _Measured) -> float:
         return float(self.pending[0] * point.loss + (self._penalty * point.weights**2).sum() / 2)
@@ -193,11 +206,14 @@ class _Softmax(_Problem):
     intercept_penalty = 0.0
 
     @staticmethod
-    def row_terms(scores: np.ndarray, is_own: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        logs = _log_softmax(scores)
-        chances = np.exp(logs)
+    def loss(scores: np.ndarray, is_own: np.ndarray) -> float:
+        return -_log_softmax(scores)[is_own].sum()
+
+    @staticmethod
+    def derivatives(scores: np.ndarray, is_own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        chances = np.exp(_log_softmax(scores))
         first, second = np.triu_indices(len(chances))
-        return -logs[is_own].sum(), chances - is_own, chances[first] * ((first == second)[:, None] - chances[second])
+        return chances - is_own, chances[first] * ((first == second)[:, None] - chances[second])
 
 
 class _SquaredHinge(_Problem):
@@ -205,40 +221,59 @@ class _SquaredHinge(_Problem):
     intercept_penalty = 1.0
 
     @staticmethod
-    def row_terms(scores: np.ndarray, is_own: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    def loss(scores: np.ndarray, is_own: np.ndarray) -> float:
+        return (np.maximum(0.0, 1 - np.where(is_own, scores, -scores)) ** 2).sum()
+
+    @staticmethod
+    def derivatives(scores: np.ndarray, is_own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sides = np.where(is_own, 1.0, -1.0)
         shortfalls = np.maximum(0.0, 1 - sides * scores)
-        return (shortfalls**2).sum(), -2 * sides * shortfalls, 2.0 * (shortfalls > 0)
+        return -2 * sides * shortfalls, 2.0 * (shortfalls > 0)
 
 
 def _minimize(rows: DataFrame, problems: Sequence[_Problem]) -> None:
     while problems := [problem for problem in problems if problem.pending]:
-        measured = iter(_measure(rows, [(p.row_terms, p.labels, weights) for p in problems for weights in p.trials]))
+        trials = [_Trial(type(p), p.labels, weights, len(p.trials) == 1) for p in problems for weights in p.trials]
+        measured = iter(_measure(rows, trials))
         for problem in problems:
             problem.advance([next(measured) for _ in problem.trials])
 
 
-def _measure(rows: DataFrame, trials: Sequence[tuple[Callable, np.ndarray, np.ndarray]]) -> list[_Measured]:
-    """One pass over the rows for any number of (loss terms, labels, weights) trials."""
-    width = trials[0][2].shape[1]
+class _Trial(NamedTuple):
+    problem: type[_Problem]
+    labels: np.ndarray
+    weights: np.ndarray
+    with_derivatives: bool
+
+
+def _measure(rows: DataFrame, trials: Sequence[_Trial]) -> list[_Measured]:
+    """One pass over the rows for any number of trials."""
+    width = trials[0].weights.shape[1]
     pairs = width * (width + 1) // 2
-    gradient_ends = np.cumsum([len(labels) for _, labels, _ in trials])
-    curvature_ends = np.cumsum([len(labels) * (len(labels) + 1) // 2 for _, labels, _ in trials])
+    classes = np.array([len(trial.labels) * trial.with_derivatives for trial in trials])
+    gradient_ends, curvature_ends = np.cumsum(classes), np.cumsum(classes * (classes + 1) // 2)
     ends = np.cumsum([len(trials), gradient_ends[-1] * width, curvature_ends[-1] * pairs])
 
     def measure_chunk(chunk: pa.RecordBatch) -> np.ndarray:
         inputs, actual = _with_ones(to_matrix(chunk.column(0))), chunk.column(1).to_numpy()
-        terms = [row_terms(weights @ inputs, labels == actual) for row_terms, labels, weights in trials]
-        losses, slopes, curvatures = zip(*terms, strict=True)
+        scored = [(trial, trial.weights @ inputs, trial.labels == actual) for trial in trials]
+        losses = np.array([trial.problem.loss(*outcome) for trial, *outcome in scored])
+        terms = [trial.problem.derivatives(*outcome) for trial, *outcome in scored if trial.with_derivatives]
+        if not terms:
+            return losses
+        slopes, curvatures = map(np.vstack, zip(*terms, strict=True))
         # Products of two inputs are the same for every trial, so all curvatures are one multiplication.
         products = evaluate_monomials(inputs.T, 2)[-pairs:]
-        return np.concatenate([losses, np.vstack(slopes) @ inputs.T, np.vstack(curvatures) @ products.T], axis=None)
+        return np.concatenate([losses, slopes @ inputs.T, curvatures @ products.T], axis=None)
 
     sums = aggregate_rows(rows, measure_chunk, int(ends[-1]), rows=256, use_idle_cores=False)
     losses, gradients, curvatures = np.split(sums, ends[:-1])
     gradients = np.split(gradients.reshape(-1, width), gradient_ends[:-1])
     curvatures = np.split(curvatures.reshape(-1, pairs), curvature_ends[:-1])
-    return list(map(_Measured, [weights for *_, weights in trials], losses, gradients, curvatures))
+    return [
+        _Measured(trial.weights, loss, *(derivatives if trial.with_derivatives else ()))
+        for trial, loss, *derivatives in zip(trials, losses, gradients, curvatures, strict=True)
+    ]
 
 
 def _pair_places(size: int) -> np.ndarray:
