@@ -27,10 +27,10 @@ PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
 NEIGHBOR_COUNTS = (1, 3, 5, 7, 10, 15, 20)
 
 
-def classifier(family: str, setting: float, vector: str, classes: int = 10) -> Estimator:
-    """The estimator of a family at a setting, which is C or k."""
+def classifier(family: str, setting: float, vector: str, classes: int = 10, recall: float | None = None) -> Estimator:
+    """The estimator of a family at a setting, which is C or k. A ``recall`` makes neighbour search approximate."""
     if family == KNN:
-        return NeighborClassifier(vector, k=int(setting))
+        return NeighborClassifier(vector, k=int(setting), recall=recall)
     return LinearClassifier(family, vector, setting, classes=classes)
 
 
@@ -48,9 +48,12 @@ def linear_guesses(df: DataFrame, vector: str, penalties: Sequence[float] = PENA
     )
 
 
-def neighbor_guesses(df: DataFrame, vector: str, ks: Sequence[int] = NEIGHBOR_COUNTS) -> DataFrame:
+def neighbor_guesses(
+    df: DataFrame, vector: str, ks: Sequence[int] = NEIGHBOR_COUNTS, recall: float | None = None
+) -> DataFrame:
     """Each validation row's ``prediction`` by majority vote at every ``setting`` of k, from a single search."""
-    found = NeighborClassifier(vector, k=max(ks)).neighbor_labels(in_split(df, VAL), in_split(df, TRAIN))
+    search = NeighborClassifier(vector, k=max(ks), recall=recall)
+    found = search.neighbor_labels(in_split(df, VAL), in_split(df, TRAIN))
     return found.select("label", "labels", F.explode(F.lit(list(ks))).alias("k")).select(
         F.lit(KNN).alias("model"),
         F.col("k").cast("double").alias("setting"),
@@ -83,11 +86,12 @@ def compare_classifiers(
     penalties: Sequence[float] = PENALTIES,
     ks: Sequence[int] = NEIGHBOR_COUNTS,
     classes: int = 10,
+    recall: float | None = None,
 ) -> Comparison:
     """Tune all families and compare each one's best. The sweeps' own guesses serve, so nothing is fitted twice."""
     sweeps = {
         "linear": lambda: linear_guesses(df, vector, penalties, classes),
-        "neighbors": lambda: neighbor_guesses(df, vector, ks),
+        "neighbors": lambda: neighbor_guesses(df, vector, ks, recall),
     }
     guesses = materialize(concat_rows(run_together(df.sparkSession, sweeps).values()))
     curves = materialize(tuning_curves(guesses))

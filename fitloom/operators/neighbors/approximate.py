@@ -24,14 +24,16 @@ from fitloom.operators.neighbors.cells import (
     Limits,
     hashed_sample,
     merge_lists,
+    sample_vectors,
     search_cells,
     without_surplus_copies,
 )
+from fitloom.operators.reduction import aggregate_rows
 from fitloom.runtime import materialize
-from fitloom.sizing import spread, task_count
+from fitloom.sizing import broadcast_model, spread, task_count
 
 SAMPLE_ROWS_PER_CENTRE = 24
-CENTRE_ITERATIONS = 8
+CENTRE_ITERATIONS = 4
 TRIAL_QUERIES = 512
 _POINTS_AT_ONCE = 512
 
@@ -57,8 +59,8 @@ def with_approximate_neighbors(
     if not pool.count or not asking.count:
         return queries.withColumn("neighbors", F.array().cast(pool.list_type))
 
-    centres = _place_centres(pool, limits, seed)
-    shared = queries.sparkSession.sparkContext.broadcast(centres)
+    centres = _place_centres(pool, seed)
+    shared = broadcast_model(queries.sparkSession, centres)
 
     def nearest_centre(vectors: np.ndarray) -> np.ndarray:
         return _relative_distances(vectors, shared.value).argmin(axis=1)[:, None]
@@ -68,6 +70,7 @@ def with_approximate_neighbors(
     counted = members.rows.groupBy("cell").count().toArrow()
     sizes = np.bincount(counted["cell"], counted["count"], minlength=len(centres))
     probes = _probes_needed(asking, members, centres, ranking, recall)
+    most_cells = min(max(probes, k + np.count_nonzero(sizes == 0)), len(centres))
 
     @F.arrow_udf("array<int>")
     def nearest_cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -75,7 +78,7 @@ def with_approximate_neighbors(
         for batch in batches:
             for start in range(0, len(batch), _POINTS_AT_ONCE):
                 vectors = finite_vectors(batch.slice(start, _POINTS_AT_ONCE))
-                order = _relative_distances(vectors, shared.value).argsort(axis=1, kind="stable").astype(np.int32)
+                order = _nearest_first(_relative_distances(vectors, shared.value), most_cells)
                 wanted = sizes[order].cumsum(axis=1) - sizes[order] < k
                 wanted[:, :probes] = True
                 offsets = np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32)
@@ -92,26 +95,47 @@ def _relative_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.einsum("cd,cd->c", centres, centres) - 2 * points @ centres.T
 
 
-def _place_centres(pool: Candidates, limits: Limits, seed: int) -> np.ndarray:
-    """A few k-means steps on a sample of bounded size; the centres only need to follow the data roughly."""
-    affordable = max(1, limits.sample_values // (SAMPLE_ROWS_PER_CENTRE * max(pool.width, 1)))
-    count = min(math.ceil(2 * math.sqrt(pool.count)), affordable)
-    sample = finite_vectors(hashed_sample(pool.rows, pool.count, count * SAMPLE_ROWS_PER_CENTRE)["vector"])
-    centres = np.unique(np.random.default_rng(seed).permutation(sample)[:count], axis=0)
-    chunks = np.array_split(sample, math.ceil(len(sample) / _POINTS_AT_ONCE))
+def _nearest_first(distances: np.ndarray, count: int) -> np.ndarray:
+    """The places of each row's ``count`` smallest distances in order, without sorting the rest."""
+    chosen = np.sort(distances.argpartition(count - 1, axis=1)[:, :count])
+    order = np.take_along_axis(distances, chosen, axis=1).argsort(axis=1, kind="stable")
+    return np.take_along_axis(chosen, order, axis=1).astype(np.int32)
+
+
+def _place_centres(pool: Candidates, seed: int) -> np.ndarray:
+    """A few k-means passes by the executors over a sample; the centres only need to follow the data roughly."""
+    count = math.ceil(2 * math.sqrt(pool.count))
+    sample = materialize(hashed_sample(pool.rows, pool.count, count * SAMPLE_ROWS_PER_CENTRE, seed))
+    starts = np.unique(sample_vectors(sample, pool.count, count + SAMPLE_ROWS_PER_CENTRE, seed), axis=0)
+    centres = np.random.default_rng(seed).permutation(starts)[:count]
     for _ in range(CENTRE_ITERATIONS):
-        nearest = np.concatenate([_relative_distances(chunk, centres).argmin(axis=1) for chunk in chunks])
-        sums, sizes = np.zeros_like(centres), np.bincount(nearest, minlength=len(centres))
-        np.add.at(sums, nearest, sample)
-        centres = sums[sizes > 0] / sizes[sizes > 0, None]
+        centres = _means_around(centres, sample.select("vector"))
     return centres
 
 
+def _means_around(centres: np.ndarray, vectors: DataFrame) -> np.ndarray:
+    """The mean of the vectors that are nearest to each centre, leaving out centres that have none."""
+    shared, shape = broadcast_model(vectors.sparkSession, centres), (len(centres), centres.shape[1] + 1)
+
+    def sum_by_centre(chunk: pa.RecordBatch) -> np.ndarray:
+        sums, points = np.zeros(shape), finite_vectors(chunk.column(0))
+        for part in np.array_split(points, math.ceil(len(points) / _POINTS_AT_ONCE)):
+            nearest = _relative_distances(part, shared.value).argmin(axis=1)
+            np.add.at(sums, nearest, np.column_stack([part, np.ones(len(part))]))
+        return sums
+
+    sums = aggregate_rows(vectors, sum_by_centre, math.prod(shape), rows=8192, use_idle_cores=False).reshape(shape)
+    shared.destroy()
+    sums = sums[sums[:, -1] > 0]
+    # Single precision hides the order of summation, so that the centres do not depend on the layout.
+    return (sums[:, :-1] / sums[:, -1:]).astype(np.float32).astype(np.float64)
+
+
 def _probes_needed(
     queries: Candidates, members: Candidates, centres: np.ndarray, ranking: Ranking, recall: float
 ) -> int:
     """Answer a few queries exactly in one scan, and see how far down their cell order the answers lie."""
-    trials = finite_vectors(hashed_sample(queries.rows, queries.count, TRIAL_QUERIES)["vector"])
+    trials = sample_vectors(queries.rows, queries.count, TRIAL_QUERIES)
 
     def answer_trials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

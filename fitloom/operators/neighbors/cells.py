@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.neighbors.blocks import Block, Ranking, finite_vectors
+from fitloom.sizing import broadcast_if_small
 
 QUERIES_AT_ONCE = 8_192
 LISTS_PER_MERGE = 256
@@ -59,11 +60,20 @@ class Candidates:
         return f"array<struct<squared double, id long, distance double, label {dict(self.rows.dtypes)['label']}>>"
 
 
-def hashed_sample(rows: DataFrame, count: int, size: int) -> pa.Table:
+def hashed_sample(rows: DataFrame, count: int, size: int, seed: int = 0) -> DataFrame:
     """About ``size`` of ``count`` rows, chosen by a hash of ``id`` so that the layout does not matter."""
     scale = 1 << 62
-    chosen = rows.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(scale)) < min(scale, scale * size // count))
-    return chosen.select("id", "vector").limit(2 * size + 100).toArrow().sort_by("id")
+    chosen = rows.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(scale)) < min(scale, scale * size // count))
+    return chosen.select("id", "vector")
+
+
+def sample_vectors(rows: DataFrame, count: int, size: int, seed: int = 0) -> np.ndarray:
+    """Fetch a ``hashed_sample``. One far beyond its expected size, which only repeated ids can cause, is an error."""
+    bound = 2 * size + 100
+    sample = hashed_sample(rows, count, size, seed).limit(bound + 1).toArrow()
+    if sample.num_rows > bound:
+        raise ValueError(f"A sample of about {size:,} rows drew more than {bound:,}; ids must be unique.")
+    return finite_vectors(sample.sort_by("id")["vector"])
 
 
 def without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
@@ -86,7 +96,7 @@ def search_cells(probes: DataFrame, members: Candidates, ranking: Ranking, limit
     layout = _layout(visits, members, limits)
     blocks, shares, rows = (layout[name].to_numpy() for name in ("blocks", "shares", "rows"))
     groups = blocks * shares
-    grid = F.broadcast(spark.createDataFrame(layout.append_column("first", [np.cumsum(groups) - groups])))
+    grid = broadcast_if_small(spark.createDataFrame(layout.append_column("first", [np.cumsum(groups) - groups])))
     wanted_tasks = max(spark.sparkContext.defaultParallelism, int(rows.sum()) // limits.block_rows(members.width))
     tasks = max(1, min(wanted_tasks, int(groups.sum()), MAX_TASKS))
 

@@ -17,16 +17,19 @@ from fitloom.operators.neighbors.cells import (
     Candidates,
     Limits,
     first_neighbors,
-    hashed_sample,
+    sample_vectors,
     search_cells,
     without_surplus_copies,
 )
 from fitloom.operators.neighbors.regions import Regions
 from fitloom.runtime import materialize
-from fitloom.sizing import spread
+from fitloom.sizing import broadcast_model, spread
 
 SAMPLE_ROWS_PER_CELL = 32
 VISITS_AT_ONCE = 1 << 22
+TRIAL_POINTS = 64
+# Cells are worth their second search only if a query can pass over most of them.
+MAX_VISITED_SHARE = 0.5
 
 
 def with_neighbors(
@@ -43,17 +46,18 @@ def with_neighbors(
 
     Candidates are ordered by squared distance rounded to ``places``, then by id. A row that is in
     both tables is its own neighbour. Candidates that fit in one block are broadcast; more are joined
-    by cell. Both tables are read more than once and should be scans or checkpoints.
+    by cell, or block against block where cells would rule out little, as with most wide vectors. All three
+    give the same rows. Both tables are read more than once and should be scans or checkpoints.
     """
     ranking = Ranking(k, places)
     pool = Candidates.of(candidates, vector, id_col, label)
     pool = replace(pool, rows=without_surplus_copies(pool.rows, k))
     if pool.count > limits.block_rows(pool.width):
         asking = queries.select(F.col(id_col).cast("long").alias("id"), F.col(vector).alias("vector"))
-        found = _join_by_cell(asking, pool, ranking, limits).withColumnRenamed("id", id_col)
+        found = _join(asking, pool, ranking, limits).withColumnRenamed("id", id_col)
         return queries.join(found, id_col).select(*queries.columns, "neighbors")
 
-    block = queries.sparkSession.sparkContext.broadcast(Block(pool.rows.toArrow(), ranking))
+    block = broadcast_model(queries.sparkSession, Block(pool.rows.toArrow(), ranking))
 
     @F.arrow_udf(pool.list_type)
     def nearest(vectors: pa.Array) -> pa.Array:
@@ -69,17 +73,27 @@ def neighbor_rows(df: DataFrame, id_col: str = "row_id") -> DataFrame:
     return unfolded.selectExpr("query_id", "place + 1 AS rank", "neighbor.id AS neighbor_id", "neighbor.distance")
 
 
-def _join_by_cell(queries: DataFrame, pool: Candidates, ranking: Ranking, limits: Limits) -> DataFrame:
-    """Search each query's own cell first; its k-th distance there rules out all cells that lie farther off."""
+def _join(queries: DataFrame, pool: Candidates, ranking: Ranking, limits: Limits) -> DataFrame:
     distinct = materialize(pool.rows)
-    regions = _draw_cells(distinct, pool.width, limits)
-    shared = queries.sparkSession.sparkContext.broadcast(regions)
+    pool = replace(pool, rows=distinct, count=distinct.count())
+    if regions := _useful_cells(pool, limits):
+        return _join_by_cell(queries, pool, regions, ranking, limits)
+    # A single cell is searched in tiles of bounded size, each of which gives its best k per query.
+    probes = queries.withColumns({"cells": F.lit([0]), "reach": F.lit(math.inf)})
+    return search_cells(probes, replace(pool, rows=distinct.withColumn("cell", F.lit(0))), ranking, limits)
+
+
+def _join_by_cell(
+    queries: DataFrame, pool: Candidates, regions: Regions, ranking: Ranking, limits: Limits
+) -> DataFrame:
+    """Search each query's own cell first; its k-th distance there rules out all cells that lie farther off."""
+    shared = broadcast_model(queries.sparkSession, regions)
 
     def home_cell(vectors: np.ndarray) -> np.ndarray:
         return shared.value.home(vectors)[:, None]
 
     home = map_matrix(home_cell, "int", F.col("vector"), rows=8192)
-    members = replace(pool, rows=materialize(distinct.withColumn("cell", home[0])))
+    members = replace(pool, rows=materialize(pool.rows.withColumn("cell", home[0])))
     at_home = materialize(queries.withColumns({"cells": home, "reach": F.lit(math.inf)}))
 
     no_neighbors = F.array().cast(pool.list_type)
@@ -107,10 +121,18 @@ def _join_by_cell(queries: DataFrame, pool: Candidates, ranking: Ranking, limits
     return abroad.join(farther, "id", "left").select("id", first_neighbors(both, ranking.k).alias("neighbors"))
 
 
-def _draw_cells(candidates: DataFrame, width: int, limits: Limits) -> Regions:
-    """Place cell boundaries with a sample of bounded size. They balance the work but do not affect the result."""
-    count = candidates.count()
-    cells = math.ceil(count / min(limits.cell_rows, limits.block_rows(width)))
-    size = min(max(cells * SAMPLE_ROWS_PER_CELL, 4096), limits.sample_values // max(width, 1))
-    sample = finite_vectors(hashed_sample(candidates, count, size)["vector"])
-    return Regions.fit(sample, max(math.ceil(len(sample) / cells), min(SAMPLE_ROWS_PER_CELL, limits.cell_rows)))
+def _useful_cells(pool: Candidates, limits: Limits) -> Regions | None:
+    """Place cell boundaries with a sample of bounded size, unless a trial shows that queries would visit most cells.
+
+    Neither the boundaries nor this choice affect the result.
+    """
+    cells = math.ceil(pool.count / min(limits.cell_rows, limits.block_rows(pool.width)))
+    size = min(max(cells * SAMPLE_ROWS_PER_CELL, 4096), limits.sample_values // max(pool.width, 1))
+    sample = sample_vectors(pool.rows, pool.count, size)
+    regions = Regions.fit(sample, max(math.ceil(len(sample) / cells), min(SAMPLE_ROWS_PER_CELL, limits.cell_rows)))
+
+    trials = sample[:: math.ceil(len(sample) / TRIAL_POINTS)]
+    distances = (np.square(sample - point).sum(axis=1) for point in trials)
+    reach = np.array([squared[squared > 0].min(initial=math.inf) for squared in distances])
+    visits, _ = regions.within_reach(trials, reach)
+    return regions if len(visits) <= MAX_VISITED_SHARE * len(trials) * np.count_nonzero(regions.child == 0) else None

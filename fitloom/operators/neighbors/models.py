@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.features import as_vector
+from fitloom.operators.neighbors.approximate import with_approximate_neighbors
+from fitloom.operators.neighbors.cells import Limits
 from fitloom.operators.neighbors.exact import with_neighbors
 from fitloom.operators.stages import Learner
 
@@ -67,17 +69,27 @@ class NeighborRegressor(Learner):
 
 @dataclass(eq=False)
 class NeighborClassifier(Learner):
-    """Adds ``prediction`` and ``votes``: the majority class of the ``k`` nearest training rows."""
+    """Adds ``prediction`` and ``votes``: the majority class of the ``k`` nearest training rows.
+
+    The search is exact, which for wide vectors means comparing nearly every pair. Given a ``recall``, it is
+    approximate instead and finds about that share of the true neighbours.
+    """
 
     vector: str
     label: str = "label"
     k: int = 5
     id_col: str = "row_id"
     places: int = 6
+    recall: float | None = None
+    limits: Limits = Limits()
 
     def neighbor_labels(self, queries: DataFrame, train: DataFrame) -> DataFrame:
         """Add ``labels``: the classes of the nearest training rows, nearest first."""
-        found = with_neighbors(queries, train, self.vector, self.k, self.label, self.id_col, self.places)
+        search = {"label": self.label, "id_col": self.id_col, "limits": self.limits}
+        if self.recall is None:
+            found = with_neighbors(queries, train, self.vector, self.k, places=self.places, **search)
+        else:
+            found = with_approximate_neighbors(queries, train, self.vector, self.k, self.recall, **search)
         return found.withColumn("labels", F.col("neighbors.label")).drop("neighbors")
 
     def _fit(self, dataset: DataFrame) -> NeighborModel:

@@ -1,12 +1,15 @@
-"""Logistic, support vector and nearest-neighbour classifiers on the principal coordinates of images."""
+"""Logistic, support vector and nearest-neighbour classifiers on the principal coordinates of images.
+
+Neighbours are searched exactly unless a job is given a ``recall``, the share of true neighbours that is enough.
+"""
 
 from __future__ import annotations
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators.classifier_tuning import (
-    KNN,
     classifier,
     compare_classifiers,
     linear_guesses,
@@ -17,6 +20,7 @@ from fitloom.operators.classifier_tuning import (
 from fitloom.operators.cleaning import attach_names
 from fitloom.operators.linear_classifiers import LOGISTIC, SVM
 from fitloom.operators.metrics import split_sizes
+from fitloom.operators.neighbors import Limits, NeighborClassifier
 from fitloom.operators.pca import Projection
 from fitloom.operators.splits import SPLITS, TRAIN, VAL, in_split
 from fitloom.plans.image_ingest import decode_for_study, load_class_names
@@ -28,9 +32,9 @@ from fitloom.sources.results import write_reports
 DEFAULT_PENALTY = 0.01
 
 
-def _classify_validation(spark: SparkSession, data_dir: str, family: str, setting: float, detail: str) -> DataFrame:
+def _classify_validation(spark: SparkSession, data_dir: str, estimator: Estimator, detail: str) -> DataFrame:
     photos = load_reduced_photos(spark, data_dir)
-    model = classifier(family, setting, "coords", CLASSES).fit(in_split(photos, TRAIN))
+    model = estimator.fit(in_split(photos, TRAIN))
     return model.transform(in_split(photos, VAL)).select("row_id", "label", "prediction", detail)
 
 
@@ -47,17 +51,20 @@ def _named_confusion(confusion: DataFrame, names: DataFrame) -> DataFrame:
 
 def logistic_fit(spark: SparkSession, data_dir: str, c: float = DEFAULT_PENALTY) -> DataFrame:
     """Fit multinomial logistic regression and give each validation photo's class probabilities."""
-    return _classify_validation(spark, data_dir, LOGISTIC, c, "probabilities")
+    return _classify_validation(spark, data_dir, classifier(LOGISTIC, c, "coords", CLASSES), "probabilities")
 
 
 def linear_svm_fit(spark: SparkSession, data_dir: str, c: float = DEFAULT_PENALTY) -> DataFrame:
     """Fit one squared-hinge classifier per class and give each validation photo's scores."""
-    return _classify_validation(spark, data_dir, SVM, c, "scores")
+    return _classify_validation(spark, data_dir, classifier(SVM, c, "coords", CLASSES), "scores")
 
 
-def knn_classify(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def knn_classify(
+    spark: SparkSession, data_dir: str, k: int = 5, recall: float | None = None, limits: Limits = Limits()
+) -> DataFrame:
     """Classify each validation photo by the majority of its ``k`` nearest training photos."""
-    return _classify_validation(spark, data_dir, KNN, k, "votes")
+    voting = NeighborClassifier("coords", k=k, recall=recall, limits=limits)
+    return _classify_validation(spark, data_dir, voting, "votes")
 
 
 def regularization_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,15 +73,15 @@ def regularization_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning_curves(guesses).withColumnRenamed("setting", "c")
 
 
-def knn_classifier_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def knn_classifier_sweep(spark: SparkSession, data_dir: str, recall: float | None = None) -> DataFrame:
     """Tune the number of voting neighbours on the validation photos."""
-    curve = tuning_curves(neighbor_guesses(load_reduced_photos(spark, data_dir), "coords"))
+    curve = tuning_curves(neighbor_guesses(load_reduced_photos(spark, data_dir), "coords", recall=recall))
     return curve.select(F.col("setting").cast("int").alias("k"), "correct", "total", "val_accuracy", "best")
 
 
-def classifier_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def classifier_confusion(spark: SparkSession, data_dir: str, recall: float | None = None) -> DataFrame:
     """Compare the three tuned classifiers on the validation photos and show which classes each confuses."""
-    comparison = compare_classifiers(load_reduced_photos(spark, data_dir), "coords", classes=CLASSES)
+    comparison = compare_classifiers(load_reduced_photos(spark, data_dir), "coords", classes=CLASSES, recall=recall)
     return _named_confusion(comparison.confusion, class_name_read(spark, data_dir))
 
 
@@ -95,7 +102,11 @@ def classifier_refit_test(
 
 
 def image_classifier_study(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batch_folder: str | None = None,
+    recall: float | None = None,
 ) -> DataFrame:
     """From raw batch files: split, reduce, tune three classifier families, refit the winner and test it once.
 
@@ -108,14 +119,14 @@ def image_classifier_study(
     done = run_together(
         spark,
         {
-            "comparison": lambda: compare_classifiers(tuning, "coords", classes=CLASSES),
+            "comparison": lambda: compare_classifiers(tuning, "coords", classes=CLASSES, recall=recall),
             "final": lambda: _reduce(images, TRAIN, VAL),
             "sizes": lambda: dict(split_sizes(tuning).collect()),
         },
     )
     comparison, (final_axes, final) = done["comparison"], done["final"]
     winner = comparison.winners.where("selected").first()
-    _, score = refit_and_test(classifier(winner["model"], winner["setting"], "coords", CLASSES), final)
+    _, score = refit_and_test(classifier(winner["model"], winner["setting"], "coords", CLASSES, recall), final)
     summary = comparison.winners.select(
         "model",
         "setting",

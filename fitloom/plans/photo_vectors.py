@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import is_finite_vector
-from fitloom.operators.neighbors import neighbor_rows, with_approximate_neighbors, with_neighbors
+from fitloom.operators.neighbors import Limits, neighbor_rows, with_approximate_neighbors, with_neighbors
 from fitloom.operators.pca import VARIANCE_SCHEMA, ApproximateAxes, PrincipalAxes, Projection
 from fitloom.operators.splits import TEST, TRAIN, VAL, in_split
 from fitloom.operators.stages import save_model
@@ -76,10 +76,11 @@ def approx_photo_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbor_rows(found)
 
 
-def embedding_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+def embedding_nearest_neighbors(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Find the 20 exact nearest neighbours of every sound embedding, itself included."""
     vectors = read_table(spark, data_dir, "embeddings").where(is_finite_vector(F.col("embedding"), EMBEDDING_WIDTH))
-    return neighbor_rows(with_neighbors(vectors, vectors, "embedding", NEIGHBORS, id_col="vec_id"), "vec_id")
+    found = with_neighbors(vectors, vectors, "embedding", NEIGHBORS, id_col="vec_id", limits=limits)
+    return neighbor_rows(found, "vec_id")
 
 
 JOBS = (

@@ -10,10 +10,12 @@ from pytest import approx
 
 from fitloom.operators.classifier_tuning import FAMILIES, NEIGHBOR_COUNTS, PENALTIES
 from fitloom.operators.linear_classifiers import LinearClassifier, fit_linear_classifiers
+from fitloom.operators.neighbors import Limits
 from fitloom.operators.pca import ApproximateAxes, PrincipalAxes
 from fitloom.operators.stages import load_model
 from fitloom.operators.vectors import VectorStandardizer
 from fitloom.plans import photo_classifiers, photo_vectors
+from fitloom.plans.image_ingest import image_batch_ingest
 from fitloom.plans.photos import split_by_class, usable_photos
 from fitloom.sources.results import read_report
 from tests import brute_force
@@ -180,6 +182,16 @@ def test_voting_jobs(spark, large_dir, photos, voters):
     assert (curve["correct"].tolist(), np.flatnonzero(curve["best"]).tolist()) == (correct, [np.argmax(correct)])
 
 
+@pytest.mark.parametrize("job", [photo_classifiers.knn_classify, photo_vectors.embedding_nearest_neighbors])
+def test_neighbor_jobs_give_the_same_rows_without_a_broadcast(spark, large_dir, job):
+    assert_same_rows(job(spark, large_dir, limits=Limits(block_values=30_000)), job(spark, large_dir))
+
+
+def test_approximate_voting_mostly_agrees_with_exact_voting(spark, large_dir, voters):
+    voted = columns(photo_classifiers.knn_classify(spark, large_dir, recall=0.96))
+    assert (voted["prediction"] == brute_force.votes(voters[:, :5]).argmax(axis=1)).mean() > 0.9
+
+
 def test_approximate_photo_neighbors(spark, large_dir, photos):
     found = columns(photo_vectors.approx_photo_neighbors(spark, large_dir), "query_id", "rank")
     _, exact = brute_force.neighbors(photos.x[~photos.train], photos.x[photos.train], 20)
@@ -227,3 +239,13 @@ def test_the_study_tests_only_its_winner_and_writes_its_reports(spark, large_dir
     sizes = {"tuning_variance": 100, "final_variance": 100, "tuning_curves": 19, "confusion_matrices": 300}
     assert {name: read_report(spark, f"{tmp_path}/{name}").count() for name in sizes} == sizes
     assert not read_report(spark, f"{tmp_path}/quarantine").isEmpty()
+
+    images = columns(split_by_class(image_batch_ingest(spark, large_dir)))
+    train, val, labels = images["split"] == "train", images["split"] == "val", images["label"]
+    coords, _ = brute_force.principal_coordinates(images["pixels"], train)
+    tuned = [(kind, result[kind].setting) for kind in ("logistic", "svm")]
+    models = fit_linear_classifiers(vector_frame(spark, coords[train], label=labels[train]), "vector", tuned)
+    for (kind, c), model in zip(tuned, models, strict=True):
+        assert_is_minimum(model, coords[train], labels[train], c)
+        exact = (linear_scores(model, coords[val]).argmax(axis=1) == labels[val]).mean()
+        assert result[kind].val_accuracy == approx(exact, abs=0.02)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from fitloom.operators.neighbors import (
     NeighborRegressor,
     cells,
+    exact,
     majority_vote,
     neighbor_rows,
     with_approximate_neighbors,
     with_neighbors,
 )
 from fitloom.operators.neighbors.blocks import Block, Ranking
-from fitloom.operators.neighbors.cells import Limits
+from fitloom.operators.neighbors.cells import Candidates, Limits, sample_vectors
 from fitloom.operators.neighbors.regions import Regions
 from fitloom.sizing import small_frame
 from tests import brute_force
@@ -23,7 +24,12 @@ from tests.helpers import columns, rows, vector_frame
 
 # So small that a few hundred rows need many cells, and crowded cells several blocks and shares.
 TINY = Limits(block_values=240, cell_rows=60)
-STRATEGIES = pytest.mark.parametrize("limits", [Limits(), TINY], ids=["broadcast", "by cell"])
+
+
+@pytest.fixture(params=["broadcast", "by cell", "in tiles"])
+def limits(request, monkeypatch):
+    monkeypatch.setattr(exact, "MAX_VISITED_SHARE", 1 if request.param == "by cell" else 0)
+    return Limits() if request.param == "broadcast" else TINY
 
 
 def awkward_points(seed, count=600, width=4):
@@ -43,7 +49,6 @@ def found(df, k):
     return table["neighbor_id"].reshape(-1, k), table["distance"].reshape(-1, k)
 
 
-@STRATEGIES
 @pytest.mark.parametrize("k", [1, 70])
 def test_the_join_is_exact_despite_copies_and_ties(spark, monkeypatch, limits, k):
     monkeypatch.setattr(cells, "LISTS_PER_MERGE", 4)
@@ -56,7 +61,6 @@ def test_the_join_is_exact_despite_copies_and_ties(spark, monkeypatch, limits, k
     assert_allclose(distances, expected_distances, rtol=1e-12)
 
 
-@STRATEGIES
 def test_identical_candidates_are_all_listed_if_k_is_larger(spark, limits):
     table = vector_frame(spark, np.ones((50, 4)))
     ids, distances = found(with_neighbors(table, table, "vector", 80, limits=limits), 50)
@@ -65,6 +69,17 @@ def test_identical_candidates_are_all_listed_if_k_is_larger(spark, limits):
     assert with_neighbors(table.limit(0), table, "vector", 3, limits=limits).isEmpty()
 
 
+@pytest.mark.parametrize(("width", "by_cell"), [(3, True), (40, False)])
+def test_cells_are_used_only_where_they_rule_out_most(spark, width, by_cell):
+    pool = Candidates.of(vector_frame(spark, np.random.default_rng(0).random((3000, width))), "vector", "row_id", None)
+    assert (exact._useful_cells(pool, Limits(cell_rows=100)) is not None) == by_cell
+
+
+def test_a_sample_is_never_cut_short_silently(spark):
+    with pytest.raises(ValueError, match="ids must be unique"):
+        sample_vectors(spark.range(500).selectExpr("0 AS id", "array(1D) AS vector"), 10, 10)
+
+
 def test_without_candidates_the_prediction_is_null(spark):
     table = small_frame(spark, [(1, 2.0, 3.0)], "row_id long, x double, y double")
     assert rows(NeighborRegressor(["x"], "y").fit(table.limit(0)).transform(table)) == [(1, 2, 3, None)]
