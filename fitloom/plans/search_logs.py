@@ -13,6 +13,7 @@ from fitloom.operators.ordering import with_positions
 from fitloom.operators.run_logs import cosine_rate, epoch_accuracy, epoch_losses, label_guesses
 from fitloom.plans.photos import CLASSES, class_name_read, has_class
 from fitloom.runtime import materialize
+from fitloom.sizing import broadcast_if_small
 from fitloom.sources.tables import read_table
 
 RUN_SETTINGS = ("run_id", "study_id", "stage", "config_no", "arch", "opt", "lr", "wd", "dropout")
@@ -27,14 +28,20 @@ def _runs_of(spark: SparkSession, data_dir: str, *stages: str) -> DataFrame:
     return read_table(spark, data_dir, "search_runs").where(F.col("stage").isin(*stages))
 
 
-def _labelled_guesses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_guesses(read_table(spark, data_dir, "val_guesses"), photo_labels(spark, data_dir))
+def _labelled_guesses(spark: SparkSession, data_dir: str, *stages: str) -> DataFrame:
+    """The guesses of all runs, or of the given stages' runs, which are picked out before anything is shuffled."""
+    guesses = read_table(spark, data_dir, "val_guesses")
+    if stages:
+        runs = broadcast_if_small(_runs_of(spark, data_dir, *stages).select("run_id"))
+        guesses = guesses.join(runs, "run_id", "left_semi")
+    return label_guesses(guesses, photo_labels(spark, data_dir))
 
 
 def _scored_probes(spark: SparkSession, data_dir: str, *stages: str) -> DataFrame:
     """The stages' runs with their number of scored epochs and their best percentage, both 0 without any."""
     best = F.max(percentage(F.col("correct"), F.col("total"))).alias("best_val_acc")
-    scores = run_epoch_accuracy(spark, data_dir).groupBy("run_id").agg(F.count("*").alias("n_epochs"), best)
+    epochs = epoch_accuracy(_labelled_guesses(spark, data_dir, *stages))
+    scores = epochs.groupBy("run_id").agg(F.count("*").alias("n_epochs"), best)
     probes = _runs_of(spark, data_dir, *stages).select(*RUN_SETTINGS)
     return probes.join(scores, "run_id", "left").fillna({"n_epochs": 0, "best_val_acc": 0.0})
 
@@ -47,8 +54,7 @@ def run_epoch_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the named confusion matrix of each final run's last validated epoch."""
     known_guess = F.when(F.col("guess").between(0, CLASSES - 1), F.col("guess")).alias("guess")
-    counts = _labelled_guesses(spark, data_dir).groupBy("run_id", "epoch", "label", known_guess).count()
-    finals = counts.join(_runs_of(spark, data_dir, "final"), "run_id", "left_semi")
+    finals = _labelled_guesses(spark, data_dir, "final").groupBy("run_id", "epoch", "label", known_guess).count()
     recency = F.expr("rank() OVER (PARTITION BY run_id ORDER BY epoch DESC)")
     last = materialize(finals.withColumn("recency", recency).where("recency = 1"))
     matrices = last.select("run_id", "epoch").distinct()
@@ -98,7 +104,7 @@ def fine_grid_from_winner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logged_ablation_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report, per study, the best accuracy with and without batch normalisation and their difference."""
-    epochs = run_epoch_accuracy(spark, data_dir)
+    epochs = epoch_accuracy(_labelled_guesses(spark, data_dir, "ablation"))
     best = epochs.groupBy("run_id").agg(F.max(100 * F.col("correct") / F.col("total")).alias("best"))
     runs = _runs_of(spark, data_dir, "ablation").join(best, "run_id", "left")
     sides = runs.groupBy("study_id").agg(

@@ -26,6 +26,12 @@ def test_log_reports_never_read_pixels(plan_of):
     assert "GreaterThanOrEqual(label,0)" in plan
 
 
+@pytest.mark.parametrize("job", [search_logs.logged_ablation_gains, search_logs.fine_grid_from_winner])
+def test_guesses_of_other_stages_are_dropped_before_any_shuffle(plan_of, job):
+    above_scan = plan_of(job).split("val_guesses.parquet")[0].rsplit("Exchange hashpartitioning", 1)[1]
+    assert re.search(r"HashAggregate.*BroadcastHashJoin \[run_id.*LeftSemi", above_scan, re.DOTALL)
+
+
 @pytest.mark.parametrize(
     "job",
     [car_scoring.prediction_diagnostics, photos.epoch_batches, search_logs.search_leaderboard],
