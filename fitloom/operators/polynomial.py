@@ -9,7 +9,7 @@ The caller chooses between two solvers:
   products up to twice the degree. Eight features at degree 7 have 41 million entries but only 319,770 distinct
   ones, which cuts both the arithmetic per row and the size of a task's result about 65-fold. It standardises
   the features first and adds a trace of ridge. Where the rows determine the fit, or the features are already
-  standardised, that changes nothing; otherwise it picks another of the equally good fits than 'qr' does.
+  standardised, it agrees with 'qr' to three places or more; otherwise it picks another of the equally good fits.
 
 Either summary also contains that of every lower degree, so a sweep takes one pass per solver.
 """

@@ -32,7 +32,7 @@ from fitloom.plans.cars import MEASURES, TARGET, accepted, load_feed
 from fitloom.runtime import materialize, output_folder, run_together
 from fitloom.sizing import spread
 
-# The degrees that are tried, each with its solver. On the standardised tuning inputs both solvers give the same fit.
+# The degrees that are tried, each with its solver. The two agree on the standardised tuning inputs.
 DEGREES = {1: QR, 2: QR, 3: QR, 4: QR, 5: MOMENTS, 6: MOMENTS, 7: MOMENTS}
 NEIGHBOR_COUNTS = range(1, 31)
 RESIDUAL_BINS = 20
