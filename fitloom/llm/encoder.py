@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -18,7 +21,12 @@ from fitloom.sizing import BROADCAST_BYTES
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
+# A plain word is a stem of Latin-1 letters and an ending of these marks, which may be empty.
+_LETTERS = "".join(letter for letter in map(chr, [*range(128), *range(192, 256)]) if letter.isalpha())
+_MARKS = ".,;:!?)"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]*$"
+
+_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 48
 # The library keeps well over a hundred bytes per token of a call.
 _WORDS_PER_CALL = 256
@@ -43,8 +51,10 @@ def load_encoder(definition: str) -> Encoder:
 class Encoder:
     """Gives the library's ids for whole texts, without added tokens, truncation or padding.
 
-    A tokenizer that splits at white space and drops it gives a word the same ids wherever it stands. Its
-    words are encoded once and remembered, which is about five times as fast. Any other encodes whole texts.
+    Text repeats its words, and many tokenizers give a word the same ids wherever it stands. Where a trial
+    shows that this one splits at white space and drops it, words are encoded once and remembered. Where it also
+    folds case and parts letters from marks, the forms of a plain word share one stem, which goes straight to the
+    tokenizer's model. That is several times as fast. Any other tokenizer encodes whole texts.
     """
 
     def __init__(self, definition: str):
@@ -52,8 +62,10 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special_strings = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.by_words = self._drops_white_space()
         self._known: dict[bytes, bytes] = {}
+        self._model_letters = {ord(letter): self._as_model_input(letter) for letter in _LETTERS}
+        self.by_words = self._drops_white_space()
+        self.by_stems = self.by_words and self._shares_stems()
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; a null text has none."""
@@ -61,8 +73,7 @@ class Encoder:
             return [np.array(self._ids(text or ""), ID_TYPE) for text in texts.to_pylist()]
         words = Words(texts)
         vocabulary, places = words.vocabulary()
-        encoded = pa.array(self._look_up(vocabulary.to_pylist()), pa.large_binary()).take(places)
-        _, offsets, content = encoded.buffers()
+        _, offsets, content = self._encode_vocabulary(vocabulary).take(places).buffers()
         edges = (np.frombuffer(offsets, np.int64)[words.firsts] // ID_TYPE.itemsize).tolist()
         ids = np.frombuffer(content, ID_TYPE, edges[-1])
         return [ids[start:stop] for start, stop in zip(edges, edges[1:])]
@@ -75,19 +86,55 @@ class Encoder:
         apart = list(chain.from_iterable(self._ids(word) for sample in samples for word in sample.split()))
         return all(not self._ids(gap) and self._ids(gap.join(samples)) == apart for gap in WHITE_SPACE.decode())
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
+    def _as_model_input(self, text: str) -> str:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+
+    def _shares_stems(self) -> bool:
+        if any(set(special) <= set(_LETTERS + _MARKS) for special in self.special_strings):
+            return False
+        stems = [*_LETTERS, _LETTERS, "The", "McDonald"]
+        return all(
+            self._ids(stem + ending) == [*np.frombuffer(ids, ID_TYPE), *self._ids(ending)]
+            for stem, ids in zip(stems, self._encode_stems([stem.encode().lower() for stem in stems]))
+            for ending in ("", *_MARKS, _MARKS)
+        )
+
+    def _encode_vocabulary(self, vocabulary: pa.Array) -> pa.Array:
+        spelled = vocabulary.view(pa.large_string())
+        is_plain = pc.match_substring_regex(spelled, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self.by_stems
+        plain = spelled.filter(is_plain)
+        stems = self._look_up(pc.ascii_lower(pc.ascii_rtrim(plain, _MARKS)), self._encode_stems)
+        endings = self._look_up(pc.utf8_ltrim(plain, _LETTERS), self._encode_words)
+        others = self._look_up(spelled.filter(~is_plain), self._encode_words)
+        joined = pc.binary_join_element_wise(stems, endings, pa.scalar(b"", pa.large_binary()))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([joined, others]).take(places)
+
+    def _look_up(self, spelled: pa.Array, encode_new: Callable[[list[bytes]], Iterator[bytes]]) -> pa.Array:
+        distinct = spelled.view(pa.large_binary()).dictionary_encode()
+        words = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(self._known.get, words))
-        for places in batched((place for place, ids in enumerate(encoded) if ids is None), _WORDS_PER_CALL):
-            new = [words[place].decode(errors="replace") for place in places]
-            encoding = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            edges = (np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * ID_TYPE.itemsize).tolist()
-            for place, start, stop in zip(places, edges, edges[1:]):
-                encoded[place] = ids[start:stop]
-                if len(words[place]) <= _LONGEST_REMEMBERED:
-                    self._known[words[place]] = encoded[place]
+        new = [place for place, ids in enumerate(encoded) if ids is None]
+        for place, ids in zip(new, encode_new([words[place] for place in new]), strict=True):
+            encoded[place] = ids
+            if len(words[place]) <= _LONGEST_REMEMBERED:
+                self._known[words[place]] = ids
         if len(self._known) > _REMEMBERED_WORDS:
             # Frequent words are met early, so the latest arrivals make room.
             for _ in range(len(self._known) - _REMEMBERED_WORDS * 3 // 4):
                 self._known.popitem()
-        return encoded
+        return pa.array(encoded, pa.large_binary()).take(distinct.indices)
+
+    def _encode_stems(self, stems: list[bytes]) -> Iterator[bytes]:
+        tokenize, letters = self.tokenizer.model.tokenize, self._model_letters
+        for stem in stems:
+            yield array("I", [token.id for token in tokenize(stem.decode().translate(letters))]).tobytes()
+
+    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        for some in batched((word.decode(errors="replace") for word in words), _WORDS_PER_CALL):
+            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoding.ids, ID_TYPE).tobytes()
+            edges = (np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize).tolist()
+            yield from (ids[start:stop] for start, stop in zip(edges, edges[1:]))
