@@ -3,27 +3,31 @@
 Trusted documents and the whole raw corpus each give a multinomial over hashed words and word pairs (as in Xie
 et al., 2023). A document's score is its log-likelihood ratio between the two, divided by its number of n-grams.
 Fitting is one pass that shuffles only bucket counts; judging is one projection.
+
+Spark interprets array lambdas entry by entry, so they are kept few and small: arrays are shifted and zipped whole.
 """
 
 from __future__ import annotations
 
 import json
 import math
+import re
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.frames import let, numbers_below, with_results
+from fitloom.llm.frames import let, with_results
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 
-_WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 # For the n-grams, a run of ASCII punctuation is a token of its own, so that "free!!" shares "!!" with "now!!".
-_TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
+# Java matches a class of listed characters several times as fast as one of ranges.
+_TOKEN = f"[^{re.escape(string.whitespace + string.punctuation)}]+|[{re.escape(string.punctuation)}]+"
 _MAX_BUCKETS = 1 << 20
 _BROADCAST_IDS = 1_000_000
 
@@ -38,11 +42,15 @@ class LikelihoodRatio:
         """The mean log ratio of a text's n-grams, or 0 if it has none."""
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
 
-        def mean(buckets: Column) -> Column:
-            total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
-            return total / F.greatest(F.size(buckets), F.lit(1))
+        def both_ratios(token: Column, before: Column) -> Column:
+            single, pair = _buckets(token, before, len(self.log_ratios))
+            return table[single] + table[pair]
+
+        def mean(tokens: Column) -> Column:
+            ratios = F.zip_with(tokens, _preceding(tokens), both_ratios)
+            return F.aggregate(ratios, F.lit(0.0), _add) / F.greatest(2.0 * F.size(tokens), F.lit(1.0))
 
-        return let(_ngram_buckets(text, len(self.log_ratios)), mean)
+        return let(_tokens(text), mean)
 
 
 def fit_likelihood_ratio(documents: DataFrame, trusted_ids: DataFrame, buckets: int = 1 << 14) -> LikelihoodRatio:
@@ -51,14 +59,15 @@ def fit_likelihood_ratio(documents: DataFrame, trusted_ids: DataFrame, buckets:
     The trusted counts are smoothed towards the raw ones with one n-gram per bucket, so without any trusted
     text all ratios are 1. Null ids are never trusted; repeated documents count each time, repeated ids once.
     """
-    if not 0 < buckets <= _MAX_BUCKETS:
-        raise ValueError(f"The number of buckets must be from 1 to {_MAX_BUCKETS:,}.")
+    if not 0 < buckets <= _MAX_BUCKETS or buckets.bit_count() != 1:
+        raise ValueError(f"The number of buckets must be a power of two up to {_MAX_BUCKETS:,}.")
     ids = trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct()
     ids = F.broadcast(ids) if trusted_ids.count() <= _BROADCAST_IDS else ids.hint("shuffle_hash")
-    ngrams = documents.select("doc_id", "text").join(ids, "doc_id", "left")
-    ngrams = ngrams.select("trusted", _ngram_buckets(F.col("text"), buckets).alias("buckets"))
-    # A plain explode would make Spark compute the buckets a second time, to filter out empty arrays.
-    uses = ngrams.select("trusted", F.explode_outer("buckets").alias("bucket")).where(F.col("bucket").isNotNull())
+    marked = documents.select("doc_id", "text").join(ids, "doc_id", "left")
+    split = marked.select("trusted", _tokens(F.col("text")).alias("token"))
+    places = split.select("trusted", F.inline(F.arrays_zip("token", _preceding(F.col("token")).alias("before"))))
+    own_buckets = _buckets(F.col("token"), F.col("before"), buckets)
+    uses = places.select("trusted", F.explode(F.array(*own_buckets)).alias("bucket"))
     counts = uses.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("trusted")).collect()
 
     all_raw, all_trusted = sum(row.raw for row in counts), sum(row.trusted for row in counts)
@@ -85,15 +94,16 @@ def apply_quality_rules(documents: DataFrame, ratio: LikelihoodRatio, min_log_ra
     Every row is judged alone, so ids may be null or repeated. An empty table gives an empty result.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
 
     def measure(words: Column) -> Column:
+        windows = _window_hashes(F.transform(words, lambda word: F.xxhash64(word)), REPEAT_WINDOW)
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
             "n_dup_lines": let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded))),
-            "n_repeat_words": let(F.transform(words, lambda word: F.xxhash64(word)), _repeated_words),
+            "n_repeat_words": let(windows, _repeated_words),
         }
         named = [count.cast("long").alias(name) for name, count in counts.items()]
         return F.struct(*named, ratio.score(text).alias("log_ratio"))
@@ -105,27 +115,41 @@ def apply_quality_rules(documents: DataFrame, ratio: LikelihoodRatio, min_log_ra
         verdicts = {"base_failed": failed, "kept": ~failed & (log_ratio >= min_log_ratio), "log_ratio": log_ratio}
         return {name: measured[name] for name in names} | verdicts
 
-    return with_results(documents, let(F.regexp_extract_all(text, F.lit(_WORD), 0), measure), judge)
+    return with_results(documents, let(F.array_remove(F.split(text, r"\s"), ""), measure), judge)
 
 
-def _ngram_buckets(text: Column, buckets: int) -> Column:
-    """The bucket of each token, and of each token together with the one before it."""
-    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0)
+def _add(total: Column, value: Column) -> Column:
+    return total + value
 
-    def singles_and_pairs(hashes: Column) -> Column:
-        singles = F.transform(hashes, lambda own: F.pmod(own, F.lit(buckets)))
-        pairs = F.transform(hashes, lambda own, place: F.pmod(F.hash(F.get(hashes, place - 1), own), F.lit(buckets)))
-        return F.concat(singles, pairs)
 
-    return let(F.transform(tokens, lambda token: F.hash(token)), singles_and_pairs)
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0)
 
 
-def _repeated_words(hashes: Column) -> Column:
-    """Count the words covered by windows that occur twice or more, by sorting the windows' hashes."""
+def _preceding(tokens: Column) -> Column:
+    return F.slice(F.concat(F.array(F.lit("")), tokens), 1, F.size(tokens))
+
+
+def _buckets(token: Column, before: Column, buckets: int) -> tuple[Column, Column]:
+    """The bucket of a token, and that of the token together with the one before it."""
+    return F.hash(token).bitwiseAND(buckets - 1), F.hash(before, token).bitwiseAND(buckets - 1)
+
 
-    def window_at(start: Column) -> Column:
-        content = F.xxhash64(*[hashes[start + step] for step in range(REPEAT_WINDOW)])
-        return F.struct(content.alias("content"), start.alias("start"))
+def _window_hashes(hashes: Column, length: int) -> Column:
+    """The hash of every ``length`` consecutive entries, from those of its two halves."""
+    if length == 1:
+        return hashes
+
+    def join_halves(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - length // 2, F.lit(0))
+        first, second = F.slice(halves, 1, count), F.slice(halves, 1 + length // 2, count)
+        return F.zip_with(first, second, lambda one, other: F.xxhash64(one, other))
+
+    return let(_window_hashes(hashes, length - length // 2), join_halves)
+
+
+def _repeated_words(windows: Column) -> Column:
+    """Count the words covered by windows that occur twice or more, by sorting the windows' hashes."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, place: Column) -> Column:
@@ -135,10 +159,8 @@ def _repeated_words(hashes: Column) -> Column:
 
     def covered(starts: Column) -> Column:
         new = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(new, F.lit(0), lambda total, words: total + words)
-
-    def count(windows: Column) -> Column:
-        all_differ = F.size(F.array_distinct(windows["content"])) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(F.sort_array(windows), repeated_starts), covered))
+        return F.aggregate(new, F.lit(0), _add)
 
-    return let(F.transform(numbers_below(F.size(hashes) - REPEAT_WINDOW + 1), window_at), count)
+    numbered = F.arrays_zip(windows.alias("content"), F.sequence(F.lit(1), F.size(windows)).alias("start"))
+    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
+    return F.when(all_differ, 0).otherwise(let(let(F.sort_array(numbered), repeated_starts), covered))
