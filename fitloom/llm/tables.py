@@ -1,4 +1,10 @@
-"""The corpus tables of a data folder, each stored as ``<name>.parquet``, and the default tokenizer."""
+"""The corpus tables of a data folder, each stored as ``<name>.parquet``, and the default tokenizer.
+
+``documents``  doc_id, text, and lang where languages are learned; any other columns are passed along
+``labels``     doc_id and quality (0 or 1), for some of the documents
+``benchmark``  item_id and text of the test items that training data must not quote
+``pages``      page_id, url and html
+"""
 
 from __future__ import annotations
 
@@ -7,13 +13,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.sources.files import Folder
-from fitloom.sources.tables import load_table
-
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int",
-    "pages": "page_id bigint, url string, html string",
-}
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -22,9 +21,7 @@ _SMALL_BYTES_PER_CORE = 4 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table. One without a declared schema, such as ``benchmark`` with ids of any type, is read as stored."""
-    path = f"{data_dir}/{name}.parquet"
-    return load_table(spark, path, SCHEMAS[name]) if name in SCHEMAS else spark.read.parquet(path)
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
