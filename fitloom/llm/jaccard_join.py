@@ -171,13 +171,13 @@ def _link(documents: DataFrame, length: int, similarity: float, count_links: boo
 def _groups_of_rows(texts: DataFrame, rows: DataFrame, members: DataFrame, shingling: _Shingling) -> DataFrame:
     """Add ``groups`` to the rows that may have a link, such that any two linked rows have a group in common."""
     searched = (members.agg(F.sum("n_shingles")).first()[0] or 0) * (1 - shingling.skipped)
-    repeats = repeated_keys(texts, shingling.searched_shingles, int(searched)).join(rows.hint("shuffle_hash"), ROW_KEY)
-    beyond_copies = F.filter(F.arrays_zip("counts", "keys"), lambda entry: entry["counts"] > F.col("copies"))
-    rarest_first = F.array_distinct(F.sort_array(F.flatten(F.collect_list(beyond_copies)))["keys"])
+    repeats = repeated_keys(texts, shingling.searched_shingles, int(searched), ["counts", "keys"])
     spare = shingling.least_shared(F.col("n_shingles")) - 1
+    hopeful = repeats.join(rows.hint("shuffle_hash"), ROW_KEY).where(F.size("keys") > spare)
+    beyond_copies = F.filter(F.arrays_zip("counts", "keys"), lambda entry: entry["counts"] > F.col("copies"))
+    rarest_first = F.array_distinct(F.sort_array(beyond_copies)["keys"])
     rarest = let(rarest_first, lambda shared: F.slice(shared, 1, F.greatest(F.size(shared) - spare, F.lit(0))))
-    prefixes = repeats.groupBy(*rows.columns).agg(rarest.alias("shingle"))
-    entries = store(prefixes.withColumn("shingle", F.explode("shingle")))
+    entries = store(hopeful.select(*rows.columns, F.explode(rarest).alias("shingle")))
 
     columns = join_group_summary(entries, ["shingle"], ROW_KEY, group=F.min(F.xxhash64(*ROW_KEY)), height=F.count("*"))
     met = columns.where(F.col("height") > 1)

@@ -1,7 +1,8 @@
 """Find which of the documents' keys, such as hashed n-grams, occur more than once in the whole corpus.
 
 A corpus has about as many keys as words. One shuffled row for each would cost several times the text, so
-tasks deal their keys into blocks and send one row of arrays per block. Each block is then counted by one task.
+occurrences travel in parcels, one row of arrays per destination. They go out to blocks of keys, which are
+counted by one task each, and those that are repeated come back to blocks of documents.
 
 Hot keys cannot swell a block. A task that meets a key often knows without asking that it is frequent: it tells
 the key's own block once, and spreads the other occurrences evenly over all blocks.
@@ -10,8 +11,8 @@ the key's own block once, and spreads the other occurrences evenly over all bloc
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -19,17 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fitloom.llm.frames import ROW_KEY
-from fitloom.llm.words import run_starts, text_slices
+from fitloom.llm.words import combine, run_starts, text_slices
 
 # The count that is reported for every key that occurs too often to be counted.
 FREQUENT = 2**31 - 1
 BLOCK_KEYS = 1 << 20
 
-_PARCELS = (
-    "block long, doc_id array<long>, text_hash array<long>, sizes array<int>, "
-    "keys array<long>, notes array<long>, frequent array<boolean>"
-)
-_REPEATS = "doc_id long, text_hash long, keys array<long>, notes array<long>, counts array<int>"
+_FIELD_TYPES = {"keys": "array<long>", "notes": "array<long>", "counts": "array<int>"}
+_PARCEL_HEAD = "block long, doc_id array<long>, text_hash array<long>, sizes array<int>"
 
 
 class Keys(NamedTuple):
@@ -45,92 +43,118 @@ class Keys(NamedTuple):
 
 
 def repeated_keys(
-    texts: DataFrame, list_keys: Callable[[pa.RecordBatch], Keys], expected: int, block_keys: int = BLOCK_KEYS
+    texts: DataFrame,
+    list_keys: Callable[[pa.RecordBatch], Keys],
+    expected: int,
+    fields: Sequence[str],
+    block_keys: int = BLOCK_KEYS,
 ) -> DataFrame:
     """Return the occurrences of keys that ``list_keys`` gives more than once over all of ``texts``.
 
-    ``texts`` has the row key and ``text``. The result has the row key and the parallel arrays ``keys``, ``notes``
-    and ``counts``, in any number of rows per document. A key has the same count wherever it is reported.
-    ``expected``, the rough number of all occurrences, only decides the number of blocks.
+    ``texts`` has the row key and ``text``. The result has one row per row key with such occurrences, and as
+    parallel arrays the ``fields`` asked for among ``keys``, ``notes`` and ``counts``. A key has the same count
+    wherever it is reported. ``expected``, the rough number of all occurrences, only decides the number of blocks.
     """
     blocks = max(math.ceil(expected / block_keys), texts.sparkSession.sparkContext.defaultParallelism)
-    # There are about as many loads as blocks, so this keeps one key from filling more than a quarter of a block.
-    often = min(max(block_keys // (4 * blocks), 2), 256)
+    exchange = _Exchange(list_keys, fields, blocks, block_keys)
+    sent, wanted = (", ".join(f"{name} {_FIELD_TYPES[name]}" for name in names) for names in (_FIELD_TYPES, fields))
     # A retried task must see its rows in the same order to route them the same way.
-    parcels = texts.sortWithinPartitions(*ROW_KEY).mapInArrow(
-        partial(_deal, list_keys, blocks, block_keys, often), _PARCELS
+    parcels = texts.sortWithinPartitions(*ROW_KEY).mapInArrow(exchange.send, f"{_PARCEL_HEAD}, {sent}")
+    replies = parcels.groupBy("block").applyInArrow(lambda block: exchange.count(block), f"{_PARCEL_HEAD}, {wanted}")
+    per_row = f"doc_id long, text_hash long, {wanted}"
+    return replies.groupBy("block").applyInArrow(lambda block: exchange.deliver(block), per_row)
+
+
+@dataclass(frozen=True)
+class _Exchange:
+    list_keys: Callable[[pa.RecordBatch], Keys]
+    fields: Sequence[str]
+    blocks: int
+    block_keys: int
+
+    @property
+    def often(self) -> int:
+        """There are about as many loads as blocks, so this keeps one key from filling over a quarter of a block."""
+        return min(max(self.block_keys // (4 * self.blocks), 2), 256)
+
+    def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row_keys, load in self._loads(batches):
+            counts = np.ones(len(load.keys), np.int32)
+            frequent = np.flatnonzero(_totals(load.keys, counts) >= self.often)
+            counts[frequent] = self.often
+            spread = np.delete(frequent, np.unique(load.keys[frequent], return_index=True)[1])
+            targets = load.routes % self.blocks
+            targets[spread] = (self._homes(row_keys)[load.rows[spread]] + spread // 4096) % self.blocks
+            yield _pack(targets, row_keys, load.rows, {"keys": load.keys, "notes": load.notes, "counts": counts})
+
+    def count(self, parcels: pa.Table) -> pa.Table:
+        row_keys, rows, fields = _unpack(parcels, _FIELD_TYPES)
+        counts = _totals(fields["keys"], fields["counts"])
+        fields["counts"] = np.where(counts < self.often, counts, FREQUENT).astype(np.int32)
+        repeated = np.flatnonzero(counts > 1)
+        reply = {name: fields[name][repeated] for name in self.fields}
+        return pa.table(_pack(self._homes(row_keys)[rows[repeated]], row_keys, rows[repeated], reply))
+
+    def deliver(self, parcels: pa.Table) -> pa.Table:
+        row_keys, rows, fields = _unpack(parcels, self.fields)
+        order = np.argsort(np.argsort(np.lexsort(row_keys))[rows])
+        owners = row_keys[:, rows[order]]
+        starts = run_starts(*owners)
+        lists = _lists(starts, {name: values[order] for name, values in fields.items()})
+        return pa.table(dict(zip(ROW_KEY, owners[:, starts])) | lists)
+
+    def _homes(self, row_keys: np.ndarray) -> np.ndarray:
+        return combine(*row_keys.astype(np.uint64)).view(np.int64) % self.blocks
+
+    def _loads(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Keys]]:
+        """Gather about a block's worth of occurrences at a time, with the row keys that their rows refer to."""
+        slices = text_slices(batches)
+        while True:
+            row_keys, parts, rows, size = [], [], 0, 0
+            while size < self.block_keys and (batch := next(slices, None)) is not None:
+                part = self.list_keys(batch)
+                row_keys.append(np.stack([batch[name].to_numpy() for name in ROW_KEY]))
+                parts.append(part._replace(rows=part.rows + rows))
+                rows, size = rows + len(batch), size + len(part.keys) + len(batch)
+            if not parts:
+                return
+            yield np.hstack(row_keys), Keys(*(np.concatenate(field).view(np.int64) for field in zip(*parts)))
+
+
+def _pack(
+    targets: np.ndarray, row_keys: np.ndarray, rows: np.ndarray, fields: Mapping[str, np.ndarray]
+) -> pa.RecordBatch:
+    """One parcel per target block, which names each row once and says how many of the occurrences are its own."""
+    order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
+    targets, rows = targets[order], rows[order]
+    parcel_starts, row_starts = run_starts(targets), run_starts(targets, rows)
+    per_row = dict(zip(ROW_KEY, row_keys[:, rows[row_starts]]))
+    per_row["sizes"] = np.diff(row_starts, append=len(rows)).astype(np.int32)
+    return pa.record_batch(
+        {"block": targets[parcel_starts]}
+        | _lists(np.searchsorted(row_starts, parcel_starts), per_row)
+        | _lists(parcel_starts, {name: values[order] for name, values in fields.items()})
     )
-    return parcels.groupBy("block").applyInArrow(lambda block: _count_block(block, often), _REPEATS)
-
-
-def _loads(
-    list_keys: Callable[[pa.RecordBatch], Keys], load_keys: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[np.ndarray, Keys]]:
-    """Gather about ``load_keys`` occurrences at a time, with the row keys that their rows refer to."""
-    slices = text_slices(batches)
-    while True:
-        row_keys, parts, rows, size = [], [], 0, 0
-        while size < load_keys and (batch := next(slices, None)) is not None:
-            part = list_keys(batch)
-            row_keys.append(np.stack([batch[name].to_numpy() for name in ROW_KEY]))
-            parts.append(part._replace(rows=part.rows + rows))
-            rows, size = rows + len(batch), size + len(part.keys) + len(batch)
-        if not parts:
-            return
-        yield np.concatenate(row_keys, axis=1), Keys(*(np.concatenate(field).view(np.int64) for field in zip(*parts)))
-
-
-def _deal(
-    list_keys: Callable[[pa.RecordBatch], Keys],
-    blocks: int,
-    load_keys: int,
-    often: int,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    for row_keys, load in _loads(list_keys, load_keys, batches):
-        frequent = _totals(load.keys, np.ones(len(load.keys), np.int64)) >= often
-        spread = np.flatnonzero(frequent)
-        spread = np.delete(spread, np.unique(load.keys[spread], return_index=True)[1])
-        targets = load.routes % blocks
-        targets[spread] = ((row_keys[0] ^ row_keys[1])[load.rows[spread]] + spread // 4096) % blocks
-
-        order = np.argsort(targets.astype(np.min_scalar_type(blocks)), kind="stable")
-        targets, rows = targets[order], load.rows[order]
-        parcel_starts, row_starts = run_starts(targets), run_starts(targets, rows)
-        per_row = dict(zip(ROW_KEY, row_keys[:, rows[row_starts]]))
-        per_row["sizes"] = np.diff(row_starts, append=len(rows)).astype(np.int32)
-        per_key = {"keys": load.keys[order], "notes": load.notes[order], "frequent": frequent[order]}
-        yield pa.record_batch(
-            {"block": targets[parcel_starts]}
-            | _lists(np.searchsorted(row_starts, parcel_starts), per_row)
-            | _lists(parcel_starts, per_key)
-        )
-
-
-def _count_block(parcels: pa.Table, often: int) -> pa.Table:
+
+
+def _unpack(parcels: pa.Table, fields: Sequence[str]) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
     def flat(name: str) -> np.ndarray:
-        return parcels[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        return parcels[name].combine_chunks().flatten().to_numpy()
 
-    keys, sizes = flat("keys"), flat("sizes")
-    counts = _totals(keys, np.where(flat("frequent"), often, 1))
-    repeated = np.flatnonzero(counts > 1)
-    rows = np.repeat(np.arange(len(sizes)), sizes)[repeated]
-    starts = run_starts(rows)
-    reported = np.where(counts[repeated] < often, counts[repeated], FREQUENT).astype(np.int32)
-    per_key = {"keys": keys[repeated], "notes": flat("notes")[repeated], "counts": reported}
-    return pa.table({name: flat(name)[rows[starts]] for name in ROW_KEY} | _lists(starts, per_key))
+    row_keys = np.stack([flat(name) for name in ROW_KEY])
+    return row_keys, np.repeat(np.arange(row_keys.shape[1]), flat("sizes")), {name: flat(name) for name in fields}
 
 
 def _totals(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """For each occurrence, the total weight of its key."""
     order = np.argsort(keys)
     starts = run_starts(keys[order])
-    totals = np.empty_like(weights)
+    totals = np.empty(len(keys), np.int64)
     totals[order] = np.repeat(np.add.reduceat(weights[order], starts), np.diff(starts, append=len(keys)))
     return totals
 
 
-def _lists(starts: np.ndarray, columns: dict[str, np.ndarray]) -> dict[str, pa.ListArray]:
+def _lists(starts: np.ndarray, columns: Mapping[str, np.ndarray]) -> dict[str, pa.ListArray]:
     return {
         name: pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
         for name, values in columns.items()

@@ -42,24 +42,20 @@ def mark_repeated_passages(documents: DataFrame, window: int = 35, block_keys: i
         raise ValueError("A window needs at least one word.")
     ship_package(documents.sparkSession)
     texts = keyed_texts(documents)
-    # Prose has about one anchor in two bytes per word of the window.
-    shared = repeated_keys(texts, partial(_list_anchors, window), text_bytes(texts) // window, block_keys)
-    suspects = store(_notes_per_row(shared))
+    # Prose has about as many anchors as its bytes divided by the window.
+    expected = text_bytes(texts) // window
+    suspects = store(repeated_keys(texts, partial(_list_anchors, window), expected, ["notes"], block_keys))
 
     windows_of_row = F.aggregate("notes", F.lit(0).cast("long"), lambda total, note: total + note % window + 1)
     expected = suspects.agg(F.sum(windows_of_row)).first()[0] or 0
     suspect_texts = texts.join(suspects.hint("shuffle_hash"), ROW_KEY)
-    verified = store(_notes_per_row(repeated_keys(suspect_texts, partial(_list_windows, window), expected, block_keys)))
+    verified = store(repeated_keys(suspect_texts, partial(_list_windows, window), expected, ["notes"], block_keys))
 
     found = unused_name(documents)
     removal = map_texts(partial(_remove_windows, window), REMOVAL_FIELDS, F.col(found)["notes"])
     return with_results(with_findings(documents, verified, found), removal, _result_columns).drop(found)
 
 
-def _notes_per_row(repeats: DataFrame) -> DataFrame:
-    return repeats.groupBy(*ROW_KEY).agg(F.flatten(F.collect_list("notes")).alias("notes"))
-
-
 def _result_columns(removal: Column) -> dict[str, Column]:
     return {
         "n_words": removal["n_words"],
