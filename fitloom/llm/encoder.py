@@ -26,8 +26,7 @@ _LETTERS = "".join(letter for letter in map(chr, [*range(128), *range(192, 256)]
 _MARKS = ".,;:!?)"
 _PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]*$"
 
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED = 48
+_MEMORY_BYTES, _MEMORY_CHUNKS = 32 << 20, 64
 # The library keeps well over a hundred bytes per token of a call.
 _WORDS_PER_CALL = 256
 
@@ -48,6 +47,31 @@ def load_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+class _Memory:
+    """The ids of the words met so far, in Arrow arrays, which take a fifth of the space of a dictionary."""
+
+    def __init__(self, encode_new: Callable[[list[bytes]], Iterator[bytes]]):
+        self._encode_new = encode_new
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
+
+    def look_up(self, spelled: pa.Array) -> pa.Array:
+        distinct = spelled.cast(pa.binary()).dictionary_encode()
+        asked_at = pc.index_in(self._known["word"], distinct.dictionary)
+        places = asked_at.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(distinct.dictionary)), places)
+        new_words = distinct.dictionary.take(new_places)
+        new_ids = pa.array(list(self._encode_new(new_words.to_pylist())), pa.binary())
+        found = pa.concat_arrays([*self._known["ids"].filter(asked_at.is_valid()).chunks, new_ids])
+
+        self._known = pa.concat_tables([self._known, pa.table({"word": new_words, "ids": new_ids})])
+        if self._known["word"].num_chunks > _MEMORY_CHUNKS:
+            self._known = self._known.combine_chunks()
+        while self._known.nbytes > _MEMORY_BYTES:
+            # Frequent words are met early, so the latest arrivals make room.
+            self._known = self._known.slice(0, self._known.num_rows * 3 // 4)
+        return found.cast(pa.large_binary()).take(np.argsort(np.append(places, new_places))[distinct.indices])
+
+
 class Encoder:
     """Gives the library's ids for whole texts, without added tokens, truncation or padding.
 
@@ -62,7 +86,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special_strings = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[bytes, bytes] = {}
+        self._stems, self._words = _Memory(self._encode_stems), _Memory(self._encode_words)
         self._model_letters = {ord(letter): self._as_model_input(letter) for letter in _LETTERS}
         self.by_words = self._drops_white_space()
         self.by_stems = self.by_words and self._shares_stems()
@@ -105,28 +129,13 @@ class Encoder:
         spelled = vocabulary.view(pa.large_string())
         is_plain = pc.match_substring_regex(spelled, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self.by_stems
         plain = spelled.filter(is_plain)
-        stems = self._look_up(pc.ascii_lower(pc.ascii_rtrim(plain, _MARKS)), self._encode_stems)
-        endings = self._look_up(pc.utf8_ltrim(plain, _LETTERS), self._encode_words)
-        others = self._look_up(spelled.filter(~is_plain), self._encode_words)
+        stems = self._stems.look_up(pc.ascii_lower(pc.ascii_rtrim(plain, _MARKS)))
+        endings = self._words.look_up(pc.utf8_ltrim(plain, _LETTERS))
+        others = self._words.look_up(spelled.filter(~is_plain))
         joined = pc.binary_join_element_wise(stems, endings, pa.scalar(b"", pa.large_binary()))
         places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
         return pa.concat_arrays([joined, others]).take(places)
 
-    def _look_up(self, spelled: pa.Array, encode_new: Callable[[list[bytes]], Iterator[bytes]]) -> pa.Array:
-        distinct = spelled.view(pa.large_binary()).dictionary_encode()
-        words = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(new, encode_new([words[place] for place in new]), strict=True):
-            encoded[place] = ids
-            if len(words[place]) <= _LONGEST_REMEMBERED:
-                self._known[words[place]] = ids
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words are met early, so the latest arrivals make room.
-            for _ in range(len(self._known) - _REMEMBERED_WORDS * 3 // 4):
-                self._known.popitem()
-        return pa.array(encoded, pa.large_binary()).take(distinct.indices)
-
     def _encode_stems(self, stems: list[bytes]) -> Iterator[bytes]:
         tokenize, letters = self.tokenizer.model.tokenize, self._model_letters
         for stem in stems:

@@ -62,6 +62,14 @@ def test_remembered_words_give_the_ids_of_the_whole_text(name, texts):
     assert encoder(name).by_words == encoder(name).by_stems == name.startswith("word")
 
 
+def test_forgetting_words_changes_nothing(monkeypatch):
+    monkeypatch.setattr("fitloom.llm.encoder._MEMORY_BYTES", 500)
+    random = Random(0)
+    for _ in range(20):
+        text = "".join(random.choices("abcD1.  ", k=500))
+        assert encoder().encode(pa.array([text]))[0].tolist() == library_ids(text)
+
+
 def test_chunks_stay_small_except_around_a_word_that_forces_them_wider():
     text = "some plain words " * 200 + "x" * 3000 + " and more words" * 200
     parts = list(spliced_ids(encoder(), text, 400, 80))
