@@ -4,15 +4,21 @@ A corpus has about as many keys as words. One shuffled row for each would cost s
 occurrences travel in parcels, one row of arrays per destination. They go out to blocks of keys, which are
 counted by one task each, and those that are repeated come back to blocks of documents.
 
+No sender addresses more than a fixed number of blocks, so parcels stay full however large the corpus is. Where
+there are more blocks, parcels take several hops, each of which settles one digit of their block's number.
+With the default sizes, one hop serves four thousand million occurrences and two serve 4,096 times as many.
+
 Hot keys cannot swell a block. A task that meets a key often knows without asking that it is frequent: it tells
-the key's own block once, and spreads the other occurrences evenly over all blocks.
+the key's own block once, and spreads the other occurrences evenly over all blocks within its reach.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +31,10 @@ from fitloom.llm.words import combine, run_starts, text_slices
 # The count that is reported for every key that occurs too often to be counted.
 FREQUENT = 2**31 - 1
 BLOCK_KEYS = 1 << 20
+FAN_OUT = 1 << 12
 
-_FIELD_TYPES = {"keys": "array<long>", "notes": "array<long>", "counts": "array<int>"}
+_FIELD_TYPES = {"keys": "array<long>", "notes": "array<long>", "counts": "array<int>", "targets": "array<long>"}
+_SENT_FIELDS = ("keys", "notes", "counts")
 _PARCEL_HEAD = "block long, doc_id array<long>, text_hash array<long>, sizes array<int>"
 
 
@@ -42,66 +50,110 @@ class Keys(NamedTuple):
     notes: np.ndarray
 
 
+class _Load(NamedTuple):
+    """The occurrences that one sender holds. ``rows`` gives each one's place among the ``row_keys``."""
+
+    sender: int
+    row_keys: np.ndarray
+    rows: np.ndarray
+    fields: dict[str, np.ndarray]
+
+
 def repeated_keys(
     texts: DataFrame,
     list_keys: Callable[[pa.RecordBatch], Keys],
     expected: int,
     fields: Sequence[str],
     block_keys: int = BLOCK_KEYS,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Return the occurrences of keys that ``list_keys`` gives more than once over all of ``texts``.
 
     ``texts`` has the row key and ``text``. The result has one row per row key with such occurrences, and as
     parallel arrays the ``fields`` asked for among ``keys``, ``notes`` and ``counts``. A key has the same count
-    wherever it is reported. ``expected``, the rough number of all occurrences, only decides the number of blocks.
+    wherever it is reported; with the default sizes it is exact below 256 in a corpus of any size. ``expected``, the
+    rough number of all occurrences, only decides the number of blocks.
     """
-    blocks = max(math.ceil(expected / block_keys), texts.sparkSession.sparkContext.defaultParallelism)
-    exchange = _Exchange(list_keys, fields, blocks, block_keys)
-    sent, wanted = (", ".join(f"{name} {_FIELD_TYPES[name]}" for name in names) for names in (_FIELD_TYPES, fields))
+    if fan_out < 2:
+        raise ValueError("A sender must reach at least two blocks.")
+    needed = max(math.ceil(expected / block_keys), texts.sparkSession.sparkContext.defaultParallelism)
+    hops = next(hops for hops in count(1) if fan_out**hops >= needed)
+    width = next(width for width in count(1) if width**hops >= needed)
+    exchange = _Exchange(list_keys, fields, width**hops, width, block_keys)
+
+    def schema(head: str, names: Iterable[str]) -> str:
+        return ", ".join([head, *(f"{name} {_FIELD_TYPES[name]}" for name in names)])
+
+    def parcel_schema(names: Sequence[str], hops_left: int) -> str:
+        return schema(_PARCEL_HEAD, [*names, "targets"] if hops_left > 1 else names)
+
+    def per_block(parcels: DataFrame, step: Callable[[_Load], pa.RecordBatch], result: str) -> DataFrame:
+        return parcels.groupBy("block").applyInArrow(lambda block: pa.table(step(_unpack(block))), result)
+
+    def relay(parcels: DataFrame, step: Callable[..., pa.RecordBatch], names: Sequence[str]) -> DataFrame:
+        for hops_left in reversed(range(1, hops)):
+            parcels = per_block(parcels, partial(step, reach=width**hops_left), parcel_schema(names, hops_left))
+        return parcels
+
     # A retried task must see its rows in the same order to route them the same way.
-    parcels = texts.sortWithinPartitions(*ROW_KEY).mapInArrow(exchange.send, f"{_PARCEL_HEAD}, {sent}")
-    replies = parcels.groupBy("block").applyInArrow(lambda block: exchange.count(block), f"{_PARCEL_HEAD}, {wanted}")
-    per_row = f"doc_id long, text_hash long, {wanted}"
-    return replies.groupBy("block").applyInArrow(lambda block: exchange.deliver(block), per_row)
+    sent = texts.sortWithinPartitions(*ROW_KEY).mapInArrow(exchange.send, parcel_schema(_SENT_FIELDS, hops))
+    arrived = relay(sent, exchange.spread_and_forward, _SENT_FIELDS)
+    replies = relay(per_block(arrived, exchange.reply, parcel_schema(fields, hops)), exchange.forward, fields)
+    return per_block(replies, _deliver, schema("doc_id long, text_hash long", fields))
 
 
 @dataclass(frozen=True)
 class _Exchange:
+    """Each hop divides the ``blocks`` within an occurrence's reach by ``width``, until one is left.
+
+    On the way out, an occurrence weighs 1, or ``often`` if it tells its key's block that the key is frequent,
+    or more than that if it has been sent elsewhere.
+    """
+
     list_keys: Callable[[pa.RecordBatch], Keys]
     fields: Sequence[str]
     blocks: int
+    width: int
     block_keys: int
 
     @property
     def often(self) -> int:
-        """There are about as many loads as blocks, so this keeps one key from filling over a quarter of a block."""
-        return min(max(self.block_keys // (4 * self.blocks), 2), 256)
+        """A block hears from about ``width`` senders, so this keeps one key from more than doubling it."""
+        return min(max(self.block_keys // self.width, 2), BLOCK_KEYS // FAN_OUT)
 
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row_keys, load in self._loads(batches):
-            counts = np.ones(len(load.keys), np.int32)
-            frequent = np.flatnonzero(_totals(load.keys, counts) >= self.often)
-            counts[frequent] = self.often
-            spread = np.delete(frequent, np.unique(load.keys[frequent], return_index=True)[1])
-            targets = load.routes % self.blocks
-            targets[spread] = (self._homes(row_keys)[load.rows[spread]] + spread // 4096) % self.blocks
-            yield _pack(targets, row_keys, load.rows, {"keys": load.keys, "notes": load.notes, "counts": counts})
-
-    def count(self, parcels: pa.Table) -> pa.Table:
-        row_keys, rows, fields = _unpack(parcels, _FIELD_TYPES)
-        counts = _totals(fields["keys"], fields["counts"])
-        fields["counts"] = np.where(counts < self.often, counts, FREQUENT).astype(np.int32)
+        for row_keys, listed in self._loads(batches):
+            counts, targets = np.ones(len(listed.keys), np.int32), listed.routes % self.blocks
+            fields = {"keys": listed.keys, "notes": listed.notes, "counts": counts, "targets": targets}
+            yield self.spread_and_forward(_Load(self._homes(row_keys)[0], row_keys, listed.rows, fields), self.blocks)
+
+    def spread_and_forward(self, load: _Load, reach: int) -> pa.RecordBatch:
+        keys, counts, targets = load.fields["keys"], load.fields["counts"].copy(), load.fields["targets"].copy()
+        frequent = np.flatnonzero((_totals(keys, counts) >= self.often) & (counts <= self.often))
+        if reach < self.blocks:
+            # Parcels arrive in any order, but a retried task must route their contents the same way.
+            contents = [*load.row_keys[:, load.rows[frequent]], *(values[frequent] for values in load.fields.values())]
+            frequent = frequent[np.lexsort(contents[::-1])]
+        spread = np.delete(frequent, np.unique(keys[frequent], return_index=True)[1])
+        counts[frequent] = self.often
+        counts[spread] += 1
+        draws = self._homes(load.row_keys)[load.rows[spread]] + np.arange(len(spread)) // self.often
+        targets[spread] += draws % reach - targets[spread] % reach
+        return self.forward(load._replace(fields=load.fields | {"counts": counts, "targets": targets}), reach)
+
+    def forward(self, load: _Load, reach: int) -> pa.RecordBatch:
+        """The next block shares its leading digits with the target and the others with the sender."""
+        targets, further = load.fields["targets"], reach // self.width
+        fields = {name: values for name, values in load.fields.items() if name != "targets" or further > 1}
+        return _pack(targets - targets % further + load.sender % further, load.row_keys, load.rows, fields)
+
+    def reply(self, load: _Load) -> pa.RecordBatch:
+        counts = _totals(load.fields["keys"], load.fields["counts"])
+        known = load.fields | {"counts": np.where(counts < self.often, counts, FREQUENT).astype(np.int32)}
         repeated = np.flatnonzero(counts > 1)
-        reply = {name: fields[name][repeated] for name in self.fields}
-        return pa.table(_pack(self._homes(row_keys)[rows[repeated]], row_keys, rows[repeated], reply))
-
-    def deliver(self, parcels: pa.Table) -> pa.Table:
-        row_keys, rows, fields = _unpack(parcels, self.fields)
-        order = np.argsort(np.argsort(np.lexsort(row_keys))[rows])
-        owners = row_keys[:, rows[order]]
-        starts = run_starts(*owners)
-        lists = _lists(starts, {name: values[order] for name, values in fields.items()})
-        return pa.table(dict(zip(ROW_KEY, owners[:, starts])) | lists)
+        rows = load.rows[repeated]
+        fields = {name: known[name][repeated] for name in self.fields} | {"targets": self._homes(load.row_keys)[rows]}
+        return self.forward(load._replace(rows=rows, fields=fields), self.blocks)
 
     def _homes(self, row_keys: np.ndarray) -> np.ndarray:
         return combine(*row_keys.astype(np.uint64)).view(np.int64) % self.blocks
@@ -137,12 +189,22 @@ def _pack(
     )
 
 
-def _unpack(parcels: pa.Table, fields: Sequence[str]) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+def _unpack(parcels: pa.Table) -> _Load:
     def flat(name: str) -> np.ndarray:
         return parcels[name].combine_chunks().flatten().to_numpy()
 
     row_keys = np.stack([flat(name) for name in ROW_KEY])
-    return row_keys, np.repeat(np.arange(row_keys.shape[1]), flat("sizes")), {name: flat(name) for name in fields}
+    rows = np.repeat(np.arange(row_keys.shape[1]), flat("sizes"))
+    fields = {name: flat(name) for name in parcels.column_names if name in _FIELD_TYPES}
+    return _Load(parcels["block"][0].as_py(), row_keys, rows, fields)
+
+
+def _deliver(load: _Load) -> pa.RecordBatch:
+    order = np.argsort(np.argsort(np.lexsort(load.row_keys))[load.rows])
+    owners = load.row_keys[:, load.rows[order]]
+    starts = run_starts(*owners)
+    lists = _lists(starts, {name: values[order] for name, values in load.fields.items()})
+    return pa.record_batch(dict(zip(ROW_KEY, owners[:, starts])) | lists)
 
 
 def _totals(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
