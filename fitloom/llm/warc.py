@@ -189,8 +189,20 @@ def _roll(
 
 def _commit_file(system: FileSystem, folder: str, stem: str, records: Iterable[tuple[int | None, bytes]]) -> dict:
     draft = f"{folder}/.{stem}-{uuid.uuid4().hex}.tmp"
+    try:
+        entry = _write_file(system, draft, records)
+        name = f"{stem}-{entry['sha256'][:16]}.warc.gz"
+        if system.get_file_info(f"{folder}/{name}").type == FileType.NotFound:
+            system.move(draft, f"{folder}/{name}")
+        return entry | {"file_name": name}
+    finally:
+        if system.get_file_info(draft).is_file:
+            system.delete_file(draft)
+
+
+def _write_file(system: FileSystem, path: str, records: Iterable[tuple[int | None, bytes]]) -> dict:
     entry, checksum = {"n_records": 0, "n_bytes": 0}, hashlib.sha256()
-    with system.open_output_stream(draft, compression=None, buffer_size=_BATCH_BYTES) as stream:
+    with system.open_output_stream(path, compression=None, buffer_size=_BATCH_BYTES) as stream:
         for page_id, record in records:
             stream.write(record)
             checksum.update(record)
@@ -198,12 +210,7 @@ def _commit_file(system: FileSystem, folder: str, stem: str, records: Iterable[t
             entry["last_page_id"] = page_id
             entry["n_records"] += 1
             entry["n_bytes"] += len(record)
-    name = f"{stem}-{checksum.hexdigest()[:16]}.warc.gz"
-    if system.get_file_info(f"{folder}/{name}").type == FileType.NotFound:
-        system.move(draft, f"{folder}/{name}")
-    else:
-        system.delete_file(draft)
-    return entry | {"file_name": name, "sha256": checksum.hexdigest()}
+    return entry | {"sha256": checksum.hexdigest()}
 
 
 def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,10 +7,11 @@ import re
 from random import Random
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from fitloom.llm.warc import ArchiveFormat, read_warc, write_warc
+from fitloom.llm.warc import ArchiveFormat, _commit_file, read_warc, write_warc
 from fitloom.sizing import small_frame
 from tests.helpers import session_settings
 from tests.llm.corpora import in_any_order, prose, with_clashing_columns
@@ -69,6 +70,7 @@ def test_a_stopped_run_leaves_the_earlier_archive_and_damage_is_noticed(spark, t
     name = write_warc(pages, str(tmp_path)).first().file_name
     with pytest.raises(Exception, match="compression level"):
         write_warc(pages.withColumn("html", F.lit("other")), str(tmp_path), ArchiveFormat(gzip_level=99))
+    assert set(files_in(tmp_path)) == {name}
     (tmp_path / "part-00000-00001-stray.warc.gz").write_bytes(b"left by a lost task")
     assert [record.payload for record in read_warc(spark, str(tmp_path)).collect()] == [b"hello"]
 
@@ -79,6 +81,16 @@ def test_a_stopped_run_leaves_the_earlier_archive_and_damage_is_noticed(spark, t
             read_warc(spark, str(tmp_path)).collect()
 
 
+def test_a_task_that_fails_within_a_file_leaves_no_draft(tmp_path):
+    def records():
+        yield 1, b"first record"
+        raise OSError("input lost")
+
+    with pytest.raises(OSError, match="input lost"):
+        _commit_file(LocalFileSystem(), str(tmp_path), "part-00000-00000", records())
+    assert not files_in(tmp_path)
+
+
 def test_awkward_rows(spark, tmp_path):
     long, tricky = "é字" * 2_000_000, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
     rows = [
