@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.llm.decontamination import drop_contaminated
-from fitloom.llm.frames import store
+from fitloom.llm.frames import store_result
 from fitloom.llm.jaccard_join import drop_near_duplicates
 from fitloom.llm.line_dedup import mark_repeated_lines
 from fitloom.llm.packing import pack_documents
@@ -61,8 +61,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder. Each result is written as Parquet and read again."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the documents of a data folder. Each result is written as Parquet and read again.
+
+    Once a stage's result is written, its working tables and the result before it are removed. The shared folder
+    thus never holds more than two copies of the corpus and the working tables of one stage.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_documents(spark, sf_dir)
+        *earlier, (_, stage) = stages
+        return store_result(lambda: stage(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.runtime import materialize_columns
+from fitloom.runtime import materialize_columns, partitioned_copy
 
 # What is found about a row is filed under these two columns, so ids may be missing or used twice.
 ROW_KEY = ["doc_id", "text_hash"]
@@ -15,6 +17,7 @@ ROW_KEY = ["doc_id", "text_hash"]
 NO_ID = 2**63 - 1
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_working_tables: ContextVar[ExitStack | None] = ContextVar("working_tables", default=None)
 
 
 def row_key() -> list[Column]:
@@ -38,15 +41,26 @@ def shuffle_partitions(df: DataFrame) -> int:
 
 def store(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder, where it outlives any executor, and free the shuffle files behind it."""
-    settings = df.sparkSession.conf
+    settings, working_tables = df.sparkSession.conf, _working_tables.get()
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize_columns(df)
+        return materialize_columns(df) if working_tables is None else working_tables.enter_context(partitioned_copy(df))
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def store_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and then remove the tables that it stored on the way, also if it fails."""
+    with ExitStack() as working_tables:
+        outer = _working_tables.set(working_tables)
+        try:
+            result = build()
+        finally:
+            _working_tables.reset(outer)
+        return store(result)
+
+
 def unused_name(df: DataFrame) -> str:
     taken = {name.lower() for name in df.columns}
     return next(name for number in range(len(taken) + 1) if (name := f"_step{number}") not in taken)

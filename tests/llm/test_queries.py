@@ -5,12 +5,15 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fitloom.llm import queries, queries_sql
-from fitloom.llm.frames import join_group_summary, store
+from fitloom.llm.frames import join_group_summary, store, store_result
 from fitloom.llm.tables import read_documents
+from fitloom.runtime import shared_folder
+from fitloom.sources.files import Folder
 from tests.helpers import assert_same_rows, data_folder, run_sql, session_settings
 from tests.llm.corpora import assert_extras_pass, awkward_rows, stored_rows, with_clashing_columns
 
@@ -103,5 +106,18 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tiny_dir):
     assert {piece.doc_id for piece in corpus_pipeline.pack_sequences(spark, docs, tiny_dir).collect()} == set(kept)
 
 
-def test_the_pipeline_runs_on_an_empty_table(spark, tiny_dir, tmp_path):
+def test_the_pipeline_runs_on_an_empty_table_and_leaves_only_its_result(spark, tiny_dir, tmp_path):
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.names())
     assert corpus_pipeline.run(spark, data_folder(tiny_dir, tmp_path, documents=[])).isEmpty()
+    assert len(set(shared.names()) - before) == 1
+
+
+def test_working_tables_go_after_success_and_failure_and_earlier_ones_stay(spark):
+    earlier, shared = store(spark.range(5)), Folder(spark, shared_folder(spark))
+    before = set(shared.names())
+    with pytest.raises(AnalysisException):
+        store_result(lambda: store(earlier).select("absent"))
+    assert set(shared.names()) <= before
+    result = store_result(lambda: store(store_result(lambda: store(earlier).where("id > 0"))).where("id < 4"))
+    assert (len(set(shared.names()) - before), result.count(), earlier.count()) == (1, 3, 5)
