@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-import argparse
 import importlib
-import inspect
-import json
 import pkgutil
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
 from fitloom import plans, streaming
-from fitloom.runtime import build_session
+from fitloom.command_line import Job, run_command
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs() -> dict[str, Job]:
     """The jobs that the modules of ``plans`` and ``streaming`` list in their ``JOBS``."""
     modules = [
         importlib.import_module(module.name)
@@ -25,42 +20,8 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return {job.__name__: job for module in modules for job in getattr(module, "JOBS", ())}
 
 
-def _setting(text: str) -> tuple[str, object]:
-    name, separator, value = text.partition("=")
-    if not separator:
-        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
-    try:
-        return name, json.loads(value)
-    except json.JSONDecodeError:
-        return name, value
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
-    parser = argparse.ArgumentParser(prog="fitloom", description="Run a job, or list the jobs if none is named.")
-    parser.add_argument("job", nargs="?")
-    parser.add_argument("data_dir", nargs="?", help="the folder that holds the input tables")
-    parser.add_argument("--out", help="where a job that stores results puts them")
-    parser.add_argument(
-        "--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a job argument"
-    )
-    parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
-    options = parser.parse_args(arguments)
-
-    if options.job is None:
-        for name, job in jobs.items():
-            print(f"{name:<28} {inspect.getdoc(job).splitlines()[0]}")
-        return
-    if options.job not in jobs:
-        parser.error(f"unknown job {options.job!r}; run without arguments to list the jobs")
-    if options.data_dir is None:
-        parser.error("a job needs the folder that holds its input tables")
-    job = jobs[options.job]
-    settings = dict(options.set) | ({"out_dir": options.out} if options.out else {})
-    accepted = list(inspect.signature(job).parameters)[2:]
-    if unknown := [name for name in settings if name not in accepted]:
-        parser.error(f"{options.job} does not take {unknown[0]}; it takes {', '.join(accepted) or 'nothing else'}")
-    job(build_session(options.job), options.data_dir, **settings).show(options.show, truncate=60)
+    run_command("fitloom", find_jobs(), arguments)
 
 
 if __name__ == "__main__":
