@@ -2,16 +2,17 @@
 
 Each task cuts its documents into shards and builds an FM-index over each shard's words. The benchmark's
 phrases are searched backwards through it, their occurrences are located from sampled suffix positions, and
-these are merged into spans to remove. Words are compared by their spelling, not by hashes. The corpus is
-never shuffled; the benchmark is broadcast in blocks of checked size, with one pass per block.
+these are merged into spans to remove. Words are compared by their spelling, not by hashes.
+
+The benchmark is broadcast in blocks of checked size, one at a time, with one pass over the corpus for each. With a
+single block nothing is shuffled. Further blocks store only their hits, which join the corpus once for the last pass.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.fm_index import FMIndex
-from fitloom.llm.frames import store, with_results
+from fitloom.llm.frames import ROW_KEY, keyed_texts, store, unused_name, with_findings, with_results
 from fitloom.llm.words import NOT_ALPHANUMERIC, REMOVAL_FIELDS, SLICE_BYTES, Words, as_struct, map_texts, ranges
 from fitloom.runtime import ship_package
 
 _END_OF_TEXT, _FIRST_WORD = 1, 2
+_HIT_COLUMNS = ("hit_spans", "item_ids")
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,8 @@ class _Phrases:
     item_ids: list[str | None]
 
     @classmethod
-    def of(cls, block: pa.Table, window: int) -> _Phrases:
+    def of(cls, rows: DataFrame, window: int) -> _Phrases:
+        block = rows.toArrow()
         words = Words(block["text"].combine_chunks(), NOT_ALPHANUMERIC, fold_case=True)
         lengths = np.clip(words.counts, 1, window)
         starts = ranges(words.firsts[:-1], words.counts - lengths + 1)
@@ -71,19 +74,22 @@ def mark_contamination(
     if window < 1:
         raise ValueError("A window needs at least one word.")
     ship_package(documents.sparkSession)
-    no_spans = F.array().cast("array<struct<start long, stop long>>")
-    marked = documents.withColumns({"hit_spans": no_spans, "item_ids": F.array().cast("array<string>")})
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        phrases = documents.sparkSession.sparkContext.broadcast(_Phrases.of(block, window))
-        found = map_texts(
-            partial(_search_shard, phrases),
-            f"{REMOVAL_FIELDS}, item_ids array<string>",
-            F.col("hit_spans.start"),
-            F.col("hit_spans.stop"),
-            slice_bytes=shard_bytes,
-        )
-        marked = with_results(store(marked) if number else marked, found, _result_columns)
-    return marked
+    broadcast = documents.sparkSession.sparkContext.broadcast
+    *first_blocks, last_block = _blocks(benchmark, block_bytes)
+    no_hits = F.lit(None).cast("struct<hit_spans array<struct<start long, stop long>>, item_ids array<string>>")
+    hits = []
+    for block in first_blocks:
+        phrases = broadcast(_Phrases.of(block, window))
+        marked = _mark_block(keyed_texts(documents), phrases, no_hits, shard_bytes)
+        hits.append(store(marked.where(F.col("n_hit") > 0).select(*ROW_KEY, *_HIT_COLUMNS)))
+        phrases.destroy()
+
+    phrases = broadcast(_Phrases.of(last_block, window))
+    if not hits:
+        return _mark_block(documents, phrases, no_hits, shard_bytes)
+    gathered = [F.flatten(F.collect_set(name)).alias(name) for name in _HIT_COLUMNS]
+    earlier, name = reduce(DataFrame.union, hits).groupBy(*ROW_KEY).agg(*gathered), unused_name(documents)
+    return _mark_block(with_findings(documents, earlier, name), phrases, F.col(name), shard_bytes).drop(name)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -92,18 +98,25 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
     return marked.where(F.col("n_hit") == 0).select("document.*")
 
 
-def _result_columns(found: Column) -> dict[str, Column]:
-    return {
-        "n_words": found["n_words"],
-        "n_hit": found["n_removed"],
-        "hit_spans": found["spans"],
-        "item_ids": F.sort_array(F.array_union("item_ids", found["item_ids"])),
-        "clean_text": F.coalesce(found["kept_text"], "text"),
-    }
+def _mark_block(documents: DataFrame, phrases: Broadcast, earlier: Column, shard_bytes: int) -> DataFrame:
+    """Search for one block's phrases, and merge their hits with the ``earlier`` ones, which may be null."""
+
+    def result_columns(found: Column) -> dict[str, Column]:
+        return {
+            "n_words": found["n_words"],
+            "n_hit": found["n_removed"],
+            "hit_spans": found["spans"],
+            "item_ids": F.sort_array(F.array_union(F.coalesce(earlier["item_ids"], F.array()), found["item_ids"])),
+            "clean_text": F.coalesce(found["kept_text"], "text"),
+        }
+
+    spans, fields = earlier["hit_spans"], f"{REMOVAL_FIELDS}, item_ids array<string>"
+    search = map_texts(partial(_search_shard, phrases), fields, spans["start"], spans["stop"], slice_bytes=shard_bytes)
+    return with_results(documents, search, result_columns)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """Fetch the items in blocks that measure at most ``block_bytes`` beyond their largest item."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """Divide the items into blocks that measure at most ``block_bytes`` beyond their largest item."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
     count = max(1, math.ceil((items.agg(F.sum(size)).first()[0] or 0) / block_bytes))
@@ -113,8 +126,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         if excess.where(F.col("bytes") > block_bytes).isEmpty():
             break
         count += math.ceil(count / 4)
-    for number in range(count):
-        yield items.where(F.pmod(draw, F.lit(count)) == number).toArrow()
+    return [items.where(F.pmod(draw, F.lit(count)) == number) for number in range(count)]
 
 
 def _search_shard(block: Broadcast, texts: pa.Array, earlier_starts: pa.Array, earlier_stops: pa.Array) -> pa.Array:

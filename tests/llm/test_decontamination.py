@@ -7,7 +7,9 @@ from hypothesis import strategies as st
 
 from fitloom.llm.decontamination import drop_contaminated, mark_contamination
 from fitloom.llm.fm_index import FMIndex, suffix_array
+from fitloom.runtime import shared_folder
 from fitloom.sizing import small_frame
+from fitloom.sources.files import Folder
 from tests.llm import plain
 from tests.llm.corpora import (
     assert_extras_pass,
@@ -61,12 +63,24 @@ def test_a_phrase_does_not_run_from_one_document_into_the_next(spark):
     assert in_any_order(kept.collect()) == [(1, "blue red"), (1, "red green")]
 
 
-def test_awkward_rows(spark):
+def test_further_blocks_store_their_hits_and_no_copy_of_the_corpus(spark):
+    random = Random(3)
+    documents = [(number, " ".join(prose(random, 2000))) for number in range(100)]
+    benchmark = [(number, " ".join(text.split()[:12])) for number, text in documents[:6]]
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.names())
+    marked = mark_contamination(corpus(spark, documents), items(spark, benchmark), block_bytes=200)
+    assert findings(marked) == in_any_order(plain.contamination(documents, benchmark))
+    assert 0 < sum(map(shared.size, set(shared.names()) - before)) < sum(len(text) for _, text in documents) / 20
+
+
+@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 100}], ids=["whole", "in blocks"])
+def test_awkward_rows(spark, sizes):
     rows = awkward_rows()
     benchmark = [(1, None), (2, "?!"), (None, "One"), (10, rows[6][1][-200:])]
-    benchmark += [(9, "é 字字"), (9, "é 字字"), (11, "É")]
+    benchmark += [(9, "é 字字"), (9, "é 字字"), (11, "É"), (12, " ".join(rows[8][1].split()[:3]))]
     documents = with_clashing_columns(corpus(spark, rows))
-    marked = mark_contamination(documents, items(spark, benchmark))
+    marked = mark_contamination(documents, items(spark, benchmark), **sizes)
     assert findings(marked) == in_any_order(plain.contamination(rows, benchmark))
     assert_extras_pass(marked, "n_words", "clean_text", "item_ids")
     assert_extras_pass(drop_contaminated(documents, items(spark, benchmark)))
