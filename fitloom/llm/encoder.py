@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-import os
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from fitloom.llm.words import WHITE_SPACE, Words
-from fitloom.runtime import ship_package
-from fitloom.sizing import BROADCAST_BYTES
 
 ID_TYPE = np.dtype("<u4")
 
@@ -31,22 +25,6 @@ _MEMORY_BYTES, _MEMORY_CHUNKS = 32 << 20, 64
 _WORDS_PER_CALL = 256
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer's JSON file from this machine to the executors, which need no copy of their own."""
-    if os.path.getsize(path) > BROADCAST_BYTES:
-        raise ValueError(f"{path} is larger than {BROADCAST_BYTES:,} bytes.")
-    ship_package(spark)
-    with open(path, encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(file.read())
-
-
-@lru_cache(maxsize=1)
-def load_encoder(definition: str) -> Encoder:
-    """The encoder of a worker process, which its later tasks reuse."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Encoder(definition)
-
-
 class _Memory:
     """The ids of the words met so far, in Arrow arrays, which take a fifth of the space of a dictionary."""
 
@@ -102,6 +80,9 @@ class Encoder:
         ids = np.frombuffer(content, ID_TYPE, edges[-1])
         return [ids[start:stop] for start, stop in zip(edges, edges[1:])]
 
+    def encode_with_offsets(self, text: str) -> Encoding:
+        return self.tokenizer.encode(text, add_special_tokens=False)
+
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 

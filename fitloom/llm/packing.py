@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fitloom.llm.encoder import ID_TYPE, load_encoder, share_tokenizer
+from fitloom.llm.encoder import ID_TYPE
 from fitloom.llm.frames import shuffle_partitions, text_bytes
+from fitloom.llm.tokenizer_files import load_encoder, share_tokenizer
 from fitloom.llm.words import text_slices
 
 _PIECES = pa.schema(
@@ -141,7 +142,7 @@ def _cut(
 ) -> Iterator[tuple[int, _Piece]]:
     ending = np.array([end_id], ID_TYPE)
     for rows in text_slices(batches):
-        encoded = load_encoder(definition.value).encode(rows["text"])
+        encoded = load_encoder(*definition.value).encode(rows["text"])
         for shard, doc_id, ids in zip(rows["shard"].to_pylist(), rows["doc_id"].to_pylist(), encoded):
             whole = np.concatenate([ids, ending])
             for number, start in enumerate(range(0, len(whole), capacity)):

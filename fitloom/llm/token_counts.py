@@ -23,8 +23,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.encoder import Encoder, load_encoder, share_tokenizer
 from fitloom.llm.frames import with_results
+from fitloom.llm.tokenizer_files import AnyEncoder, load_encoder, share_tokenizer
 from fitloom.llm.words import map_texts
 
 # How many characters a split pattern may look past a match, as for the endings 're and 'll.
@@ -34,7 +34,7 @@ _LOOKAHEAD = 4
 def count_tokens(
     documents: DataFrame, tokenizer_file: str, chunk_chars: int = 32_768, overlap_chars: int = 128
 ) -> DataFrame:
-    """Add ``n_bytes`` (UTF-8) and ``n_tokens``, as the tokenizer in a JSON file gives them for the whole text.
+    """Add ``n_bytes`` (UTF-8) and ``n_tokens``, as a ``.json`` or ``.model`` tokenizer gives them for the whole text.
 
     No special token is added; special strings inside a text count as the tokenizer treats them by default. A
     text of up to ``chunk_chars`` characters is a single chunk. The result does not depend on the two sizes.
@@ -51,7 +51,7 @@ def count_tokens(
 
 
 def _count(definition: Broadcast, chunk_chars: int, overlap_chars: int, texts: pa.Array) -> pa.Array:
-    encoder = load_encoder(definition.value)
+    encoder = load_encoder(*definition.value)
     huge = pc.utf8_length(texts).fill_null(0).to_numpy() > chunk_chars
     counts = np.zeros(len(texts), np.int64)
     counts[~huge] = [len(ids) for ids in encoder.encode(texts.filter(~huge))]
@@ -63,9 +63,9 @@ def _count(definition: Broadcast, chunk_chars: int, overlap_chars: int, texts: p
 class _Chunk:
     """The tokens of ``text[start:stop]``."""
 
-    def __init__(self, encoder: Encoder, text: str, start: int, stop: int):
+    def __init__(self, encoder: AnyEncoder, text: str, start: int, stop: int):
         self.start, self.stop = start, min(stop, len(text))
-        self._encoding = encoder.tokenizer.encode(text[start:stop], add_special_tokens=False)
+        self._encoding = encoder.encode_with_offsets(text[start:stop])
         self.ids = self._encoding.ids
 
     def span(self, token: int) -> tuple[int, int]:
@@ -83,7 +83,7 @@ class _Chunk:
         }
 
 
-def spliced_ids(encoder: Encoder, text: str, chunk_chars: int, overlap_chars: int) -> Iterator[list[int]]:
+def spliced_ids(encoder: AnyEncoder, text: str, chunk_chars: int, overlap_chars: int) -> Iterator[list[int]]:
     """Yield the ids of the whole text, a chunk's share at a time."""
     margin = max(map(len, encoder.special_strings), default=0) + _LOOKAHEAD
     left, first_owned = _Chunk(encoder, text, 0, chunk_chars), 0

@@ -11,9 +11,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fitloom.llm.encoder import Encoder
 from fitloom.llm.packing import OpenBins, assemble_sequences, pack_documents
 from fitloom.llm.token_counts import count_tokens, spliced_ids
+from fitloom.llm.tokenizer_files import load_encoder
 from tests.llm.corpora import (
     assert_extras_pass,
     awkward_rows,
@@ -25,7 +25,8 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 
-TOKENIZERS = pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+JSON_TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json"]
+PIECE_MODEL = "piece_bpe_32k.model"
 # Made-up scraps of text that are tokenised differently when cut.
 SCRAPS = [
     *(" ", " ", " ", "   ", "\n", "\n\n", "\u00a0", "\x1c", "the", "Tokenisation", "it's", "'ll", "'", "r", "e", "!!"),
@@ -37,15 +38,18 @@ scrappy_texts = st.integers(0, 10**6).map(lambda seed: "".join(Random(seed).choi
 
 @cache
 def encoder(name="word_bpe_49k.json"):
-    return Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
+    file = Path(tokenizer_file(name))
+    return load_encoder(file.suffix, file.read_bytes())
 
 
 @cache
 def library_ids(text, name="word_bpe_49k.json"):
+    if name == PIECE_MODEL:
+        return encoder(name).processor.encode(text or "")
     return encoder(name).tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-@TOKENIZERS
+@pytest.mark.parametrize("name", [*JSON_TOKENIZERS, PIECE_MODEL])
 @settings(max_examples=300, deadline=None, database=None)
 @given(scrappy_texts, st.integers(1, 80), st.integers(0, 60))
 def test_spliced_chunks_give_the_ids_of_the_whole_text(name, text, overlap, spare):
@@ -53,7 +57,7 @@ def test_spliced_chunks_give_the_ids_of_the_whole_text(name, text, overlap, spar
     assert [token for part in parts for token in part] == library_ids(text, name)
 
 
-@TOKENIZERS
+@pytest.mark.parametrize("name", JSON_TOKENIZERS)
 @settings(max_examples=100, deadline=None, database=None)
 @given(st.lists(st.one_of(st.none(), st.text(), scrappy_texts), max_size=4))
 def test_remembered_words_give_the_ids_of_the_whole_text(name, texts):
@@ -70,10 +74,11 @@ def test_forgetting_words_changes_nothing(monkeypatch):
         assert encoder().encode(pa.array([text]))[0].tolist() == library_ids(text)
 
 
-def test_chunks_stay_small_except_around_a_word_that_forces_them_wider():
+@pytest.mark.parametrize("name", [*JSON_TOKENIZERS, PIECE_MODEL])
+def test_chunks_stay_small_except_around_a_word_that_forces_them_wider(name):
     text = "some plain words " * 200 + "x" * 3000 + " and more words" * 200
-    parts = list(spliced_ids(encoder(), text, 400, 80))
-    assert [token for part in parts for token in part] == library_ids(text)
+    parts = list(spliced_ids(encoder(name), text, 400, 80))
+    assert [token for part in parts for token in part] == library_ids(text, name)
     assert len(parts) > 12
     assert sorted(map(len, parts))[-3] < 100
 
@@ -84,10 +89,16 @@ def test_counts_cover_a_table_of_several_slices(spark, small_dir):
     assert dict(counted.select("doc_id", "n_tokens").collect()) == {key: len(library_ids(text)) for key, text in rows}
 
 
-def test_counts_of_awkward_rows(spark):
+def test_an_unknown_kind_of_tokenizer_is_refused(spark):
+    with pytest.raises(ValueError, match="neither"):
+        count_tokens(corpus(spark, []), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", PIECE_MODEL])
+def test_counts_of_awkward_rows(spark, name):
     rows = awkward_rows()
-    counted = count_tokens(with_clashing_columns(corpus(spark, rows)), tokenizer_file())
-    expected = [(doc_id, len((text or "").encode()), len(library_ids(text))) for doc_id, text in rows]
+    counted = count_tokens(with_clashing_columns(corpus(spark, rows)), tokenizer_file(name))
+    expected = [(doc_id, len((text or "").encode()), len(library_ids(text, name))) for doc_id, text in rows]
     assert in_any_order(counted.select("doc_id", "n_bytes", "n_tokens").collect()) == in_any_order(expected)
     assert_extras_pass(counted.where("doc_id = 4"))
     assert count_tokens(corpus(spark, []), tokenizer_file()).isEmpty()
@@ -109,11 +120,11 @@ def test_the_bitset_places_pieces_as_a_list_of_bins_does(lengths, limit):
             open_bins.remove(max(open_bins, key=lambda entry: entry[1]))
 
 
-def checked_sequences(pieces, rows, capacity):
+def checked_sequences(pieces, rows, capacity, name="word_bpe_49k.json"):
     """Check that the pieces are exactly those of the rows and lie without gaps; return each sequence's ids."""
     expected = []
     for doc_id, text in rows:
-        ids = np.array([*library_ids(text), 1], "<u4")
+        ids = np.array([*library_ids(text, name), 1], "<u4")
         for number, start in enumerate(range(0, len(ids), capacity)):
             part = ids[start : start + capacity]
             expected.append((doc_id, number, start, len(part), part.tobytes()))
@@ -140,8 +151,9 @@ def test_shards_pack_alike_under_any_layout_and_assemble_into_sequences(spark):
     assert dict(assemble_sequences(one).select("sequence_id", "ids").collect()) == checked_sequences(pieces, rows, 64)
 
 
-def test_packing_of_awkward_rows(spark):
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", PIECE_MODEL])
+def test_packing_of_awkward_rows(spark, name):
     rows = awkward_rows()
-    pieces = pack_documents(with_clashing_columns(corpus(spark, rows)), tokenizer_file(), 1)
-    checked_sequences(pieces.collect(), rows, 4096)
+    pieces = pack_documents(with_clashing_columns(corpus(spark, rows)), tokenizer_file(name), 1)
+    checked_sequences(pieces.collect(), rows, 4096, name)
     assert pack_documents(corpus(spark, []), tokenizer_file(), 1).isEmpty()
