@@ -38,8 +38,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document's text without the runs of three or more lines that occur earlier in the corpus."""
-    return mark_repeated_lines(read_documents(spark, data_dir), min_run=3).select(
+    """Give each document's text without the runs of lines, three lines or fifty words long, that occur earlier."""
+    return mark_repeated_lines(read_documents(spark, data_dir), min_run=3, min_words=50).select(
         "doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"), F.col("clean_text").alias("text")
     )
 
@@ -98,3 +98,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     # Single spaces, which nearly all gaps are, need no replacing.
     spaced = F.regexp_replace(F.coalesce("clean_text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
     return marked.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256"))
+
+
+JOBS = (
+    quality_rule_verdicts,
+    quality_scores,
+    document_languages,
+    repeated_lines,
+    repeated_passages,
+    near_duplicate_groups,
+    benchmark_contamination,
+    document_token_counts,
+    packed_sequences,
+    archived_pages,
+)

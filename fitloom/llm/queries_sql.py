@@ -46,9 +46,14 @@ FROM documents LEFT JOIN totals USING (doc_id)
 TEXTS_WITHOUT_LATER_RUNS = rf"""
 WITH lines AS ({_numbered("documents", "doc_id", "string_split(text, chr(10))")}),
 filled AS (SELECT doc_id, place, regexp_replace(item, '^[ \x09-\x0D]+|[ \x09-\x0D]+$', '', 'g') AS line FROM lines),
+following AS (
+    SELECT doc_id, place, list(line) OVER ahead AS next_lines, list(place) OVER ahead AS next_places
+    FROM filled WHERE line != '' WINDOW ahead AS {_from_here("doc_id", 3)}
+),
 runs AS (
-    SELECT doc_id, place, list(line) OVER ahead AS run, max(place) OVER ahead AS last_place
-    FROM filled WHERE line != '' WINDOW ahead AS {_from_here("doc_id", 3)} QUALIFY len(run) = 3
+    SELECT doc_id, place, next_lines[:length] AS run, next_places[length] AS last_place
+    FROM (SELECT *, generate_subscripts(next_lines, 1) AS length FROM following)
+    WHERE length = 3 OR len({_WORDS.format("array_to_string(run, ' ')")}) >= 50
 ),
 later AS (FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1),
 removed AS (SELECT doc_id, unnest(range(place, last_place + 1)) AS place FROM later),

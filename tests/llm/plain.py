@@ -41,15 +41,15 @@ def contamination(documents: list, benchmark: list, window: int = 10) -> list[tu
     return results
 
 
-def later_lines(documents: list, min_run: int = 3) -> dict[int, list[int]]:
-    """The numbers of each document's lines that lie in a run seen before."""
+def later_lines(documents: list, min_run: int = 3, min_words: int = 50) -> dict[int, list[int]]:
+    """The numbers of each document's lines that lie in a long run seen before. Runs of every length are tried."""
     seen, removed = set(), {}
     for doc_id, text in sorted(documents, key=lambda document: document[0]):
         stripped = (line.strip(" \t\v\f\r") for line in (text or "").split("\n"))
-        gone = set()
-        for run in windows([(number, line) for number, line in enumerate(stripped) if line], min_run):
+        filled, gone = [(number, line) for number, line in enumerate(stripped) if line], set()
+        for run in (run for length in range(1, len(filled) + 1) for run in windows(filled, length)):
             numbers, lines = zip(*run)
-            if lines in seen:
+            if lines in seen and (len(lines) >= min_run or len(words(" ".join(lines))) >= min_words):
                 gone.update(range(numbers[0], numbers[-1] + 1))
             seen.add(lines)
         removed[doc_id] = sorted(gone)

@@ -4,22 +4,30 @@ import pytest
 
 from fitloom.llm.line_dedup import mark_repeated_lines
 from tests.llm import plain
-from tests.llm.corpora import assert_extras_pass, awkward_rows, corpus, in_any_order, with_clashing_columns
+from tests.llm.corpora import assert_extras_pass, awkward_rows, corpus, in_any_order, prose, with_clashing_columns
 
 
-@pytest.mark.parametrize("min_run", [1, 2, 3, 5])
-def test_removals_match_a_plain_scan(spark, min_run):
+@pytest.mark.parametrize(("min_run", "min_words"), [(1, 50), (2, 50), (3, 50), (5, 50), (3, 4), (5, 6)])
+def test_removals_match_a_plain_scan(spark, min_run, min_words):
     random = Random(min_run)
-    choices = ["menu", "menu", "menu", " menu\r", "", " ", "home", "about", "news", "é"]
+    choices = ["menu", "menu", "menu", " menu\r", "", " ", "home", "about", "news", "é", "log  in", "a b\tc\u00a0d e"]
     documents = [(number, "\n".join(random.choices(choices, k=random.randrange(25)))) for number in range(150)]
-    expected = plain.later_lines(documents, min_run)
-    marked = mark_repeated_lines(corpus(spark, documents), min_run).collect()
+    expected = plain.later_lines(documents, min_run, min_words)
+    marked = mark_repeated_lines(corpus(spark, documents), min_run, min_words).collect()
     assert {row.doc_id: row.removed_lines for row in marked} == expected
     for row in marked:
         kept = [line for number, line in enumerate(row.text.split("\n")) if number not in expected[row.doc_id]]
         assert (row.clean_text, row.n_lines) == ("\n".join(kept), row.text.count("\n") + 1)
 
 
+def test_a_copied_paragraph_goes_from_fifty_words_up(spark):
+    random = Random(0)
+    long, short, half, other_half = (" ".join(prose(random, count)) for count in (50, 49, 25, 25))
+    documents = [(own, f"{long}\n{own}\n{short}\n{own}\n{half}\n\n{other_half}") for own in (1, 2)]
+    kept = dict(mark_repeated_lines(corpus(spark, documents)).select("doc_id", "clean_text").collect())
+    assert kept == {1: documents[0][1], 2: f"2\n{short}\n2"}
+
+
 def test_a_text_of_very_many_lines_is_handled_whole(spark):
     text = "\n".join(map(str, range(60_000)))
     marked = mark_repeated_lines(corpus(spark, [(1, f"{text}\nmiddle\n{text}\nend")]))

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fitloom.llm import queries, queries_sql
+from fitloom.llm.__main__ import main
 from fitloom.llm.frames import join_group_summary, store, store_result
 from fitloom.llm.tables import read_documents
 from fitloom.runtime import shared_folder
 from fitloom.sources.files import Folder
+from fitloom.sources.results import read_report
 from tests.helpers import assert_same_rows, data_folder, run_sql, session_settings
 from tests.llm.corpora import assert_extras_pass, awkward_rows, stored_rows, with_clashing_columns
 
@@ -61,6 +63,14 @@ def test_a_filter_on_a_result_repeats_no_work(spark, tiny_dir, capsys, query, py
     assert len(re.findall("EvalPython|InArrow|InPandas", capsys.readouterr().out)) == python_passes
 
 
+def test_the_command_line_lists_the_reports_and_stores_one(spark, tiny_dir, tmp_path, capsys):
+    main([])
+    assert len(capsys.readouterr().out.splitlines()) == 10
+    main(["document_token_counts", tiny_dir, "--set", "limit=100", "--save", str(tmp_path)])
+    expected = queries.document_token_counts(spark, tiny_dir, limit=100).collect()
+    assert sorted(read_report(spark, str(tmp_path)).collect()) == sorted(expected)
+
+
 def test_a_hot_group_is_summarised_without_gathering_in_one_task(spark):
     rows = spark.range(9000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -91,12 +101,13 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tiny_dir):
         1006: f"{own}\n{footer}",
         1007: footer,
         1008: f"{paragraphs(1)} {stored_rows(tiny_dir, 'benchmark', 'text')[0][0]}",
+        1009: original.replace(" ", "  ", 1),
     }
     awkward = [(doc_id and doc_id + 2000, text) for doc_id, text in awkward_rows()]
     added = spark.createDataFrame([*planted.items(), *awkward], "doc_id long, text string")
     docs = with_clashing_columns(read_documents(spark, tiny_dir).unionByName(added, allowMissingColumns=True))
     kinds, left = docs.dtypes, set(planted)
-    for (_, stage), gone in zip(corpus_pipeline.STAGES, [{1001}, {1007}, {1003, 1004}, {1008}]):
+    for (_, stage), gone in zip(corpus_pipeline.STAGES, [{1001}, {1003, 1007}, {1004, 1009}, {1008}]):
         docs = store(stage(spark, docs, tiny_dir))
         kept = {row.doc_id: row for row in docs.collect()}
         left -= gone
