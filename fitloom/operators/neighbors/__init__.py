@@ -3,7 +3,13 @@
 from fitloom.operators.neighbors.approximate import with_approximate_neighbors
 from fitloom.operators.neighbors.cells import Limits
 from fitloom.operators.neighbors.exact import neighbor_rows, with_neighbors
-from fitloom.operators.neighbors.models import NeighborClassifier, NeighborRegressor, majority_vote, neighbor_mean
+from fitloom.operators.neighbors.models import (
+    NeighborClassifier,
+    NeighborRegressor,
+    majority_vote,
+    neighbor_mean,
+    neighbor_means,
+)
 
 __all__ = [
     "Limits",
@@ -11,6 +17,7 @@ __all__ = [
     "NeighborRegressor",
     "majority_vote",
     "neighbor_mean",
+    "neighbor_means",
     "neighbor_rows",
     "with_approximate_neighbors",
     "with_neighbors",

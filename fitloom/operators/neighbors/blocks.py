@@ -45,7 +45,7 @@ class Block:
         self.ranking = ranking
         self.regions = Regions.fit(vectors, max(ROWS_PER_REGION, 4 * ranking.k))
         homes = self.regions.home(vectors)
-        order = np.argsort(homes, kind="stable")
+        order = self.input_rows = np.argsort(homes, kind="stable")
         self.starts = np.searchsorted(homes[order], np.arange(len(self.regions.child) + 1))
         self.ids = np.asarray(candidates["id"])[order]
         self.labels = pa.chunked_array(candidates["label"]).take(order).combine_chunks()
@@ -54,6 +54,23 @@ class Block:
 
     def nearest(self, queries: np.ndarray, reach: np.ndarray | None = None) -> pa.ListArray:
         """List each query's nearest candidates in order, leaving out those beyond its squared ``reach``."""
+        askers, members, squared = self._search(queries, reach).settle()
+        entries = pa.StructArray.from_arrays(
+            [squared.round(self.ranking.places), self.ids[members], np.sqrt(squared), self.labels.take(members)],
+            ["squared", "id", "distance", "label"],
+        )
+        return pa.ListArray.from_arrays(np.searchsorted(askers, np.arange(len(queries) + 1)).astype(np.int32), entries)
+
+    def nearest_rows(self, queries: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What ``nearest`` lists, as pairs of a query's and a candidate's row number."""
+        askers, members, _ = self._search(queries, reach).settle()
+        return askers, self.input_rows[members]
+
+    def reach(self, queries: np.ndarray) -> np.ndarray:
+        """For each query, a squared distance beyond which no candidate of any block is among its first k."""
+        return self._search(queries, None).reach
+
+    def _search(self, queries: np.ndarray, reach: np.ndarray | None) -> _Search:
         search = _Search(self, queries, np.full(len(queries), np.inf) if reach is None else reach)
         if len(self.ids) and len(queries):
             homes = self.regions.home(queries)
@@ -61,12 +78,7 @@ class Block:
             askers, regions = self.regions.within_reach(queries, search.reach)
             away = regions != homes[askers]
             search.visit(askers[away], regions[away])
-        askers, members, squared = search.settle()
-        entries = pa.StructArray.from_arrays(
-            [squared.round(self.ranking.places), self.ids[members], np.sqrt(squared), self.labels.take(members)],
-            ["squared", "id", "distance", "label"],
-        )
-        return pa.ListArray.from_arrays(np.searchsorted(askers, np.arange(len(queries) + 1)).astype(np.int32), entries)
+        return search
 
 
 class _Search:

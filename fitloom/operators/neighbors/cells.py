@@ -8,12 +8,14 @@ shares, so neither side of any group grows with the data.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fitloom.operators.neighbors.blocks import Block, Ranking, finite_vectors
 from fitloom.sizing import broadcast_if_small
@@ -91,8 +93,56 @@ def search_cells(probes: DataFrame, members: Candidates, ranking: Ranking, limit
     ``probes`` has ``id``, ``vector``, a squared ``reach`` and an array ``cells``; members have a
     ``cell``. Both are read twice and should be checkpoints.
     """
-    spark = probes.sparkSession
+
+    def search_group(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        block = Block(candidates, ranking)
+        lists = [block.nearest(finite_vectors(part["vector"]), part["reach"].to_numpy()) for part in in_parts(queries)]
+        return pa.table({"id": queries["id"], "source": queries["group"], "neighbors": pa.chunked_array(lists)})
+
     visits = probes.withColumn("cell", F.explode("cells")).drop("cells")
+    schema = f"id long, source int, neighbors {members.list_type}"
+    lists, blocks = map_cells(visits, members, limits, search_group, schema)
+    return merge_lists(lists.where("size(neighbors) > 0"), blocks, ranking.k)
+
+
+def search_own_cell(queries: DataFrame, members: Candidates, ranking: Ranking, limits: Limits) -> DataFrame:
+    """Give each query's ``row`` its ``neighbors`` among the members of its one ``cell``.
+
+    Queries also have a unique ``id`` and a ``vector``. Their lists are complete where they are made, and are
+    shuffled only for a cell that needs several blocks. Both tables are read repeatedly and should be checkpoints.
+    """
+
+    def search_group(asking: pa.Table, candidates: pa.Table) -> pa.Table:
+        block = Block(candidates, ranking)
+        lists = [block.nearest(finite_vectors(part["vector"])) for part in in_parts(asking)]
+        return pa.table({"row": asking["row"], "neighbors": pa.chunked_array(lists)})
+
+    sizes = members.rows.groupBy("cell").count()
+    crowded = [cell for cell, _ in sizes.where(F.col("count") > limits.block_rows(members.width)).collect()]
+    is_crowded = F.col("cell").isin(crowded)
+    schema = queries.select("row", F.lit(None).cast(members.list_type).alias("neighbors")).schema
+    found, _ = map_cells(queries.where(~is_crowded), members, limits, search_group, schema)
+    if not crowded:
+        return found
+    rest = queries.where(is_crowded)
+    probes = rest.select("id", "vector", F.lit(math.inf).alias("reach"), F.array("cell").alias("cells"))
+    return found.unionByName(rest.join(search_cells(probes, members, ranking, limits), "id").select(*found.columns))
+
+
+def in_parts(queries: pa.Table, rows: int = QUERIES_AT_ONCE) -> list[pa.Table]:
+    """Cut a group's queries into at least one part, which bounds the working memory of a search."""
+    return [queries.slice(start, rows) for start in range(0, len(queries) or 1, rows)]
+
+
+def map_cells(
+    visits: DataFrame,
+    members: Candidates,
+    limits: Limits,
+    routine: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str | StructType,
+) -> tuple[DataFrame, int]:
+    """Apply ``routine`` to each share of a ``cell``'s visits with each block of its members; also count the blocks."""
+    spark = visits.sparkSession
     layout = _layout(visits, members, limits)
     blocks, shares, rows = (layout[name].to_numpy() for name in ("blocks", "shares", "rows"))
     groups = blocks * shares
@@ -108,16 +158,8 @@ def search_cells(probes: DataFrame, members: Candidates, ranking: Ranking, limit
         numbered = placed.select(*side.columns, F.expr("CAST(first + share * blocks + block AS int) AS group"))
         return numbered.drop("cell").repartitionById(tasks, "group")
 
-    def search_group(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        block = Block(candidates, ranking)
-        chunks = [queries.slice(start, QUERIES_AT_ONCE) for start in range(0, len(queries) or 1, QUERIES_AT_ONCE)]
-        lists = [block.nearest(finite_vectors(chunk["vector"]), chunk["reach"].to_numpy()) for chunk in chunks]
-        return pa.table({"id": queries["id"], "source": queries["group"], "neighbors": pa.chunked_array(lists)})
-
     asking, offered = deal(visits, "share", "block"), deal(members.rows, "block", "share")
-    together = asking.groupBy("group").cogroup(offered.groupBy("group"))
-    lists = together.applyInArrow(search_group, f"id long, source int, neighbors {members.list_type}")
-    return merge_lists(lists.where("size(neighbors) > 0"), int(blocks.sum()), ranking.k)
+    return asking.groupBy("group").cogroup(offered.groupBy("group")).applyInArrow(routine, schema), int(blocks.sum())
 
 
 def _layout(visits: DataFrame, members: Candidates, limits: Limits) -> pa.Table:

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.matrices import in_chunks, map_matrix
+from fitloom.functions.matrices import map_matrix
 from fitloom.operators.neighbors.blocks import Block, Ranking, finite_vectors
 from fitloom.operators.neighbors.cells import (
     Candidates,
     Limits,
-    first_neighbors,
+    in_parts,
+    map_cells,
     sample_vectors,
     search_cells,
+    search_own_cell,
     without_surplus_copies,
 )
 from fitloom.operators.neighbors.regions import Regions
@@ -53,9 +55,7 @@ def with_neighbors(
     pool = Candidates.of(candidates, vector, id_col, label)
     pool = replace(pool, rows=without_surplus_copies(pool.rows, k))
     if pool.count > limits.block_rows(pool.width):
-        asking = queries.select(F.col(id_col).cast("long").alias("id"), F.col(vector).alias("vector"))
-        found = _join(asking, pool, ranking, limits).withColumnRenamed("id", id_col)
-        return queries.join(found, id_col).select(*queries.columns, "neighbors")
+        return _join(queries, vector, id_col, pool, ranking, limits)
 
     block = broadcast_model(queries.sparkSession, Block(pool.rows.toArrow(), ranking))
 
@@ -73,52 +73,74 @@ def neighbor_rows(df: DataFrame, id_col: str = "row_id") -> DataFrame:
     return unfolded.selectExpr("query_id", "place + 1 AS rank", "neighbor.id AS neighbor_id", "neighbor.distance")
 
 
-def _join(queries: DataFrame, pool: Candidates, ranking: Ranking, limits: Limits) -> DataFrame:
+def _join(
+    queries: DataFrame, vector: str, id_col: str, pool: Candidates, ranking: Ranking, limits: Limits
+) -> DataFrame:
     distinct = materialize(pool.rows)
     pool = replace(pool, rows=distinct, count=distinct.count())
     if regions := _useful_cells(pool, limits):
-        return _join_by_cell(queries, pool, regions, ranking, limits)
+        asking = queries.select(F.col(vector).alias("vector"), F.struct("*").alias("row"))
+        return _join_by_cell(asking, pool, regions, ranking, limits).select("row.*", "neighbors")
     # A single cell is searched in tiles of bounded size, each of which gives its best k per query.
-    probes = queries.withColumns({"cells": F.lit([0]), "reach": F.lit(math.inf)})
-    return search_cells(probes, replace(pool, rows=distinct.withColumn("cell", F.lit(0))), ranking, limits)
+    asking = queries.select(F.col(id_col).cast("long").alias("id"), F.col(vector).alias("vector"))
+    probes = asking.withColumns({"cells": F.lit([0]), "reach": F.lit(math.inf)})
+    found = search_cells(probes, replace(pool, rows=distinct.withColumn("cell", F.lit(0))), ranking, limits)
+    return queries.join(found.withColumnRenamed("id", id_col), id_col).select(*queries.columns, "neighbors")
 
 
 def _join_by_cell(
     queries: DataFrame, pool: Candidates, regions: Regions, ranking: Ranking, limits: Limits
 ) -> DataFrame:
-    """Search each query's own cell first; its k-th distance there rules out all cells that lie farther off."""
+    """Copy into each cell the outside candidates that its queries need, then search every query in its own cell.
+
+    A list of k neighbours is many times larger than its query, so rows are moved instead of lists.
+    """
     shared = broadcast_model(queries.sparkSession, regions)
 
     def home_cell(vectors: np.ndarray) -> np.ndarray:
         return shared.value.home(vectors)[:, None]
 
-    home = map_matrix(home_cell, "int", F.col("vector"), rows=8192)
-    members = replace(pool, rows=materialize(pool.rows.withColumn("cell", home[0])))
-    at_home = materialize(queries.withColumns({"cells": home, "reach": F.lit(math.inf)}))
-
-    no_neighbors = F.array().cast(pool.list_type)
-    kth = F.try_element_at("neighbors", F.lit(ranking.k))["squared"]
-    so_far = at_home.join(search_cells(at_home, members, ranking, limits), "id", "left").select(
-        "id",
-        "vector",
-        F.coalesce("neighbors", no_neighbors).alias("nearby"),
-        F.coalesce(ranking.widen(kth), F.lit(math.inf)).alias("reach"),
-        "cells",
-    )
-    queries_at_once = max(1, VISITS_AT_ONCE // len(regions.child))
-
-    def other_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_chunks(batches, queries_at_once):
-            rows, cells = shared.value.within_reach(finite_vectors(batch["vector"]), batch["reach"].to_numpy())
-            away = cells != batch["cells"].flatten().to_numpy()[rows]
-            offsets = np.searchsorted(rows[away], np.arange(batch.num_rows + 1))
-            lists = pa.ListArray.from_arrays(offsets.astype(np.int32), cells[away].astype(np.int32))
-            yield batch.drop_columns("cells").append_column("cells", lists)
-
-    abroad = materialize(so_far.mapInArrow(other_cells, so_far.schema))
-    farther = search_cells(abroad.drop("nearby"), members, ranking, limits)
-    both = F.concat("nearby", F.coalesce("neighbors", no_neighbors))
-    return abroad.join(farther, "id", "left").select("id", first_neighbors(both, ranking.k).alias("neighbors"))
+    home, serial = map_matrix(home_cell, "int", F.col("vector"), rows=8192)[0], F.monotonically_increasing_id()
+    members = replace(pool, rows=materialize(pool.rows.withColumns({"serial": serial, "cell": home})))
+    at_home = materialize(queries.withColumns({"id": serial, "cell": home}))
+    visits = materialize(_visits_abroad(at_home.drop("row"), members, shared, ranking, limits))
+    guests = materialize(_guests(visits, members, ranking, limits))
+    together = members.rows.unionByName(guests).drop("serial")
+    return search_own_cell(at_home, replace(members, rows=together), ranking, limits)
+
+
+def _visits_abroad(
+    queries: DataFrame, members: Candidates, regions: Broadcast, ranking: Ranking, limits: Limits
+) -> DataFrame:
+    """A row for each query and other ``cell`` that lies within its k-th distance in its ``home`` cell."""
+
+    def plan_visits(asking: pa.Table, candidates: pa.Table) -> pa.Table:
+        block, planned = Block(candidates, ranking), []
+        reach = pa.chunked_array([block.reach(finite_vectors(part["vector"])) for part in in_parts(asking)])
+        asking = asking.select(["id", "vector", "home"]).append_column("reach", reach)
+        for part in in_parts(asking, max(1, VISITS_AT_ONCE // len(regions.value.child))):
+            rows, cells = regions.value.within_reach(finite_vectors(part["vector"]), part["reach"].to_numpy())
+            away = cells != part["home"].to_numpy()[rows]
+            planned.append(part.take(rows[away]).append_column("cell", [cells[away].astype(np.int32)]))
+        return pa.concat_tables(planned)
+
+    at_home = queries.withColumns({"vector": F.col("vector").cast("array<double>"), "home": F.col("cell")})
+    schema = "id long, vector array<double>, home int, reach double, cell int"
+    return map_cells(at_home, members, limits, plan_visits, schema)[0]
+
+
+def _guests(visits: DataFrame, members: Candidates, ranking: Ranking, limits: Limits) -> DataFrame:
+    """The members that are among a visitor's nearest, once for each home ``cell`` of such visitors."""
+
+    def invite(asking: pa.Table, candidates: pa.Table) -> pa.Table:
+        block, pairs = Block(candidates, ranking), []
+        for part in in_parts(asking):
+            askers, rows = block.nearest_rows(finite_vectors(part["vector"]), part["reach"].to_numpy())
+            pairs.append(np.unique(part["home"].to_numpy().astype(np.int64)[askers] * len(candidates) + rows))
+        homes, rows = np.divmod(np.unique(np.concatenate(pairs)), len(candidates))
+        return candidates.drop_columns("group").take(rows).append_column("cell", [homes.astype(np.int32)])
+
+    return map_cells(visits, members, limits, invite, members.rows.schema)[0].dropDuplicates(["cell", "serial"])
 
 
 def _useful_cells(pool: Candidates, limits: Limits) -> Regions | None:

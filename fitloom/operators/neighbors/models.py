@@ -22,6 +22,22 @@ def neighbor_mean(labels: Column, k: int | Column) -> Column:
     return F.try_divide(F.aggregate(first, F.lit(0.0), lambda total, label: total + label), F.size(first))
 
 
+def neighbor_means(labels: Column, ks: Sequence[int]) -> Column:
+    """A struct of ``k`` and its ``neighbor_mean`` as ``predicted`` for each of ``ks``, from one walk of the labels."""
+
+    def extend(totals: Column, label: Column) -> Column:
+        return F.concat(totals, F.array(F.element_at(totals, -1) + label))
+
+    def means(totals: Column) -> Column:
+        def mean(k: Column) -> Column:
+            taken = F.least(k, F.size(totals) - 1)
+            return F.struct(k.alias("k"), F.try_divide(F.get(totals, taken), taken).alias("predicted"))
+
+        return F.transform(F.lit(list(ks)), mean)
+
+    return F.aggregate(labels, F.array(F.lit(0.0)), extend, means)
+
+
 def majority_vote(labels: Column, k: int | Column) -> Column:
     """A struct of the most frequent of the first ``k`` labels and its ``votes``; the lowest label wins a tie."""
     first = F.slice(labels, 1, k)

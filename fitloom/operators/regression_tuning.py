@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fitloom.operators.cleaning import concat_rows
 from fitloom.operators.metrics import fit_report, regression_metrics, validation_curve
-from fitloom.operators.neighbors import NeighborRegressor, neighbor_mean
+from fitloom.operators.neighbors import NeighborRegressor, neighbor_means
 from fitloom.operators.polynomial import count_terms, fit_degrees, predictions
 from fitloom.operators.selection import leaderboard, listed_order, select_best
 from fitloom.operators.splits import TEST, TRAIN, VAL, in_split
@@ -52,8 +52,8 @@ def neighbor_count_sweep(
     """The validation curve of nearest-neighbour regression over ``ks``, from a single search."""
     search = NeighborRegressor(features, target, max(ks), id_col)
     found = search.neighbor_labels(in_split(df, TRAIN, VAL), in_split(df, TRAIN))
-    per_k = found.select("split", F.col(target).alias("actual"), "labels", F.explode(F.lit(list(ks))).alias("k"))
-    return validation_curve(per_k.withColumn("predicted", neighbor_mean(F.col("labels"), F.col("k"))), ["k"])
+    per_k = found.select("split", F.col(target).alias("actual"), F.inline_outer(neighbor_means(F.col("labels"), ks)))
+    return validation_curve(per_k, ["k"])
 
 
 def best_setting(curve: DataFrame, setting: str) -> int:

@@ -11,6 +11,8 @@ from fitloom.operators.neighbors import (
     cells,
     exact,
     majority_vote,
+    neighbor_mean,
+    neighbor_means,
     neighbor_rows,
     with_approximate_neighbors,
     with_neighbors,
@@ -75,6 +77,18 @@ def test_cells_are_used_only_where_they_rule_out_most(spark, width, by_cell):
     assert (exact._useful_cells(pool, Limits(cell_rows=100)) is not None) == by_cell
 
 
+@pytest.mark.parametrize("k", [1, 30])
+def test_the_join_by_cell_moves_rows_but_no_neighbour_lists(spark, k):
+    points = np.random.default_rng(0).random((3000, 3))
+    table = vector_frame(spark, points, name=[None, "a", "b"] * 1000)
+    joined = with_neighbors(table, table, "vector", k, limits=Limits(block_values=10_000, cell_rows=200))
+    assert_array_equal(found(joined, k)[0], brute_force.neighbors(points, points, k)[0])
+    assert rows(joined.drop("neighbors")) == rows(table)
+    after_search, _, _ = joined._jdf.queryExecution().executedPlan().toString().partition("FlatMapCoGroupsInArrow")
+    assert "Exchange" not in after_search
+    assert "Join" not in after_search
+
+
 def test_a_sample_is_never_cut_short_silently(spark):
     with pytest.raises(ValueError, match="ids must be unique"):
         sample_vectors(spark.range(500).selectExpr("0 AS id", "array(1D) AS vector"), 10, 10)
@@ -113,6 +127,14 @@ def test_a_short_reach_touches_few_regions():
     assert set(zip(range(1000), regions.home(points[:1000]), strict=True)) <= set(zip(askers, reached, strict=True))
 
 
+def test_the_means_for_many_k_equal_those_for_each(spark):
+    table = small_frame(spark, [([0.1, 0.2, 0.7],), ([1.0, None],), ([],)], "labels array<double>")
+    labels, ks = F.col("labels"), [2, 1, 5]
+    both = table.select(neighbor_means(labels, ks), *(neighbor_mean(labels, k) for k in ks))
+    for together, *single in both.collect():
+        assert together == list(zip(ks, single, strict=True))
+
+
 def test_a_tied_vote_goes_to_the_lowest_class(spark):
     vote = spark.range(1).select(majority_vote(F.lit([7, 7, 2, 5, 2, 7]), 5)).first()[0]
     assert (vote.label, vote.votes) == (2, 2)
