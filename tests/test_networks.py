@@ -16,11 +16,12 @@ from fitloom.operators.networks.architectures import ConvNet, TwoLayerNet, is_tr
 from fitloom.operators.networks.feed import Dealing, Feed
 from fitloom.operators.networks.recipes import Recipe
 from fitloom.operators.networks.search import Configuration, fine_grid
+from fitloom.operators.networks.stored import PIECE_VALUES, StoredVector
 from fitloom.operators.networks.training import train, train_further
 from fitloom.operators.splits import in_split, shuffled_batches
 from fitloom.sources.results import read_report
 from fitloom.sources.versions import COMMITS
-from tests.helpers import columns, rows
+from tests.helpers import columns, rows, session_settings
 
 FORM = ImageFormat(8, 8, padding=1)
 DEALING = Dealing(seed=3, batch_size=16, augment=True, workers=3, sync_steps=4, form=FORM)
@@ -150,6 +151,24 @@ def test_training_is_local_steps_and_weighted_averages(images, tmp_path):
     assert sorted(columns(progress, "step")["batch_loss"]) == approx(sorted(losses), rel=1e-3)
 
 
+def test_no_state_is_broadcast_between_waves_and_batches_may_arrive_in_pieces(spark, images, tmp_path, monkeypatch):
+    feed, recipes = Feed.prepare(images, 1, DEALING), [Recipe(DENSE, "sgd", lr=0.01)]
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda _: pytest.fail("The driver sent out a state."))
+    whole = train(feed, recipes, f"{tmp_path}/whole", resumable=False)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        cut = train(feed, recipes, f"{tmp_path}/cut", resumable=False)
+    assert_array_equal(cut.runs[0].state().vector, whole.runs[0].state().vector)
+
+
+def test_a_stored_vector_is_read_whole_by_piece_or_from_its_start(tmp_path):
+    vector = np.arange(PIECE_VALUES + 5, dtype=np.float32)
+    stored = StoredVector((tmp_path / "a state").as_uri(), len(vector))
+    stored.write(vector)
+    assert_array_equal(stored.read(), vector)
+    assert_array_equal(stored.read(PIECE_VALUES + 2), vector[:-3])
+    assert_array_equal(stored.read_piece(1), vector[-5:])
+
+
 def test_runs_learn_and_do_not_depend_on_layout_company_or_held_out_images(images, tmp_path):
     recipe = Recipe(replace(CONVOLUTIONAL, hidden=64), lr=0.01, epochs=4)
     alone = train(Feed.prepare(images, 4, DEALING), [recipe], f"{tmp_path}/alone")
