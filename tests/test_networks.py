@@ -169,6 +169,15 @@ def test_a_stored_vector_is_read_whole_by_piece_or_from_its_start(tmp_path):
     assert_array_equal(stored.read_piece(1), vector[-5:])
 
 
+def test_longer_epochs_get_longer_waves_unless_the_interval_is_given(images):
+    def waves(**settings):
+        with Feed.prepare(images, 1, Dealing(batch_size=1, form=FORM, **settings)).dealt(1) as dealt:
+            assert [batch for wave in dealt for batch in wave.batches] == list(range(N_TRAIN))
+            return len(dealt)
+
+    assert (waves(workers=1), waves(workers=11), waves(workers=3, sync_steps=5)) == (16, 6, 22)
+
+
 def test_runs_learn_and_do_not_depend_on_layout_company_or_held_out_images(images, tmp_path):
     recipe = Recipe(replace(CONVOLUTIONAL, hidden=64), lr=0.01, epochs=4)
     alone = train(Feed.prepare(images, 4, DEALING), [recipe], f"{tmp_path}/alone")
