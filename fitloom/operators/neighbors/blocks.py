@@ -11,11 +11,16 @@ from fitloom.functions.matrices import to_matrix
 from fitloom.operators.neighbors.regions import Regions
 
 ROWS_PER_REGION = 512
-DISTANCES_AT_ONCE = 1 << 16
+ESTIMATE_BYTES_AT_ONCE = 1 << 19
 MAX_SHORTLIST = 1 << 22
 _PAIRS_AT_ONCE = 2_048
 # Covers the rounding error of a squared distance, relative to the squared lengths it is computed from.
 RELATIVE_SLACK = 1e-11
+# Single precision halves the time of estimates. It is used for vectors of at least this width, unless their squared
+# lengths could overflow, or exceed their variance so far that the estimates would rule out little.
+MIN_SINGLE_WIDTH = 32
+MAX_SINGLE_LENGTH = 1e30
+MAX_SINGLE_OFFSET = 10
 
 
 @dataclass(frozen=True)
@@ -51,6 +56,7 @@ class Block:
         self.labels = pa.chunked_array(candidates["label"]).take(order).combine_chunks()
         # (c, |c|², 1) times (-2q, 1, |q|²) is the squared distance between c and q.
         self.extended = np.column_stack([vectors, np.einsum("rd,rd->r", vectors, vectors), np.ones(len(order))])[order]
+        self.rough = self.extended.astype(np.float32) if _suits_single_precision(self.extended) else self.extended
 
     def nearest(self, queries: np.ndarray, reach: np.ndarray | None = None) -> pa.ListArray:
         """List each query's nearest candidates in order, leaving out those beyond its squared ``reach``."""
@@ -91,10 +97,14 @@ class _Search:
     def __init__(self, block: Block, queries: np.ndarray, reach: np.ndarray):
         self.block, self.queries, self.k = block, queries, block.ranking.k
         lengths = np.einsum("rd,rd->r", queries, queries)
-        self.extended = np.column_stack([-2 * queries, np.ones(len(queries)), lengths])
-        self.slack = RELATIVE_SLACK * lengths
-        self.reach = reach + self.slack
-        self.best = np.full((len(queries), self.k), np.inf)
+        self.members = block.rough if lengths.max(initial=0) < MAX_SINGLE_LENGTH else block.extended
+        self.extended = np.column_stack([-2 * queries, np.ones(len(queries)), lengths]).astype(self.members.dtype)
+        # An estimate is off by at most error * (|q| + |c|)², which is at most error * (8|q|² + 2|q - c|²). That
+        # counts twice: for the k-th best estimate, and for the one that is compared with it.
+        error = (queries.shape[1] + 4) * float(np.finfo(self.members.dtype).eps) / 2
+        self.stretch, self.slack = 1 + 5 * error, (RELATIVE_SLACK + 20 * error) * lengths
+        self.reach = reach * self.stretch + self.slack
+        self.best = np.full((len(queries), self.k), np.inf, self.members.dtype)
         self.shortlist = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         self.added = 0
 
@@ -104,18 +114,18 @@ class _Search:
         visited, firsts = np.unique(regions[order], return_index=True)
         for region, rows in zip(visited, np.split(askers[order], firsts)[1:], strict=True):
             first, end = self.block.starts[region : region + 2]
-            step = max(1, DISTANCES_AT_ONCE // (end - first))
+            step = max(1, ESTIMATE_BYTES_AT_ONCE // (self.members.itemsize * (end - first)))
             for start in range(0, len(rows), step):
                 self._compare(rows[start : start + step], first, end)
 
     def _compare(self, rows: np.ndarray, first: int, end: int) -> None:
-        estimates = self.extended[rows] @ self.block.extended[first:end].T
+        estimates = self.extended[rows] @ self.members[first:end].T
         improving = estimates.min(axis=1) <= self.reach[rows]
         rows, estimates = rows[improving], estimates[improving]
         pooled = np.concatenate([self.best[rows], estimates], axis=1)
         pooled.partition(self.k - 1, axis=1)
         self.best[rows] = pooled[:, : self.k]
-        kth = self.block.ranking.widen(pooled[:, self.k - 1]) + self.slack[rows]
+        kth = self.block.ranking.widen(pooled[:, self.k - 1].astype(np.float64)) * self.stretch + self.slack[rows]
         reach = self.reach[rows] = np.minimum(self.reach[rows], kth)
         lines, members = np.divmod(np.flatnonzero(estimates <= reach[:, None]), end - first)
         self.shortlist.append((rows[lines], first + members, estimates[lines, members]))
@@ -137,6 +147,13 @@ class _Search:
         return askers[kept], members[kept], squared[kept]
 
 
+def _suits_single_precision(extended: np.ndarray) -> bool:
+    vectors, lengths = extended[:, :-2], extended[:, -2]
+    if vectors.shape[1] < MIN_SINGLE_WIDTH or not lengths.max() < MAX_SINGLE_LENGTH:
+        return False
+    return lengths.mean() <= MAX_SINGLE_OFFSET * (lengths.mean() - np.square(vectors.mean(axis=0)).sum())
+
+
 def finite_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     vectors = to_matrix(column, np.float64)
     if not np.isfinite(vectors).all():

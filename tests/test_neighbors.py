@@ -118,6 +118,17 @@ def test_a_block_prunes_nothing_that_matters(seed, width, k, shift):
     assert_array_equal(ids[near], brute_force.neighbors(queries[near], candidates, k)[0])
 
 
+@pytest.mark.parametrize(("scale", "shift", "kind"), [(1, 0, "f4"), (1e3, 0, "f4"), (1, 1e4, "f8"), (1e20, 0, "f8")])
+def test_wide_vectors_are_screened_in_single_precision_but_ranked_exactly(scale, shift, kind):
+    random = np.random.default_rng(0)
+    # Within a cluster, the distances are far below what single precision can tell apart.
+    points = (random.normal(size=(30, 64)).repeat(50, axis=0) + random.normal(0, 1e-4, (1500, 64))) * scale + shift
+    block = Block(pa.table({"id": np.arange(1500), "vector": list(points), "label": np.zeros(1500)}), Ranking(20, 9))
+    assert block.rough.dtype == kind
+    ids = block.nearest(points[::15]).flatten().field("id").to_numpy().reshape(-1, 20)
+    assert_array_equal(ids, brute_force.neighbors(points[::15], points, 20)[0])
+
+
 def test_a_short_reach_touches_few_regions():
     points = np.random.default_rng(0).random((50_000, 3))
     regions = Regions.fit(points, 100)
