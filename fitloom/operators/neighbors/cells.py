@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from fitloom.operators.neighbors.blocks import Block, Ranking, finite_vectors
 from fitloom.sizing import broadcast_if_small
@@ -61,6 +61,10 @@ class Candidates:
     def list_type(self) -> str:
         return f"array<struct<squared double, id long, distance double, label {dict(self.rows.dtypes)['label']}>>"
 
+    def narrow_type(self, field: str | None) -> ArrayType:
+        whole = DataType.fromDDL(self.list_type)
+        return ArrayType(whole.elementType[field].dataType) if field else whole
+
 
 def hashed_sample(rows: DataFrame, count: int, size: int, seed: int = 0) -> DataFrame:
     """About ``size`` of ``count`` rows, chosen by a hash of ``id`` so that the layout does not matter."""
@@ -105,8 +109,10 @@ def search_cells(probes: DataFrame, members: Candidates, ranking: Ranking, limit
     return merge_lists(lists.where("size(neighbors) > 0"), blocks, ranking.k)
 
 
-def search_own_cell(queries: DataFrame, members: Candidates, ranking: Ranking, limits: Limits) -> DataFrame:
-    """Give each query's ``row`` its ``neighbors`` among the members of its one ``cell``.
+def search_own_cell(
+    queries: DataFrame, members: Candidates, ranking: Ranking, limits: Limits, field: str | None = None
+) -> DataFrame:
+    """Give each query's ``row`` its ``neighbors``, or their ``field``, among the members of its one ``cell``.
 
     Queries also have a unique ``id`` and a ``vector``. Their lists are complete where they are made, and are
     shuffled only for a cell that needs several blocks. Both tables are read repeatedly and should be checkpoints.
@@ -114,19 +120,30 @@ def search_own_cell(queries: DataFrame, members: Candidates, ranking: Ranking, l
 
     def search_group(asking: pa.Table, candidates: pa.Table) -> pa.Table:
         block = Block(candidates, ranking)
-        lists = [block.nearest(finite_vectors(part["vector"])) for part in in_parts(asking)]
+        lists = [narrow_lists(block.nearest(finite_vectors(part["vector"])), field) for part in in_parts(asking)]
         return pa.table({"row": asking["row"], "neighbors": pa.chunked_array(lists)})
 
     sizes = members.rows.groupBy("cell").count()
     crowded = [cell for cell, _ in sizes.where(F.col("count") > limits.block_rows(members.width)).collect()]
     is_crowded = F.col("cell").isin(crowded)
-    schema = queries.select("row", F.lit(None).cast(members.list_type).alias("neighbors")).schema
+    schema = queries.select("row").schema.add("neighbors", members.narrow_type(field))
     found, _ = map_cells(queries.where(~is_crowded), members, limits, search_group, schema)
     if not crowded:
         return found
     rest = queries.where(is_crowded)
     probes = rest.select("id", "vector", F.lit(math.inf).alias("reach"), F.array("cell").alias("cells"))
-    return found.unionByName(rest.join(search_cells(probes, members, ranking, limits), "id").select(*found.columns))
+    merged = narrow_neighbors(search_cells(probes, members, ranking, limits), field)
+    return found.unionByName(rest.join(merged, "id").select(*found.columns))
+
+
+def narrow_lists(lists: pa.ListArray, field: str | None) -> pa.ListArray:
+    """Keep only ``field`` of every neighbour, if one is named."""
+    return pa.ListArray.from_arrays(lists.offsets, lists.values.field(field)) if field else lists
+
+
+def narrow_neighbors(found: DataFrame, field: str | None) -> DataFrame:
+    """``narrow_lists`` for lists that had to stay whole until they were merged."""
+    return found.withColumn("neighbors", F.col("neighbors")[field]) if field else found
 
 
 def in_parts(queries: pa.Table, rows: int = QUERIES_AT_ONCE) -> list[pa.Table]:

@@ -18,6 +18,8 @@ from fitloom.operators.neighbors.cells import (
     Limits,
     in_parts,
     map_cells,
+    narrow_lists,
+    narrow_neighbors,
     sample_vectors,
     search_cells,
     search_own_cell,
@@ -43,6 +45,7 @@ def with_neighbors(
     id_col: str = "row_id",
     places: int = 9,
     limits: Limits = Limits(),
+    field: str | None = None,
 ) -> DataFrame:
     """Add ``neighbors``: each query's ``k`` nearest candidates as (squared, id, distance, label), nearest first.
 
@@ -50,18 +53,21 @@ def with_neighbors(
     both tables is its own neighbour. Candidates that fit in one block are broadcast; more are joined
     by cell, or block against block where cells would rule out little, as with most wide vectors. All three
     give the same rows. Both tables are read more than once and should be scans or checkpoints.
+
+    With a ``field``, such as 'label', the lists hold just those values. Spark cannot prune what a search returns,
+    so this takes a quarter of the memory of selecting the field afterwards.
     """
     ranking = Ranking(k, places)
     pool = Candidates.of(candidates, vector, id_col, label)
     pool = replace(pool, rows=without_surplus_copies(pool.rows, k))
     if pool.count > limits.block_rows(pool.width):
-        return _join(queries, vector, id_col, pool, ranking, limits)
+        return _join(queries, vector, id_col, pool, ranking, limits, field)
 
     block = broadcast_model(queries.sparkSession, Block(pool.rows.toArrow(), ranking))
 
-    @F.arrow_udf(pool.list_type)
+    @F.arrow_udf(pool.narrow_type(field))
     def nearest(vectors: pa.Array) -> pa.Array:
-        return block.value.nearest(finite_vectors(vectors))
+        return narrow_lists(block.value.nearest(finite_vectors(vectors)), field)
 
     # Without the mark, a filter on the result would be pushed down and repeat the whole search.
     return spread(queries).withColumn("neighbors", nearest.asNondeterministic()(vector))
@@ -74,22 +80,23 @@ def neighbor_rows(df: DataFrame, id_col: str = "row_id") -> DataFrame:
 
 
 def _join(
-    queries: DataFrame, vector: str, id_col: str, pool: Candidates, ranking: Ranking, limits: Limits
+    queries: DataFrame, vector: str, id_col: str, pool: Candidates, ranking: Ranking, limits: Limits, field: str | None
 ) -> DataFrame:
     distinct = materialize(pool.rows)
     pool = replace(pool, rows=distinct, count=distinct.count())
     if regions := _useful_cells(pool, limits):
         asking = queries.select(F.col(vector).alias("vector"), F.struct("*").alias("row"))
-        return _join_by_cell(asking, pool, regions, ranking, limits).select("row.*", "neighbors")
+        return _join_by_cell(asking, pool, regions, ranking, limits, field).select("row.*", "neighbors")
     # A single cell is searched in tiles of bounded size, each of which gives its best k per query.
     asking = queries.select(F.col(id_col).cast("long").alias("id"), F.col(vector).alias("vector"))
     probes = asking.withColumns({"cells": F.lit([0]), "reach": F.lit(math.inf)})
     found = search_cells(probes, replace(pool, rows=distinct.withColumn("cell", F.lit(0))), ranking, limits)
-    return queries.join(found.withColumnRenamed("id", id_col), id_col).select(*queries.columns, "neighbors")
+    lists = narrow_neighbors(found, field).withColumnRenamed("id", id_col)
+    return queries.join(lists, id_col).select(*queries.columns, "neighbors")
 
 
 def _join_by_cell(
-    queries: DataFrame, pool: Candidates, regions: Regions, ranking: Ranking, limits: Limits
+    queries: DataFrame, pool: Candidates, regions: Regions, ranking: Ranking, limits: Limits, field: str | None
 ) -> DataFrame:
     """Copy into each cell the outside candidates that its queries need, then search every query in its own cell.
 
@@ -106,7 +113,7 @@ def _join_by_cell(
     visits = materialize(_visits_abroad(at_home.drop("row"), members, shared, ranking, limits))
     guests = materialize(_guests(visits, members, ranking, limits))
     together = members.rows.unionByName(guests).drop("serial")
-    return search_own_cell(at_home, replace(members, rows=together), ranking, limits)
+    return search_own_cell(at_home, replace(members, rows=together), ranking, limits, field)
 
 
 def _visits_abroad(

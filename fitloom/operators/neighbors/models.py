@@ -72,8 +72,8 @@ class NeighborRegressor(Learner):
     def neighbor_labels(self, queries: DataFrame, train: DataFrame) -> DataFrame:
         """Add ``labels``: the targets of the nearest training rows, nearest first."""
         queries, train = (side.withColumn("_vector", as_vector(self.features)) for side in (queries, train))
-        found = with_neighbors(queries, train, "_vector", self.k, self.target, self.id_col)
-        return found.withColumn("labels", F.col("neighbors.label")).drop("_vector", "neighbors")
+        found = with_neighbors(queries, train, "_vector", self.k, self.target, self.id_col, field="label")
+        return found.withColumn("labels", F.col("neighbors")).drop("_vector", "neighbors")
 
     def _fit(self, dataset: DataFrame) -> NeighborModel:
         def predict(queries: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fitloom.operators.least_squares import LeastSquares
 from fitloom.operators.metrics import fit_report, prediction_diagnostics, split_sizes
 from fitloom.operators.neighbors import NeighborRegressor
-from fitloom.operators.polynomial import PolynomialRegression
+from fitloom.operators.polynomial import QR, PolynomialRegression, count_terms
 from fitloom.operators.profile import distribution
 from fitloom.operators.regression_tuning import (
     best_setting,
@@ -20,6 +20,7 @@ from fitloom.operators.regression_tuning import (
     refit_and_predict,
     stack_predictions,
 )
+from fitloom.operators.splits import TRAIN, VAL, in_split
 from fitloom.plans.car_design import INPUTS, CarDesign, split_labelled
 from fitloom.plans.car_profile import write_profile
 from fitloom.plans.car_regression import (
@@ -76,10 +77,21 @@ def _tune(design: CarDesign, folder: str) -> tuple[int, int]:
     return best_setting(written["degree_curve"], "degree"), best_setting(written["neighbor_curve"], "k")
 
 
+def _final_polynomial(design: CarDesign, degree: int) -> PolynomialRegression:
+    """Refit with the solver of the sweep: high degrees win on large tables, and their factors take gigabytes a task.
+
+    Too few cars leave many equally good fits, of which only the factor finds the shortest in the unscaled terms.
+    """
+    solver = DEGREES[degree]
+    if solver != QR and in_split(design.cars, TRAIN, VAL).count() <= count_terms(len(INPUTS), degree):
+        solver = QR
+    return PolynomialRegression(INPUTS, TARGET, degree, solver)
+
+
 def _compare_on_test(design: CarDesign, degree: int, k: int, folder: str) -> DataFrame:
     refits = {
         "linear": partial(refit_and_predict, LeastSquares(INPUTS, TARGET), design.final),
-        "polynomial": partial(refit_and_predict, PolynomialRegression(INPUTS, TARGET, degree), design.unscaled),
+        "polynomial": partial(refit_and_predict, _final_polynomial(design, degree), design.unscaled),
         "knn": partial(refit_and_predict, NeighborRegressor(INPUTS, TARGET, k), design.final),
     }
     predictions = materialize(stack_predictions(run_together(design.cars.sparkSession, refits), TARGET))

@@ -89,6 +89,21 @@ def test_the_join_by_cell_moves_rows_but_no_neighbour_lists(spark, k):
     assert "Join" not in after_search
 
 
+def test_lists_of_one_field_equal_that_field_of_the_whole_lists(spark, limits):
+    points = awkward_points(1, 300)
+    labels = np.arange(len(points)) / 2
+    table = vector_frame(spark, points, y=labels)
+    joined = with_neighbors(table, table, "vector", 5, "y", limits=limits, field="label")
+    assert_array_equal(columns(joined)["neighbors"], labels[brute_force.neighbors(points, points, 5)[0]])
+
+
+def test_a_regression_takes_only_labels_out_of_the_search(spark):
+    table = small_frame(spark, [(1, 2.0, 3.0), (2, 4.0, None)], "row_id long, x double, y double")
+    labelled = NeighborRegressor(["x"], "y").neighbor_labels(table, table)
+    assert rows(labelled) == [(1, 2, 3, [3, None]), (2, 4, None, [None, 3])]
+    assert ".label AS labels" not in labelled._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_sample_is_never_cut_short_silently(spark):
     with pytest.raises(ValueError, match="ids must be unique"):
         sample_vectors(spark.range(500).selectExpr("0 AS id", "array(1D) AS vector"), 10, 10)
