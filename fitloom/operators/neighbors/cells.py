@@ -13,11 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from fitloom.operators.neighbors.blocks import Block, Ranking, finite_vectors
+from fitloom.runtime import materialize
 from fitloom.sizing import broadcast_if_small
 
 QUERIES_AT_ONCE = 8_192
@@ -91,6 +93,17 @@ def without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
     return candidates.withColumn("_copy", place).where(F.col("_copy") <= k).drop("_copy")
 
 
+def without_frequent_copies(candidates: DataFrame, k: int) -> DataFrame:
+    """``without_surplus_copies`` for a large table: count hashes first, and shuffle only vectors with a frequent one.
+
+    Different vectors that share a hash are shuffled needlessly, but stay apart.
+    """
+    hashed = candidates.withColumn("_hash", F.hash("vector"))
+    frequent = broadcast_if_small(materialize(hashed.groupBy("_hash").count().where(F.col("count") > k)))
+    rare, copied = (hashed.join(frequent, "_hash", how).drop("_hash") for how in ("left_anti", "left_semi"))
+    return rare.unionByName(without_surplus_copies(copied, k))
+
+
 def search_cells(probes: DataFrame, members: Candidates, ranking: Ranking, limits: Limits) -> DataFrame:
     """Give each query ``id`` its ``neighbors`` among the members of the cells that it probes.
 
@@ -110,17 +123,18 @@ def search_cells(probes: DataFrame, members: Candidates, ranking: Ranking, limit
 
 
 def search_own_cell(
-    queries: DataFrame, members: Candidates, ranking: Ranking, limits: Limits, field: str | None = None
+    queries: DataFrame, vector: str, members: Candidates, ranking: Ranking, limits: Limits, field: str | None = None
 ) -> DataFrame:
     """Give each query's ``row`` its ``neighbors``, or their ``field``, among the members of its one ``cell``.
 
-    Queries also have a unique ``id`` and a ``vector``. Their lists are complete where they are made, and are
+    Queries have a unique ``id``, and their ``vector`` inside the row. Lists are complete where they are made, and are
     shuffled only for a cell that needs several blocks. Both tables are read repeatedly and should be checkpoints.
     """
 
     def search_group(asking: pa.Table, candidates: pa.Table) -> pa.Table:
         block = Block(candidates, ranking)
-        lists = [narrow_lists(block.nearest(finite_vectors(part["vector"])), field) for part in in_parts(asking)]
+        parts = (finite_vectors(pc.struct_field(part["row"], [vector])) for part in in_parts(asking))
+        lists = [narrow_lists(block.nearest(part), field) for part in parts]
         return pa.table({"row": asking["row"], "neighbors": pa.chunked_array(lists)})
 
     sizes = members.rows.groupBy("cell").count()
@@ -131,11 +145,16 @@ def search_own_cell(
     if not crowded:
         return found
     rest = queries.where(is_crowded)
-    probes = rest.select("id", "vector", F.lit(math.inf).alias("reach"), F.array("cell").alias("cells"))
+    probes = vectors_of(rest, vector).withColumns({"reach": F.lit(math.inf), "cells": F.array("cell")}).drop("cell")
     merged = narrow_neighbors(search_cells(probes, members, ranking, limits), field)
     return found.unionByName(rest.join(merged, "id").select(*found.columns))
 
 
+def vectors_of(queries: DataFrame, vector: str) -> DataFrame:
+    """The ``id``, ``vector`` and ``cell`` of queries, without the rest of their ``row``."""
+    return queries.select("id", F.col("row")[vector].alias("vector"), "cell")
+
+
 def narrow_lists(lists: pa.ListArray, field: str | None) -> pa.ListArray:
     """Keep only ``field`` of every neighbour, if one is named."""
     return pa.ListArray.from_arrays(lists.offsets, lists.values.field(field)) if field else lists

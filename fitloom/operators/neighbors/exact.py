@@ -8,7 +8,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.matrices import map_matrix
@@ -23,6 +23,8 @@ from fitloom.operators.neighbors.cells import (
     sample_vectors,
     search_cells,
     search_own_cell,
+    vectors_of,
+    without_frequent_copies,
     without_surplus_copies,
 )
 from fitloom.operators.neighbors.regions import Regions
@@ -59,11 +61,10 @@ def with_neighbors(
     """
     ranking = Ranking(k, places)
     pool = Candidates.of(candidates, vector, id_col, label)
-    pool = replace(pool, rows=without_surplus_copies(pool.rows, k))
     if pool.count > limits.block_rows(pool.width):
         return _join(queries, vector, id_col, pool, ranking, limits, field)
 
-    block = broadcast_model(queries.sparkSession, Block(pool.rows.toArrow(), ranking))
+    block = broadcast_model(queries.sparkSession, Block(without_surplus_copies(pool.rows, k).toArrow(), ranking))
 
     @F.arrow_udf(pool.narrow_type(field))
     def nearest(vectors: pa.Array) -> pa.Array:
@@ -82,11 +83,13 @@ def neighbor_rows(df: DataFrame, id_col: str = "row_id") -> DataFrame:
 def _join(
     queries: DataFrame, vector: str, id_col: str, pool: Candidates, ranking: Ranking, limits: Limits, field: str | None
 ) -> DataFrame:
-    distinct = materialize(pool.rows)
+    distinct = materialize(without_frequent_copies(pool.rows, ranking.k))
     pool = replace(pool, rows=distinct, count=distinct.count())
     if regions := _useful_cells(pool, limits):
-        asking = queries.select(F.col(vector).alias("vector"), F.struct("*").alias("row"))
-        return _join_by_cell(asking, pool, regions, ranking, limits, field).select("row.*", "neighbors")
+        inside = vector if vector in queries.columns else "_query_vector"
+        asking = queries if inside == vector else queries.select("*", F.col(vector).alias(inside))
+        found = _join_by_cell(asking.select(F.struct("*").alias("row")), inside, pool, regions, ranking, limits, field)
+        return found.select("row.*", "neighbors").drop(*asking.columns[len(queries.columns) :])
     # A single cell is searched in tiles of bounded size, each of which gives its best k per query.
     asking = queries.select(F.col(id_col).cast("long").alias("id"), F.col(vector).alias("vector"))
     probes = asking.withColumns({"cells": F.lit([0]), "reach": F.lit(math.inf)})
@@ -96,7 +99,13 @@ def _join(
 
 
 def _join_by_cell(
-    queries: DataFrame, pool: Candidates, regions: Regions, ranking: Ranking, limits: Limits, field: str | None
+    queries: DataFrame,
+    vector: str,
+    pool: Candidates,
+    regions: Regions,
+    ranking: Ranking,
+    limits: Limits,
+    field: str | None,
 ) -> DataFrame:
     """Copy into each cell the outside candidates that its queries need, then search every query in its own cell.
 
@@ -107,13 +116,16 @@ def _join_by_cell(
     def home_cell(vectors: np.ndarray) -> np.ndarray:
         return shared.value.home(vectors)[:, None]
 
-    home, serial = map_matrix(home_cell, "int", F.col("vector"), rows=8192)[0], F.monotonically_increasing_id()
-    members = replace(pool, rows=materialize(pool.rows.withColumns({"serial": serial, "cell": home})))
-    at_home = materialize(queries.withColumns({"id": serial, "cell": home}))
-    visits = materialize(_visits_abroad(at_home.drop("row"), members, shared, ranking, limits))
+    def home(vectors: Column) -> Column:
+        return map_matrix(home_cell, "int", vectors, rows=8192)[0]
+
+    serial = F.monotonically_increasing_id()
+    members = replace(pool, rows=materialize(pool.rows.withColumns({"serial": serial, "cell": home(F.col("vector"))})))
+    at_home = materialize(queries.withColumns({"id": serial, "cell": home(F.col("row")[vector])}))
+    visits = materialize(_visits_abroad(vectors_of(at_home, vector), members, shared, ranking, limits))
     guests = materialize(_guests(visits, members, ranking, limits))
     together = members.rows.unionByName(guests).drop("serial")
-    return search_own_cell(at_home, replace(members, rows=together), ranking, limits, field)
+    return search_own_cell(at_home, vector, replace(members, rows=together), ranking, limits, field)
 
 
 def _visits_abroad(
@@ -133,7 +145,8 @@ def _visits_abroad(
 
     at_home = queries.withColumns({"vector": F.col("vector").cast("array<double>"), "home": F.col("cell")})
     schema = "id long, vector array<double>, home int, reach double, cell int"
-    return map_cells(at_home, members, limits, plan_visits, schema)[0]
+    unlabelled = replace(members, rows=members.rows.select("id", "vector", F.lit(0).alias("label"), "cell"))
+    return map_cells(at_home, unlabelled, limits, plan_visits, schema)[0]
 
 
 def _guests(visits: DataFrame, members: Candidates, ranking: Ranking, limits: Limits) -> DataFrame:

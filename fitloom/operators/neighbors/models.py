@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fitloom.operators.features import as_vector
 from fitloom.operators.neighbors.approximate import with_approximate_neighbors
@@ -71,9 +72,13 @@ class NeighborRegressor(Learner):
 
     def neighbor_labels(self, queries: DataFrame, train: DataFrame) -> DataFrame:
         """Add ``labels``: the targets of the nearest training rows, nearest first."""
-        queries, train = (side.withColumn("_vector", as_vector(self.features)) for side in (queries, train))
-        found = with_neighbors(queries, train, "_vector", self.k, self.target, self.id_col, field="label")
-        return found.withColumn("labels", F.col("neighbors")).drop("_vector", "neighbors")
+        asking, train = (side.withColumn("_vector", as_vector(self.features)) for side in (queries, train))
+        # Features that the vector holds unchanged are shuffled only inside it.
+        doubles = {name for name, kind in queries.dtypes if kind == "double"} - {self.id_col}
+        held = {name: F.col("_vector")[place] for place, name in enumerate(self.features) if name in doubles}
+        found = with_neighbors(asking.drop(*held), train, "_vector", self.k, self.target, self.id_col, field="label")
+        restored = found.withColumns(held).to(StructType([*queries.schema, found.schema["neighbors"]]).toNullable())
+        return restored.withColumn("labels", F.col("neighbors")).drop("neighbors")
 
     def _fit(self, dataset: DataFrame) -> NeighborModel:
         def predict(queries: DataFrame) -> DataFrame:

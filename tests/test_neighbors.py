@@ -1,3 +1,5 @@
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,6 +13,7 @@ from fitloom.operators.neighbors import (
     cells,
     exact,
     majority_vote,
+    models,
     neighbor_mean,
     neighbor_means,
     neighbor_rows,
@@ -104,6 +107,26 @@ def test_a_regression_takes_only_labels_out_of_the_search(spark):
     assert ".label AS labels" not in labelled._jdf.queryExecution().executedPlan().toString()
 
 
+def test_the_search_by_cell_carries_each_feature_of_a_query_once(spark, monkeypatch):
+    small, carried, map_cells = Limits(block_values=5_000, cell_rows=200), [], cells.map_cells
+    monkeypatch.setattr(models, "with_neighbors", partial(with_neighbors, limits=small))
+    monkeypatch.setattr(cells, "map_cells", lambda side, *rest: carried.append(side.dtypes) or map_cells(side, *rest))
+    points = np.random.default_rng(0).integers(0, 1000, (2000, 3))
+    records = [(float(a), number, b, float(c), number / 2, "x") for number, (a, b, c) in enumerate(points.tolist())]
+    table = small_frame(spark, records, "a double, row_id long, b int, c double, y double, `a.note` string")
+    labelled = NeighborRegressor(["a", "b", "c"], "y", 3).neighbor_labels(table, table)
+    expected = (brute_force.neighbors(points, points, 3)[0] / 2).tolist()
+    assert labelled.dtypes == [*table.dtypes, ("labels", "array<double>")]
+    assert rows(labelled, "row_id") == [(*record, labels) for record, labels in zip(records, expected, strict=True)]
+    row = "struct<row_id:bigint,b:int,y:double,a.note:string,_vector:array<double>>"
+    assert carried == [[("row", row), ("id", "bigint"), ("cell", "int")]]
+
+
+def test_counting_hashes_first_drops_the_same_copies(spark):
+    table = Candidates.of(vector_frame(spark, awkward_points(1, 900, 2)), "vector", "row_id", None).rows
+    assert rows(cells.without_frequent_copies(table, 12)) == rows(cells.without_surplus_copies(table, 12))
+
+
 def test_a_sample_is_never_cut_short_silently(spark):
     with pytest.raises(ValueError, match="ids must be unique"):
         sample_vectors(spark.range(500).selectExpr("0 AS id", "array(1D) AS vector"), 10, 10)
