@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import is_finite_vector
+from fitloom.operators.images import PHOTO
 from fitloom.operators.neighbors import Limits, neighbor_rows, with_approximate_neighbors, with_neighbors
 from fitloom.operators.pca import VARIANCE_SCHEMA, ApproximateAxes, PrincipalAxes, Projection
 from fitloom.operators.splits import TEST, TRAIN, VAL, in_split
 from fitloom.operators.stages import save_model
 from fitloom.operators.vectors import VectorStandardizer
 from fitloom.plans.photos import SEED, split_by_class, staged_photos
-from fitloom.runtime import materialize, output_folder
+from fitloom.runtime import materialize, output_folder, widen_parquet_dictionaries
 from fitloom.sizing import small_frame
 from fitloom.sources.tables import read_table
 
 AXES = 100
 NEIGHBORS = 20
 EMBEDDING_WIDTH = 64
+PIXEL_LEVELS = 256
 
 
 def load_split_photos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +42,11 @@ def load_reduced_photos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pixel_standardize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Standardise every pixel position by the training photos' statistics, which are saved as ``scaling``."""
+    """Standardise every pixel position by the training photos' statistics, which are saved as ``scaling``.
+
+    A position has at most 256 different results, so the session's Parquet dictionaries are widened to hold them all.
+    """
+    widen_parquet_dictionaries(spark, PHOTO.size * PIXEL_LEVELS)
     photos = load_split_photos(spark, data_dir)
     scaling = VectorStandardizer("pixels").fit(in_split(photos, TRAIN))
     save_model(spark, scaling, f"{output_folder(spark, out_dir, 'pixel_standardize')}/scaling")

@@ -114,6 +114,17 @@ def _write_and_read(df: DataFrame, scratch: ScratchFolder, *partition_by: str) -
     return df.sparkSession.read.schema(df.schema).parquet(f"{scratch.path}/table")
 
 
+def widen_parquet_dictionaries(spark: SparkSession, doubles: int) -> None:
+    """Let the session write a column of up to so many distinct doubles as short codes, unless the caller chose sizes.
+
+    Parquet falls back to eight bytes a value if its dictionary is full or does not pay off within the first page.
+    """
+    sizes = {"parquet.dictionary.page.size": 8 * doubles, "parquet.page.size": 16 * doubles}
+    if not any(spark.conf.get(prefix + name, None) for name in sizes for prefix in ("", "spark.hadoop.")):
+        for name, size in sizes.items():
+            spark.conf.set(name, size)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors that do not have it installed."""
     root = Path(__file__).parent
